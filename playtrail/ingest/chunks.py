@@ -132,10 +132,11 @@ def load_event_dataset(
 ) -> DataFrame:
     """Load a folder's event files in chunks, then its heatmap and engagement files.
 
-    Nothing is written if a file is missing or an event file has the wrong header. Returns the
-    report of `load_event_chunks`, which is empty with `skip_events`.
+    Nothing is written if a file is missing or an event file has the wrong header. A summary file
+    may come in several versions, such as dated ones, which load in the order of their names.
+    Returns the report of `load_event_chunks`, which is empty with `skip_events`.
     """
-    summaries = [(table, find_csv(spark, data_dir, table.name)) for table in SUMMARY_TABLES]
+    summaries = [(table, find_csv(spark, data_dir, f"{table.name}*")) for table in SUMMARY_TABLES]
     if skip_events:
         report = small_table(spark, _REPORT_COLUMNS)
     else:

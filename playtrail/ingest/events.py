@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.cells import NUMBER, blank_to_null, parse_time
 from playtrail.functions.numbers import total
-from playtrail.operators.constraints import first_problem, type_cells
+from playtrail.operators.constraints import first_problem, require_constraints, type_cells
 from playtrail.operators.grouping import stack
 from playtrail.operators.joins import lookup
 from playtrail.schemas import EVENT_COLUMNS, EVENTS, Table
@@ -17,6 +17,7 @@ from playtrail.sources.csv_files import CsvFiles, find_csv, read_csv
 from playtrail.sources.database import Target
 from playtrail.sources.dataset import read_input
 from playtrail.sources.scratch import materialize
+from playtrail.sources.warehouse import Warehouse
 
 EVENT_FILE_STEM = "viewing_events_part*"
 # The `source_file` of the totals in a load report.
@@ -124,6 +125,19 @@ def load_events_quarantined(spark: SparkSession, data_dir: str, target: Target)
     return report.withColumn("rows_loaded", F.col("rows_read") - F.col("rows_quarantined"))
 
 
+def full_refresh(events: DataFrame, target: Target) -> None:
+    """Replace the event table by an already typed log, if that keeps the table's rules."""
+    require_constraints(events, EVENTS)
+    target.replace(EVENTS, events)
+
+
+def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the event log as the event table, divided by date, and return that table."""
+    warehouse = Warehouse.temporary(spark)
+    full_refresh(read_input(spark, data_dir, "viewing_events"), warehouse)
+    return warehouse.read(EVENTS)
+
+
 def run_normalize_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the delivered event times, which mix epoch seconds and ISO 8601."""
     return normalize_event_time(read_input(spark, data_dir, "event_csv_rows"))

@@ -1,8 +1,8 @@
 -- Each platform event with its status and, if that is ok, its standard values.
-WITH layouts (platform, number_paths, type_path, ticks) AS (
-    VALUES ('alder', ['$.user_id', '$.movie_id', '$.event_ts', '$.position_sec'], '$.event_type', 1),
-           ('birch', ['$.uid', '$.content', '$.ts_ms', '$.pos_ms'], '$.action', 1000),
-           ('cedar', ['$.viewer.id', '$.media.id', '$.time', '$.media.at'], '$.kind', 1)
+WITH layouts (platform, number_paths, type_path, ticks) AS (VALUES
+    ('alder', ['$.user_id', '$.movie_id', '$.event_ts', '$.position_sec'], '$.event_type', 1),
+    ('birch', ['$.uid', '$.content', '$.ts_ms', '$.pos_ms'], '$.action', 1000),
+    ('cedar', ['$.viewer.id', '$.media.id', '$.time', '$.media.at'], '$.kind', 1)
 ), fields AS (
     SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS body,
            [try_cast(regexp_extract(json_extract(body, path)::VARCHAR, '^-?\d+$') AS BIGINT)

@@ -47,7 +47,7 @@ def viewer_profiles(genre_counts: DataFrame) -> DataFrame:
     )
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda index: F.coalesce(F.try_element_at("counts", index), F.lit(0)) / F.col("event_count"),
+        lambda at: F.coalesce(F.try_element_at("counts", at), F.lit(0)) / F.col("event_count"),
     )
     return users.select("user_id", "event_count", "top_genre", shares.alias("shares"))
 

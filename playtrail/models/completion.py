@@ -29,8 +29,15 @@ from playtrail.sources.warehouse import Warehouse
 COMPLETION_MODEL = Table("completion_model", {"feature": "string", "weight": "double"})
 
 HISTORY_KEYS = ("user_id", "movie_id", "device")
-START_FEATURES = ("progress", "progress_squared", "hours_left", "is_unplaced", "attempt", "is_night")
-FEATURES = (*START_FEATURES, *(f"{key}_odds" for key in HISTORY_KEYS))
+FEATURES = (
+    "progress",
+    "progress_squared",
+    "hours_left",
+    "is_unplaced",
+    "attempt",
+    "is_night",
+    *(f"{key}_odds" for key in HISTORY_KEYS),
+)
 INTERCEPT = "intercept"
 
 # Each history starts as if from this many finished and unfinished sessions.
@@ -49,7 +56,7 @@ def _session_starts(events: DataFrame) -> DataFrame:
     )
     position, duration = F.col("first.position_sec").cast("double"), F.col("first.duration_sec")
     share = F.when((duration > 0) & position.between(0, duration), position / duration)
-    hours_left = F.least(F.zeroifnull((1 - share) * duration / HOUR_SEC), F.lit(_LONGEST_MOVIE_HOURS))
+    hours_left = F.zeroifnull((1 - share) * duration / HOUR_SEC)
     return sessions.select(
         *LOGGED_SESSION,
         "start_ts",
@@ -58,7 +65,7 @@ def _session_starts(events: DataFrame) -> DataFrame:
         F.lower(F.trim("first.device")).alias("device"),
         F.zeroifnull(share).alias("progress"),
         F.zeroifnull(share * share).alias("progress_squared"),
-        hours_left.alias("hours_left"),
+        F.least(hours_left, F.lit(_LONGEST_MOVIE_HOURS)).alias("hours_left"),
         share.isNull().cast("double").alias("is_unplaced"),
         F.log(F.greatest("first.session_seq", F.lit(1))).alias("attempt"),
         (hour_of_day("start_ts") < 4).cast("double").alias("is_night"),

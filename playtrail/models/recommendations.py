@@ -36,7 +36,8 @@ RECOMMENDATIONS = Table(
 
 def _movie_profiles(labelled_views: DataFrame) -> DataFrame:
     """Each movie's `viewers`, and as its `genre` the one that most of them saw it under."""
-    votes = labelled_views.dropna().groupBy("movie_id", "genre").agg((-F.count("*")).alias("rarity"))
+    votes = labelled_views.dropna().groupBy("movie_id", "genre")
+    votes = votes.agg((-F.count("*")).alias("rarity"))
     genres = first_per_key(votes, ["movie_id"], ["rarity", "genre"]).drop("rarity")
     audiences = labelled_views.groupBy("movie_id").agg(F.count_distinct("user_id").alias("viewers"))
     return audiences.join(genres, "movie_id", "left").fillna("unknown", ["genre"])
@@ -63,7 +64,8 @@ def score_candidates(
 
     slots = F.explode(F.sequence(F.lit(1), F.col("seen") + top)).alias("slot")
     browsed = lookup(history.select("user_id", "shelf", slots), shelves, ["shelf", "slot"], "inner")
-    unseen = browsed.join(views, list(PAIR), "left_anti").select(*PAIR, "genre", "viewers").distinct()
+    unseen = browsed.join(views, list(PAIR), "left_anti")
+    unseen = unseen.select(*PAIR, "genre", "viewers").distinct()
 
     genre_views = movies.groupBy("genre").agg(F.sum("viewers").alias("genre_views"))
     seen_in_genre = history.dropna().toDF("user_id", "genre", "seen_in_genre")

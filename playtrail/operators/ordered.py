@@ -114,7 +114,8 @@ def scan_blocks(
             *(step.carry(F.col(name), blocks).alias(name) for name, step in steps.items())
         ).alias("_carry"),
     )
-    resumed = {name: step.resume(F.col(name), F.col("_carry")[name]) for name, step in steps.items()}
+    carry = F.col("_carry")
+    resumed = {name: step.resume(F.col(name), carry[name]) for name, step in steps.items()}
     return (
         _scan_whole_keys(blocked, ["_group"], order, steps)
         .join(carries, "_group")

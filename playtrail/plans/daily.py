@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import during, midnight, plus_seconds, utc_date
-from playtrail.ingest.catalog import dataset_movies
 from playtrail.ingest.messages import with_event_time
 from playtrail.operators.constraints import require_constraints
 from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.plans.audience import daily_retention
-from playtrail.plans.movies import dataset_runtimes
+from playtrail.plans.movies import Catalog, dataset_catalog
 from playtrail.plans.quality import count_anomalies
 from playtrail.plans.sessions import session_records, sessionize
 from playtrail.plans.trends import daily_genre_trend, daily_movie_ranking
@@ -71,8 +70,7 @@ def _checked(table: Table, rows: DataFrame) -> DataFrame:
 
 def refresh_daily_metrics(
     events: DataFrame,
-    movies: DataFrame,
-    runtimes: DataFrame,
+    catalog: Catalog,
     warehouse: Warehouse,
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
@@ -85,7 +83,7 @@ def refresh_daily_metrics(
     """
     spark = warehouse.spark
     dates = date_range(first_day, last_day)
-    sessions = session_records(sessions_starting_on(events, dates), movies, runtimes)
+    sessions = session_records(sessions_starting_on(events, dates), catalog)
     sessions = materialize(
         sessions.select("movie_id", "start_ts", "completion_rate", "genre_list"), "daily-sessions"
     )
@@ -142,9 +140,9 @@ def summarize_dates(warehouse: Warehouse, dates: Sequence[dt.date]) -> DataFrame
 def run_daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily batch for all dates of the event log."""
     events = read_input(spark, data_dir, "viewing_events")
-    movies, runtimes = dataset_movies(spark, data_dir), dataset_runtimes(spark, data_dir)
+    catalog = dataset_catalog(spark, data_dir)
     span = events.agg(utc_date(F.min("event_timestamp")), utc_date(F.max("event_timestamp")))
-    return refresh_daily_metrics(events, movies, runtimes, Warehouse.temporary(spark), *span.head())
+    return refresh_daily_metrics(events, catalog, Warehouse.temporary(spark), *span.head())
 
 
 def run_refresh_daily_partition(

@@ -1,5 +1,7 @@
 """What is known about each movie: genres, runtime, outside metadata, tags and ratings."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from playtrail.functions.clock import from_epoch
 from playtrail.ingest.catalog import dataset_movies, prepare_links
 from playtrail.operators.grouping import last_per_key, top_per_key
 from playtrail.operators.joins import lookup
-from playtrail.schemas import METADATA_COLUMNS, MOVIE_METADATA, PAIR
+from playtrail.schemas import METADATA_COLUMNS, MOVIE_METADATA, MOVIES, PAIR
 from playtrail.sources.dataset import read_input
 from playtrail.sources.warehouse import Warehouse
 
@@ -19,6 +21,13 @@ LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 
 
+class Catalog(NamedTuple):
+    """What sessions are described with: the movies table, and a `runtime_min` per `movie_id`."""
+
+    movies: DataFrame
+    runtimes: DataFrame
+
+
 def distinct_genres() -> Column:
     """The genres that a `genre_list` counts for: each non-empty piece, once, as written."""
     return F.array_remove(F.array_distinct("genre_list"), "")
@@ -70,9 +79,15 @@ def movie_top_tags(raw_tags: DataFrame, limit: int = 5) -> DataFrame:
     return top.select("movie_id", F.col("place").alias("tag_rank"), "tag", "user_count")
 
 
-def dataset_runtimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's runtime according to a dataset's metadata fetches."""
-    return latest_runtimes(read_input(spark, data_dir, "metadata_fetches"))
+def stored_catalog(warehouse: Warehouse) -> Catalog:
+    """The catalog as a warehouse holds it now."""
+    return Catalog(warehouse.read(MOVIES), warehouse.read(MOVIE_METADATA))
+
+
+def dataset_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The catalog according to a dataset's catalog rows and metadata fetches."""
+    fetches = read_input(spark, data_dir, "metadata_fetches")
+    return Catalog(dataset_movies(spark, data_dir), latest_runtimes(fetches))
 
 
 def run_enrich_movie_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

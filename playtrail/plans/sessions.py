@@ -25,10 +25,10 @@ from playtrail.operators.sessions import (
     merge_spans,
     number_sessions,
 )
-from playtrail.plans.movies import dataset_runtimes
+from playtrail.plans.movies import Catalog, dataset_catalog
 from playtrail.schemas import EVENT_ORDER, PAIR, SESSION_KEY, SESSIONS
 from playtrail.sources.dataset import read_input
-from playtrail.sources.scratch import materialize
+from playtrail.sources.scratch import cached, materialize
 from playtrail.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -86,16 +86,15 @@ def with_completion_rate(sessions: DataFrame, runtimes: DataFrame) -> DataFrame:
     return timed.withColumn("completion_rate", rate)
 
 
-def session_records(sessions: DataFrame, movies: DataFrame, runtimes: DataFrame) -> DataFrame:
+def session_records(sessions: DataFrame, catalog: Catalog) -> DataFrame:
     """Sessions as rows of the sessions table, stamped with the current time."""
-    enriched = with_completion_rate(enrich_sessions(sessions, movies), runtimes)
+    enriched = with_completion_rate(enrich_sessions(sessions, catalog.movies), catalog.runtimes)
     return enriched.withColumn("ingested_at", F.current_timestamp()).select(*SESSIONS.columns)
 
 
 def build_sessions_table(
     events: DataFrame,
-    movies: DataFrame,
-    runtimes: DataFrame,
+    catalog: Catalog,
     warehouse: Warehouse,
     gap_sec: int = SESSION_GAP_SEC,
     allow_id_collisions: bool = False,
@@ -105,7 +104,7 @@ def build_sessions_table(
     Among billions of sessions some 64-bit ids are bound to collide. `allow_id_collisions` turns
     that from an error into a warning; the table's own key is user, movie and start.
     """
-    records = session_records(sessionize(events, gap_sec=gap_sec), movies, runtimes)
+    records = session_records(sessionize(events, gap_sec=gap_sec), catalog)
     records = materialize(records, "sessions")
     try:
         require_constraints(records, SESSIONS, key=["session_id"])
@@ -117,12 +116,10 @@ def build_sessions_table(
     warehouse.replace(SESSIONS, records)
 
 
-def upsert_sessions(
-    sessions: DataFrame, movies: DataFrame, runtimes: DataFrame, warehouse: Warehouse
-) -> None:
+def upsert_sessions(sessions: DataFrame, catalog: Catalog, warehouse: Warehouse) -> None:
     """Add sessions to the sessions table; each replaces a stored one with the same start."""
-    records = materialize(session_records(sessions, movies, runtimes), "session-updates")
-    warehouse.upsert(SESSIONS, records)
+    with cached(session_records(sessions, catalog)) as records:
+        warehouse.upsert(SESSIONS, records)
 
 
 def user_sittings(events: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
@@ -189,7 +186,8 @@ def run_enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_session_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every session the share of its movie's runtime that it reached."""
-    rated = with_completion_rate(run_sessionize(spark, data_dir), dataset_runtimes(spark, data_dir))
+    runtimes = dataset_catalog(spark, data_dir).runtimes
+    rated = with_completion_rate(run_sessionize(spark, data_dir), runtimes)
     return rated.select(*SESSION_KEY, "max_position_sec", "runtime_min", "completion_rate")
 
 
@@ -197,20 +195,20 @@ def run_build_sessions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the sessions table from the event log."""
     warehouse = Warehouse.temporary(spark)
     events = read_input(spark, data_dir, "viewing_events")
-    movies, runtimes = dataset_movies(spark, data_dir), dataset_runtimes(spark, data_dir)
-    build_sessions_table(events, movies, runtimes, warehouse)
+    catalog = dataset_catalog(spark, data_dir)
+    build_sessions_table(events, catalog, warehouse)
     return warehouse.read(SESSIONS).drop("ingested_at")
 
 
 def run_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions of the received messages, then correct them from the producer's record."""
     warehouse = Warehouse.temporary(spark)
-    movies, runtimes = dataset_movies(spark, data_dir), dataset_runtimes(spark, data_dir)
+    catalog = dataset_catalog(spark, data_dir)
     received = decode_messages(read_input(spark, data_dir, "topic_messages"))
     sent = with_event_time(read_input(spark, data_dir, "sent_events"))
     for events in (received, sent):
         sessions = sessionize(events.dropna(subset=list(PAIR)), "event_time")
-        upsert_sessions(sessions, movies, runtimes, warehouse)
+        upsert_sessions(sessions, catalog, warehouse)
     return warehouse.read(SESSIONS).drop("ingested_at")
 
 

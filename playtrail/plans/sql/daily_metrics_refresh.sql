@@ -1,5 +1,6 @@
 -- One line per date from the three daily tables.
-SELECT activity_date AS trend_date, coalesce(sum(ranking.session_count), 0)::BIGINT AS session_count,
+SELECT activity_date AS trend_date,
+       coalesce(sum(ranking.session_count), 0)::BIGINT AS session_count,
        count(movie_id) AS ranked_movies, first(movie_id ORDER BY rank, movie_id) AS top_movie_id,
        (SELECT count(*) FROM ({{daily_genre_trend}}) trend
         WHERE trend.trend_date = activity_date) AS genre_rows,

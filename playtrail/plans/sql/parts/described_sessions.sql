@@ -1,7 +1,7 @@
 -- The caller's `sessions` with their movie's genres and runtime, and their completion rate.
 SELECT sessions.*, genre_list, runtime_min,
        CASE WHEN runtime_min > 0 AND max_position_sec IS NOT NULL THEN
-           least(1000, (greatest(max_position_sec * 10, 0)::BIGINT * 2000 + runtime_min * 600)
+           least(1000, (greatest(max_position_sec * 10.0, 0)::BIGINT * 2000 + runtime_min * 600)
                        // (runtime_min * 1200)) * 0.001
        END::DECIMAL(4, 3) AS completion_rate
 FROM sessions

@@ -10,6 +10,7 @@ runs AS (
 )
 SELECT listed.*, earlier.rank AS previous_rank, earlier.rank - listed.rank AS rank_gain,
        (SELECT max(days) FROM runs
-        WHERE runs.movie_id = listed.movie_id AND runs.trend_date = listed.trend_date) AS streak_days
+        WHERE runs.movie_id = listed.movie_id AND runs.trend_date = listed.trend_date
+       ) AS streak_days
 FROM listed LEFT JOIN ranking earlier
     ON earlier.movie_id = listed.movie_id AND earlier.trend_date = listed.trend_date - 1

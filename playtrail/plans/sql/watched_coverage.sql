@@ -11,7 +11,9 @@ WITH stretches AS (
     SELECT user_id, movie_id, lead(sec) OVER along - sec AS length,
            (sum(change) OVER along)::INTEGER AS plays
     FROM edges WINDOW along AS (PARTITION BY user_id, movie_id ORDER BY sec)
-), pairs AS (SELECT user_id, movie_id, max(duration_sec) AS duration FROM viewing_events GROUP BY ALL)
+), pairs AS (
+    SELECT user_id, movie_id, max(duration_sec) AS duration FROM viewing_events GROUP BY ALL
+)
 SELECT user_id, movie_id, coalesce(sum(length * plays), 0)::DECIMAL(20, 1) AS played_sec,
        coalesce(sum(length) FILTER (plays > 0), 0)::DECIMAL(20, 1) AS covered_sec,
        CASE WHEN duration > 0 THEN least(covered_sec::DOUBLE / duration, 1) END AS coverage

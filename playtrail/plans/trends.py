@@ -12,7 +12,7 @@ from playtrail.functions.numbers import floor_div, mean_share
 from playtrail.ingest.catalog import dataset_movies
 from playtrail.operators.grouping import rank_by_count, top_per_key
 from playtrail.operators.joins import lookup
-from playtrail.plans.movies import dataset_runtimes, distinct_genres
+from playtrail.plans.movies import dataset_catalog, distinct_genres
 from playtrail.plans.sessions import run_enrich_sessions, run_sessionize, session_records
 from playtrail.schemas import DAILY_MOVIE_RANKING
 from playtrail.sources.dataset import read_input
@@ -125,8 +125,8 @@ def popularity_concentration(events: DataFrame) -> DataFrame:
 
 def run_daily_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sessions and their mean completion rate per day and genre."""
-    movies, runtimes = dataset_movies(spark, data_dir), dataset_runtimes(spark, data_dir)
-    return daily_genre_trend(session_records(run_sessionize(spark, data_dir), movies, runtimes))
+    catalog = dataset_catalog(spark, data_dir)
+    return daily_genre_trend(session_records(run_sessionize(spark, data_dir), catalog))
 
 
 def run_hourly_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:

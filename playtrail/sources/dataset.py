@@ -83,6 +83,11 @@ INPUT_TABLES = {
 }
 
 
+def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of `INPUT_TABLES`, kept as a folder, as a stream of the files that are added to it."""
+    return spark.readStream.schema(ddl(INPUT_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of `INPUT_TABLES` with its declared schema."""
     return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{data_dir}/{table}.parquet")

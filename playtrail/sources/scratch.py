@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ANY_NUMBER_OF_PARTITIONS = 10_000_000
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -27,6 +31,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return name
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors during a block; a lost part is recomputed from its lineage.
+
+    Unlike `materialize` this leaves nothing behind, so it suits the batches of an endless stream.
+    """
+    # Spark 4.1 fails on the cache of a micro-batch that claims a sort order. This drops the claim.
+    kept = rows.coalesce(_ANY_NUMBER_OF_PARTITIONS).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 

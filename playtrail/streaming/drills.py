@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
@@ -13,23 +14,17 @@ from playtrail.functions.numbers import total
 from playtrail.ingest.messages import decode_any_version, with_event_time
 from playtrail.ingest.publish import encode_events
 from playtrail.plans.delivery import audit_sessions
-from playtrail.plans.sessions import SESSION_FOLDS, sessionize
-from playtrail.schemas import BY_BATCH, EVENT_COLUMNS, SESSION_COLUMNS, SESSIONS_STAGING, Table
+from playtrail.plans.sessions import sessionize
+from playtrail.schemas import EVENT_COLUMNS, SESSION_COLUMNS, SESSIONS_STAGING
 from playtrail.sources.dataset import read_input
 from playtrail.sources.topics import as_records
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.replay import DELIVERY, Replay, cut_in_order, play
 from playtrail.streaming.runner import Batch, StreamJob, StreamSettings, start_appending
-from playtrail.streaming.sessions import stream_sessionize
+from playtrail.streaming.sessions import LOG_SESSIONS, start_log_sessions, stream_sessionize
 
 log = logging.getLogger(__name__)
 
-LOG_SESSIONS = Table(
-    "log_sessions",
-    {**SESSION_COLUMNS, "max_position_sec": "decimal(10,1)", "movie_title": "string"},
-    partitioning=BY_BATCH,
-)
-
 
 class DrillError(RuntimeError):
     """The stream did not come through a drill with the sessions that it should have."""
@@ -69,13 +64,7 @@ def replay_log_to_sessions(events: DataFrame, warehouse: Warehouse) -> EventBala
     messages = cut_in_order(encoded, F.unix_seconds("event_timestamp"))
     replay = Replay(as_records(messages.select("message_key", "payload", DELIVERY)))
     decoded = decode_any_version(replay.messages(), FIRST_EPOCH_SEC)
-
-    def start(settings: StreamSettings) -> StreamJob:
-        folds = {**SESSION_FOLDS, "movie_title": F.max}
-        sessions = stream_sessionize(decoded, settings, folds=folds)
-        return StreamJob([start_appending(sessions, LOG_SESSIONS, warehouse, settings)])
-
-    play(start, replay)
+    play(partial(start_log_sessions, decoded, warehouse), replay)
     return _balance(events, warehouse.read(LOG_SESSIONS))
 
 

@@ -77,4 +77,4 @@ def track_user(
     reports = [(*key, *session, True) for session in closed]
     reports += [(*key, *session, False) for session in still_open if session not in before]
     if reports:
-        yield pd.DataFrame(reports)
+        yield pd.DataFrame(reports, columns=["user_id", *Span._fields, "is_closed"])

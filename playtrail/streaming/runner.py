@@ -14,6 +14,7 @@ from playtrail.functions.clock import LAST_EPOCH_SEC
 from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.schemas import Table
 from playtrail.sources.database import Target
+from playtrail.sources.scratch import cached
 from playtrail.sources.topics import END_OF_INPUT
 
 log = logging.getLogger(__name__)
@@ -118,15 +119,12 @@ def start_query(
 
     def write_batch(output: DataFrame, number: int) -> None:
         query_id = output.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        output.persist()
-        try:
-            batch = Batch(name, number, f"{query_id}-{number:010d}", output.count())
+        with cached(output) as kept:
+            batch = Batch(name, number, f"{query_id}-{number:010d}", kept.count())
             if batch.row_count:
-                write(output, batch)
+                write(kept, batch)
                 log.info("%s: batch %d wrote %d rows", name, number, batch.row_count)
                 settings.after_batch(batch)
-        finally:
-            output.unpersist()
 
     writer = (
         rows.writeStream.outputMode("append")

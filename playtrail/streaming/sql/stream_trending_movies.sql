@@ -5,5 +5,6 @@ WITH plays AS (
     FROM ({{timed_log}}), range(6) hours (back) WHERE event_type = 'play' GROUP BY ALL
 )
 SELECT *, period_start + INTERVAL 6 HOUR AS period_end,
-       row_number() OVER (PARTITION BY period_start ORDER BY play_count DESC, movie_id)::INT AS place
+       row_number()
+           OVER (PARTITION BY period_start ORDER BY play_count DESC, movie_id)::INT AS place
 FROM plays QUALIFY place <= 10

@@ -1,21 +1,20 @@
 """Live trends: genre popularity per day, and the most played movies of the last hours."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import utc_date
-from playtrail.ingest.catalog import dataset_movies
 from playtrail.operators.grouping import fold, top_per_key
+from playtrail.plans.movies import Catalog, dataset_catalog
 from playtrail.plans.sessions import OUTCOME_FOLDS, enrich_sessions, is_event
 from playtrail.plans.trends import per_genre
-from playtrail.schemas import BY_BATCH, PAIR, Table, by_date
+from playtrail.schemas import BY_BATCH, Table, by_date
 from playtrail.sources.database import Target
-from playtrail.sources.dataset import read_input
 from playtrail.sources.warehouse import LAST_CHANGE, Warehouse
-from playtrail.streaming.replay import Replay, cut_in_order, play
+from playtrail.streaming.replay import play
 from playtrail.streaming.runner import (
     Batch,
     StreamJob,
@@ -24,7 +23,7 @@ from playtrail.streaming.runner import (
     timed_rows,
     with_watermark,
 )
-from playtrail.streaming.sessions import stream_sessionize
+from playtrail.streaming.sessions import SESSION_INPUTS, replay_log, stream_sessionize
 
 LIVE_GENRE_TREND = Table(
     "live_genre_trend",
@@ -59,12 +58,15 @@ def _genre_totals(counts: DataFrame) -> DataFrame:
 
 
 def start_genre_trend(
-    events: DataFrame, movies: DataFrame, warehouse: Warehouse, settings: StreamSettings
+    events: DataFrame,
+    read_catalog: Callable[[], Catalog],
+    warehouse: Warehouse,
+    settings: StreamSettings,
 ) -> StreamJob:
     """Add sessions to `live_genre_trend` as they close, rewriting only the dates they began on."""
 
     def add(sessions: DataFrame, batch: Batch) -> None:
-        counts = per_genre(enrich_sessions(sessions, movies)).select(
+        counts = per_genre(enrich_sessions(sessions, read_catalog().movies)).select(
             utc_date("start_ts").alias("trend_date"),
             "genre",
             F.lit(1).alias("session_count"),
@@ -104,23 +106,17 @@ def start_trending_movies(
     return StreamJob([start_query(TRENDING_MOVIES.name, closed, rank, settings)])
 
 
-def _replay_log(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Replay:
-    events = read_input(spark, data_dir, "viewing_events")
-    events = events.select(*columns, F.col("event_timestamp").alias("event_time"))
-    return Replay(cut_in_order(events, F.unix_seconds("event_time")))
-
-
 def run_stream_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log through the genre trend job and return its table."""
-    replay = _replay_log(spark, data_dir, [*PAIR, "event_type", "position_sec"])
-    warehouse, movies = Warehouse.temporary(spark), dataset_movies(spark, data_dir)
-    play(partial(start_genre_trend, replay.stream(), movies, warehouse), replay)
+    replay = replay_log(spark, data_dir, SESSION_INPUTS)
+    warehouse, read_catalog = Warehouse.temporary(spark), partial(dataset_catalog, spark, data_dir)
+    play(partial(start_genre_trend, replay.stream(), read_catalog, warehouse), replay)
     return warehouse.read(LIVE_GENRE_TREND).drop(LAST_CHANGE)
 
 
 def run_stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log through the trending job and return every period's list."""
-    replay = _replay_log(spark, data_dir, ["movie_id", "event_type"])
+    replay = replay_log(spark, data_dir, ["movie_id", "event_type"])
     warehouse = Warehouse.temporary(spark)
     play(partial(start_trending_movies, replay.stream(), warehouse), replay)
     return warehouse.read(TRENDING_MOVIES)
