@@ -17,16 +17,18 @@ from playtrail.cli.options import (
     target_of,
     topic_of,
 )
+from playtrail.functions.clock import DateRange
 from playtrail.ingest import catalog, chunks, events, platforms, summaries
 from playtrail.ingest.publish import publish_csv
 from playtrail.jobs import dataset_jobs
 from playtrail.operators.constraints import ConstraintError
-from playtrail.plans.daily import date_range, refresh_daily_metrics
+from playtrail.plans.daily import refresh_daily_metrics
 from playtrail.plans.movies import enrich_movie_metadata, stored_catalog
 from playtrail.plans.sessions import build_sessions_table
 from playtrail.schemas import EVENTS, MOVIE_LINKS, MOVIE_METADATA, MOVIES
 from playtrail.sources.csv_files import find_files
 from playtrail.sources.dataset import read_input
+from playtrail.sources.topics import FolderTopic
 from playtrail.sources.warehouse import Warehouse
 
 _SUMMARY_TABLES = {table.name: table for table in summaries.SUMMARY_TABLES}
@@ -82,6 +84,11 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     publish_csv(spark, args.csv, topic_of(args))
 
 
+def close_topic(spark: SparkSession, args: Namespace) -> None:
+    """Mark a folder topic as finished, so that its streams write their last open sessions."""
+    FolderTopic(args.topic).close(spark)
+
+
 def backfill_sessions(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the sessions table from the loaded events."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -92,9 +99,9 @@ def backfill_sessions(spark: SparkSession, args: Namespace) -> None:
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Recompute genre trend, ranking and retention for some dates, by default yesterday."""
     warehouse = Warehouse(spark, args.warehouse)
-    dates = date_range(args.first_day, args.last_day)
-    recent = warehouse.read(EVENTS, F.col("event_date") >= dates[0] - dt.timedelta(days=1))
-    _show(refresh_daily_metrics(recent, stored_catalog(warehouse), warehouse, dates[0], dates[-1]))
+    dates = DateRange.of(args.first_day, args.last_day)
+    recent = warehouse.read(EVENTS, F.col("event_date") >= dates.first - dt.timedelta(days=1))
+    _show(refresh_daily_metrics(recent, stored_catalog(warehouse), warehouse, dates))
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -119,6 +126,7 @@ COMMANDS = {
     load_platforms: [DATA_DIR, TARGET, PLATFORM_FILE],
     load_metadata: [DATA_DIR, WAREHOUSE],
     publish: [_CSV, *TOPIC],
+    close_topic: [Option("--topic", "the folder", required=True)],
     backfill_sessions: [
         WAREHOUSE,
         GAP,

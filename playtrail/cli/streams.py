@@ -38,9 +38,6 @@ _FROM_TOPIC = (
     *_RUNNING,
 )
 _FROM_DATASET = (DATA_DIR, *_RUNNING)
-_BUCKETS = Option(
-    "--buckets", "hash buckets; must not change", type=int, default=current_state.BUCKETS
-)
 
 
 def _settings(args: Namespace) -> StreamSettings:
@@ -102,14 +99,14 @@ def stream_progress(spark: SparkSession, args: Namespace) -> None:
     """Keep each user's progress on each movie current from a growing event log."""
     events = stream_input(spark, args.data_dir, "viewing_events")
     warehouse = Warehouse(spark, args.warehouse)
-    current_state.start_progress_upsert(events, warehouse, _settings(args), args.buckets).wait()
+    current_state.start_progress_upsert(events, warehouse, _settings(args)).wait()
 
 
 def stream_metadata(spark: SparkSession, args: Namespace) -> None:
     """Keep each movie's latest metadata current from a growing record of fetches."""
     fetches = stream_input(spark, args.data_dir, "metadata_fetches")
     warehouse = Warehouse(spark, args.warehouse)
-    current_state.start_metadata_sync(fetches, warehouse, _settings(args), args.buckets).wait()
+    current_state.start_metadata_sync(fetches, warehouse, _settings(args)).wait()
 
 
 def stream_platforms(spark: SparkSession, args: Namespace) -> None:
@@ -141,8 +138,8 @@ COMMANDS = {
     ],
     stream_genre_trend: [*_FROM_TOPIC, WAREHOUSE],
     stream_trending: [*_FROM_TOPIC, TARGET],
-    stream_progress: [*_FROM_DATASET, WAREHOUSE, _BUCKETS],
-    stream_metadata: [*_FROM_DATASET, WAREHOUSE, _BUCKETS],
+    stream_progress: [*_FROM_DATASET, WAREHOUSE],
+    stream_metadata: [*_FROM_DATASET, WAREHOUSE],
     stream_platforms: [*_FROM_DATASET, TARGET, PLATFORM_FILE],
     stream_alerts: [*_FROM_DATASET, TARGET],
 }

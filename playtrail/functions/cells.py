@@ -2,7 +2,8 @@
 
 Spark's casts are more forgiving than a validated load may be: they read `3D` as a number, `yes`
 as a boolean and `2024` as a timestamp. Each parser here checks the spelling first, ignores outer
-spaces, and gives null for a cell that doesn't fit.
+spaces, and gives null for a cell that doesn't fit. The check always sits inside the cast, because
+a failing cast costs an exception and Spark may move a cast out of a surrounding condition.
 """
 
 from pyspark.sql import Column
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.clock import FIRST_EPOCH_SEC, LAST_EPOCH_SEC, MICROS
 
 INTEGER = r"\A[+-]?\d++\z"
+PLAIN_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 ISO_TIME = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
@@ -29,24 +31,21 @@ def blank_to_null(cell: Column) -> Column:
 def parse_integer(cell: Column, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits, within the range of `data_type`."""
     text = F.trim(cell)
-    return F.when(text.rlike(INTEGER), text.try_cast(data_type))
+    return F.when(text.rlike(INTEGER), text).try_cast(data_type)
 
 
-def _number_as_decimal(text: Column, data_type: str) -> Column:
-    """Cast a well-spelled number, keeping extreme exponents away from decimal arithmetic."""
-    size = F.abs(text.try_cast("double"))
-    return (
-        F.when(~(text.contains("e") | text.contains("E")), text)
-        .when(size < 1e-40, "0")
-        .when(size < 1e40, text)
-        .try_cast(data_type)
-    )
+def parse_double(cell: Column) -> Column:
+    """A decimal number, exponent allowed, as the nearest double; infinite if it is too large."""
+    text = F.trim(cell)
+    return F.when(text.rlike(NUMBER), text).try_cast("double")
 
 
 def parse_decimal(cell: Column, data_type: str) -> Column:
     """A decimal number, exponent allowed, rounded half away from zero to fit `data_type`."""
-    text = F.trim(cell)
-    return F.when(text.rlike(NUMBER), _number_as_decimal(text, data_type))
+    text, size = F.trim(cell), F.abs(parse_double(cell))
+    # An extreme exponent would make exact arithmetic build a number of a billion digits.
+    tame = F.when(text.rlike(PLAIN_NUMBER), text).when(size < 1e-40, "0").when(size < 1e40, text)
+    return tame.try_cast(data_type)
 
 
 def parse_boolean(cell: Column) -> Column:
@@ -71,9 +70,9 @@ def iso_micros(text: Column) -> Column:
         .when(tail.rlike("[Z+-]"), "")
         .otherwise("Z")
     )
-    truncated = F.unix_micros(F.concat(text, zone).try_cast("timestamp"))
+    truncated = F.when(text.rlike(ISO_TIME), F.concat(text, zone)).try_cast("timestamp")
     rounds_up = tail.rlike(r"\A\.\d{6}[5-9]").cast("int")
-    return F.when(text.rlike(ISO_TIME), truncated + rounds_up)
+    return F.unix_micros(truncated) + rounds_up
 
 
 def micros_as_time(micros: Column, first_epoch_sec: int = FIRST_EPOCH_SEC) -> Column:

@@ -1,6 +1,7 @@
 """UTC calendar arithmetic on epoch microseconds."""
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,9 +32,28 @@ def midnight(day: dt.date, plus_days: int = 0) -> Column:
     return F.timestamp_seconds(F.lit(((day - dt.date(1970, 1, 1)).days + plus_days) * DAY_SEC))
 
 
-def during(time: str, first_day: dt.date, last_day: dt.date) -> Column:
-    """Whether `time` lies on these UTC dates or between them, in a form that scans can use."""
-    return (F.col(time) >= midnight(first_day)) & (F.col(time) < midnight(last_day, plus_days=1))
+class DateRange(NamedTuple):
+    """The UTC dates from `first` to `last`, both included."""
+
+    first: dt.date
+    last: dt.date
+
+    @classmethod
+    def of(cls, first: dt.date | None = None, last: dt.date | None = None) -> "DateRange":
+        """The range between two dates, the one date that is given, or else yesterday."""
+        yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+        dates = cls(first or last or yesterday, last or first or yesterday)
+        if dates.last < dates.first:
+            raise ValueError(f"{dates.last} lies before {dates.first}")
+        return dates
+
+    def holds_date(self, date: str) -> Column:
+        """Whether a date column lies in the range."""
+        return F.col(date).between(self.first, self.last)
+
+    def holds_time(self, time: str) -> Column:
+        """Whether a timestamp column lies in the range, in a form that scans can use."""
+        return (F.col(time) >= midnight(self.first)) & (F.col(time) < midnight(self.last, 1))
 
 
 def time_slot(time: Column | str, width_sec: int) -> Column:

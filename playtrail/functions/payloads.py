@@ -1,13 +1,13 @@
 """Writing and reading JSON message payloads."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrail.functions.cells import INTEGER, NUMBER, blank_to_null
+from playtrail.functions.cells import INTEGER, blank_to_null, parse_double
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS_JSON = {
@@ -15,6 +15,8 @@ _LOSSLESS_JSON = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Most numbers are already spelled as JSON wants them, and are far too short to overflow.
+_SHORT_JSON_NUMBER = r"\A(?:0|-?[1-9]\d{0,17})(?:\.\d{1,17})?\z"
 
 
 def parse_json(payload: str, schema: StructType | str) -> Column:
@@ -25,6 +27,11 @@ def parse_json(payload: str, schema: StructType | str) -> Column:
     return F.from_json(payload, schema, _STRICT_JSON)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with a costly `value` computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def with_single_evaluation(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column, such as a parsed payload, that is computed once per row.
 
@@ -58,12 +65,12 @@ def _json_string(cell: Column) -> Column:
 
 
 def _json_value(cell: Column) -> Column:
-    text = F.trim(cell)
-    number = text.try_cast("double")
+    text, number = F.trim(cell), parse_double(cell)
     return (
         F.when(blank_to_null(cell).isNull(), "null")
+        .when(cell.rlike(_SHORT_JSON_NUMBER), cell)
         .when(text.rlike(INTEGER), _plain_integer(text))
-        .when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), number.cast("string"))
+        .when(F.abs(number) < float("inf"), number.cast("string"))
         .otherwise(_json_string(cell))
     )
 
@@ -74,7 +81,10 @@ def inferred_payload(cells: Mapping[str, Column]) -> Column:
     An empty cell is null, an integer stays exact at any length, another finite number is a float
     and everything else is an unchanged string.
     """
-    fields = [
-        F.concat(F.lit(json.dumps(name) + ":"), _json_value(cell)) for name, cell in cells.items()
-    ]
-    return F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
+    # One expression per cell would compile into a method too long for the JVM to optimize.
+    fields = F.zip_with(
+        F.lit([json.dumps(name) + ":" for name in cells]),
+        F.array(*cells.values()),
+        lambda label, cell: F.concat(label, _json_value(cell)),
+    )
+    return F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}"))

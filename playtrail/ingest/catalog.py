@@ -22,6 +22,7 @@ from playtrail.session import run_together
 from playtrail.sources.csv_files import find_csv, read_csv
 from playtrail.sources.database import Target
 from playtrail.sources.dataset import read_input
+from playtrail.sources.scratch import materialize
 from playtrail.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -177,7 +178,7 @@ def load_catalog(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     `catalog_rejects` with their reason. The report has one row per table.
     """
     raw_movies, *raw_others = read_catalog(spark, data_dir)
-    movies = prepare_movies(raw_movies)
+    movies = materialize(prepare_movies(raw_movies).select("movie_id"), "known-movies")
     screened = [(MOVIES, screen(raw_movies, MOVIES_FILE))]
     for file, raw in zip(CATALOG_FILES[1:], raw_others):
         screened.append((file.table, screen(raw, file, movies)))

@@ -9,9 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.cells import epoch_micros, iso_micros, micros_as_time, parse_decimal
+from playtrail.functions.cells import epoch_micros, iso_micros, micros_as_time
 from playtrail.functions.clock import from_epoch
-from playtrail.functions.payloads import parse_json, with_single_evaluation
+from playtrail.functions.payloads import computed_once, parse_json, with_single_evaluation
 from playtrail.schemas import EVENT_COLUMNS, SHORT_EVENT_COLUMNS, ddl
 from playtrail.sources.dataset import read_input
 
@@ -34,6 +34,13 @@ def _with_body(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     return with_single_evaluation(messages, "body", parse_json("payload", ddl(fields)))
 
 
+def _number_field(name: str) -> Column:
+    """A field that takes any JSON number, rounded half away from zero to its decimal type."""
+    field = F.col(f"body.{name}")
+    is_number = ~F.schema_of_variant(field).isin("STRING", "BOOLEAN")
+    return F.when(is_number, field).try_cast(EVENT_COLUMNS[name])
+
+
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add `event_time` to six-column events; null unless `event_ts` lies in 1970 to 9999."""
     return events.withColumn("event_time", from_epoch(F.col("event_ts")))
@@ -52,20 +59,23 @@ def decode_any_version(messages: DataFrame, first_epoch_sec: int = 0) -> DataFra
     seconds or ISO 8601 text. Any other has version 1. Times before `first_epoch_sec` are null.
     """
     stamp = F.col("body.event_timestamp")
-    stamp_text = stamp.cast("string")
-    # As JSON, text keeps its quotes, so only true numbers pass for numbers.
-    micros = F.coalesce(iso_micros(stamp_text), epoch_micros(F.to_json(stamp)))
+    is_first_version = stamp.isNull() | F.is_variant_null(stamp)
+    is_text = F.schema_of_variant(stamp) == "STRING"
+    micros = computed_once(
+        stamp.cast("string"),
+        lambda text: F.when(is_text, iso_micros(text)).otherwise(epoch_micros(text)),
+    )
+    time = F.when(is_first_version, from_epoch(F.col("body.event_ts"))).otherwise(
+        computed_once(micros, lambda instant: micros_as_time(instant, first_epoch_sec))
+    )
+    timed = with_single_evaluation(_with_body(messages, _ANY_VERSION_FIELDS), "event_time", time)
+
     values = {
-        "schema_version": F.when(stamp_text.isNull(), 1).otherwise(2),
-        "event_time": F.when(stamp_text.isNull(), from_epoch(F.col("body.event_ts"))).otherwise(
-            micros_as_time(micros, first_epoch_sec)
-        ),
-        **{
-            name: parse_decimal(F.to_json(f"body.{name}"), EVENT_COLUMNS[name])
-            for name in _DECIMAL_FIELDS
-        },
+        "schema_version": F.when(is_first_version, 1).otherwise(2),
+        "event_time": F.col("event_time"),
+        **{name: _number_field(name) for name in _DECIMAL_FIELDS},
     }
-    return _with_body(messages, _ANY_VERSION_FIELDS).select(
+    return timed.select(
         *messages.columns,
         *(values.get(name, F.col(f"body.{name}")).alias(name) for name in UNIFIED_COLUMNS),
     )

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 
 from playtrail.functions.clock import MICROS, from_epoch
 from playtrail.functions.numbers import floor_div
-from playtrail.functions.payloads import parse_json, with_single_evaluation
+from playtrail.functions.payloads import computed_once, parse_json, with_single_evaluation
 from playtrail.operators.grouping import stack
 from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.schemas import Table, by_date
@@ -111,8 +111,7 @@ def _standard_event(platform: Platform) -> Column:
             floor_div(values[platform.position], platform.ticks_per_second).alias("position_sec"),
         )
 
-    # Passing the payload to a lambda parses it once instead of once per field.
-    return F.transform(F.array(parse_json("payload", _nested_schema(fields))), standardize)[0]
+    return computed_once(parse_json("payload", _nested_schema(fields)), standardize)
 
 
 def normalize_platforms(raw: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:

@@ -67,8 +67,9 @@ def cluster_viewers(
         viewers = profiles.withColumn("cluster_id", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("shares"))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id")
-        viewers = k_means.fit(points).transform(points)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row")
+        viewers = k_means.setPredictionCol("cluster_id").fit(points).transform(points)
     viewers = viewers.select("user_id", "event_count", "top_genre", "cluster_id")
     warehouse.replace(TASTE_CLUSTERS, describe_clusters(viewers, genre_counts))
     return viewers

@@ -24,19 +24,24 @@ def type_cells(rows: DataFrame, table: Table) -> DataFrame:
     typed = rows.withColumn("_cells", F.struct(*table.columns)).withColumns(
         {name: parse_cell(F.col(name), data_type) for name, data_type in table.columns.items()}
     )
-    findings = []
-    for name, data_type in table.columns.items():
-        if data_type == "string" and name not in table.required:
-            continue
-        cell = F.col("_cells")[name]
-        offends = F.col(name).isNull() & (cell.isNotNull() | F.lit(name in table.required))
-        finding = F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(cell.isNull(), "missing").otherwise("bad_value").alias("problem"),
-            cell.alias("raw_value"),
+    checked = [
+        name for name, kind in table.columns.items() if kind != "string" or name in table.required
+    ]
+    offences = []
+    for name in checked:
+        needs_value = F.lit(True) if name in table.required else F.isnotnull(f"_cells.{name}")
+        offence = F.struct(F.lit(name).alias("name"), F.col(f"_cells.{name}").alias("cell"))
+        offences.append(F.when(F.isnull(name) & needs_value, offence))
+
+    def described(offence: Column) -> Column:
+        return F.struct(
+            offence["name"].alias("column_name"),
+            F.when(offence["cell"].isNull(), "missing").otherwise("bad_value").alias("problem"),
+            offence["cell"].alias("raw_value"),
         )
-        findings.append(F.when(offends, F.array(finding)).otherwise(F.array()))
-    return typed.withColumn("problems", F.concat(*findings)).drop("_cells")
+
+    problems = F.transform(F.array_compact(F.array(*offences)), described)
+    return typed.withColumn("problems", problems).drop("_cells")
 
 
 def first_problem() -> Column:

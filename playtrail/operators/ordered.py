@@ -116,8 +116,10 @@ def scan_blocks(
     )
     carry = F.col("_carry")
     resumed = {name: step.resume(F.col(name), carry[name]) for name, step in steps.items()}
+    # Copies of one row compress so well that Spark would otherwise merge their blocks again.
+    spread = blocked.repartition(shuffle_width(rows.sparkSession), "_group")
     return (
-        _scan_whole_keys(blocked, ["_group"], order, steps)
+        _scan_whole_keys(spread, ["_group"], order, steps)
         .join(carries, "_group")
         .withColumns(resumed)
         .drop("_group", "_carry")

@@ -31,20 +31,23 @@ def fold_slots(spans: DataFrame, keys: Sequence[str], folds: Folds, gap_sec: int
     return fold(spans.where(F.col("start_ts").isNotNull()), [*keys, slot], {**SPAN_FOLDS, **folds})
 
 
-def number_sessions(slots: DataFrame, keys: Sequence[str], gap_sec: Column | int) -> DataFrame:
-    """Add `session_no`, which counts each key's sessions from 1, to spans folded by slot.
-
-    `gap_sec` is a number, or a column that is constant within a key.
-    """
+def with_pause(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `pause`: the microseconds since the key's earlier spans ended; null for its first."""
     in_time = Window.partitionBy(*keys).orderBy("start_ts")
-    pause = micros_between(F.max("end_ts").over(earlier_rows(in_time)), "start_ts")
-    opens = F.coalesce(pause > F.lit(gap_sec).cast("bigint") * MICROS, F.lit(True))
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        slots.withColumn("_opens", opens.cast("int"))
-        .withColumn("session_no", F.sum("_opens").over(so_far))
-        .drop("_opens")
-    )
+    ended = F.max("end_ts").over(earlier_rows(in_time))
+    return slots.withColumn("pause", micros_between(ended, "start_ts"))
+
+
+def session_number(keys: Sequence[str], gap_sec: int) -> Column:
+    """Counts each key's sessions from 0, along spans that have their `pause`."""
+    so_far = Window.partitionBy(*keys).orderBy("start_ts").rowsBetween(Window.unboundedPreceding, 0)
+    return F.count_if(F.col("pause") > gap_sec * MICROS).over(so_far)
+
+
+def number_sessions(slots: DataFrame, keys: Sequence[str], gap_sec: int) -> DataFrame:
+    """Add `session_no` to spans folded by slot."""
+    paused = with_pause(slots, keys)
+    return paused.withColumn("session_no", session_number(keys, gap_sec)).drop("pause")
 
 
 def fold_sessions(numbered: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:

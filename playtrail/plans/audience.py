@@ -4,13 +4,10 @@ A user is active on a UTC date if any of their events falls on it. Every job fir
 to one row per user and date or week, so the calendar bounds what is sorted per user.
 """
 
-import datetime as dt
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import utc_date, week_start
+from playtrail.functions.clock import DateRange, utc_date, week_start
 from playtrail.functions.numbers import floor_div, total
 from playtrail.schemas import Table, by_date
 from playtrail.sources.dataset import read_input
@@ -110,15 +107,17 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
 
 
 def refresh_viewer_sketches(
-    events: DataFrame, warehouse: Warehouse, dates: Iterable[dt.date] | None = None
+    events: DataFrame, warehouse: Warehouse, dates: DateRange | None = None
 ) -> None:
     """Store a HyperLogLog sketch of the viewers per date and genre, for `dates` or for all."""
+    if dates:
+        events = events.where(dates.holds_time("event_timestamp"))
     genre = F.coalesce("genre", F.lit("unknown")).alias("genre")
     sketches = events.groupBy(utc_date("event_timestamp").alias("event_date"), genre).agg(
         F.count("*").alias("event_count"),
         F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("viewers"),
     )
-    warehouse.replace(VIEWER_SKETCHES, sketches, dates)
+    warehouse.replace(VIEWER_SKETCHES, sketches, dates.holds_date("event_date") if dates else None)
 
 
 def unique_viewers(sketches: DataFrame) -> DataFrame:

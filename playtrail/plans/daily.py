@@ -2,13 +2,12 @@
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import during, midnight, plus_seconds, utc_date
+from playtrail.functions.clock import DateRange, midnight, plus_seconds, utc_date
 from playtrail.ingest.messages import with_event_time
 from playtrail.operators.constraints import require_constraints
 from playtrail.operators.sessions import SESSION_GAP_SEC
@@ -28,19 +27,9 @@ log = logging.getLogger(__name__)
 _BASELINE_DAYS = 7
 
 
-def date_range(first_day: dt.date | None = None, last_day: dt.date | None = None) -> list[dt.date]:
-    """The dates from `first_day` to `last_day`; one date if one is given, else yesterday in UTC."""
-    yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
-    first_day = first_day or last_day or yesterday
-    last_day = last_day or first_day
-    if last_day < first_day:
-        raise ValueError(f"{last_day} lies before {first_day}")
-    return [first_day + dt.timedelta(days=n) for n in range((last_day - first_day).days + 1)]
-
-
 def sessions_starting_on(
     events: DataFrame,
-    dates: Sequence[dt.date],
+    dates: DateRange,
     time: str = "event_timestamp",
     gap_sec: int = SESSION_GAP_SEC,
 ) -> DataFrame:
@@ -49,17 +38,17 @@ def sessions_starting_on(
     Of the earlier events only the last gap is read, which is enough to tell that a session began
     before the range. Later events are all read, because a session has no greatest length.
     """
-    look_back = plus_seconds(midnight(dates[0]), -gap_sec)
+    look_back = plus_seconds(midnight(dates.first), -gap_sec)
     sessions = sessionize(events.where(F.col(time) >= look_back), time, gap_sec=gap_sec)
-    return sessions.where(during("start_ts", dates[0], dates[-1]))
+    return sessions.where(dates.holds_time("start_ts"))
 
 
 def refresh_ranking(
     warehouse: Warehouse, events: DataFrame, day: dt.date, time: str = "event_timestamp"
 ) -> None:
     """Recompute one date of the stored ranking; if it now has no sessions, it loses its rows."""
-    ranking = daily_movie_ranking(sessions_starting_on(events, [day], time))
-    warehouse.replace(DAILY_MOVIE_RANKING, ranking, [day])
+    ranking = daily_movie_ranking(sessions_starting_on(events, DateRange.of(day), time))
+    warehouse.replace(DAILY_MOVIE_RANKING, ranking, where=F.col("trend_date") == day)
 
 
 def _checked(table: Table, rows: DataFrame) -> DataFrame:
@@ -69,11 +58,7 @@ def _checked(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def refresh_daily_metrics(
-    events: DataFrame,
-    catalog: Catalog,
-    warehouse: Warehouse,
-    first_day: dt.date | None = None,
-    last_day: dt.date | None = None,
+    events: DataFrame, catalog: Catalog, warehouse: Warehouse, dates: DateRange | None = None
 ) -> DataFrame:
     """Recompute genre trend, movie ranking and retention for some dates, by default yesterday.
 
@@ -82,40 +67,44 @@ def refresh_daily_metrics(
     an abnormal number of sessions are logged. Returns `summarize_dates` for the dates.
     """
     spark = warehouse.spark
-    dates = date_range(first_day, last_day)
+    dates = dates or DateRange.of()
     sessions = session_records(sessions_starting_on(events, dates), catalog)
     sessions = materialize(
         sessions.select("movie_id", "start_ts", "completion_rate", "genre_list"), "daily-sessions"
     )
-    retention = daily_retention(events.where(F.col("event_timestamp") >= midnight(dates[0])))
+    retention = daily_retention(events.where(F.col("event_timestamp") >= midnight(dates.first)))
 
     tables = (DAILY_GENRE_TREND, DAILY_MOVIE_RANKING, DAILY_RETENTION)
     results = (daily_genre_trend(sessions), daily_movie_ranking(sessions), retention)
     checked = run_together(spark, (partial(_checked, *pair) for pair in zip(tables, results)))
-    run_together(spark, (partial(warehouse.replace, *pair, dates) for pair in zip(tables, checked)))
+    writes = (
+        partial(warehouse.replace, table, rows, dates.holds_date(table.partitioning.column))
+        for table, rows in zip(tables, checked)
+    )
+    run_together(spark, writes)
 
     for day, session_count, baseline in abnormal_dates(warehouse, dates).collect():
         log.warning("%s has %d sessions, after a recent mean of %.1f", day, session_count, baseline)
     return summarize_dates(warehouse, dates)
 
 
-def abnormal_dates(warehouse: Warehouse, dates: Sequence[dt.date]) -> DataFrame:
+def abnormal_dates(warehouse: Warehouse, dates: DateRange) -> DataFrame:
     """Those of a range of dates whose stored session count is far from the week before."""
     date = F.col("trend_date")
-    history = date.between(F.date_sub(F.lit(dates[0]), _BASELINE_DAYS), dates[-1])
+    history = date.between(F.date_sub(F.lit(dates.first), _BASELINE_DAYS), dates.last)
     counts = warehouse.read(DAILY_MOVIE_RANKING, history).select(date, "session_count")
     # A last date without any session must be judged too; it is the most alarming of all.
-    last_date = warehouse.spark.range(0, 1, numPartitions=1).select(F.lit(dates[-1]), F.lit(0))
+    last_date = warehouse.spark.range(0, 1, numPartitions=1).select(F.lit(dates.last), F.lit(0))
     judged = count_anomalies(counts.union(last_date), days=_BASELINE_DAYS)
-    return judged.where(F.col("is_anomaly") & (date >= dates[0])).drop("is_anomaly")
+    return judged.where(F.col("is_anomaly") & (date >= dates.first)).drop("is_anomaly")
 
 
-def summarize_dates(warehouse: Warehouse, dates: Sequence[dt.date]) -> DataFrame:
+def summarize_dates(warehouse: Warehouse, dates: DateRange) -> DataFrame:
     """One line per date with events in a range, read from the three stored daily tables."""
 
     def stored(table: Table) -> DataFrame:
         column = table.partitioning.column
-        rows = warehouse.read(table, F.col(column).between(dates[0], dates[-1]))
+        rows = warehouse.read(table, dates.holds_date(column))
         return rows.withColumnRenamed(column, "trend_date")
 
     ranking = (
@@ -142,7 +131,8 @@ def run_daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_input(spark, data_dir, "viewing_events")
     catalog = dataset_catalog(spark, data_dir)
     span = events.agg(utc_date(F.min("event_timestamp")), utc_date(F.max("event_timestamp")))
-    return refresh_daily_metrics(events, catalog, Warehouse.temporary(spark), *span.head())
+    dates = DateRange.of(*span.head())
+    return refresh_daily_metrics(events, catalog, Warehouse.temporary(spark), dates)
 
 
 def run_refresh_daily_partition(

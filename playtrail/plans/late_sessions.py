@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import during, plus_seconds, utc_date, week_start
+from playtrail.functions.clock import DateRange, plus_seconds, utc_date, week_start
 from playtrail.ingest.messages import with_event_time
 from playtrail.operators.joins import lookup
 from playtrail.operators.sessions import SESSION_GAP_SEC, merge_spans
@@ -62,7 +62,7 @@ def merge_weekly_increments(
     """Merge published events week by week of `sent_at`, skipping the weeks already merged."""
     events = with_event_time(sent_events)
     for (monday,) in sorted(sent_events.select(week_start("sent_at")).distinct().collect()):
-        in_week = during("sent_at", monday, monday + dt.timedelta(days=6))
+        in_week = DateRange(monday, monday + dt.timedelta(days=6)).holds_time("sent_at")
         merge_increment(warehouse, events.where(in_week), monday, gap_sec)
 
 

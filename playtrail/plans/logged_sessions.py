@@ -19,10 +19,13 @@ from playtrail.operators.sessions import (
     fold_slots,
     merge_spans,
     number_sessions,
+    session_number,
+    with_pause,
 )
 from playtrail.plans.sessions import event_spans, is_event
 from playtrail.schemas import PAIR
 from playtrail.sources.dataset import read_input
+from playtrail.sources.scratch import materialize
 
 LOGGED_SESSION = (*PAIR, "session_id")
 
@@ -55,36 +58,34 @@ def explicit_sessions(events: DataFrame, *extra: Column) -> DataFrame:
 
 
 def session_marker_audit(events: DataFrame) -> DataFrame:
-    """The logged sessions whose start or end marker is missing, repeated or not at the edge."""
-    time = F.col("event_timestamp")
-    unsound = (
-        events.groupBy(*LOGGED_SESSION)
-        .agg(
-            F.count_if(is_event("session_start")).alias("start_markers"),
-            F.count_if(is_event("session_end")).alias("end_markers"),
-            F.min(_marker_time("session_start")).alias("marked_start"),
-            F.max(_marker_time("session_end")).alias("marked_end"),
-            F.min(time).alias("first_ts"),
-            F.max(time).alias("last_ts"),
-        )
-        .where(
-            (F.col("start_markers") != 1)
-            | (F.col("end_markers") != 1)
-            | (F.col("first_ts") < F.col("marked_start"))
-            | (F.col("last_ts") > F.col("marked_end"))
-        )
+    """The logged sessions whose start or end marker is missing, repeated or not at the edge.
+
+    One aggregate finds them. Only the few that have events outside their markers are joined back
+    to the log, to count those events.
+    """
+    time, opened, closed = F.col("event_timestamp"), F.col("opened"), F.col("closed")
+    first_start, last_end = F.min(_marker_time("session_start")), F.max(_marker_time("session_end"))
+    sessions = events.groupBy(*LOGGED_SESSION).agg(
+        F.count("*").alias("event_count"),
+        F.count_if(is_event("session_start")).alias("start_markers"),
+        F.count_if(is_event("session_end")).alias("end_markers"),
+        first_start.alias("opened"),
+        last_end.alias("closed"),
+        ((F.min(time) < first_start) | (F.max(time) > last_end)).alias("has_strays"),
     )
-    return (
-        lookup(events, unsound, LOGGED_SESSION, "inner")
+    is_unsound = (F.col("start_markers") != 1) | (F.col("end_markers") != 1) | F.col("has_strays")
+    unsound = materialize(sessions.where(is_unsound), "unsound-sessions")
+
+    strays = (
+        lookup(events, unsound.where("has_strays"), LOGGED_SESSION, "inner")
         .groupBy(*LOGGED_SESSION)
         .agg(
-            F.count("*").alias("event_count"),
-            F.max("start_markers").alias("start_markers"),
-            F.max("end_markers").alias("end_markers"),
-            F.count_if(time < F.col("marked_start")).alias("events_before_start"),
-            F.count_if(time > F.col("marked_end")).alias("events_after_end"),
+            F.count_if(time < opened).alias("events_before_start"),
+            F.count_if(time > closed).alias("events_after_end"),
         )
     )
+    audited = lookup(unsound.drop("opened", "closed", "has_strays"), strays, LOGGED_SESSION)
+    return audited.fillna(0, ["events_before_start", "events_after_end"])
 
 
 def _inferred_session_of_slot(events: DataFrame, gap_sec: int) -> DataFrame:
@@ -151,11 +152,16 @@ def session_gap_sweep(events: DataFrame, gaps_sec: Sequence[int] = CANDIDATE_GAP
     inferred session holds all events between its bounds, so it has the very rows of a logged
     session if both agree on first time, last time and number of events.
     """
-    each_gap = F.explode(F.lit(sorted(set(gaps_sec)))).alias("gap_sec")
-    finest = merge_spans(event_spans(events, "event_timestamp"), PAIR, _COUNT_FOLD, min(gaps_sec))
-    keys = [*PAIR, "gap_sec"]
-    numbered = number_sessions(finest.select("*", each_gap), keys, F.col("gap_sec"))
-    inferred = fold_sessions(numbered, keys, _COUNT_FOLD)
+    gaps = sorted(set(gaps_sec))
+    finest = merge_spans(event_spans(events, "event_timestamp"), PAIR, _COUNT_FOLD, gaps[0])
+    numbers = F.array(*(session_number(PAIR, gap) for gap in gaps))
+    numbered = (
+        with_pause(finest, PAIR)
+        .withColumn("numbers", numbers)
+        .select("*", F.posexplode("numbers").alias("choice", "session_no"))
+        .withColumn("gap_sec", F.lit(gaps)[F.col("choice")])
+    )
+    inferred = fold_sessions(numbered, [*PAIR, "gap_sec"], _COUNT_FOLD)
 
     outline = [*PAIR, "start_ts", "end_ts", "event_count"]
     logged = (
@@ -168,7 +174,8 @@ def session_gap_sweep(events: DataFrame, gaps_sec: Sequence[int] = CANDIDATE_GAP
         .groupBy(*outline)
         .agg(F.count("*").alias("matching"))
     )
-    logged_total = logged.agg(F.sum("matching").alias("logged")).select("logged", each_gap)
+    logged_total = logged.agg(F.sum("matching").alias("logged"))
+    logged_total = logged_total.withColumn("gap_sec", F.explode(F.lit(gaps)))
     return (
         stack([lookup(inferred, logged, outline), logged_total])
         .groupBy("gap_sec")

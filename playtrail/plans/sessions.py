@@ -28,7 +28,7 @@ from playtrail.operators.sessions import (
 from playtrail.plans.movies import Catalog, dataset_catalog
 from playtrail.schemas import EVENT_ORDER, PAIR, SESSION_KEY, SESSIONS
 from playtrail.sources.dataset import read_input
-from playtrail.sources.scratch import cached, materialize
+from playtrail.sources.scratch import materialize
 from playtrail.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -116,12 +116,6 @@ def build_sessions_table(
     warehouse.replace(SESSIONS, records)
 
 
-def upsert_sessions(sessions: DataFrame, catalog: Catalog, warehouse: Warehouse) -> None:
-    """Add sessions to the sessions table; each replaces a stored one with the same start."""
-    with cached(session_records(sessions, catalog)) as records:
-        warehouse.upsert(SESSIONS, records)
-
-
 def user_sittings(events: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
     """Sessions by user alone, with the movies that each one touched, finished, began and ended on.
 
@@ -208,7 +202,7 @@ def run_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = with_event_time(read_input(spark, data_dir, "sent_events"))
     for events in (received, sent):
         sessions = sessionize(events.dropna(subset=list(PAIR)), "event_time")
-        upsert_sessions(sessions, catalog, warehouse)
+        warehouse.upsert(SESSIONS, materialize(session_records(sessions, catalog), "sessions"))
     return warehouse.read(SESSIONS).drop("ingested_at")
 
 

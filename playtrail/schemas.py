@@ -37,11 +37,6 @@ def by_date(column: str, of_time: str | None = None) -> Partitioning:
     return Partitioning(column, "date", (lambda: utc_date(of_time)) if of_time else None)
 
 
-def by_hash(buckets: int, *columns: str) -> Partitioning:
-    """Divide into a fixed number of buckets by the hash of `columns`."""
-    return Partitioning("bucket", "bigint", lambda: F.pmod(F.xxhash64(*columns), F.lit(buckets)))
-
-
 @dataclass(frozen=True)
 class Table:
     """A stored table. Files enforce no constraints, so jobs check `key` and `required`."""

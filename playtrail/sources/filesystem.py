@@ -3,13 +3,18 @@
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system as objects of Hadoop's client."""
+    jvm_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class Location:
     """A path on HDFS, an object store or the local disk, reached through Hadoop's client."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path, self._files = hadoop_path(spark, str(path))
         self._text = self._path.toString()
 
     def __str__(self) -> str:

@@ -2,14 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from playtrail.sources.filesystem import hadoop_path
 
-_ANY_NUMBER_OF_PARTITIONS = 10_000_000
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -24,34 +22,29 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
     name = f"{_shared_root(spark)}/playtrail-{label}-{uuid.uuid4().hex}"
-    folder = spark._jvm.org.apache.hadoop.fs.Path(name)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    folder, files = hadoop_path(spark, name)
     files.mkdirs(folder)
     files.deleteOnExit(folder)
     return name
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors during a block; a lost part is recomputed from its lineage.
+class ScratchTable:
+    """A table in scratch space that holds one result at a time, so a stream can reuse it."""
 
-    Unlike `materialize` this leaves nothing behind, so it suits the batches of an endless stream.
-    """
-    # Spark 4.1 fails on the cache of a micro-batch that claims a sort order. This drops the claim.
-    kept = rows.coalesce(_ANY_NUMBER_OF_PARTITIONS).persist()
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._path = f"{scratch_folder(spark, label)}/rows"
+
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` in place of the previous result and return them as stored."""
+        rows.write.mode("overwrite").parquet(self._path)
+        return self._spark.read.schema(rows.schema).parquet(self._path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
+    """Compute `rows` once into a new scratch table and return that table.
 
     This cuts the lineage in a way that survives lost executors. It also shows the optimizer the
     true size of the rows, so it broadcasts them only if they are in fact small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows.sparkSession, label).fill(rows)

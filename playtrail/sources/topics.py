@@ -58,7 +58,8 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send the messages. Kafka keeps order per producer, so one task sends all of a key."""
         ordered = messages.repartition("message_key").sortWithinPartitions("key_seq")
-        as_records(ordered).write.format("kafka").options(**self.writer_options()).save()
+        records = as_records(ordered).select("key", "value")
+        records.write.format("kafka").options(**self.writer_options()).save()
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,10 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far, with any columns that were published beside them."""
-        return _as_messages(spark.read.parquet(self.path, recursiveFileLookup=True))
+        records = spark.read.parquet(self.path, recursiveFileLookup=True, mergeSchema=True)
+        if END_OF_INPUT in records.columns:
+            records = records.where(F.isnull(END_OF_INPUT)).drop(END_OF_INPUT)
+        return _as_messages(records)
 
     def read_stream(self, spark: SparkSession, intake: int | None = None) -> DataFrame:
         """The messages as a stream, oldest files first; `intake` limits the files per batch."""
@@ -88,10 +92,19 @@ class FolderTopic:
         ordered = messages.orderBy("message_key", "key_seq")
         as_records(ordered).write.mode("append").parquet(self.path)
 
+    def close(self, spark: SparkSession) -> None:
+        """End the feed. Streams close all sessions, and treat any later message as late."""
+        end_of_input(spark).write.mode("append").parquet(self.path)
+
 
 Topic = KafkaTopic | FolderTopic
 
 
+def end_of_input(spark: SparkSession) -> DataFrame:
+    """The control row that ends a finite feed."""
+    return spark.range(0, 1, numPartitions=1).select(F.lit(True).alias(END_OF_INPUT))
+
+
 def as_records(messages: DataFrame) -> DataFrame:
     """Messages under the column names that topics store them with."""
     return messages.withColumnsRenamed({"message_key": "key", "payload": "value"})

@@ -5,7 +5,7 @@ swaps the partitions when the job commits. A job that fails before then leaves t
 was, and a job may read the table that it is changing. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +17,6 @@ from playtrail.session import small_table
 from playtrail.sources.filesystem import Location
 from playtrail.sources.scratch import scratch_folder
 
-# Tables that `accumulate` maintains name, in this column, the last change merged into a row.
-LAST_CHANGE = "last_change"
-
 
 class Warehouse:
     """The tables under one root folder."""
@@ -53,26 +50,19 @@ class Warehouse:
         """The table's number of rows."""
         return self.read(table).count()
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable | None = None) -> None:
-        """Replace the whole table, or only the given partition values, by `rows`.
+    def replace(self, table: Table, rows: DataFrame, where: Column | None = None) -> None:
+        """Replace the whole table, or only the partitions that `where` selects, by `rows`.
 
-        Rows of other partitions are ignored. A partition that gets no rows loses its old ones.
+        `where` may name the partition column only. Rows of other partitions are ignored, and a
+        selected partition that gets no rows loses its old ones.
         """
-        column = table.partitioning.column
-        folder = Location(self.spark, self.path(table))
         rows = _with_partition(table, rows)
-        existing = {name for name in folder.names() if name.startswith(f"{column}=")}
-        if partitions is not None:
-            partitions = list(partitions)
-            rows = rows.where(F.col(column).isin(partitions))
-            existing &= {f"{column}={value}" for value in partitions}
-
-        old_files = {name: (folder / name).any_name() for name in existing}
-        self._write(table, rows, "overwrite")
-        for name, old_file in old_files.items():
-            if old_file and (folder / name / old_file).exists():
-                nothing = small_table(self.spark, table.columns).drop(column)
-                nothing.write.mode("overwrite").parquet(str(folder / name))
+        old_files = {folder: folder.any_name() for folder in self._partition_folders(table, where)}
+        self._write(table, rows if where is None else rows.where(where), "overwrite")
+        for folder, old_file in old_files.items():
+            if old_file and (folder / old_file).exists():
+                no_rows = small_table(self.spark, table.columns).drop(table.partitioning.column)
+                no_rows.write.mode("overwrite").parquet(str(folder))
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table by `rows` and return it as stored."""
@@ -88,9 +78,10 @@ class Warehouse:
         """Insert `rows`, which replace stored rows with the same key.
 
         The key must determine the partition. Unless a key is already stored this only adds
-        files, so its cost follows the size of `rows` and not that of the table.
+        files, so its cost follows the size of `rows` and not that of the table. `rows` is read
+        three times, so it should itself be stored.
         """
-        stored = self._partitions_of(table, rows)
+        stored = self.read(table, _in_partitions_of(table, rows))
         keys = rows.select(*table.key)
         if lookup(stored, keys, table.key, "left_semi").isEmpty():
             self._write(table, _with_partition(table, rows), "append")
@@ -99,25 +90,6 @@ class Warehouse:
         merged = kept.unionByName(rows.select(*table.columns))
         self._write(table, _with_partition(table, merged), "overwrite")
 
-    def accumulate(
-        self,
-        table: Table,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        change_id: str,
-    ) -> None:
-        """Merge `rows` into the partitions they belong to; `combine` gives one row per key.
-
-        Rewritten rows are stamped with `change_id`. When the latest change is applied again, as
-        after a restart, keys that carry its stamp are left alone, so nothing counts twice.
-        """
-        stored = self._partitions_of(table, rows)
-        applied = stored.where(F.col(LAST_CHANGE) == change_id).select(*table.key)
-        pending = lookup(rows, applied, table.key, "left_anti")
-        merged = combine(stored.drop(LAST_CHANGE).unionByName(pending))
-        stamped = merged.withColumn(LAST_CHANGE, F.lit(change_id))
-        self._write(table, _with_partition(table, stamped), "overwrite")
-
     def apply_once(
         self,
         table: Table,
@@ -143,24 +115,26 @@ class Warehouse:
 
         schema = ddl({**table.columns, "is_added": "boolean"})
         change = self.spark.read.schema(schema).parquet(str(record / "rows"))
-        touched = _partition_values(table, change)
-        stored = self.read(table, F.col(table.partitioning.column).isin(touched))
-        kept = lookup(stored, change.select(*table.key), table.key, "left_anti")
+        touched = _in_partitions_of(table, change)
+        kept = lookup(self.read(table, touched), change.select(*table.key), table.key, "left_anti")
         self.replace(table, kept.unionByName(change.where("is_added").drop("is_added")), touched)
         (record / "applied").touch()
         return True
 
-    def _partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` belong to."""
-        if not Location(self.spark, self.path(table)).exists():
-            return self.read(table)
-        touched = _partition_values(table, rows)
-        return self.read(table, F.col(table.partitioning.column).isin(touched))
+    def _partition_folders(self, table: Table, where: Column | None) -> list[Location]:
+        """The table's existing partition folders, or those of them that `where` selects."""
+        column, root = table.partitioning.column, Location(self.spark, self.path(table))
+        names = [name for name in root.names() if name.startswith(f"{column}=")]
+        if names and where is not None:
+            value = F.substring_index("name", "=", -1).try_cast(table.partitioning.data_type)
+            listed = small_table(self.spark, {"name": "string"}, zip(names))
+            names = [row.name for row in listed.withColumn(column, value).where(where).collect()]
+        return [root / name for name in names]
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         column = table.partitioning.column
         if table.partitioning not in (WHOLE, BY_BATCH):
-            # Gathers each date or bucket into few files and splits those too large for one task.
+            # Gathers each partition into few files and splits those too large for one task.
             rows = rows.hint("rebalance", column)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).parquet(self.path(table))
@@ -175,6 +149,7 @@ def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
     return table.conform(rows).withColumn(table.partitioning.column, _partition_value(table))
 
 
-def _partition_values(table: Table, rows: DataFrame) -> list:
-    """The partitions that `rows` belong to: at most one value per folder of the table."""
-    return [row[0] for row in rows.select(_partition_value(table)).distinct().collect()]
+def _in_partitions_of(table: Table, rows: DataFrame) -> Column:
+    """Selects the partitions that `rows` belong to; there is at most one value per folder."""
+    found = rows.select(_partition_value(table)).distinct().collect()
+    return F.col(table.partitioning.column).isin([value for (value,) in found])

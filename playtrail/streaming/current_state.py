@@ -1,11 +1,9 @@
 """Tables that hold the current state of each key, fed by changes that come in any order.
 
 These jobs keep no streaming state and need no watermark. Each stored row carries what it takes to
-merge any later change, so nothing is ever dropped as late. A batch rewrites the hash buckets that
-it touches; a table's number of buckets must stay the same for as long as the table exists.
+merge any later change, so nothing is ever dropped as late.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +12,10 @@ from pyspark.sql import functions as F
 from playtrail.operators.grouping import fold, last_per_key
 from playtrail.plans.movies import FETCH_ORDER
 from playtrail.plans.sessions import SESSION_FOLDS, event_spans
-from playtrail.schemas import EVENT_ORDER, METADATA_COLUMNS, PAIR, Table, by_hash
+from playtrail.schemas import EVENT_ORDER, METADATA_COLUMNS, PAIR, Table
 from playtrail.sources.dataset import INPUT_TABLES, read_input
-from playtrail.sources.warehouse import LAST_CHANGE, Warehouse
+from playtrail.sources.merged_table import MergedTable
+from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.replay import Replay, cut_in_order, play
 from playtrail.streaming.runner import (
     Batch,
@@ -26,89 +25,77 @@ from playtrail.streaming.runner import (
     start_query,
 )
 
-BUCKETS = 8
+# What progress needs of an event.
+_PROGRESS_INPUTS = (*PAIR, *EVENT_ORDER, "event_type", "position_sec")
+_PROGRESS_FOLDS = {**SESSION_FOLDS, "first_ts": F.min, "last_ts": F.max, "last_position": F.max}
 
 # Removed movies stay as rows, so that an older fetch that arrives later cannot bring them back.
-LATEST_FETCHES = Table(
-    "latest_metadata_fetches",
-    {**INPUT_TABLES["metadata_fetches"], LAST_CHANGE: "string"},
-    key=("movie_id",),
-    partitioning=by_hash(BUCKETS, "movie_id"),
+LATEST_FETCHES = MergedTable(
+    Table("latest_metadata_fetches", INPUT_TABLES["metadata_fetches"], key=("movie_id",)),
+    lambda fetches: last_per_key(fetches, ["movie_id"], FETCH_ORDER),
 )
-VIEWING_PROGRESS = Table(
-    "viewing_progress",
-    {
-        "user_id": "bigint",
-        "movie_id": "bigint",
-        "event_count": "bigint",
-        "first_ts": "timestamp",
-        "last_ts": "timestamp",
-        "max_position_sec": "decimal(10,1)",
-        "last_position": "struct<event_timestamp timestamp, event_id bigint, sec decimal(10,1)>",
-        "completed": "boolean",
-        LAST_CHANGE: "string",
-    },
-    key=PAIR,
-    partitioning=by_hash(BUCKETS, *PAIR),
+# The last position keeps its event's place in the log, so that an older one cannot overwrite it.
+VIEWING_PROGRESS = MergedTable(
+    Table(
+        "viewing_progress",
+        {
+            "user_id": "bigint",
+            "movie_id": "bigint",
+            "event_count": "bigint",
+            "first_ts": "timestamp",
+            "last_ts": "timestamp",
+            "max_position_sec": "decimal(10,1)",
+            "last_position": (
+                "struct<event_timestamp timestamp, event_id bigint, position_sec decimal(10,1)>"
+            ),
+            "completed": "boolean",
+        },
+        key=PAIR,
+    ),
+    lambda steps: fold(steps, PAIR, _PROGRESS_FOLDS),
 )
 
 
-def _latest_fetches(fetches: DataFrame) -> DataFrame:
-    return last_per_key(fetches, LATEST_FETCHES.key, FETCH_ORDER)
-
-
 def start_metadata_sync(
-    fetches: DataFrame, warehouse: Warehouse, settings: StreamSettings, buckets: int = BUCKETS
+    fetches: DataFrame, warehouse: Warehouse, settings: StreamSettings
 ) -> StreamJob:
     """Merge a stream of metadata fetches into the table of each movie's latest one."""
-    table = replace(LATEST_FETCHES, partitioning=by_hash(buckets, *LATEST_FETCHES.key))
 
     def merge(changes: DataFrame, batch: Batch) -> None:
-        warehouse.accumulate(table, _latest_fetches(changes), _latest_fetches, batch.token)
+        LATEST_FETCHES.merge(warehouse, changes, batch.token)
 
-    changes = fetches.where(~is_end_of_input(fetches)).select(*INPUT_TABLES["metadata_fetches"])
-    return StreamJob([start_query(table.name, changes, merge, settings)])
+    changes = LATEST_FETCHES.table.conform(fetches.where(~is_end_of_input(fetches)))
+    return StreamJob([start_query(LATEST_FETCHES.table.name, changes, merge, settings)])
 
 
 def current_metadata(warehouse: Warehouse) -> DataFrame:
     """The synchronized metadata of all movies that the service has not removed."""
-    present = warehouse.read(LATEST_FETCHES, ~F.col("is_removed").eqNullSafe(True))
+    present = LATEST_FETCHES.read(warehouse).where(~F.col("is_removed").eqNullSafe(True))
     return present.select("movie_id", "tmdb_id", *METADATA_COLUMNS)
 
 
-def _progress(rows: DataFrame) -> DataFrame:
-    folds = {**SESSION_FOLDS, "first_ts": F.min, "last_ts": F.max, "last_position": F.max}
-    return fold(rows, PAIR, folds)
-
-
 def start_progress_upsert(
-    events: DataFrame, warehouse: Warehouse, settings: StreamSettings, buckets: int = BUCKETS
+    events: DataFrame, warehouse: Warehouse, settings: StreamSettings
 ) -> StreamJob:
     """Merge a stream of 16-column events into each user's progress on each movie."""
-    table = replace(VIEWING_PROGRESS, partitioning=by_hash(buckets, *PAIR))
 
     def merge(changes: DataFrame, batch: Batch) -> None:
-        position = F.struct(*EVENT_ORDER, F.col("position_sec").alias("sec"))
+        position = F.struct(*EVENT_ORDER, "position_sec")
         steps = (
             event_spans(changes, "event_timestamp")
             .withColumnsRenamed({"start_ts": "first_ts", "end_ts": "last_ts"})
             .withColumn("last_position", F.when(F.isnotnull("position_sec"), position))
         )
-        warehouse.accumulate(table, _progress(steps), _progress, batch.token)
-
-    changes = _progress_columns(events.where(~is_end_of_input(events)))
-    return StreamJob([start_query(table.name, changes, merge, settings)])
-
+        VIEWING_PROGRESS.merge(warehouse, steps, batch.token)
 
-def _progress_columns(events: DataFrame) -> DataFrame:
-    return events.select(*PAIR, *EVENT_ORDER, "event_type", "position_sec")
+    changes = events.where(~is_end_of_input(events)).select(*_PROGRESS_INPUTS)
+    return StreamJob([start_query(VIEWING_PROGRESS.table.name, changes, merge, settings)])
 
 
 def current_progress(warehouse: Warehouse) -> DataFrame:
     """Each user's progress on each movie; `last_position_sec` is where to resume playing."""
-    rows = warehouse.read(VIEWING_PROGRESS).drop(LAST_CHANGE)
-    rows = rows.withColumn("last_position", F.col("last_position.sec"))
-    return rows.withColumnRenamed("last_position", "last_position_sec")
+    rows = VIEWING_PROGRESS.read(warehouse).withColumnRenamed("last_position", "last_position_sec")
+    return rows.withColumn("last_position_sec", F.col("last_position_sec.position_sec"))
 
 
 def run_stream_metadata_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +108,7 @@ def run_stream_metadata_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_engagement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log in arrival order and return the progress table."""
-    events = _progress_columns(read_input(spark, data_dir, "viewing_events"))
+    events = read_input(spark, data_dir, "viewing_events").select(*_PROGRESS_INPUTS)
     replay, warehouse = Replay(cut_in_order(events, F.col("event_id"))), Warehouse.temporary(spark)
     play(partial(start_progress_upsert, replay.stream(), warehouse), replay)
     return current_progress(warehouse)

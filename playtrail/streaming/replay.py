@@ -15,26 +15,32 @@ from pyspark.sql import functions as F
 from playtrail.session import shuffle_width
 from playtrail.sources.filesystem import Location
 from playtrail.sources.scratch import scratch_folder
-from playtrail.sources.topics import END_OF_INPUT, FolderTopic
+from playtrail.sources.topics import FolderTopic, end_of_input
 from playtrail.streaming.runner import StreamJob, StreamSettings
 
 DELIVERY = "delivery"
-DELIVERIES = 3
+DELIVERY_ROWS = 1_000_000_000
+# The fewest and the most deliveries that `cut_in_order` makes.
+DELIVERIES = (3, 600)
 
 _END_DELIVERY = 2**63 - 1
 _BYTES_PER_STATE_PARTITION = 2**20
 
 
-def cut_in_order(rows: DataFrame, order: Column, deliveries: int = DELIVERIES) -> DataFrame:
+def cut_in_order(rows: DataFrame, order: Column, delivery_rows: int = DELIVERY_ROWS) -> DataFrame:
     """Add `delivery`, which cuts the rows into about equal parts along a numeric `order`.
 
+    There are as many parts as it takes to keep them near `delivery_rows`, within `DELIVERIES`.
     Cut by event time, no row is ever late. Rows without an order come first.
     """
-    position = order.cast("double")
-    shares = [part / deliveries for part in range(1, deliveries)]
-    bounds = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    passed = (F.when(position > bound, 1).otherwise(0) for bound in bounds)
-    return rows.withColumn(DELIVERY, sum(passed, F.lit(0)))
+    fewest, most = DELIVERIES
+    shares = F.expr(f"array({', '.join(f'{part / most}D' for part in range(most))})")
+    quantiles = F.percentile_approx(order, shares, 2 * most)
+    row_count, marks = rows.agg(F.count("*"), quantiles).head()
+    parts = min(max(math.ceil(row_count / delivery_rows), fewest), most)
+    bounds = [marks[part * most // parts] for part in range(1, parts)] if marks else []
+    passed = F.filter(F.lit(bounds), lambda bound: order > bound)
+    return rows.withColumn(DELIVERY, F.size(passed))
 
 
 class Replay:
@@ -46,9 +52,7 @@ class Replay:
         self._waiting, self._released = root / "waiting", root / "released"
         self._released.make_folder()
 
-        end = self.spark.range(0, 1, numPartitions=1).select(
-            F.lit(_END_DELIVERY).alias(DELIVERY), F.lit(True).alias(END_OF_INPUT)
-        )
+        end = end_of_input(self.spark).withColumn(DELIVERY, F.lit(_END_DELIVERY))
         feed = rows.unionByName(end, allowMissingColumns=True)
         feed.write.partitionBy(DELIVERY).parquet(str(self._waiting))
         self._schema = feed.drop(DELIVERY).schema

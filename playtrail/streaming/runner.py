@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playtrail.functions.clock import LAST_EPOCH_SEC
 from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.schemas import Table
+from playtrail.session import shuffle_width
 from playtrail.sources.database import Target
-from playtrail.sources.scratch import cached
 from playtrail.sources.topics import END_OF_INPUT
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,17 @@ TRIGGER_SEC = 30
 # So far beyond any event that no gap or delay keeps a window open once the watermark is there.
 _END_OF_TIME_SEC = 2 * LAST_EPOCH_SEC
 
-_session_settings_lock = threading.Lock()
+_ANY_NUMBER_OF_PARTITIONS = 10_000_000
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+# Unless the session says otherwise, state stays off the heap and only its changes are uploaded.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -113,18 +123,24 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query that hands each non-empty batch to `write` and reports its size.
 
-    A batch may be handed over again after a failure, so `write` should be idempotent. The query
-    keeps its progress in the folder `name` of the job's checkpoint.
+    A batch may be handed over again after a failure, so `write` should be idempotent. The batch
+    is cached, but Spark misses that cache when one plan uses it twice; for that, `write` should
+    put it into a `ScratchTable`. The query's progress is kept in the checkpoint under `name`.
     """
+    spark = rows.sparkSession
+    # Stateful streams switch adaptive execution off, but writing a batch is ordinary batch work.
+    batch_settings = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def write_batch(output: DataFrame, number: int) -> None:
-        query_id = output.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(output) as kept:
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with _cached(output) as kept:
             batch = Batch(name, number, f"{query_id}-{number:010d}", kept.count())
-            if batch.row_count:
+            if not batch.row_count:
+                return
+            with _session_settings(output.sparkSession, batch_settings):
                 write(kept, batch)
-                log.info("%s: batch %d wrote %d rows", name, number, batch.row_count)
-                settings.after_batch(batch)
+        log.info("%s: batch %d of %d rows written", name, number, batch.row_count)
+        settings.after_batch(batch)
 
     writer = (
         rows.writeStream.outputMode("append")
@@ -135,7 +151,8 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.trigger_sec} seconds")
-    with _session_settings(rows.sparkSession, _query_settings(settings)):
+    # A starting query takes its own copy of the session's settings.
+    with _starting, _session_settings(spark, _query_settings(spark, settings)):
         return writer.start()
 
 
@@ -150,29 +167,39 @@ def start_appending(
     return start_query(table.name, rows, append, settings)
 
 
-def _query_settings(settings: StreamSettings) -> dict[str, str]:
-    values = {
+def _query_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, str | int | bool]:
+    return {
+        **{name: spark.conf.get(name, default) for name, default in _STATE_STORE_DEFAULTS.items()},
+        "spark.sql.shuffle.partitions": settings.state_partitions or shuffle_width(spark),
         "spark.sql.streaming.noDataMicroBatches.enabled": settings.close_when_idle,
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": (
             settings.merge_before_shuffle
         ),
-        "spark.sql.shuffle.partitions": settings.state_partitions,
     }
-    return {name: str(value).lower() for name, value in values.items() if value is not None}
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings just long enough for a starting query to take its own copy of them."""
-    with _session_settings_lock:
-        before = {name: spark.conf.get(name, None) for name in values}
-        try:
-            for name, value in values.items():
+def _cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch during a block, so that counting and writing it runs the stream only once."""
+    # Spark 4.1 fails on the cache of a micro-batch that claims a sort order. This drops the claim.
+    kept = batch.coalesce(_ANY_NUMBER_OF_PARTITIONS).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, values: Mapping) -> Iterator[None]:
+    """Apply settings to a session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

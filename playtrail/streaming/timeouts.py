@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.clock import plus_seconds
 from playtrail.ingest.messages import decode_messages
+from playtrail.operators.grouping import stack
+from playtrail.operators.joins import lookup
 from playtrail.schemas import BY_BATCH, Table
 from playtrail.sources.database import Target
 from playtrail.sources.dataset import read_input
+from playtrail.sources.scratch import ScratchTable
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.replay import Replay, cut_in_order, play
 from playtrail.streaming.runner import (
+    Batch,
     StreamJob,
     StreamSettings,
-    start_appending,
+    start_query,
     timed_rows,
     with_watermark,
 )
@@ -39,25 +43,24 @@ DELIVERY_ALERTS = Table(
 _IDENTITY = ["user_id", "movie_id", "event_ts", "sent_at"]
 
 
-def unconfirmed_sends(
+def settled_records(
     sent: DataFrame, reads: DataFrame, delay_sec: int, deadline_sec: int = DEADLINE_SEC
 ) -> DataFrame:
-    """The stream of sent events that no read confirms within `deadline_sec` of their sending.
+    """Sends, and timely reads as rows without a `send_id`, held back until their deadline is over.
 
     Both streams are timed by `sent_at`, on which a timely read trails by at most the deadline.
-    Once both have moved on by the deadline plus `delay_sec`, an event is settled: it is reported
-    if unconfirmed, and forgotten either way. A stream that stands still holds alerts back.
+    Once both have moved on by the deadline plus `delay_sec`, all rows of an instant leave the
+    state in one batch. A stream that stands still therefore holds alerts back.
     """
     is_identified = F.isnotnull("user_id") & F.isnotnull("movie_id") & F.isnotnull("event_ts")
     is_timely = F.col("received_at") <= plus_seconds("sent_at", deadline_sec)
     sends = timed_rows(sent, "sent_at", is_identified).select("send_id", *_IDENTITY)
     timely = timed_rows(decode_messages(reads), "sent_at", is_identified & is_timely)
 
-    # Folding copies first keeps many sends and many reads of one event from meeting in pairs.
-    wait_sec = deadline_sec + delay_sec
-    confirmations = with_watermark(timely, "sent_at", wait_sec).groupBy(*_IDENTITY).count()
-    matched = with_watermark(sends, "sent_at", wait_sec).join(confirmations, _IDENTITY, "left")
-    return matched.where(F.isnull("count")).select(*DELIVERY_ALERTS.columns)
+    sides = (sends, timely.select(*_IDENTITY))
+    both = stack(with_watermark(side, "sent_at", deadline_sec + delay_sec) for side in sides)
+    # Unlike a streaming join, this spreads the sends of one event and folds its repeated reads.
+    return both.groupBy("send_id", *_IDENTITY).count().drop("count")
 
 
 def start_delivery_alerts(
@@ -67,9 +70,17 @@ def start_delivery_alerts(
     settings: StreamSettings,
     deadline_sec: int = DEADLINE_SEC,
 ) -> StreamJob:
-    """Append each lost, damaged or slow event, once, to `delivery_alerts`."""
-    alerts = unconfirmed_sends(sent, reads, settings.delay_sec, deadline_sec)
-    return StreamJob([start_appending(alerts, DELIVERY_ALERTS, target, settings)])
+    """Append each event that no read confirms within the deadline, once, to `delivery_alerts`."""
+    scratch = ScratchTable(sent.sparkSession, "settled-records")
+
+    def alert(output: DataFrame, batch: Batch) -> None:
+        records = scratch.fill(output)
+        sends, timely = records.where(F.isnotnull("send_id")), records.where(F.isnull("send_id"))
+        unconfirmed = lookup(sends, timely, _IDENTITY, "left_anti")
+        target.append_batch(DELIVERY_ALERTS, unconfirmed, batch.token)
+
+    settled = settled_records(sent, reads, settings.delay_sec, deadline_sec)
+    return StreamJob([start_query(DELIVERY_ALERTS.name, settled, alert, settings)])
 
 
 def run_stream_delivery_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from playtrail.operators.grouping import fold, top_per_key
 from playtrail.plans.movies import Catalog, dataset_catalog
 from playtrail.plans.sessions import OUTCOME_FOLDS, enrich_sessions, is_event
 from playtrail.plans.trends import per_genre
-from playtrail.schemas import BY_BATCH, Table, by_date
+from playtrail.schemas import BY_BATCH, Table
 from playtrail.sources.database import Target
-from playtrail.sources.warehouse import LAST_CHANGE, Warehouse
+from playtrail.sources.merged_table import MergedTable
+from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.replay import play
 from playtrail.streaming.runner import (
     Batch,
@@ -25,19 +26,6 @@ from playtrail.streaming.runner import (
 )
 from playtrail.streaming.sessions import SESSION_INPUTS, replay_log, stream_sessionize
 
-LIVE_GENRE_TREND = Table(
-    "live_genre_trend",
-    {
-        "trend_date": "date",
-        "genre": "string",
-        "session_count": "bigint",
-        "completed_sessions": "bigint",
-        "completed_share": "double",
-        LAST_CHANGE: "string",
-    },
-    key=("trend_date", "genre"),
-    partitioning=by_date("trend_date"),
-)
 TRENDING_MOVIES = Table(
     "trending_movies",
     {
@@ -53,17 +41,34 @@ TRENDING_MOVIES = Table(
 
 
 def _genre_totals(counts: DataFrame) -> DataFrame:
-    sums = fold(counts, LIVE_GENRE_TREND.key, {"session_count": F.sum, "completed_sessions": F.sum})
+    folds = {"session_count": F.sum, "completed_sessions": F.sum}
+    sums = fold(counts, ["trend_date", "genre"], folds)
     return sums.withColumn("completed_share", F.col("completed_sessions") / F.col("session_count"))
 
 
+LIVE_GENRE_TREND = MergedTable(
+    Table(
+        "live_genre_trend",
+        {
+            "trend_date": "date",
+            "genre": "string",
+            "session_count": "bigint",
+            "completed_sessions": "bigint",
+            "completed_share": "double",
+        },
+        key=("trend_date", "genre"),
+    ),
+    _genre_totals,
+)
+
+
 def start_genre_trend(
     events: DataFrame,
     read_catalog: Callable[[], Catalog],
     warehouse: Warehouse,
     settings: StreamSettings,
 ) -> StreamJob:
-    """Add sessions to `live_genre_trend` as they close, rewriting only the dates they began on."""
+    """Add sessions to `live_genre_trend` as they close, under the date they began on."""
 
     def add(sessions: DataFrame, batch: Batch) -> None:
         counts = per_genre(enrich_sessions(sessions, read_catalog().movies)).select(
@@ -72,10 +77,10 @@ def start_genre_trend(
             F.lit(1).alias("session_count"),
             F.col("completed").cast("int").alias("completed_sessions"),
         )
-        warehouse.accumulate(LIVE_GENRE_TREND, _genre_totals(counts), _genre_totals, batch.token)
+        LIVE_GENRE_TREND.merge(warehouse, counts, batch.token)
 
     closed = stream_sessionize(events, settings, folds=OUTCOME_FOLDS)
-    return StreamJob([start_query(LIVE_GENRE_TREND.name, closed, add, settings)])
+    return StreamJob([start_query(LIVE_GENRE_TREND.table.name, closed, add, settings)])
 
 
 def start_trending_movies(
@@ -111,7 +116,7 @@ def run_stream_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = replay_log(spark, data_dir, SESSION_INPUTS)
     warehouse, read_catalog = Warehouse.temporary(spark), partial(dataset_catalog, spark, data_dir)
     play(partial(start_genre_trend, replay.stream(), read_catalog, warehouse), replay)
-    return warehouse.read(LIVE_GENRE_TREND).drop(LAST_CHANGE)
+    return LIVE_GENRE_TREND.read(warehouse)
 
 
 def run_stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:

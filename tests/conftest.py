@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tests run much code once each, so the JVM's quick compiler serves them best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder),
             # An odd zone with summer time, because no result may depend on the session's zone.

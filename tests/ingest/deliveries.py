@@ -37,12 +37,15 @@ def write_catalog(folder):
         "x,No id,Drama\n"
         "3,Too,many,cells\n",
     )
-    write_text(folder / "links.csv", "movieId,imdbId,tmdbId\n1,0000042,7\n1,1,1\n2,,\n9,9,9\n,1,1\n")
+    write_text(
+        folder / "links.csv", "movieId,imdbId,tmdbId\n1,0000042,7\n1,1,1\n2,,\n9,9,9\n,1,1\n"
+    )
     write_text(
         folder / "tags.csv.gz",
         "userId,movieId,tag,timestamp\n5,1,NA,60\n5,1,NA,60\n5,1, ,61\n5,1,,60\n5,9,lost,60\n",
     )
     write_text(
         folder / "ratings.csv",
-        "userId,movieId,rating,timestamp\n5,2,3.25,60\n5,2,10.0,60\n5,9,4,1708725600000\n5,9,4,60\n",
+        "userId,movieId,rating,timestamp\n"
+        "5,2,3.25,60\n5,2,10.0,60\n5,9,4,1708725600000\n5,9,4,60\n",
     )

@@ -26,10 +26,11 @@ def test_bad_and_repeated_rows_are_set_aside_one_by_one(spark, tmp_path, warehou
     load_events_quarantined(spark, str(tmp_path), warehouse)
     report = load_events_quarantined(spark, str(tmp_path), warehouse)
 
-    loaded = rows(warehouse.read(EVENTS), "event_id", "event_timestamp", "position_sec", "movie_title")
+    events, quarantine = warehouse.read(EVENTS), warehouse.read(EVENT_QUARANTINE)
+    loaded = rows(events, "event_id", "event_timestamp", "position_sec", "movie_title")
     assert loaded == [(1, 60, Decimal("12.3"), 'a,"b"\n\\'), (2, 86400, None, None)]
     assert Path(warehouse.path(EVENTS), "event_date=1970-01-02").is_dir()
-    assert rows(warehouse.read(EVENT_QUARANTINE), "source_file", "row_id", "event_id", "reason") == [
+    assert rows(quarantine, "source_file", "row_id", "event_id", "reason") == [
         ("viewing_events_part0.csv.gz", 1, "1", "bad_value user_id"),
         ("viewing_events_part1.csv", 1, "+2", "repeated event_id"),
         ("viewing_events_part1.csv", 2, "3", "missing session_id"),
@@ -74,7 +75,7 @@ def test_chunks_fail_as_if_they_were_committed_in_turn(spark):
         else:
             loaded |= chunk
 
-    columns = {"source_file": "string", "row_id": "bigint", "event_id": "bigint", "reason": "string"}
+    columns = dict(source_file="string", row_id="bigint", event_id="bigint", reason="string")
     verdicts = [("f", n, id_, "unfit" if id_ is None else None) for n, id_ in enumerate(ids, 1)]
     failed = failed_chunks(with_chunk_no(frame(spark, columns, verdicts), 2))
     assert values(failed, "chunk_no") == expected

@@ -57,7 +57,8 @@ def test_typed_events_come_back_from_messages_unchanged(spark, awkward_dataset):
     decoded = decode_any_version(run_encode_events(spark, awkward_dataset).drop("event_id"))
     assert decoded.where("message_key <> string(user_id) OR schema_version <> 2").isEmpty()
     events = decoded.withColumnRenamed("event_time", "event_timestamp")
-    assert rows(events, *EVENT_COLUMNS) == rows(read_input(spark, awkward_dataset, "viewing_events"))
+    originals = read_input(spark, awkward_dataset, "viewing_events")
+    assert rows(events, *EVENT_COLUMNS) == rows(originals)
 
 
 def test_a_mistyped_field_is_null_and_a_broken_payload_all_null(spark):

@@ -106,12 +106,14 @@ def test_completion_features_ignore_everything_after_the_start(spark, awkward_da
 
 def test_completion_without_training_data_falls_back_to_a_constant(spark, warehouse):
     events = log_frame(spark, "event_timestamp", [(DAY,)])
-    assert values(completion.backtest_completion(events, day(1), warehouse), "probability") == [0.25]
+    predictions = completion.backtest_completion(events, day(1), warehouse)
+    assert values(predictions, "probability") == [0.25]
 
 
 def test_viewers_lie_nearest_to_their_own_clusters_mean(spark, warehouse, medium_dataset):
     events = read_input(spark, medium_dataset, "viewing_events")
-    viewers = clusters.cluster_viewers(events, warehouse).toPandas().set_index("user_id").sort_index()
+    viewers = clusters.cluster_viewers(events, warehouse).toPandas()
+    viewers = viewers.set_index("user_id").sort_index()
     counts = events.groupBy("user_id", "genre").count().dropna().toPandas()
     counts = counts.pivot(index="user_id", columns="genre", values="count").fillna(0)
     assert (viewers.event_count == counts.sum(axis=1)).all()

@@ -2,8 +2,9 @@ import datetime as dt
 
 import pytest
 
+from playtrail.functions.clock import DateRange
 from playtrail.operators.constraints import ConstraintError
-from playtrail.plans.daily import date_range, refresh_daily_metrics, refresh_ranking
+from playtrail.plans.daily import refresh_daily_metrics, refresh_ranking
 from playtrail.plans.movies import dataset_catalog
 from playtrail.schemas import DAILY_MOVIE_RANKING, DAILY_RETENTION
 from tests.support import DAY, day, frame, log_frame, rows
@@ -11,10 +12,11 @@ from tests.support import DAY, day, frame, log_frame, rows
 
 def test_the_default_date_is_yesterday_in_utc():
     before = dt.datetime.now(dt.timezone.utc).date()
-    (default,) = date_range()
+    default, last = DateRange.of()
+    assert default == last
     assert before <= default + dt.timedelta(days=1) <= dt.datetime.now(dt.timezone.utc).date()
     with pytest.raises(ValueError):
-        date_range(day(2), day(1))
+        DateRange.of(day(2), day(1))
 
 
 def test_a_refresh_replaces_its_dates_only_and_reports_a_surge(
@@ -23,12 +25,12 @@ def test_a_refresh_replaces_its_dates_only_and_reports_a_surge(
     catalog = dataset_catalog(spark, awkward_dataset)
     quiet = [(1, number * DAY) for number in range(6)]
     events = log_frame(spark, "user_id event_timestamp", quiet)
-    refresh_daily_metrics(events, catalog, warehouse, day(0), day(5))
+    refresh_daily_metrics(events, catalog, warehouse, DateRange(day(0), day(5)))
     assert "recent mean" not in caplog.text
 
     late = [(2, 3 * DAY), (2, 4 * DAY), (3, 4 * DAY)]
     events = log_frame(spark, "user_id event_timestamp", quiet + late)
-    summary = refresh_daily_metrics(events, catalog, warehouse, day(4))
+    summary = refresh_daily_metrics(events, catalog, warehouse, DateRange.of(day(4)))
 
     assert rows(summary.drop("genre_rows")) == [(day(4), 3, 1, 1, 3, 1)]
     ranking = rows(warehouse.read(DAILY_MOVIE_RANKING), "trend_date", "session_count")
@@ -36,10 +38,11 @@ def test_a_refresh_replaces_its_dates_only_and_reports_a_surge(
     assert "1970-01-05 has 3 sessions, after a recent mean of 1.0" in caplog.text
 
 
-def test_a_result_with_a_null_key_stops_the_batch_before_any_write(spark, warehouse, awkward_dataset):
+def test_a_null_key_stops_the_batch_before_any_write(spark, warehouse, awkward_dataset):
     events = log_frame(spark, "movie_id", [(None,)])
+    catalog = dataset_catalog(spark, awkward_dataset)
     with pytest.raises(ConstraintError, match=DAILY_MOVIE_RANKING.name):
-        refresh_daily_metrics(events, dataset_catalog(spark, awkward_dataset), warehouse, day(0))
+        refresh_daily_metrics(events, catalog, warehouse, DateRange.of(day(0)))
     assert warehouse.count(DAILY_RETENTION) == 0
 
 

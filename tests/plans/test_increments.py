@@ -30,7 +30,11 @@ def test_a_late_event_bridges_stored_sessions_once(spark, warehouse):
 
 
 def test_a_heatmap_increment_counts_once_and_spares_other_movies(spark, warehouse):
-    delivered = [(1, "old", "War", 0, 1, True), (1, "old", "War", 1, 1, False), (2, "", "", 0, 1, True)]
+    delivered = [
+        (1, "old", "War", 0, 1, True),
+        (1, "old", "War", 1, 1, False),
+        (2, "", "", 0, 1, True),
+    ]
     warehouse.replace(HEATMAP, frame(spark, HEATMAP.columns, delivered))
     events = log_frame(spark, "segment_index movie_title", [(1, "new"), (1, None), (None, "z")])
 

@@ -73,7 +73,9 @@ def test_a_second_backfill_adds_no_rows_and_keeps_the_ids(spark, warehouse, awkw
     assert rows(warehouse.read(SESSIONS).dropna(subset="ingested_at").drop("ingested_at")) == first
 
 
-def test_colliding_ids_stop_a_backfill_unless_allowed(spark, warehouse, awkward_dataset, monkeypatch):
+def test_colliding_ids_stop_a_backfill_unless_allowed(
+    spark, warehouse, awkward_dataset, monkeypatch
+):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(1).cast("bigint"))
     events = log_frame(spark, "event_timestamp", [(0,), (DAY,)])
     catalog = dataset_catalog(spark, awkward_dataset)

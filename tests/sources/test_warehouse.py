@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtrail.operators.grouping import fold
 from playtrail.schemas import BY_BATCH, WHOLE, Table, by_date
-from playtrail.sources.warehouse import LAST_CHANGE
+from playtrail.sources.merged_table import MergedTable
 from tests.support import day, frame, rows
 
 COLUMNS = {"date": "date", "item": "int", "amount": "bigint"}
@@ -47,7 +48,7 @@ def test_a_replacement_that_fails_midway_keeps_the_old_table(warehouse, amounts)
 
 def test_only_the_named_partitions_are_replaced(warehouse, amounts):
     warehouse.replace(DAILY, amounts((1, 1, 10), (2, 1, 20), (3, 1, 30)))
-    warehouse.replace(DAILY, amounts((1, 1, 11), (2, 2, 22)), partitions=[day(2), day(3)])
+    warehouse.replace(DAILY, amounts((1, 1, 11), (2, 2, 22)), where=F.col("date") >= day(2))
     assert stored(warehouse) == [(1, 1, 10), (2, 2, 22)]
 
 
@@ -69,20 +70,21 @@ def test_an_upsert_rewrites_files_only_when_a_key_is_already_stored(warehouse, a
         assert stored(warehouse) == [(1, 1, 10), (1, 2, 20), (1, None, 6), (2, 1, 30)]
 
 
-def test_a_half_applied_accumulation_is_finished_and_not_doubled(warehouse, amounts):
-    table = replace(DAILY, columns={**COLUMNS, LAST_CHANGE: "string"})
-
-    def add(change_id, *entries):
-        def combine(both):
-            return fold(both, table.key, {"amount": F.sum})
-
-        warehouse.accumulate(table, amounts(*entries), combine, change_id)
-
-    add("first", (1, 1, 1), (2, 1, 1))
-    add("second", (1, 1, 10))
-    add("second", (1, 1, 10), (2, 1, 10))
-    add("second", (1, 1, 10), (2, 1, 10))
-    assert stored(warehouse, table) == [(1, 1, 11), (2, 1, 11)]
+def test_small_changes_wait_beside_a_large_table_and_each_counts_once(warehouse, amounts):
+    table = replace(DAILY, partitioning=WHOLE)
+    add_up = partial(fold, keys=table.key, folds={"amount": F.sum})
+    totals = MergedTable(table, add_up, small_rows=1, waiting_changes=2)
+    totals.merge(warehouse, amounts(*((1, item, 0) for item in range(100))), "first")
+
+    rewrites = []
+    for number in range(1, 5):
+        files_before = warehouse.read(table).inputFiles()
+        for _ in range(2):
+            totals.merge(warehouse, amounts((1, 7, 1), (1, 7, 10)), f"batch {number}")
+        rewrites.append(warehouse.read(table).inputFiles() != files_before)
+        assert rows(totals.read(warehouse).where("item = 7"), "amount") == [(11 * number,)]
+    assert rewrites == [False, False, True, False]
+    assert totals.read(warehouse).count() == 100
 
 
 def test_a_change_interrupted_after_writing_is_not_computed_again(warehouse, amounts, monkeypatch):

@@ -43,7 +43,8 @@ def test_event_intake(spark, tmp_path, warehouse, settings):
 
 
 def test_metadata_sync(spark, tmp_path, warehouse, settings):
-    feed = TableFeed(spark, tmp_path, "metadata_fetches", "movie_id fetched_at is_removed runtime_min")
+    names = "movie_id fetched_at is_removed runtime_min"
+    feed = TableFeed(spark, tmp_path, "metadata_fetches", names)
     start = partial(start_metadata_sync, feed.stream, warehouse)
     feed.add((1, 50, None, 90), (2, 50, True, None), (3, 50, True, None))
     start(settings).wait()
@@ -73,20 +74,22 @@ def test_genre_trend(spark, tmp_path, warehouse, settings):
     start(settings).wait()
     topic.add(message(2, 9001), message(3, 20_000))
     with_a_crash(start, settings)
-    assert [row[:5] for row in rows(warehouse.read(LIVE_GENRE_TREND))] == [(day(0), "War", 2, 1, 0.5)]
+    assert rows(LIVE_GENRE_TREND.read(warehouse)) == [(day(0), "War", 2, 1, 0.5)]
 
 
 def test_trending_movies(spark, tmp_path, warehouse, settings):
     topic = TopicFeed(spark, tmp_path)
     plays = [(1, 3599), (2, 3600), (2, 3601), (3, 7800)]
     topic.add(*(message(1, time, movie_id=movie, event_type="play") for movie, time in plays))
-    with_a_crash(partial(start_trending_movies, decode_any_version(topic.stream), warehouse), settings)
+    events = decode_any_version(topic.stream)
+    with_a_crash(partial(start_trending_movies, events, warehouse), settings)
     lists = warehouse.read(TRENDING_MOVIES).drop("period_start")
     assert rows(lists) == [(3600, 1, 1, 1), (7200, 1, 2, 2), (7200, 2, 1, 1)]
 
 
 def test_delivery_alerts(spark, tmp_path, warehouse, settings):
-    sent = TableFeed(spark, tmp_path, "sent_events", "send_id user_id sent_at", movie_id=1, event_ts=5)
+    names = "send_id user_id sent_at"
+    sent = TableFeed(spark, tmp_path, "sent_events", names, movie_id=1, event_ts=5)
     reads = TableFeed(spark, tmp_path, "topic_messages", "payload sent_at received_at")
     start = partial(start_delivery_alerts, sent.stream, reads.stream, warehouse)
 

@@ -75,8 +75,8 @@ def test_a_whole_replay_updates_sessions_and_adds_none(spark, tmp_path, warehous
         metadata = frame(spark, MOVIE_METADATA.columns, [(1, None, None, minutes)])
         warehouse.replace(MOVIE_METADATA, metadata)
 
-    topic = TopicFeed(spark, tmp_path)
-    start = partial(start_session_upsert, topic.stream, partial(stored_catalog, warehouse), warehouse)
+    topic, read_catalog = TopicFeed(spark, tmp_path), partial(stored_catalog, warehouse)
+    start = partial(start_session_upsert, topic.stream, read_catalog, warehouse)
     set_runtime(10)
     topic.add(message(1, 60, position_sec=300), message(2, 9000))
     crash_after_writing(start, settings)

@@ -4,6 +4,7 @@ import pytest
 
 from playtrail import cli
 from playtrail.schemas import DAILY_GENRE_TREND, HEATMAP, SESSIONS
+from playtrail.sources.topics import FolderTopic
 from playtrail.streaming.sessions import LOG_SESSIONS
 from tests.ingest.deliveries import write_catalog, write_events, write_summaries
 from tests.streaming.feeds import TableFeed, TopicFeed
@@ -16,12 +17,13 @@ def run(spark, monkeypatch):
     return lambda command: cli.main(command.split())
 
 
-def test_from_delivered_files_to_daily_trends_and_streamed_sessions(spark, run, tmp_path, warehouse):
+def test_from_delivered_files_to_trends_and_streamed_sessions(spark, run, tmp_path, warehouse):
     write_catalog(tmp_path)
     write_summaries(tmp_path)
     watching = [1, {"event_id": 2, "position_sec": 300}, {"event_id": 3, "event_timestamp": DAY}]
     csv = write_events(tmp_path / "viewing_events_part0.csv", watching)
-    TableFeed(spark, tmp_path, "metadata_fetches", "tmdb_id runtime_min fetched_at").add(("7", 10, 0))
+    fetches = TableFeed(spark, tmp_path, "metadata_fetches", "tmdb_id runtime_min fetched_at")
+    fetches.add(("7", 10, 0))
 
     root, topic = warehouse.root, tmp_path / "topic"
     for command in [
@@ -31,6 +33,7 @@ def test_from_delivered_files_to_daily_trends_and_streamed_sessions(spark, run,
         f"backfill-sessions --warehouse {root}",
         f"daily --warehouse {root} --first-day 1970-01-01",
         f"publish --csv {csv} --topic {topic}",
+        f"close-topic --topic {topic}",
         f"stream-log-sessions --topic {topic} --target {root} --checkpoint {tmp_path}/state --once",
     ]:
         assert run(command) == 0
@@ -39,7 +42,9 @@ def test_from_delivered_files_to_daily_trends_and_streamed_sessions(spark, run,
     assert rows(warehouse.read(DAILY_GENRE_TREND)) == [
         (day(0), genre, 1, Decimal("0.5")) for genre in ("Drama", "War")
     ]
-    assert rows(warehouse.read(LOG_SESSIONS), "event_count", "max_position_sec") == [(2, 300)]
+    streamed = rows(warehouse.read(LOG_SESSIONS), "event_count", "max_position_sec")
+    assert streamed == [(1, None), (2, 300)]
+    assert FolderTopic(str(topic)).read(spark).count() == 3
 
 
 @pytest.mark.parametrize("command", cli.streams.COMMANDS, ids=lambda command: command.__name__)
@@ -49,7 +54,8 @@ def test_every_stream_starts_and_stops_on_an_empty_source(spark, run, tmp_path,
     for table in tables.split():
         TableFeed(spark, tmp_path, table, "")
 
-    required = [option.name for option in cli.streams.COMMANDS[command] if "required" in option.details]
+    options = cli.streams.COMMANDS[command]
+    required = [option.name for option in options if "required" in option.details]
     paths = [f"{name} {tmp_path / name[2:].replace('data-dir', '')}" for name in required]
     assert run(f"{command.__name__.replace('_', '-')} --once {' '.join(paths)}") == 0
     assert (tmp_path / "checkpoint").is_dir()
