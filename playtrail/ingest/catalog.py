@@ -158,8 +158,7 @@ def prepare_ratings(raw_ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def read_catalog_file(spark: SparkSession, path: str, file: CatalogFile) -> DataFrame:
     """A file's rows with their declared types, `row_id`, and the cells as read in `raw_row`."""
-    contents = read_csv(spark, [path], list(file.columns))
-    contents.require_header(file.header)
+    contents = read_csv(spark, [path], list(file.columns), file.header).require_header()
     typed = {name: parse_cell(F.col(name), data_type) for name, data_type in file.columns.items()}
     return contents.rows.withColumns({"raw_row": typed_payload(list(file.columns)), **typed})
 

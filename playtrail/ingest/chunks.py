@@ -5,23 +5,18 @@ worked out in parallel: only chunks that share an id depend on each other.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.numbers import floor_div
-from playtrail.ingest.events import (
-    conform_events,
-    file_report,
-    read_event_files,
-    row_verdicts,
-    with_repeated_id,
-)
+from playtrail.ingest.events import file_report, read_event_files, with_repeated_id
 from playtrail.ingest.summaries import SUMMARY_TABLES, load_summary_files
 from playtrail.operators.grouping import first_per_key, stack
 from playtrail.operators.joins import lookup
 from playtrail.schemas import EVENTS, Table
-from playtrail.session import small_table
+from playtrail.session import run_together, small_table
 from playtrail.sources.csv_files import CsvFiles, find_csv
 from playtrail.sources.database import Target
 from playtrail.sources.scratch import materialize
@@ -56,19 +51,19 @@ def with_chunk_no(rows: DataFrame, chunk_rows: int) -> DataFrame:
     return rows.withColumn("chunk_no", floor_div(F.col("row_id") - 1, chunk_rows) + 1)
 
 
-def failed_chunks(verdicts: DataFrame) -> DataFrame:
+def failed_chunks(events: DataFrame) -> DataFrame:
     """The chunks that load nothing, each with a `reason` and the `row_id` that it refers to.
 
     A chunk fails if it holds an unfit row, one id twice, or an id that an earlier chunk loads.
     Ids in failed chunks block nothing.
     """
-    copies = with_repeated_id(verdicts.where(F.isnull("reason")))
+    copies = with_repeated_id(events)
     claims = copies.groupBy(*CHUNK, "event_id").agg(
         F.count("*").alias("copies"), F.max("row_id").alias("row_id")
     )
-    claims = materialize(claims, "repeated-ids")
+    claims = materialize(claims, "shared-ids")
     twice = claims.where(F.col("copies") > 1).withColumn("reason", F.lit("event_id twice in chunk"))
-    flaws = stack([verdicts.where(F.isnotnull("reason")), twice]).select(*CHUNK, "row_id", "reason")
+    flaws = stack([events.where(F.isnotnull("reason")), twice]).select(*CHUNK, "row_id", "reason")
     flawed = first_per_key(flaws, CHUNK, ["row_id"])
 
     blocked = _blocked_chunks(lookup(claims, flawed, CHUNK, "left_anti"))
@@ -97,20 +92,19 @@ def _blocked_chunks(claims: DataFrame) -> DataFrame:
         open_claims = lookup(ranked.drop("first"), undecided, ["chunk"], "left_semi")
 
 
-def load_event_chunks(files: CsvFiles, target: Target, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def load_event_chunks(delivery: CsvFiles, target: Target, chunk_rows: int) -> DataFrame:
     """Replace the event table by the chunks that survive, and list the others with their reason.
 
     Returns the rows read, chunks, failed chunks and rows loaded per file and in total.
     """
-    verdicts = with_chunk_no(row_verdicts(files.rows), chunk_rows)
-    sizes = verdicts.groupBy(*CHUNK).agg(F.count("*").alias("row_count"))
-    chunks = materialize(lookup(sizes, failed_chunks(verdicts), CHUNK), "chunks")
+    events = with_chunk_no(delivery.rows, chunk_rows)
+    sizes = events.groupBy(*CHUNK).agg(F.count("*").alias("row_count"))
+    chunks = materialize(lookup(sizes, failed_chunks(events), CHUNK), "chunks")
     has_failed = F.isnotnull("reason")
 
     failed = chunks.where(has_failed)
-    survivors = lookup(with_chunk_no(files.rows, chunk_rows), failed, CHUNK, "left_anti")
     target.replace(FAILED_CHUNKS, failed)
-    target.replace(EVENTS, conform_events(survivors))
+    target.replace(EVENTS, lookup(events, failed, CHUNK, "left_anti"))
     if failures := target.count(FAILED_CHUNKS):
         log.warning("%d chunks were not loaded; see %s", failures, FAILED_CHUNKS.name)
 
@@ -120,7 +114,7 @@ def load_event_chunks(files: CsvFiles, target: Target, chunk_rows: int = CHUNK_R
         has_failed.cast("int").alias("failed_chunks"),
         F.when(~has_failed, F.col("row_count")).alias("rows_loaded"),
     )
-    return file_report(files, tallies)
+    return file_report(delivery, tallies)
 
 
 def load_event_dataset(
@@ -141,6 +135,6 @@ def load_event_dataset(
         report = small_table(spark, _REPORT_COLUMNS)
     else:
         report = load_event_chunks(read_event_files(spark, data_dir), target, chunk_rows)
-    for table, paths in summaries:
-        load_summary_files(spark, paths, table, target)
+    loads = (partial(load_summary_files, spark, paths, table, target) for table, paths in summaries)
+    run_together(spark, loads)
     return report

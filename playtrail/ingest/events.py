@@ -41,11 +41,20 @@ def scan_event_files(spark: SparkSession, data_dir: str) -> CsvFiles:
     return read_csv(spark, find_csv(spark, data_dir, EVENT_FILE_STEM), list(EVENT_COLUMNS))
 
 
-def read_event_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    """Like `scan_event_files`, but fails unless every header has the 16 names in order."""
-    files = scan_event_files(spark, data_dir)
-    files.require_header(list(EVENT_COLUMNS))
-    return files
+def read_event_files(spark: SparkSession, data_dir: str, keep_cells: bool = False) -> CsvFiles:
+    """All event files of a folder, typed, with the `reason` why a row is unfit.
+
+    Fails unless there are files and each header has the 16 names in order. With `keep_cells`,
+    the cells as read are kept in the struct `cells`.
+    """
+
+    def judge(records: DataFrame) -> DataFrame:
+        if keep_cells:
+            records = records.withColumn("cells", F.struct(*EVENT_COLUMNS))
+        return conform_events(records).withColumn("reason", first_problem()).drop("problems")
+
+    paths = find_csv(spark, data_dir, EVENT_FILE_STEM)
+    return read_csv(spark, paths, list(EVENT_COLUMNS), convert=judge).require_header()
 
 
 def conform_events(cells: DataFrame) -> DataFrame:
@@ -74,36 +83,29 @@ def normalize_event_time(cells: DataFrame) -> DataFrame:
     return parsed.select("row_id", time_format.alias("time_format"), "event_time")
 
 
-def row_verdicts(cells: DataFrame) -> DataFrame:
-    """A narrow scratch table of each row's place, typed `event_id` and `reason` if it is unfit.
+def with_repeated_id(events: DataFrame) -> DataFrame:
+    """The sound rows whose `event_id` another sound row has too."""
+    sound = events.where(F.isnull("reason"))
+    repeated = sound.groupBy("event_id").count().where(F.col("count") > 1)
+    return lookup(sound, materialize(repeated, "repeated-ids"), ["event_id"], "left_semi")
 
-    Loads decide what to keep on this table, so the wide rows are not shuffled for that.
-    """
-    typed = conform_events(cells).withColumn("reason", first_problem())
-    return materialize(typed.select(*FILE_ORDER, "event_id", "reason"), "event-verdicts")
 
+def refused_rows(events: DataFrame) -> DataFrame:
+    """The place and `refusal` of every row that is unfit or repeats an earlier sound row's id.
 
-def with_repeated_id(verdicts: DataFrame) -> DataFrame:
-    """The rows whose `event_id` another row has too."""
-    repeated = verdicts.groupBy("event_id").count().where(F.col("count") > 1)
-    return lookup(verdicts, repeated, ["event_id"], "left_semi")
-
-
-def refused_rows(cells: DataFrame) -> DataFrame:
-    """The place and `reason` of every row that is unfit or repeats an earlier sound row's id."""
-    verdicts = row_verdicts(cells)
-    copies = with_repeated_id(verdicts.where(F.isnull("reason")))
-    place = F.struct(*FILE_ORDER)
+    This is decided on a few narrow columns, so the wide rows are not shuffled for it.
+    """
+    copies, place = with_repeated_id(events), F.struct(*FILE_ORDER)
     firsts = copies.groupBy("event_id").agg(F.min(place).alias("first_place"))
     repeats = lookup(copies, firsts, ["event_id"]).where(place != F.col("first_place"))
-    unfit = verdicts.where(F.isnotnull("reason"))
-    refused = stack([unfit, repeats.withColumn("reason", F.lit("repeated event_id"))])
-    return materialize(refused.select(*FILE_ORDER, "reason"), "refused-events")
+    refusal = F.coalesce("reason", F.lit("repeated event_id")).alias("refusal")
+    refused = stack([events.where(F.isnotnull("reason")), repeats])
+    return materialize(refused.select(*FILE_ORDER, refusal), "refused-events")
 
 
-def file_report(files: CsvFiles, tallies: DataFrame) -> DataFrame:
+def file_report(delivery: CsvFiles, tallies: DataFrame) -> DataFrame:
     """Add up `tallies` per `source_file`, beside `rows_read`, and once more under `ALL`."""
-    rows = stack([files.row_counts().select("source_file", "rows_read"), tallies])
+    rows = stack([delivery.files.select("source_file", "rows_read"), tallies])
     sums = [total(name).alias(name) for name in rows.columns if name != "source_file"]
     overall = rows.agg(F.lit(ALL_FILES).alias("source_file"), *sums)
     return rows.groupBy("source_file").agg(*sums).unionByName(overall)
@@ -116,12 +118,14 @@ def load_events_quarantined(spark: SparkSession, data_dir: str, target: Target)
     `quarantined_events` with their raw cells and a reason. Everything is validated before either
     table is replaced. Returns the rows read, quarantined and loaded per file.
     """
-    files = read_event_files(spark, data_dir)
-    refused = refused_rows(files.rows)
-    target.replace(EVENT_QUARANTINE, lookup(files.rows, refused, FILE_ORDER, "inner"))
-    target.replace(EVENTS, conform_events(lookup(files.rows, refused, FILE_ORDER, "left_anti")))
-
-    report = file_report(files, refused.select("source_file", F.lit(1).alias("rows_quarantined")))
+    delivery = read_event_files(spark, data_dir, keep_cells=True)
+    refused = refused_rows(delivery.rows)
+    raw = lookup(delivery.rows.select(*FILE_ORDER, "cells.*"), refused, FILE_ORDER, "inner")
+    target.replace(EVENT_QUARANTINE, raw.withColumnRenamed("refusal", "reason"))
+    target.replace(EVENTS, lookup(delivery.rows, refused, FILE_ORDER, "left_anti"))
+
+    tallies = refused.select("source_file", F.lit(1).alias("rows_quarantined"))
+    report = file_report(delivery, tallies)
     return report.withColumn("rows_loaded", F.col("rows_read") - F.col("rows_quarantined"))
 
 

@@ -66,8 +66,7 @@ def publish_csv(spark: SparkSession, csv_path: str, topic: Topic) -> PublishRepo
     paths = find_files(spark, csv_path)
     fields = read_header(spark, paths[0])
     cells = [f"cell_{position}" for position in range(len(fields))]
-    files = read_csv(spark, paths, cells)
-    files.require_header(fields)
+    files = read_csv(spark, paths, cells, fields).require_header()
 
     is_malformed = F.col("is_malformed")
     topic.publish(csv_messages(files.rows.where(~is_malformed), cells, fields))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,14 @@ log = logging.getLogger(__name__)
 SUMMARY_TABLES = (HEATMAP, ENGAGEMENT)
 
 
-def judge_deliveries(cells: DataFrame, deliveries: DataFrame, table: Table) -> DataFrame:
+def judge_deliveries(typed: DataFrame, deliveries: DataFrame, table: Table) -> DataFrame:
     """Per `delivery`: its `row_count`, `unfit_rows`, `repeated_keys` and whether it `is_valid`.
 
-    `deliveries` names every delivery, also those without rows, which are valid.
+    `typed` holds their rows after `type_cells`. `deliveries` names them all, also those without
+    rows, which are valid.
     """
-    typed = type_cells(cells, table).withColumn("is_unfit", first_problem().isNotNull())
     per_key = typed.groupBy("delivery", *table.key).agg(
-        F.count("*").alias("copies"), F.count_if("is_unfit").alias("unfit_rows")
+        F.count("*").alias("copies"), F.count(first_problem()).alias("unfit_rows")
     )
     verdicts = (
         stack([per_key, deliveries])
@@ -44,13 +45,13 @@ def judge_deliveries(cells: DataFrame, deliveries: DataFrame, table: Table) -> D
 
 
 def load_deliveries(
-    cells: DataFrame, deliveries: DataFrame, table: Table, target: Target
+    typed: DataFrame, deliveries: DataFrame, table: Table, target: Target
 ) -> DataFrame:
     """Replace `table` by the last valid delivery, if there is one, and return all verdicts.
 
     Every valid delivery replaces the whole table, so the earlier ones need not be written.
     """
-    verdicts = materialize(judge_deliveries(cells, deliveries, table), "summary-verdicts")
+    verdicts = materialize(judge_deliveries(typed, deliveries, table), "summary-verdicts")
     valid = []
     for verdict in verdicts.collect():
         if verdict.is_valid:
@@ -64,7 +65,7 @@ def load_deliveries(
             verdict.repeated_keys,
         )
     if valid:
-        target.replace(table, type_cells(cells.where(F.col("delivery") == max(valid)), table))
+        target.replace(table, typed.where(F.col("delivery") == max(valid)))
         log.info("%s: %d rows loaded from %s", table.name, target.count(table), max(valid))
     return verdicts
 
@@ -76,18 +77,19 @@ def load_summary_files(
 
     Cells are matched to the table's columns by position and the header is skipped unchecked.
     """
-    files = read_csv(spark, paths, list(table.columns), exact=True)
-    cells = files.rows.withColumnRenamed("source_path", "delivery")
-    deliveries = files.row_counts().select(F.col("source_path").alias("delivery"))
-    return load_deliveries(cells, deliveries, table, target)
+    convert = partial(type_cells, table=table)
+    contents = read_csv(spark, paths, list(table.columns), exact=True, convert=convert)
+    typed = contents.rows.withColumnRenamed("source_path", "delivery")
+    deliveries = contents.files.select(F.col("source_path").alias("delivery"))
+    return load_deliveries(typed, deliveries, table, target)
 
 
 def load_summary_lines(lines: DataFrame, table: Table, target: Target) -> DataFrame:
     """Load the table's deliveries from unparsed records, in the order of `delivered_on`."""
     own = lines.where(F.col("source_file") == f"{table.name}.csv")
     own = own.withColumnRenamed("delivered_on", "delivery")
-    cells = split_record(own, "csv_line", list(table.columns))
-    return load_deliveries(cells, own.select("delivery").distinct(), table, target)
+    typed = type_cells(split_record(own, "csv_line", list(table.columns)), table)
+    return load_deliveries(typed, own.select("delivery").distinct(), table, target)
 
 
 def run_load_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ header, as Spark itself writes CSV; the pieces are read in parallel and count as
 """
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,31 +34,20 @@ class CsvFiles:
 
     `rows` has `source_path`, `source_file` (its last part), `row_id` (the record's number in its
     file, from 1), the cells, and `is_malformed` for a record with the wrong number of cells.
+    `files` has `source_path`, `source_file`, `header_ok` and `rows_read`, which may be 0.
     """
 
     paths: Sequence[str]
+    header: Sequence[str]
     rows: DataFrame
-    _pieces: DataFrame
-    _headers: DataFrame
+    files: DataFrame
 
-    def row_counts(self) -> DataFrame:
-        """Per file: `source_path`, `source_file` and `rows_read`, which may be 0."""
-        by_file = self._pieces.groupBy("source_path", "source_file")
-        return by_file.agg(F.sum("row_count").alias("rows_read"))
-
-    def header_report(self, names: Sequence[str]) -> DataFrame:
-        """Per file: its `row_count`, and `header_ok` if it has exactly `names`, in order."""
-        expected = F.col("header").eqNullSafe(F.lit(list(names)))
-        return self._headers.groupBy("source_file").agg(
-            F.bool_and(expected).alias("header_ok"), F.sum("row_count").alias("row_count")
-        )
-
-    def require_header(self, names: Sequence[str]) -> None:
-        """Raise `HeaderError` unless every file begins with exactly `names`, in order."""
-        sound = {row.source_file for row in self.header_report(names).where("header_ok").collect()}
-        faulty = [path for path in self.paths if _file_name(path) not in sound]
-        if faulty:
-            raise HeaderError(f"expected the header {','.join(names)} in {', '.join(faulty)}")
+    def require_header(self) -> "CsvFiles":
+        """Raise `HeaderError` unless every file begins with exactly the header's names."""
+        sound = {row.source_file for row in self.files.where("header_ok").collect()}
+        if faulty := [path for path in self.paths if _file_name(path) not in sound]:
+            raise HeaderError(f"expected the header {','.join(self.header)} in {', '.join(faulty)}")
+        return self
 
 
 def find_files(spark: SparkSession, pattern: str) -> list[str]:
@@ -83,39 +72,46 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], exact: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    columns: Sequence[str],
+    header: Sequence[str] | None = None,
+    exact: bool = False,
+    convert: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> CsvFiles:
     """Read the files' cells by position into the text columns `columns`.
 
-    By default empty cells and those missing from a short record are null, and only a filled
-    surplus cell makes a record malformed. With `exact`, any other number of cells does, and a
-    quoted empty cell is empty text rather than null.
+    header: the names that the first record should have, if they are not `columns`.
+    exact: any wrong number of cells makes a record malformed, and a quoted empty cell is empty
+        text. Otherwise empty and missing cells are null, and only a filled surplus cell counts.
+    convert: changes or adds columns row by row before the rows are stored, so it runs only once.
     """
-    cells = [f"cell_{position}" for position in range(len(columns))]
+    header = header or columns
     reader = spark.read.options(**_DIALECT, **(_EXACT if exact else {}))
+    names = F.array(F.ltrim(columns[0], F.lit(_BYTE_ORDER_MARK)), *columns[1:], "surplus")
     # One task reads a piece from start to end, so within it `serial` counts up without gaps.
-    parsed = reader.csv(list(paths), schema=_text_schema(cells)).select(
+    parsed = reader.csv(list(paths), schema=_text_schema(columns)).select(
         F.col("_metadata.file_path").alias("piece"),
         F.monotonically_increasing_id().alias("serial"),
-        F.col("surplus").isNotNull().alias("is_malformed"),
-        *cells,
+        (names == F.lit([*header, None])).alias("is_like_header"),
+        F.isnotnull("surplus").alias("is_malformed"),
+        *columns,
     )
-    records = materialize(parsed, "csv-records")
+    records = materialize(convert(parsed), "csv-records")
     pieces = materialize(_place_pieces(records, paths), "csv-pieces")
-    placed = lookup(records, pieces, ["piece"], "inner")
-
-    is_header = F.col("serial") == F.col("header_serial")
-    rows = placed.where(~is_header).select(
-        "source_path",
-        "source_file",
-        (F.col("rows_before") + F.col("serial") - F.col("header_serial")).alias("row_id"),
-        *(F.col(cell).alias(name) for cell, name in zip(cells, columns)),
-        "is_malformed",
+
+    number_in_piece = F.col("serial") - F.col("first_serial")
+    contents = records.drop("piece", "serial", "is_like_header").columns
+    rows = (
+        lookup(records, pieces, ["piece"], "inner")
+        .where(number_in_piece > 0)
+        .withColumn("row_id", F.col("rows_before") + number_in_piece)
+        .select("source_path", "source_file", "row_id", *contents)
+    )
+    files = pieces.groupBy("source_path", "source_file").agg(
+        F.bool_and("header_ok").alias("header_ok"), F.sum("row_count").alias("rows_read")
     )
-    names = F.array(F.ltrim(cells[0], F.lit(_BYTE_ORDER_MARK)), *cells[1:])
-    header = F.when(~F.col("is_malformed"), names).alias("header")
-    headers = placed.where(is_header).select("source_file", header, "row_count")
-    return CsvFiles(paths, rows, pieces, headers)
+    return CsvFiles(paths, header, rows, files)
 
 
 def split_record(rows: DataFrame, record: str, columns: Sequence[str]) -> DataFrame:
@@ -131,9 +127,12 @@ def _text_schema(cells: Sequence[str]) -> str:
 
 
 def _place_pieces(records: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Per piece: the file it belongs to, where its header is, and the file's rows before it."""
+    """Per piece: its header, its rows, the file it belongs to, and that file's rows before it."""
+    first_like_header = F.min(F.when(F.col("is_like_header"), F.col("serial")))
     pieces = records.groupBy("piece").agg(
-        F.min("serial").alias("header_serial"), (F.count("*") - 1).alias("row_count")
+        F.min("serial").alias("first_serial"),
+        F.min("serial").eqNullSafe(first_like_header).alias("header_ok"),
+        (F.count("*") - 1).alias("row_count"),
     )
     in_file = Window.partitionBy("source_path").orderBy("piece")
     return pieces.withColumn("source_path", _owning_path(F.col("piece"), paths)).withColumns(

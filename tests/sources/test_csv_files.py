@@ -23,7 +23,7 @@ def test_any_text_survives_in_file_order(spark, tmp_path):
     write_csv(tmp_path / "packed.csv.gz", NAMES, records, line_end="\r\n")
 
     files = read_all(spark, tmp_path)
-    files.require_header(NAMES)
+    files.require_header()
     assert rows(files.rows, "source_file", "row_id", *NAMES) == [
         (name, number, *record)
         for name in ("packed.csv.gz", "plain +1.csv")
@@ -36,7 +36,7 @@ def test_a_folder_of_pieces_counts_as_one_file(spark, tmp_path):
         write_csv(tmp_path / "big.csv" / f"part-{piece}.csv", NAMES, [[cell, ""] for cell in cells])
     files = read_all(spark, tmp_path)
     assert rows(files.rows, "row_id", "a") == [(1, "x"), (2, "y"), (3, "z")]
-    assert rows(files.header_report(NAMES)) == [("big.csv", True, 3)]
+    assert rows(files.files.drop("source_path")) == [("big.csv", True, 3)]
 
 
 @pytest.mark.parametrize(
@@ -57,7 +57,7 @@ def test_every_faulty_header_is_named(spark, tmp_path):
     for name, header in {**headers, "sound": "﻿a,b"}.items():
         write_text(tmp_path / f"{name}.csv", header)
     with pytest.raises(HeaderError) as refusal:
-        read_all(spark, tmp_path).require_header(NAMES)
+        read_all(spark, tmp_path).require_header()
     assert all(f"{name}.csv" in str(refusal.value) for name in headers)
     assert "sound.csv" not in str(refusal.value)
 
