@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from playtrail.cli import batch, streams
+from playtrail.jobs import dataset_jobs
 from playtrail.operators.constraints import ConstraintError
 from playtrail.session import build_session
 from playtrail.sources.csv_files import HeaderError
@@ -12,9 +13,17 @@ from playtrail.sources.csv_files import HeaderError
 log = logging.getLogger("playtrail")
 
 
+class _ListJobs(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        for name, job in sorted(dataset_jobs().items()):
+            print(f"{name:32} {job.__doc__}")
+        parser.exit()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Each sets `run`, a function of a session and the arguments."""
     parser = argparse.ArgumentParser("playtrail", description="Viewing-log analytics on Spark.")
+    parser.add_argument("--list-jobs", action=_ListJobs, nargs=0, help="describe the named jobs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for run, options in {**batch.COMMANDS, **streams.COMMANDS}.items():
         name = run.__name__.replace("_", "-")

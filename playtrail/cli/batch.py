@@ -24,8 +24,8 @@ from playtrail.jobs import dataset_jobs
 from playtrail.operators.constraints import ConstraintError
 from playtrail.plans.daily import refresh_daily_metrics
 from playtrail.plans.movies import enrich_movie_metadata, stored_catalog
-from playtrail.plans.sessions import build_sessions_table
-from playtrail.schemas import EVENTS, MOVIE_LINKS, MOVIE_METADATA, MOVIES
+from playtrail.plans.sessions import build_sessions_table, upsert_sessions
+from playtrail.schemas import EVENTS, MOVIE_LINKS, MOVIE_METADATA, MOVIES, SESSIONS_STAGING
 from playtrail.sources.csv_files import find_files
 from playtrail.sources.dataset import read_input
 from playtrail.sources.topics import FolderTopic
@@ -96,6 +96,13 @@ def backfill_sessions(spark: SparkSession, args: Namespace) -> None:
     build_sessions_table(log, described, warehouse, args.gap_sec, args.allow_id_collisions)
 
 
+def promote_staging(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the staged sessions of --target into the sessions table of --warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    staged = target_of(spark, args).read(SESSIONS_STAGING)
+    upsert_sessions(staged, stored_catalog(warehouse), warehouse)
+
+
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Recompute genre trend, ranking and retention for some dates, by default yesterday."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -114,16 +121,16 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = {
-    load_catalog: [DATA_DIR, TARGET],
+    load_catalog: [DATA_DIR, *TARGET],
     load_dataset: [
         DATA_DIR,
-        TARGET,
+        *TARGET,
         Option("--chunk-rows", "rows that fail together", type=int, default=chunks.CHUNK_ROWS),
         Option("--skip-events", "load the summary files only", action="store_true"),
     ],
-    load_events: [DATA_DIR, TARGET],
-    load_summary: [Option("table", "the table to replace", choices=_SUMMARY_TABLES), _CSV, TARGET],
-    load_platforms: [DATA_DIR, TARGET, PLATFORM_FILE],
+    load_events: [DATA_DIR, *TARGET],
+    load_summary: [Option("table", "the table to replace", choices=_SUMMARY_TABLES), _CSV, *TARGET],
+    load_platforms: [DATA_DIR, *TARGET, PLATFORM_FILE],
     load_metadata: [DATA_DIR, WAREHOUSE],
     publish: [_CSV, *TOPIC],
     close_topic: [Option("--topic", "the folder", required=True)],
@@ -132,13 +139,14 @@ COMMANDS = {
         GAP,
         Option("--allow-id-collisions", "only warn about equal session ids", action="store_true"),
     ],
+    promote_staging: [*TARGET, WAREHOUSE],
     daily: [
         WAREHOUSE,
         Option("--first-day", "the first date, as YYYY-MM-DD", type=dt.date.fromisoformat),
         Option("--last-day", "the last date, as YYYY-MM-DD", type=dt.date.fromisoformat),
     ],
     run: [
-        Option("job", "one of: %(choices)s", choices=sorted(dataset_jobs()), metavar="JOB"),
+        Option("job", "a name from --list-jobs", choices=sorted(dataset_jobs()), metavar="JOB"),
         DATA_DIR,
         Option("--output", "a new folder for the result, as Parquet"),
     ],

@@ -24,12 +24,25 @@ class Option:
         self.details = {"help": description, **details}
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _pass_through(name: str, connector: str) -> Option:
+    details = {"type": _key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    return Option(name, f"an option for Spark's {connector} connector; repeatable", **details)
+
+
 def _platform_file(path: str) -> Platforms:
     return platforms_from_json(Path(path).read_text(encoding="utf-8"))
 
 
 DATA_DIR = Option("--data-dir", "the folder that holds the input", required=True)
-TARGET = Option("--target", "a warehouse folder or a JDBC URL", required=True)
+TARGET = (
+    Option("--target", "a warehouse folder or a JDBC URL", required=True),
+    _pass_through("--jdbc-option", "JDBC"),
+)
 WAREHOUSE = Option("--warehouse", "the folder that holds the tables", required=True)
 GAP = Option("--gap-sec", "the inactivity that ends a session", type=int, default=SESSION_GAP_SEC)
 PLATFORM_FILE = Option(
@@ -38,6 +51,7 @@ PLATFORM_FILE = Option(
 TOPIC = (
     Option("--topic", "a folder, or with --bootstrap-servers a Kafka topic", required=True),
     Option("--bootstrap-servers", "the Kafka brokers, as host:port separated by commas"),
+    _pass_through("--kafka-option", "Kafka"),
 )
 
 
@@ -46,11 +60,12 @@ def target_of(spark: SparkSession, args: Namespace) -> Target:
     if not args.target.startswith("jdbc:"):
         return Warehouse(spark, args.target)
     given = {name: os.environ.get(variable) for name, variable in _CREDENTIAL_VARIABLES.items()}
-    return Database(spark, args.target, {name: value for name, value in given.items() if value})
+    credentials = {name: value for name, value in given.items() if value}
+    return Database(spark, args.target, {**dict(args.jdbc_option), **credentials})
 
 
 def topic_of(args: Namespace) -> Topic:
     """The Kafka topic or folder that `--topic` names."""
     if args.bootstrap_servers:
-        return KafkaTopic(args.bootstrap_servers, args.topic)
+        return KafkaTopic(args.bootstrap_servers, args.topic, dict(args.kafka_option))
     return FolderTopic(args.topic)

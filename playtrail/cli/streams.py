@@ -125,21 +125,21 @@ def stream_alerts(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = {
     stream_staging: [
         *_FROM_TOPIC,
-        TARGET,
+        *TARGET,
         Option("--dedup", "count redelivered messages once", action="store_true"),
     ],
     stream_sessions: [*_FROM_TOPIC, WAREHOUSE],
-    stream_log_sessions: [*_FROM_TOPIC, TARGET],
-    stream_user_sessions: [*_FROM_TOPIC, TARGET],
+    stream_log_sessions: [*_FROM_TOPIC, *TARGET],
+    stream_user_sessions: [*_FROM_TOPIC, *TARGET],
     stream_intake: [
         *_FROM_TOPIC,
-        TARGET,
+        *TARGET,
         Option("--raw", "archive the messages undecoded instead", action="store_true"),
     ],
     stream_genre_trend: [*_FROM_TOPIC, WAREHOUSE],
-    stream_trending: [*_FROM_TOPIC, TARGET],
+    stream_trending: [*_FROM_TOPIC, *TARGET],
     stream_progress: [*_FROM_DATASET, WAREHOUSE],
     stream_metadata: [*_FROM_DATASET, WAREHOUSE],
-    stream_platforms: [*_FROM_DATASET, TARGET, PLATFORM_FILE],
-    stream_alerts: [*_FROM_DATASET, TARGET],
+    stream_platforms: [*_FROM_DATASET, *TARGET, PLATFORM_FILE],
+    stream_alerts: [*_FROM_DATASET, *TARGET],
 }

@@ -1,9 +1,9 @@
 """Writing and reading JSON message payloads."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,21 +24,9 @@ def parse_json(payload: str, schema: StructType | str) -> Column:
 
     A mistyped field is null while the others survive; a broken payload gives nulls throughout.
     """
-    return F.from_json(payload, schema, _STRICT_JSON)
-
-
-def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with a costly `value` computed once however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def with_single_evaluation(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column, such as a parsed payload, that is computed once per row.
-
-    Spark pushes filters below a projection by copying its expressions into them. It cannot push
-    them below a generator, so the value goes through a one-element `explode`.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    # Spark alone would overlook text after the object, and throw an exception per cut payload.
+    is_closed = F.rtrim(payload, F.lit(" \t\r\n")).endswith("}")
+    return F.from_json(F.when(is_closed, F.col(payload)), schema, _STRICT_JSON)
 
 
 def typed_payload(columns: Sequence[str]) -> Column:

@@ -5,6 +5,7 @@ unfit, `orphan` if it names no loaded movie, duplicate if an earlier row has its
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +19,7 @@ from playtrail.functions.payloads import typed_payload
 from playtrail.operators.grouping import first_per_key, stack
 from playtrail.operators.joins import lookup
 from playtrail.schemas import MOVIE_LINKS, MOVIES, RATINGS, TAGS, Table
-from playtrail.session import run_together
+from playtrail.session import run_together, small_table
 from playtrail.sources.csv_files import find_csv, read_csv
 from playtrail.sources.database import Target
 from playtrail.sources.dataset import read_input
@@ -42,6 +43,15 @@ CATALOG_REJECTS = Table(
     key=("table_name", "row_id"),
 )
 
+_REPORT_COLUMNS = {
+    "table_name": "string",
+    "rows_read": "bigint",
+    "invalid_rows": "bigint",
+    "orphan_rows": "bigint",
+    "duplicate_rows": "bigint",
+    "loaded_rows": "bigint",
+}
+
 
 def _movie_values() -> dict[str, Column]:
     genres = blank_to_null(F.col("genres"))
@@ -177,33 +187,25 @@ def load_catalog(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     `catalog_rejects` with their reason. The report has one row per table.
     """
     raw_movies, *raw_others = read_catalog(spark, data_dir)
-    movies = materialize(prepare_movies(raw_movies).select("movie_id"), "known-movies")
-    screened = [(MOVIES, screen(raw_movies, MOVIES_FILE))]
-    for file, raw in zip(CATALOG_FILES[1:], raw_others):
-        screened.append((file.table, screen(raw, file, movies)))
-
-    reports, rejects = [], []
-    for table, rows in screened:
-        target.replace(table, _loadable(rows, table))
-        loaded = target.count(table)
-        log.info("%s: %d rows loaded", table.name, loaded)
-        reports.append(_outcome_counts(rows, table, loaded))
-        refused = rows.where(F.isnotnull("outcome")).withColumn("table_name", F.lit(table.name))
-        rejects.append(refused.select(*CATALOG_REJECTS.columns))
-    target.replace(CATALOG_REJECTS, stack(rejects))
-    return stack(reports)
-
-
-def _outcome_counts(screened: DataFrame, table: Table, loaded: int) -> DataFrame:
-    outcome = F.col("outcome")
-    return screened.agg(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("rows_read"),
-        F.count_if(outcome == "invalid").alias("invalid_rows"),
-        F.count_if(outcome == "orphan").alias("orphan_rows"),
-        (F.count_if(outcome.isNull()) - loaded).alias("duplicate_rows"),
-        F.lit(loaded).cast("bigint").alias("loaded_rows"),
-    )
+    known = materialize(prepare_movies(raw_movies).select("movie_id"), "known-movies")
+    movies = (MOVIES, screen(raw_movies, MOVIES_FILE))
+    others = [(f.table, screen(raw, f, known)) for f, raw in zip(CATALOG_FILES[1:], raw_others)]
+
+    reports = [_load_table(target, *movies)]
+    reports += run_together(spark, (partial(_load_table, target, *other) for other in others))
+    screened = (rows.withColumn("table_name", F.lit(to.name)) for to, rows in (movies, *others))
+    target.replace(CATALOG_REJECTS, stack(screened).where(F.isnotnull("outcome")))
+    return small_table(spark, _REPORT_COLUMNS, reports)
+
+
+def _load_table(target: Target, table: Table, screened: DataFrame) -> tuple:
+    """Replace one table and return its line of the report."""
+    target.replace(table, _loadable(screened, table))
+    loaded = target.count(table)
+    log.info("%s: %d rows loaded", table.name, loaded)
+    outcomes = Counter(dict(screened.groupBy("outcome").count().collect()))
+    duplicates = outcomes[None] - loaded
+    return table.name, outcomes.total(), outcomes["invalid"], outcomes["orphan"], duplicates, loaded
 
 
 def dataset_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,25 +214,25 @@ def dataset_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_prepare_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the movies table."""
+    """Store the movies table, which every other catalog table and all genre figures rest on."""
     return Warehouse.temporary(spark).store(MOVIES, dataset_movies(spark, data_dir))
 
 
 def run_prepare_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the table of outside catalog ids."""
+    """Store each movie's ids in other catalogs, through which its metadata is found."""
     raw = read_input(spark, data_dir, "catalog_links")
     links = prepare_links(raw, dataset_movies(spark, data_dir))
     return Warehouse.temporary(spark).store(MOVIE_LINKS, links)
 
 
 def run_prepare_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the tags table."""
+    """Store the tags that can be tied to a user, a movie and a time."""
     tags = prepare_tags(read_input(spark, data_dir, "user_tags"), dataset_movies(spark, data_dir))
     return Warehouse.temporary(spark).store(TAGS, tags)
 
 
 def run_prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the ratings table."""
+    """Store the ratings that can be tied to a user, a movie and a time."""
     raw = read_input(spark, data_dir, "user_ratings")
     ratings = prepare_ratings(raw, dataset_movies(spark, data_dir))
     return Warehouse.temporary(spark).store(RATINGS, ratings)

@@ -154,5 +154,5 @@ def run_conform_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_check_required_and_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the delivered event cells that break a required-value, type or precision rule."""
+    """Tell the sender of event files exactly which cells a load would refuse, and why."""
     return offending_cells(read_input(spark, data_dir, "event_csv_rows"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.cells import epoch_micros, iso_micros, micros_as_time
 from playtrail.functions.clock import from_epoch
-from playtrail.functions.payloads import computed_once, parse_json, with_single_evaluation
+from playtrail.functions.evaluation import computed_once, with_single_evaluation
+from playtrail.functions.payloads import parse_json
 from playtrail.schemas import EVENT_COLUMNS, SHORT_EVENT_COLUMNS, ddl
 from playtrail.sources.dataset import read_input
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 from playtrail.functions.clock import MICROS, from_epoch
+from playtrail.functions.evaluation import computed_once, with_single_evaluation
 from playtrail.functions.numbers import floor_div
-from playtrail.functions.payloads import computed_once, parse_json, with_single_evaluation
+from playtrail.functions.payloads import parse_json
 from playtrail.operators.grouping import stack
 from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.schemas import Table, by_date
@@ -96,7 +97,7 @@ def _nested_schema(fields: Mapping[str, DataType]) -> StructType:
     return StructType(leaves + nested)
 
 
-def _standard_event(platform: Platform) -> Column:
+def standard_event(platform: Platform) -> Column:
     """The platform's payload as a struct of `STANDARD_COLUMNS`."""
     numbers = (platform.user, platform.movie, platform.time, platform.position)
     fields = {**dict.fromkeys(numbers, LongType()), platform.event_type: StringType()}
@@ -120,7 +121,7 @@ def normalize_platforms(raw: DataFrame, platforms: Platforms = PLATFORMS) -> Dat
     The status is `unknown_platform`, `bad_payload` without a usable user, movie or time, or `ok`.
     Only `ok` rows get values. Works on batches and streams alike.
     """
-    mapped = with_single_evaluation(raw, "event", per_platform(platforms, _standard_event))
+    mapped = with_single_evaluation(raw, "event", per_platform(platforms, standard_event))
     has_ids = F.isnotnull("event.user_id") & F.isnotnull("event.movie_id")
     is_complete = has_ids & F.isnotnull("event.event_time")
     status = (

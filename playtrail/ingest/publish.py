@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.payloads import cell_as_key, inferred_payload, typed_payload
 from playtrail.operators.ordered import RowNumber, integer_block, scan, scan_blocks
-from playtrail.schemas import EVENT_COLUMNS, SHORT_EVENT_COLUMNS
+from playtrail.schemas import EVENT_COLUMNS, SEND_ORDER, SHORT_EVENT_COLUMNS
 from playtrail.sources.csv_files import find_files, read_csv, read_header
 from playtrail.sources.dataset import read_input
 from playtrail.sources.scratch import scratch_folder
@@ -86,5 +86,5 @@ def run_publish_keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the producer's recorded events again, in their order, and return the topic."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
     sent = read_input(spark, data_dir, "sent_events")
-    publish_events(sent, list(SHORT_EVENT_COLUMNS), ["sent_at", "send_id"], topic)
+    publish_events(sent, list(SHORT_EVENT_COLUMNS), SEND_ORDER, topic)
     return topic.read(spark)

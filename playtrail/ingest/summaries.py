@@ -1,4 +1,4 @@
-"""Loading delivered summary files all or nothing, so that a faulty one changes nothing."""
+"""Summary tables that are computed elsewhere and delivered as files. One flaw refuses a file."""
 
 import logging
 from collections.abc import Sequence

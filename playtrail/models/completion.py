@@ -1,4 +1,4 @@
-"""Predicting at the start of a logged session whether the viewer will finish the movie in it.
+"""How likely a logged session that has just begun is to reach the end of its movie.
 
 A logistic regression sees the session's first event, and how often its user, its movie and its
 device had finished sessions up to the day before. Nothing later than the start enters a feature.

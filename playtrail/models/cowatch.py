@@ -157,10 +157,10 @@ def cowatch_groups(audiences: Audiences, min_similarity: Fraction = Fraction(1,
 
 
 def run_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each movie the ten whose audiences overlap most with its own."""
+    """Answer "people who watched this also watched" with ten movies for each movie."""
     return similar_movies(Audiences(read_input(spark, data_dir, "viewing_events")))
 
 
 def run_cowatch_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group movies that share their audience into shelves."""
+    """Discover series and other sets of movies that the same people watch."""
     return cowatch_groups(Audiences(read_input(spark, data_dir, "viewing_events")))

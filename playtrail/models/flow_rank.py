@@ -1,4 +1,4 @@
-"""Ranking movies by where viewers go next, as a recommendation for users without history."""
+"""Which movies viewers gravitate to: what to suggest to someone we know nothing about."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Telling pauses within a sitting from breaks between sittings, to ground the session gap.
+"""How long short interruptions and real absences last; the session gap belongs between them.
 
 Two normal distributions are fitted to the logarithms of the gaps between a user's events on a
 movie. Each iteration of expectation-maximization is one aggregate that returns six sums.

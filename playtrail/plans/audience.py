@@ -32,10 +32,11 @@ def _active_days(events: DataFrame) -> DataFrame:
     return events.select("user_id", utc_date("event_timestamp").alias("activity_date")).distinct()
 
 
-def daily_retention(events: DataFrame, days: int = 1) -> DataFrame:
+def daily_retention(events: DataFrame, days: int = 1, log_goes_on: bool = False) -> DataFrame:
     """Per date, the active users and those of them who are active again `days` later.
 
     Retention is null rather than 0 while that later date lies beyond the log's last date.
+    `log_goes_on` says that it doesn't, because `events` is only the start of a longer log.
     """
     by_day = Window.partitionBy("user_id").orderBy(F.unix_date("activity_date"))
     daily = (
@@ -45,7 +46,7 @@ def daily_retention(events: DataFrame, days: int = 1) -> DataFrame:
         .agg(F.count("*").alias("active_users"), F.sum("comes_back").alias("retained_users"))
     )
     last_date = F.max("activity_date").over(Window.partitionBy())
-    is_known = F.date_add("activity_date", days) <= last_date
+    is_known = F.lit(log_goes_on) | (F.date_add("activity_date", days) <= last_date)
     daily = daily.withColumn("retained_users", F.when(is_known, F.col("retained_users")))
     return daily.withColumn("retention_rate", F.col("retained_users") / F.col("active_users"))
 
@@ -139,17 +140,17 @@ def unique_viewers(sketches: DataFrame) -> DataFrame:
 
 
 def run_daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of each day's viewers who come back the next day."""
+    """Show how well the service holds on to its viewers from one day to the next."""
     return daily_retention(read_input(spark, data_dir, "viewing_events"))
 
 
 def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow weekly cohorts of first-time viewers."""
+    """Show whether viewers who joined in one week stay longer than those of another."""
     return cohort_retention(read_input(spark, data_dir, "viewing_events"))
 
 
 def run_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily, 7-day and 28-day active viewers."""
+    """Track the size of the audience over 1, 7 and 28 days, and who joined or came back."""
     return rolling_active_users(read_input(spark, data_dir, "viewing_events"))
 
 

@@ -33,14 +33,20 @@ def sessions_starting_on(
     time: str = "event_timestamp",
     gap_sec: int = SESSION_GAP_SEC,
 ) -> DataFrame:
-    """The whole sessions that start on a range of dates.
+    """The whole sessions that start on a range of dates, from as little of the log as will do.
 
-    Of the earlier events only the last gap is read, which is enough to tell that a session began
-    before the range. Later events are all read, because a session has no greatest length.
+    The last gap before the range tells whether a session began earlier. A session has no greatest
+    length, so the days read after the range are multiplied until none is cut off.
     """
-    look_back = plus_seconds(midnight(dates.first), -gap_sec)
-    sessions = sessionize(events.where(F.col(time) >= look_back), time, gap_sec=gap_sec)
-    return sessions.where(dates.holds_time("start_ts"))
+    look_back, days_after = plus_seconds(midnight(dates.first), -gap_sec), 1
+    while True:
+        horizon = midnight(dates.last, plus_days=1 + days_after)
+        nearby = events.where((F.col(time) >= look_back) & (F.col(time) < horizon))
+        sessions = sessionize(nearby, time, gap_sec=gap_sec).where(dates.holds_time("start_ts"))
+        sessions = materialize(sessions, "daily-sessions")
+        if sessions.where(F.col("end_ts") >= plus_seconds(horizon, -gap_sec)).isEmpty():
+            return sessions
+        days_after *= 8
 
 
 def refresh_ranking(
@@ -51,6 +57,14 @@ def refresh_ranking(
     warehouse.replace(DAILY_MOVIE_RANKING, ranking, where=F.col("trend_date") == day)
 
 
+def _retention_on(events: DataFrame, dates: DateRange) -> DataFrame:
+    """Retention from the events of the dates and the day after them."""
+    time = F.col("event_timestamp")
+    nearby = events.where((time >= midnight(dates.first)) & (time < midnight(dates.last, 2)))
+    log_goes_on = not events.where(time >= midnight(dates.last, plus_days=1)).isEmpty()
+    return daily_retention(nearby, log_goes_on=log_goes_on)
+
+
 def _checked(table: Table, rows: DataFrame) -> DataFrame:
     computed = materialize(rows, table.name)
     require_constraints(computed, table)
@@ -69,10 +83,7 @@ def refresh_daily_metrics(
     spark = warehouse.spark
     dates = dates or DateRange.of()
     sessions = session_records(sessions_starting_on(events, dates), catalog)
-    sessions = materialize(
-        sessions.select("movie_id", "start_ts", "completion_rate", "genre_list"), "daily-sessions"
-    )
-    retention = daily_retention(events.where(F.col("event_timestamp") >= midnight(dates.first)))
+    retention = _retention_on(events, dates)
 
     tables = (DAILY_GENRE_TREND, DAILY_MOVIE_RANKING, DAILY_RETENTION)
     results = (daily_genre_trend(sessions), daily_movie_ranking(sessions), retention)

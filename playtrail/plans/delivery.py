@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 from playtrail.functions.clock import DAY_SEC, time_slot, utc_date, whole_seconds_between
 from playtrail.functions.numbers import total
 from playtrail.ingest.messages import decode_messages, with_event_time
+from playtrail.ingest.publish import publish_events
 from playtrail.operators.grouping import stack
+from playtrail.operators.joins import lookup
+from playtrail.operators.ordered import RowNumber, scan
 from playtrail.operators.sessions import SESSION_GAP_SEC, merge_spans
 from playtrail.plans.sessions import sessionize
-from playtrail.schemas import FAILURE_EXPERIMENTS, PAIR, SESSION_COLUMNS, SHORT_EVENT_COLUMNS
+from playtrail.schemas import (
+    FAILURE_EXPERIMENTS,
+    PAIR,
+    SEND_ORDER,
+    SESSION_COLUMNS,
+    SHORT_EVENT_COLUMNS,
+)
 from playtrail.sources.dataset import read_input
-from playtrail.sources.scratch import materialize
+from playtrail.sources.scratch import materialize, scratch_folder
+from playtrail.sources.topics import FolderTopic
 from playtrail.sources.warehouse import Warehouse
 
 TALLIES = ("events_sent", "events_received", "duplicate_count", "lost_count")
@@ -60,6 +70,18 @@ def delivery_discrepancies(sent: DataFrame, messages: DataFrame) -> DataFrame:
     return copies.where(sent_copies != received_copies).withColumn("status", status)
 
 
+def lost_sends(sent: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of `sent` to publish again, so that every event has been received as often as sent.
+
+    Which copies of an event got lost cannot be told, so the received ones count as its earliest.
+    """
+    event = list(SHORT_EVENT_COLUMNS)
+    short = delivery_discrepancies(sent, messages).where(F.col("status") == "lost")
+    copies = lookup(sent, materialize(short, "lost-events"), event, "inner")
+    numbered = scan(copies, event, SEND_ORDER, {"copy_no": RowNumber()})
+    return numbered.where(F.col("copy_no") > F.col("received_copies")).select(*sent.columns)
+
+
 def reconcile_delivery(
     sent: DataFrame, messages: DataFrame, gap_sec: int = SESSION_GAP_SEC
 ) -> DataFrame:
@@ -141,15 +163,23 @@ def _both_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def run_reconcile_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show day by day whether anything was lost or duplicated."""
+    """Balance the producer's record against the consumer's for every event date."""
     return reconcile_delivery(*_both_records(spark, data_dir))
 
 
 def run_delivery_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the events that were lost, duplicated or never sent."""
+    """Name the single events behind an imbalance, so that each can be put right."""
     return delivery_discrepancies(*_both_records(spark, data_dir))
 
 
+def run_resend_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make up for a faulty delivery by publishing what is missing, and return those messages."""
+    topic = FolderTopic(scratch_folder(spark, "topic"))
+    lost = materialize(lost_sends(*_both_records(spark, data_dir)), "lost-sends")
+    publish_events(lost, list(SHORT_EVENT_COLUMNS), SEND_ORDER, topic)
+    return topic.read(spark)
+
+
 def run_audit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sessions of the received events with those of the sent ones."""
     sent, messages = _both_records(spark, data_dir)

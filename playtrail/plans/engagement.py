@@ -176,14 +176,14 @@ def rating_by_completion(raw_ratings: DataFrame, events: DataFrame) -> DataFrame
 
 
 def run_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the summary of each user's engagement with each movie."""
+    """Store how often and how far each user watched each movie, and what they made of it."""
     events = read_input(spark, data_dir, "viewing_events")
     summary = engagement_summary(events, read_input(spark, data_dir, "user_ratings"))
     return Warehouse.temporary(spark).store(ENGAGEMENT, summary)
 
 
 def run_movie_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every catalog movie one line with its audience, ratings and taggers."""
+    """Put the whole catalog's viewing, rating and tagging side by side, unwatched movies too."""
     return movie_scorecard(
         dataset_movies(spark, data_dir),
         run_sessionize(spark, data_dir),
@@ -193,12 +193,12 @@ def run_movie_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_movie_dropoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each movie's audience gets through each tenth of it."""
+    """Locate the points at which each movie loses its viewers."""
     return movie_dropoff_curve(read_input(spark, data_dir, "viewing_events"))
 
 
 def run_device_genre_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break sessions, viewers and finish rates down by device and genre."""
+    """Reveal on which devices, and in which genres, people watch to the end."""
     return device_genre_completion(read_input(spark, data_dir, "viewing_events"))
 
 

@@ -129,7 +129,7 @@ def run_peak_segment_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_merge_heatmap_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the event log to the delivered heatmap of an earlier period."""
+    """Bring the delivered heatmap up to date with what has been logged since."""
     warehouse = _with_delivered_heatmap(spark, data_dir)
     merge_heatmap_increment(warehouse, read_input(spark, data_dir, "viewing_events"), "event-log")
     return warehouse.read(HEATMAP)

@@ -200,7 +200,7 @@ def run_session_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_session_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score gap-based sessions against the logged ones."""
+    """Measure how often the inactivity rule arrives at the sessions that the player logged."""
     return session_accuracy(read_input(spark, data_dir, "viewing_events"))
 
 

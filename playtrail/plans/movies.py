@@ -99,5 +99,5 @@ def run_enrich_movie_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_movie_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each movie's five most widely used tags."""
+    """Describe each movie by the five tags that most people chose for it."""
     return movie_top_tags(read_input(spark, data_dir, "user_tags"))

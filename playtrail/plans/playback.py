@@ -86,10 +86,10 @@ def watched_coverage(events: DataFrame) -> DataFrame:
 
 
 def run_event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which player action follows which."""
+    """Map how viewers move between playing, pausing, seeking and leaving."""
     return event_transitions(read_input(spark, data_dir, "viewing_events"))
 
 
 def run_watched_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure completion by the stretches really played."""
+    """Work out how much of each movie a user really saw, giving no credit for skipping ahead."""
     return watched_coverage(read_input(spark, data_dir, "viewing_events"))

@@ -156,7 +156,7 @@ def heavy_keys(events: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def run_check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find links, metadata, tags and ratings that name a movie missing from the catalog."""
+    """Expose gaps in the catalog through the movie ids that other inputs use and it lacks."""
     tables = {name: read_input(spark, data_dir, name) for name in MOVIE_DEPENDANTS}
     return check_foreign_keys(tables, dataset_movies(spark, data_dir))
 
@@ -179,7 +179,7 @@ def run_check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_daily_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each optional column of the event log is empty, per day."""
+    """Track missing values by date, so that a player that stops sending a field is noticed."""
     return daily_null_check(read_input(spark, data_dir, "viewing_events"))
 
 
@@ -190,7 +190,7 @@ def run_catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days whose session count is far from that of the previous week."""
+    """Catch outages and double loads by a sudden change in the daily number of sessions."""
     sessions = run_sessionize(spark, data_dir).select(
         utc_date("start_ts").alias("trend_date"), F.lit(1).alias("session_count")
     )
@@ -198,5 +198,5 @@ def run_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users and movies that dominate the event traffic."""
+    """Spot the hot users and movies that would skew a topic or a shuffle."""
     return heavy_keys(read_input(spark, data_dir, "viewing_events"))

@@ -1,4 +1,4 @@
-"""Viewing sessions: what a user watched in one sitting, how far, and whether they finished.
+"""Viewing sessions, the unit that most other figures count, and the table that stores them.
 
 A session is one user's events on one movie, split wherever they pause for longer than the gap.
 The player's own labels are ignored, and no event type ends a session.
@@ -15,7 +15,7 @@ from playtrail.functions.numbers import watched_share
 from playtrail.ingest.catalog import dataset_movies
 from playtrail.ingest.messages import decode_messages, with_event_time
 from playtrail.operators.constraints import ConstraintError, require_constraints
-from playtrail.operators.grouping import fold
+from playtrail.operators.grouping import fold, last_per_key
 from playtrail.operators.intervals import hourly_peaks
 from playtrail.operators.joins import lookup
 from playtrail.operators.sessions import (
@@ -69,27 +69,40 @@ def sessionize(
     return merge_spans(event_spans(events, time), keys, SESSION_FOLDS, gap_sec)
 
 
-def enrich_sessions(sessions: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add the movie's `genre_list`, null if it is unknown, and a `session_id`.
+def _session_id() -> Column:
+    """A hash of user, movie and start, so that backfills, streams and replays agree on it."""
+    return F.xxhash64(*SESSION_KEY)
 
-    The id is a hash of user, movie and start, so backfills, streams and replays agree on it.
-    """
+
+def _completion_rate() -> Column:
+    runtime_sec = F.col("runtime_min").cast("bigint") * MINUTE_SEC
+    return watched_share(F.col("max_position_sec"), runtime_sec, digits=3)
+
+
+def enrich_sessions(sessions: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the movie's `genre_list`, null if the movie is unknown, and a stable `session_id`."""
     with_genres = lookup(sessions, movies.select("movie_id", "genre_list"), ["movie_id"])
-    return with_genres.withColumn("session_id", F.xxhash64(*SESSION_KEY))
+    return with_genres.withColumn("session_id", _session_id())
 
 
 def with_completion_rate(sessions: DataFrame, runtimes: DataFrame) -> DataFrame:
     """Add `completion_rate`: the furthest position as a share of the movie's `runtime_min`."""
-    runtime_sec = F.col("runtime_min").cast("bigint") * MINUTE_SEC
-    rate = watched_share(F.col("max_position_sec"), runtime_sec, digits=3)
     timed = lookup(sessions, runtimes.select("movie_id", "runtime_min"), ["movie_id"])
-    return timed.withColumn("completion_rate", rate)
+    return timed.withColumn("completion_rate", _completion_rate())
 
 
 def session_records(sessions: DataFrame, catalog: Catalog) -> DataFrame:
     """Sessions as rows of the sessions table, stamped with the current time."""
-    enriched = with_completion_rate(enrich_sessions(sessions, catalog.movies), catalog.runtimes)
-    return enriched.withColumn("ingested_at", F.current_timestamp()).select(*SESSIONS.columns)
+    # Spark will not split a hot movie between two joins that share a shuffle, so there is one.
+    movie_facts = catalog.movies.select("movie_id", "genre_list").join(
+        catalog.runtimes.select("movie_id", "runtime_min"), "movie_id", "full"
+    )
+    derived = {
+        "session_id": _session_id(),
+        "completion_rate": _completion_rate(),
+        "ingested_at": F.current_timestamp(),
+    }
+    return SESSIONS.conform(lookup(sessions, movie_facts, ["movie_id"]).withColumns(derived))
 
 
 def build_sessions_table(
@@ -116,6 +129,17 @@ def build_sessions_table(
     warehouse.replace(SESSIONS, records)
 
 
+def upsert_sessions(sessions: DataFrame, catalog: Catalog, warehouse: Warehouse) -> None:
+    """Put sessions, such as staged ones, into the sessions table in place of any stored twins.
+
+    Sessions without a user or a movie are left out. Of several with one start, as a staging table
+    in a database may hold after a failure, the one with the most events is taken.
+    """
+    known = sessions.dropna(subset=list(SESSION_KEY))
+    single = last_per_key(known, SESSION_KEY, ["event_count", "end_ts"])
+    warehouse.upsert(SESSIONS, materialize(session_records(single, catalog), "session-updates"))
+
+
 def user_sittings(events: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
     """Sessions by user alone, with the movies that each one touched, finished, began and ended on.
 
@@ -169,7 +193,7 @@ def session_length_quantiles(sessions: DataFrame, accuracy: int = 1000) -> DataF
 
 
 def run_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the event log into viewing sessions."""
+    """Answer who watched what in one go, for the whole event log."""
     return sessionize(read_input(spark, data_dir, "viewing_events"))
 
 
@@ -186,7 +210,7 @@ def run_session_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_build_sessions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the sessions table from the event log."""
+    """Rebuild the stored sessions from scratch, as after a change of the gap or the catalog."""
     warehouse = Warehouse.temporary(spark)
     events = read_input(spark, data_dir, "viewing_events")
     catalog = dataset_catalog(spark, data_dir)
@@ -201,8 +225,7 @@ def run_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     received = decode_messages(read_input(spark, data_dir, "topic_messages"))
     sent = with_event_time(read_input(spark, data_dir, "sent_events"))
     for events in (received, sent):
-        sessions = sessionize(events.dropna(subset=list(PAIR)), "event_time")
-        warehouse.upsert(SESSIONS, materialize(session_records(sessions, catalog), "sessions"))
+        upsert_sessions(sessionize(events, "event_time"), catalog, warehouse)
     return warehouse.read(SESSIONS).drop("ingested_at")
 
 
@@ -212,7 +235,7 @@ def run_user_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each hour's highest number of simultaneous sessions."""
+    """Tell capacity planning how many sessions ran at once, hour by hour."""
     return peak_concurrency(run_sessionize(spark, data_dir))
 
 

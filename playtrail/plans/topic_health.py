@@ -32,6 +32,7 @@ from playtrail.operators.ordered import (
     scan_blocks,
 )
 from playtrail.operators.sessions import SESSION_GAP_SEC
+from playtrail.schemas import SEND_ORDER
 from playtrail.sources.dataset import read_input
 
 # A message is its place in the topic, however often it was read.
@@ -181,7 +182,7 @@ def with_lateness(sent_events: DataFrame) -> DataFrame:
     newest_before = F.max("newest").over(earlier_rows(Window.orderBy("minute")))
     carried = minutes.select("minute", newest_before.alias("newest_before"))
 
-    within = scan(events, ["minute"], ["sent_at", "send_id"], {"newest": RunningMax("event_ts")})
+    within = scan(events, ["minute"], SEND_ORDER, {"newest": RunningMax("event_ts")})
     lateness = F.greatest("newest", "newest_before") - F.col("event_ts")
     return within.join(carried, "minute").select("send_id", lateness.alias("lateness"))
 
@@ -215,12 +216,12 @@ def run_dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show hour by hour how far consuming trails publishing."""
+    """Pinpoint the hours in which the consumer fell behind."""
     return ingest_lag(read_input(spark, data_dir, "topic_messages"))
 
 
 def run_approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's median and tail delivery lag."""
+    """Tell how long a typical and an unlucky message took to arrive, per day."""
     return lag_percentiles(read_input(spark, data_dir, "topic_messages"))
 
 
@@ -230,20 +231,20 @@ def run_consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the offsets that the consumer skipped or read again."""
+    """Show where restarts made the consumer jump ahead or go back in a partition."""
     return offset_audit(read_input(spark, data_dir, "topic_messages"))
 
 
 def run_user_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each user's messages stay on one partition and in order."""
+    """Verify that consumers can rely on getting a user's messages in the order of sending."""
     return user_order_audit(read_input(spark, data_dir, "topic_messages"))
 
 
 def run_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure load and key skew per topic partition."""
+    """Show whether the topic's partitions share the traffic evenly, and which key is to blame."""
     return partition_load(read_input(spark, data_dir, "topic_messages"))
 
 
 def run_watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many events each candidate lateness allowance would lose."""
+    """Weigh the delay of a watermark against the events that it gives up on."""
     return watermark_delay_sweep(read_input(spark, data_dir, "sent_events"))

@@ -124,18 +124,18 @@ def popularity_concentration(events: DataFrame) -> DataFrame:
 
 
 def run_daily_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count sessions and their mean completion rate per day and genre."""
+    """Chart each genre's daily popularity and how far its movies get watched."""
     catalog = dataset_catalog(spark, data_dir)
     return daily_genre_trend(session_records(run_sessionize(spark, data_dir), catalog))
 
 
 def run_hourly_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at what time of day each genre is watched."""
+    """Profile each genre over the hours of the day."""
     return hourly_genre_trend(run_enrich_sessions(spark, data_dir))
 
 
 def run_daily_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all movies within each day."""
+    """Draw up every day's chart of movies, from first place to last."""
     return daily_movie_ranking(run_sessionize(spark, data_dir))
 
 
@@ -145,11 +145,11 @@ def run_ranking_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_weekly_genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each week's five most watched movies in every genre."""
+    """Pick five movies per genre and week to feature, by the size of their audience."""
     events = read_input(spark, data_dir, "viewing_events")
     return weekly_genre_top_movies(events, dataset_movies(spark, data_dir))
 
 
 def run_popularity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly viewing concentrates on a few hits."""
+    """Show how much the service depends on its hits and how much on the long tail."""
     return popularity_concentration(read_input(spark, data_dir, "viewing_events"))

@@ -39,13 +39,17 @@ def by_date(column: str, of_time: str | None = None) -> Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Files enforce no constraints, so jobs check `key` and `required`."""
+    """A stored table. Files enforce no constraints, so jobs check `key` and `required`.
+
+    Each file is sorted by `clustering`, which lets lookups on those columns skip most of it.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     partitioning: Partitioning = WHOLE
+    clustering: tuple[str, ...] = ()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns out of `rows`, in its order and with its types."""
@@ -84,8 +88,9 @@ EVENT_COLUMNS = {
 
 # One user on one movie.
 PAIR = ("user_id", "movie_id")
-# The order of logged events, which is unique.
+# The orders of logged and of published events. Neither has ties.
 EVENT_ORDER = ("event_timestamp", "event_id")
+SEND_ORDER = ("sent_at", "send_id")
 
 # What every table of sessions says about a session.
 SESSION_COLUMNS = {
@@ -114,6 +119,7 @@ EVENTS = Table(
     key=("event_id",),
     required=("event_id", "user_id", "movie_id", "session_id", "event_type", "event_timestamp"),
     partitioning=by_date("event_date", of_time="event_timestamp"),
+    clustering=PAIR,
 )
 
 MOVIES = Table(
@@ -165,6 +171,7 @@ SESSIONS = Table(
     key=SESSION_KEY,
     required=("session_id", *SESSION_COLUMNS),
     partitioning=by_date("start_date", of_time="start_ts"),
+    clustering=PAIR,
 )
 
 HEATMAP = Table(
@@ -179,6 +186,7 @@ HEATMAP = Table(
     },
     key=("movie_id", "segment_index"),
     required=("movie_id", "segment_index", "watch_count", "is_peak_segment"),
+    clustering=("movie_id", "segment_index"),
 )
 
 ENGAGEMENT = Table(

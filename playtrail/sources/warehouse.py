@@ -136,6 +136,8 @@ class Warehouse:
         if table.partitioning not in (WHOLE, BY_BATCH):
             # Gathers each partition into few files and splits those too large for one task.
             rows = rows.hint("rebalance", column)
+        if table.clustering:
+            rows = rows.sortWithinPartitions(column, *table.clustering)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).parquet(self.path(table))
 

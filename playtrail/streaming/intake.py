@@ -1,4 +1,4 @@
-"""Storing a topic that carries both event versions: usable events here, dead letters there."""
+"""Landing a topic in tables, so that every message is kept whether or not it can be used."""
 
 from functools import partial
 

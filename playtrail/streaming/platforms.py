@@ -1,4 +1,4 @@
-"""Sessions on a stream from several platforms, each with its own inactivity timeout."""
+"""Sessions of other platforms' events, where the gap depends on the platform."""
 
 from dataclasses import replace
 from functools import partial
@@ -13,13 +13,14 @@ from playtrail.ingest.platforms import (
     Platforms,
     normalize_platforms,
     per_platform,
+    standard_event,
 )
 from playtrail.plans.sessions import OUTCOME_FOLDS, event_spans
 from playtrail.schemas import BY_BATCH, PAIR, SESSION_COLUMNS, SESSION_KEY, Table
 from playtrail.sources.database import Target
 from playtrail.sources.dataset import read_input
 from playtrail.sources.warehouse import Warehouse
-from playtrail.streaming.replay import DELIVERY, Replay, cut_in_order, play
+from playtrail.streaming.replay import Replay, cut_in_order, play
 from playtrail.streaming.runner import (
     StreamJob,
     StreamSettings,
@@ -67,7 +68,7 @@ def start_platform_sessions(
 def run_sessionize_platform_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the platform events in event-time order and return their sessions."""
     raw = read_input(spark, data_dir, "platform_events")
-    in_order = cut_in_order(normalize_platforms(raw), F.unix_seconds("event_time"))
-    replay, warehouse = Replay(in_order.select(*raw.columns, DELIVERY)), Warehouse.temporary(spark)
+    event_sec = F.unix_seconds(per_platform(PLATFORMS, standard_event)["event_time"])
+    replay, warehouse = Replay(cut_in_order(raw, event_sec)), Warehouse.temporary(spark)
     play(partial(start_platform_sessions, replay.stream(), warehouse), replay)
     return warehouse.read(PLATFORM_SESSIONS)

@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.functions.evaluation import computed_once
 from playtrail.session import shuffle_width
 from playtrail.sources.filesystem import Location
 from playtrail.sources.scratch import scratch_folder
@@ -20,8 +21,7 @@ from playtrail.streaming.runner import StreamJob, StreamSettings
 
 DELIVERY = "delivery"
 DELIVERY_ROWS = 1_000_000_000
-# The fewest and the most deliveries that `cut_in_order` makes.
-DELIVERIES = (3, 600)
+MIN_DELIVERIES = 3
 
 _END_DELIVERY = 2**63 - 1
 _BYTES_PER_STATE_PARTITION = 2**20
@@ -30,16 +30,14 @@ _BYTES_PER_STATE_PARTITION = 2**20
 def cut_in_order(rows: DataFrame, order: Column, delivery_rows: int = DELIVERY_ROWS) -> DataFrame:
     """Add `delivery`, which cuts the rows into about equal parts along a numeric `order`.
 
-    There are as many parts as it takes to keep them near `delivery_rows`, within `DELIVERIES`.
-    Cut by event time, no row is ever late. Rows without an order come first.
+    There are enough parts to keep them near `delivery_rows`, and at least `MIN_DELIVERIES`. Cut
+    by event time, no row is ever late. Rows without an order come first.
     """
-    fewest, most = DELIVERIES
-    shares = F.expr(f"array({', '.join(f'{part / most}D' for part in range(most))})")
-    quantiles = F.percentile_approx(order, shares, 2 * most)
-    row_count, marks = rows.agg(F.count("*"), quantiles).head()
-    parts = min(max(math.ceil(row_count / delivery_rows), fewest), most)
-    bounds = [marks[part * most // parts] for part in range(1, parts)] if marks else []
-    passed = F.filter(F.lit(bounds), lambda bound: order > bound)
+    parts = max(math.ceil(rows.count() / delivery_rows), MIN_DELIVERIES)
+    position = order.cast("double")
+    shares = [part / parts for part in range(1, parts)]
+    bounds = rows.select(position.alias("at")).approxQuantile("at", shares, 0.1 / parts)
+    passed = computed_once(position, lambda at: F.filter(F.lit(bounds), lambda bound: at > bound))
     return rows.withColumn(DELIVERY, F.size(passed))
 
 

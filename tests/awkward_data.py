@@ -19,7 +19,8 @@ START = 1_708_725_600
 USERS = [1, 1, 1, 2, 3, -4, 2**40]
 MOVIES = [1, 1, 1, 2, 3, 4, 5, 6, 7, 2**35]
 TYPES = ["play", "play", "pause", "seek", "complete", "COMPLETE", "session_start", "session_end"]
-TEXTS = [None, "", " ", "1917", "Drama", "drama", 'a "b", c\\', "two\nlines", "é", "é", "😀"]
+TEXTS = [None, "", " ", "1917", "Drama", "drama", 'a "b", c\\', "two\nlines", "a\r\nb\r"]
+TEXTS += ["é", "é", "😀"]
 PAUSES = [0, 0, 1, 30, 300, 301, 600, 900, 1799, 1800, 1801, 3600, 7201]
 EPOCHS = [None, -1, 0, START, START + 3600, START + 3 * DAY, START + 9 * DAY, START * 1000]
 
@@ -95,7 +96,7 @@ def _payload(rng, event):
         {"event_timestamp": None},
     ]
     text = json.dumps({**fields, **rng.choice(changes)}, sort_keys=rng.random() < 0.2)
-    return rng.choice([text] * 40 + [None, "", "ping", text[:-9], f"[{text}]", "7"])
+    return rng.choice([text] * 40 + [None, "", "ping", text[:-9], f"[{text}]", f"{text} x"])
 
 
 def _topic_messages(rng, sent_events):

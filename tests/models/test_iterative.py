@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from playtrail.crosscheck import statements
 from playtrail.models.flow_rank import movie_flow_rank
 from playtrail.models.gap_mixture import MIN_DEVIATION, fit_gap_mixture, run_fit_gap_mixture
 from tests.support import log_frame, rows, sql_rows
@@ -30,12 +31,7 @@ def test_flow_rank_equals_power_iteration(spark):
 
 
 def test_the_gap_mixture_equals_plain_expectation_maximization(spark, awkward_dataset):
-    gaps = sql_rows(
-        awkward_dataset,
-        """SELECT (epoch_us(event_timestamp) - lag(epoch_us(event_timestamp))
-                  OVER (PARTITION BY user_id, movie_id ORDER BY event_timestamp)) / 1e6 AS gap
-           FROM viewing_events QUALIFY gap >= 1""",
-    )
+    gaps = sql_rows(awkward_dataset, statements()["event_gaps"])
     logs = np.log(gaps)
     weight, mean, deviation = np.full(2, 0.5), np.log([86400.0, 60.0]), np.ones(2)
     for _ in range(20):

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playtrail.functions.clock import midnight
 from playtrail.models import anomalies, clusters, completion, ratings, recommendations
 from playtrail.sources.dataset import read_input
-from tests.support import DAY, day, input_frame, log_frame, rows, sql_rows, values
+from tests.support import DAY, day, input_frame, log_frame, rows, values
 
 CUTOFF = dt.date(2024, 3, 18)
 
@@ -43,11 +44,8 @@ def test_recommendations_equal_scoring_every_unseen_movie(spark, warehouse, medi
     events = read_input(spark, medium_dataset, "viewing_events")
     recommended = recommendations.backtest_recommendations(events, CUTOFF, warehouse)
 
-    labelled = sql_rows(
-        medium_dataset,
-        f"""SELECT DISTINCT user_id, movie_id, genre FROM viewing_events
-            WHERE event_timestamp < DATE '{CUTOFF}'""",
-    )
+    earlier = events.where(F.col("event_timestamp") < midnight(CUTOFF))
+    labelled = set(rows(earlier, "user_id", "movie_id", "genre"))
     views = {(user, movie) for user, movie, _ in labelled}
     viewers = Counter(movie for _, movie in views)
     votes = Counter((movie, genre) for _, movie, genre in labelled if genre is not None)

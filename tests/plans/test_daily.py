@@ -4,7 +4,7 @@ import pytest
 
 from playtrail.functions.clock import DateRange
 from playtrail.operators.constraints import ConstraintError
-from playtrail.plans.daily import refresh_daily_metrics, refresh_ranking
+from playtrail.plans.daily import refresh_daily_metrics, refresh_ranking, sessions_starting_on
 from playtrail.plans.movies import dataset_catalog
 from playtrail.schemas import DAILY_MOVIE_RANKING, DAILY_RETENTION
 from tests.support import DAY, day, frame, log_frame, rows
@@ -38,6 +38,21 @@ def test_a_refresh_replaces_its_dates_only_and_reports_a_surge(
     assert "1970-01-05 has 3 sessions, after a recent mean of 1.0" in caplog.text
 
 
+def test_a_session_of_many_days_is_followed_to_its_end(spark):
+    events = log_frame(spark, "event_timestamp", [(time,) for time in range(0, 3 * DAY + 1, 1800)])
+    sessions = sessions_starting_on(events, DateRange.of(day(0)))
+    assert rows(sessions, "start_ts", "end_ts") == [(0, 3 * DAY)]
+
+
+def test_retention_before_a_silent_day_is_zero_once_the_log_goes_on(
+    spark, warehouse, awkward_dataset
+):
+    events = log_frame(spark, "event_timestamp", [(0,), (5 * DAY,)])
+    catalog = dataset_catalog(spark, awkward_dataset)
+    refresh_daily_metrics(events, catalog, warehouse, DateRange.of(day(0)))
+    assert rows(warehouse.read(DAILY_RETENTION)) == [(day(0), 1, 0, 0.0)]
+
+
 def test_a_null_key_stops_the_batch_before_any_write(spark, warehouse, awkward_dataset):
     events = log_frame(spark, "movie_id", [(None,)])
     catalog = dataset_catalog(spark, awkward_dataset)

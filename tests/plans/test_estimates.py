@@ -22,12 +22,7 @@ def assert_near_quantile(value, population, quantile, error):
 
 
 def test_viewer_estimates_cover_every_period(spark, awkward_dataset):
-    exact = sql_rows(
-        awkward_dataset,
-        """SELECT grain, date_trunc(grain, event_timestamp)::DATE, coalesce(genre, 'unknown'),
-                  count(*), count(DISTINCT user_id)
-           FROM viewing_events, unnest(['day', 'week', 'month']) grains (grain) GROUP BY ALL""",
-    )
+    exact = sql_rows(awkward_dataset, statements()["exact_unique_viewers"])
     assert rows(run_approx_unique_viewers(spark, awkward_dataset)) == exact
 
 
@@ -58,11 +53,7 @@ def test_lag_percentiles_of_many_reads(spark):
 
 
 def test_session_length_quantiles(spark, awkward_dataset):
-    lengths = sql_rows(
-        awkward_dataset,
-        f"""SELECT movie_id, list((epoch_us(end_ts) - epoch_us(start_ts)) // 1000000)
-            FROM ({statements()["sessionize"]}) GROUP BY movie_id""",
-    )
+    lengths = sql_rows(awkward_dataset, statements()["session_lengths"])
     found = rows(run_approx_session_length_quantiles(spark, awkward_dataset))
     assert [row[:2] for row in found] == [(movie, len(each)) for movie, each in lengths]
     for (_, _, *estimates), (_, population) in zip(found, lengths):

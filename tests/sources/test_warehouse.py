@@ -52,6 +52,13 @@ def test_only_the_named_partitions_are_replaced(warehouse, amounts):
     assert stored(warehouse) == [(1, 1, 10), (2, 2, 22)]
 
 
+@pytest.mark.parametrize("partitioning", [DAILY.partitioning, WHOLE])
+def test_files_are_sorted_by_the_clustering_columns(warehouse, amounts, partitioning):
+    table = replace(DAILY, partitioning=partitioning, clustering=("item",))
+    warehouse.replace(table, amounts((1, 3, 0), (1, 1, 0), (1, 2, 0)).coalesce(1))
+    assert [row.item for row in warehouse.read(table).collect()] == [1, 2, 3]
+
+
 def test_a_batch_written_twice_is_stored_once(warehouse, amounts):
     table = replace(DAILY, partitioning=BY_BATCH)
     for batch in ("a", "b", "b"):

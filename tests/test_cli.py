@@ -1,14 +1,21 @@
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from playtrail import cli
-from playtrail.schemas import DAILY_GENRE_TREND, HEATMAP, SESSIONS
+from playtrail.schemas import (
+    DAILY_GENRE_TREND,
+    HEATMAP,
+    SESSION_COLUMNS,
+    SESSIONS,
+    SESSIONS_STAGING,
+)
 from playtrail.sources.topics import FolderTopic
 from playtrail.streaming.sessions import LOG_SESSIONS
 from tests.ingest.deliveries import write_catalog, write_events, write_summaries
 from tests.streaming.feeds import TableFeed, TopicFeed
-from tests.support import DAY, day, rows, write_text
+from tests.support import DAY, day, frame, rows, write_text
 
 
 @pytest.fixture
@@ -66,6 +73,24 @@ def test_a_named_job_writes_its_result(spark, run, tmp_path, small_dataset):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5
 
 
+def test_every_job_is_listed_with_its_purpose_and_named_in_the_readme(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["--list-jobs"])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert "sessionize" in purposes and "None" not in purposes.values()
+    assert [name for name in purposes if f"`{name}`" not in readme] == []
+
+
+def test_staged_sessions_are_promoted_once_each(spark, run, warehouse):
+    session = (1, 1, 0, 60, 2, False, None)
+    staged = frame(spark, SESSIONS_STAGING.columns, [session, session, (None, *session[1:])])
+    warehouse.append_batch(SESSIONS_STAGING, staged, "first")
+    for _ in range(2):
+        assert run(f"promote-staging --target {warehouse.root} --warehouse {warehouse.root}") == 0
+    assert rows(warehouse.read(SESSIONS), *SESSION_COLUMNS) == [session[:-1]]
+
+
 def test_refused_input_gives_a_failing_exit_status(run, tmp_path, warehouse, caplog):
     assert run(f"load-events --data-dir {tmp_path} --target {warehouse.root}") == 1
     assert "no file matches" in caplog.text
