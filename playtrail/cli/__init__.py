@@ -5,10 +5,9 @@ import logging
 from collections.abc import Sequence
 
 from playtrail.cli import batch, streams
+from playtrail.errors import InputError
 from playtrail.jobs import dataset_jobs
-from playtrail.operators.constraints import ConstraintError
 from playtrail.session import build_session
-from playtrail.sources.csv_files import HeaderError
 
 log = logging.getLogger("playtrail")
 
@@ -41,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(build_session(f"playtrail {args.command}"), args)
-    except (FileNotFoundError, HeaderError, ConstraintError) as refusal:
+    except (FileNotFoundError, InputError) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

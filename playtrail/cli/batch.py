@@ -17,11 +17,11 @@ from playtrail.cli.options import (
     target_of,
     topic_of,
 )
+from playtrail.errors import ConstraintError
 from playtrail.functions.clock import DateRange
 from playtrail.ingest import catalog, chunks, events, platforms, summaries
 from playtrail.ingest.publish import publish_csv
 from playtrail.jobs import dataset_jobs
-from playtrail.operators.constraints import ConstraintError
 from playtrail.plans.daily import refresh_daily_metrics
 from playtrail.plans.movies import enrich_movie_metadata, stored_catalog
 from playtrail.plans.sessions import build_sessions_table, upsert_sessions

@@ -1,11 +1,13 @@
 """UTC calendar arithmetic on epoch microseconds."""
 
 import datetime as dt
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playtrail.errors import InputError
 from playtrail.functions.numbers import floor_div
 
 MICROS = 1_000_000
@@ -44,7 +46,7 @@ class DateRange(NamedTuple):
         yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
         dates = cls(first or last or yesterday, last or first or yesterday)
         if dates.last < dates.first:
-            raise ValueError(f"{dates.last} lies before {dates.first}")
+            raise InputError(f"{dates.last} lies before {dates.first}")
         return dates
 
     def holds_date(self, date: str) -> Column:
@@ -86,6 +88,15 @@ def plus_seconds(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
 
 
+def time_then_id(time: str, row_id: str) -> Column:
+    """One number that orders rows by `time` and then by a 64-bit `row_id`.
+
+    Spark aggregates a number by hashing, but has to sort all rows to aggregate a struct.
+    """
+    id_range = F.lit(Decimal(2**64))
+    return F.unix_micros(time).cast("decimal(18,0)") * id_range + F.col(row_id)
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """`later` minus `earlier` in microseconds."""
     return F.unix_micros(later) - F.unix_micros(earlier)

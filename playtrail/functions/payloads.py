@@ -25,7 +25,7 @@ def parse_json(payload: str, schema: StructType | str) -> Column:
     A mistyped field is null while the others survive; a broken payload gives nulls throughout.
     """
     # Spark alone would overlook text after the object, and throw an exception per cut payload.
-    is_closed = F.rtrim(payload, F.lit(" \t\r\n")).endswith("}")
+    is_closed = F.btrim(payload, F.lit(" \t\r\n")).endswith("}")
     return F.from_json(F.when(is_closed, F.col(payload)), schema, _STRICT_JSON)
 
 

@@ -43,14 +43,18 @@ CATALOG_REJECTS = Table(
     key=("table_name", "row_id"),
 )
 
-_REPORT_COLUMNS = {
-    "table_name": "string",
-    "rows_read": "bigint",
-    "invalid_rows": "bigint",
-    "orphan_rows": "bigint",
-    "duplicate_rows": "bigint",
-    "loaded_rows": "bigint",
-}
+CATALOG_REPORT = Table(
+    "catalog_load_report",
+    {
+        "table_name": "string",
+        "rows_read": "bigint",
+        "invalid_rows": "bigint",
+        "orphan_rows": "bigint",
+        "duplicate_rows": "bigint",
+        "loaded_rows": "bigint",
+    },
+    key=("table_name",),
+)
 
 
 def _movie_values() -> dict[str, Column]:
@@ -184,7 +188,7 @@ def load_catalog(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     """Replace the four catalog tables by the files in `data_dir`, and report on every row.
 
     Nothing is written unless all four files can be read. Invalid and orphan rows go to
-    `catalog_rejects` with their reason. The report has one row per table.
+    `catalog_rejects` with their reason. The report, one row per table, is stored too.
     """
     raw_movies, *raw_others = read_catalog(spark, data_dir)
     known = materialize(prepare_movies(raw_movies).select("movie_id"), "known-movies")
@@ -195,7 +199,8 @@ def load_catalog(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     reports += run_together(spark, (partial(_load_table, target, *other) for other in others))
     screened = (rows.withColumn("table_name", F.lit(to.name)) for to, rows in (movies, *others))
     target.replace(CATALOG_REJECTS, stack(screened).where(F.isnotnull("outcome")))
-    return small_table(spark, _REPORT_COLUMNS, reports)
+    target.replace(CATALOG_REPORT, small_table(spark, CATALOG_REPORT.columns, reports).coalesce(1))
+    return target.read(CATALOG_REPORT)
 
 
 def _load_table(target: Target, table: Table, screened: DataFrame) -> tuple:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.errors import InputError
 from playtrail.functions.numbers import floor_div
 from playtrail.ingest.events import file_report, read_event_files, with_repeated_id
 from playtrail.ingest.summaries import SUMMARY_TABLES, load_summary_files
@@ -47,7 +48,7 @@ _REPORT_COLUMNS = {
 def with_chunk_no(rows: DataFrame, chunk_rows: int) -> DataFrame:
     """Number the chunks of each file from 1, given a `row_id` that counts its rows from 1."""
     if chunk_rows < 1:
-        raise ValueError("a chunk must hold at least one row")
+        raise InputError("a chunk must hold at least one row")
     return rows.withColumn("chunk_no", floor_div(F.col("row_id") - 1, chunk_rows) + 1)
 
 

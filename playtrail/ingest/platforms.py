@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
+from playtrail.errors import InputError
 from playtrail.functions.clock import MICROS, from_epoch
 from playtrail.functions.evaluation import computed_once, with_single_evaluation
 from playtrail.functions.numbers import floor_div
@@ -59,9 +60,9 @@ class Platform:
 
     def __post_init__(self):
         if self.ticks_per_second < 1 or MICROS % self.ticks_per_second:
-            raise ValueError("a tick must be a whole number of microseconds")
+            raise InputError("a tick must be a whole number of microseconds")
         if self.gap_sec < 1:
-            raise ValueError("the session gap must be positive")
+            raise InputError("the session gap must be positive")
 
 
 Platforms = Mapping[str, Platform]

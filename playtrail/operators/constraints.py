@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.errors import ConstraintError
 from playtrail.functions.cells import parse_cell
 from playtrail.functions.numbers import total
 from playtrail.schemas import Table
 
 
-class ConstraintError(ValueError):
-    """Rows that were about to be stored break their table's rules."""
-
-
 def type_cells(rows: DataFrame, table: Table) -> DataFrame:
     """Type the text cells that are named like the table's columns, and list what is wrong.
 

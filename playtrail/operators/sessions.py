@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtrail.errors import InputError
 from playtrail.functions.clock import MICROS, micros_between, time_slot
 from playtrail.operators.grouping import Folds, fold
 from playtrail.operators.ordered import earlier_rows
@@ -26,7 +27,7 @@ SPAN_FOLDS = {"start_ts": F.min, "end_ts": F.max}
 def fold_slots(spans: DataFrame, keys: Sequence[str], folds: Folds, gap_sec: int) -> DataFrame:
     """One span per key and `slot`, the gap-wide stretch of time in which the spans start."""
     if gap_sec <= 0:
-        raise ValueError("the session gap must be positive")
+        raise InputError("the session gap must be positive")
     slot = time_slot("start_ts", gap_sec).alias("slot")
     return fold(spans.where(F.col("start_ts").isNotNull()), [*keys, slot], {**SPAN_FOLDS, **folds})
 

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import MINUTE_SEC, whole_seconds_between
+from playtrail.errors import ConstraintError
+from playtrail.functions.clock import MINUTE_SEC, time_then_id, whole_seconds_between
 from playtrail.functions.numbers import watched_share
 from playtrail.ingest.catalog import dataset_movies
 from playtrail.ingest.messages import decode_messages, with_event_time
-from playtrail.operators.constraints import ConstraintError, require_constraints
+from playtrail.operators.constraints import require_constraints
 from playtrail.operators.grouping import fold, last_per_key
 from playtrail.operators.intervals import hourly_peaks
 from playtrail.operators.joins import lookup
@@ -146,7 +147,7 @@ def user_sittings(events: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFram
     Sittings are found on one row per user and time slot and then joined back to the movies of
     those slots, so an account that plays the whole catalog at once is never sorted in one task.
     """
-    place = F.struct(*EVENT_ORDER, "movie_id")
+    place = time_then_id(*EVENT_ORDER)
     spans = event_spans(events, "event_timestamp").withColumns({"first": place, "last": place})
     folds = {**OUTCOME_FOLDS, "first": F.min, "last": F.max}
     movie_slots = fold_slots(spans, PAIR, folds, gap_sec)
@@ -163,8 +164,8 @@ def user_sittings(events: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFram
             F.sum("event_count").alias("event_count"),
             F.count("*").alias("movie_count"),
             F.count_if("completed").alias("completed_movies"),
-            F.min("first")["movie_id"].alias("first_movie_id"),
-            F.max("last")["movie_id"].alias("last_movie_id"),
+            F.min_by("movie_id", "first").alias("first_movie_id"),
+            F.max_by("movie_id", "last").alias("last_movie_id"),
         )
         .drop("session_no")
     )

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playtrail.errors import HeaderError
 from playtrail.operators.joins import lookup
 from playtrail.schemas import ddl
 from playtrail.sources.filesystem import Location
@@ -24,10 +25,6 @@ _EXACT = {"columnNameOfCorruptRecord": "surplus", "nullValue": "\0"}
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-class HeaderError(ValueError):
-    """A file doesn't begin with the expected column names."""
-
-
 @dataclass(frozen=True)
 class CsvFiles:
     """The contents of some CSV files.
@@ -88,7 +85,7 @@ def read_csv(
     """
     header = header or columns
     reader = spark.read.options(**_DIALECT, **(_EXACT if exact else {}))
-    names = F.array(F.ltrim(columns[0], F.lit(_BYTE_ORDER_MARK)), *columns[1:], "surplus")
+    names = F.array(F.btrim(columns[0], F.lit(_BYTE_ORDER_MARK)), *columns[1:], "surplus")
     # One task reads a piece from start to end, so within it `serial` counts up without gaps.
     parsed = reader.csv(list(paths), schema=_text_schema(columns)).select(
         F.col("_metadata.file_path").alias("piece"),

@@ -12,7 +12,9 @@ class Database:
     """The tables behind one JDBC URL.
 
     `options` are Spark's JDBC options, such as `user`, `password`, `batchsize` and
-    `numPartitions`, which limits the number of connections. Missing tables are created.
+    `numPartitions`, which limits the number of connections. Missing tables are created. To replace
+    a table that foreign keys point to, set `cascadeTruncate`; to read a large one in parallel, set
+    `partitionColumn` and its bounds.
     """
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):

@@ -39,13 +39,16 @@ class Warehouse:
 
         `where` may name the partition column, and then only those folders are read.
         """
-        columns = {**table.columns, table.partitioning.column: table.partitioning.data_type}
-        if Location(self.spark, self.path(table)).exists():
-            rows = self.spark.read.schema(ddl(columns)).parquet(self.path(table))
-        else:
-            rows = small_table(self.spark, columns)
+        rows = self.read_with_partition(table)
         return (rows if where is None else rows.where(where)).select(*table.columns)
 
+    def read_with_partition(self, table: Table) -> DataFrame:
+        """The table's rows together with its partition column."""
+        columns = {**table.columns, table.partitioning.column: table.partitioning.data_type}
+        if not Location(self.spark, self.path(table)).exists():
+            return small_table(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(self.path(table))
+
     def count(self, table: Table) -> int:
         """The table's number of rows."""
         return self.read(table).count()

@@ -69,16 +69,17 @@ class Replay:
         """The released rows as the stream of a topic, if they are `key` and `value` records."""
         return FolderTopic(str(self._released)).read_stream(self.spark)
 
-    def release(self, step: int, is_last: bool) -> None:
-        """Release the delivery at place `step`, if there is one, and after the last the end."""
-        for number in self.deliveries[step : step + 1] + [_END_DELIVERY] * is_last:
+    def release(self, step: int, with_end: bool) -> None:
+        """Release the delivery at place `step`, if there is one, and perhaps the end of input."""
+        for number in self.deliveries[step : step + 1] + [_END_DELIVERY] * with_end:
             (self._waiting / f"{DELIVERY}={number}").move_to(self._released / f"part-{number}")
 
 
-def play(start: Callable[[StreamSettings], StreamJob], *replays: Replay) -> None:
-    """Run a job through all deliveries of its replayed inputs, with a new checkpoint.
+def play(start: Callable[[StreamSettings], StreamJob], *replays: Replay, end: bool = True) -> str:
+    """Run a job through all deliveries of its replayed inputs, and return its new checkpoint.
 
-    `start` starts the job on the replays' streams with the settings that it is given.
+    `start` starts the job on the replays' streams with the settings that it is given. Without
+    `end` the feed is left open, and so are the windows that the watermark has not passed.
     """
     spark = replays[0].spark
     # Every state partition costs files in every batch, so a small replay gets few.
@@ -92,5 +93,6 @@ def play(start: Callable[[StreamSettings], StreamJob], *replays: Replay) -> None
     for step in range(steps):
         is_last = step == steps - 1
         for replay in replays:
-            replay.release(step, is_last)
+            replay.release(step, with_end=end and is_last)
         start(replace(settings, close_when_idle=is_last)).wait()
+    return settings.checkpoint

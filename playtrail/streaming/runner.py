@@ -1,6 +1,7 @@
 """What all streaming jobs share: their settings, their watermark and how batches are written."""
 
 import logging
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ TRIGGER_SEC = 30
 # So far beyond any event that no gap or delay keeps a window open once the watermark is there.
 _END_OF_TIME_SEC = 2 * LAST_EPOCH_SEC
 
+# A small batch is not worth one file or database connection per state partition.
+_ROWS_PER_FILE = 20_000
 _ANY_NUMBER_OF_PARTITIONS = 10_000_000
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 # Unless the session says otherwise, state stays off the heap and only its changes are uploaded.
@@ -162,7 +165,8 @@ def start_appending(
     """Start a query that appends each batch of `rows` to a table divided by batch."""
 
     def append(output: DataFrame, batch: Batch) -> None:
-        target.append_batch(table, output, batch.token)
+        files = math.ceil(batch.row_count / _ROWS_PER_FILE)
+        target.append_batch(table, output.coalesce(files), batch.token)
 
     return start_query(table.name, rows, append, settings)
 

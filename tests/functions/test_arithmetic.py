@@ -34,6 +34,14 @@ def test_the_calendar_is_utc_also_before_the_epoch(spark):
     assert evaluate(spark, clock.hour_of_day, times, "timestamp") == [23, 0, 23, 0]
 
 
+def test_time_then_id_keeps_the_order_over_the_whole_range_of_both(spark):
+    times = [clock.FIRST_EPOCH_SEC, -0.000001, 0, 0.000001, clock.LAST_EPOCH_SEC]
+    places = [(time, row_id) for time in times for row_id in (-(2**63), 0, 2**63 - 1)]
+    events = frame(spark, {"time": "timestamp", "id": "bigint"}, places)
+    numbers = [number for *_, number in rows(events, "*", clock.time_then_id("time", "id"))]
+    assert numbers == sorted(set(numbers))
+
+
 def test_epochs_outside_1970_to_9999_are_null(spark):
     epochs = [-1, 0, clock.LAST_EPOCH_SEC, clock.LAST_EPOCH_SEC + 1, 2**63 - 1]
     expected = [None, 0, clock.LAST_EPOCH_SEC, None, None]

@@ -4,11 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from playtrail.errors import ConstraintError, HeaderError
 from playtrail.ingest.chunks import FAILED_CHUNKS, failed_chunks, load_event_dataset, with_chunk_no
 from playtrail.ingest.events import EVENT_QUARANTINE, full_refresh, load_events_quarantined
-from playtrail.operators.constraints import ConstraintError
 from playtrail.schemas import ENGAGEMENT, EVENT_COLUMNS, EVENTS, HEATMAP
-from playtrail.sources.csv_files import HeaderError
 from tests.ingest.deliveries import write_events, write_summaries
 from tests.support import frame, log_frame, rows, values, write_csv
 

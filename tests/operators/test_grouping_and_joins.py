@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playtrail.operators.constraints import ConstraintError, require_constraints
+from playtrail.errors import ConstraintError
+from playtrail.operators.constraints import require_constraints
 from playtrail.operators.grouping import first_per_key, last_per_key, rank_by_count, top_per_key
 from playtrail.operators.intervals import hourly_peaks
 from playtrail.operators.joins import lookup

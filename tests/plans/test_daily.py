@@ -2,8 +2,8 @@ import datetime as dt
 
 import pytest
 
+from playtrail.errors import ConstraintError, InputError
 from playtrail.functions.clock import DateRange
-from playtrail.operators.constraints import ConstraintError
 from playtrail.plans.daily import refresh_daily_metrics, refresh_ranking, sessions_starting_on
 from playtrail.plans.movies import dataset_catalog
 from playtrail.schemas import DAILY_MOVIE_RANKING, DAILY_RETENTION
@@ -15,7 +15,7 @@ def test_the_default_date_is_yesterday_in_utc():
     default, last = DateRange.of()
     assert default == last
     assert before <= default + dt.timedelta(days=1) <= dt.datetime.now(dt.timezone.utc).date()
-    with pytest.raises(ValueError):
+    with pytest.raises(InputError):
         DateRange.of(day(2), day(1))
 
 

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from playtrail.operators.constraints import ConstraintError
+from playtrail.errors import ConstraintError
 from playtrail.plans.logged_sessions import session_accuracy
 from playtrail.plans.movies import dataset_catalog
 from playtrail.plans.playback import watched_coverage

@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from playtrail.sources.csv_files import HeaderError, find_csv, read_csv
+from playtrail.errors import HeaderError
+from playtrail.sources.csv_files import find_csv, read_csv
 from tests.support import rows, write_csv, write_text
 
 NAMES = ["a", "b"]

@@ -2,6 +2,7 @@ from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 
+from playtrail.crosscheck import statements
 from playtrail.ingest.platforms import PLATFORMS
 from playtrail.plans.movies import stored_catalog
 from playtrail.schemas import MOVIE_METADATA, SESSIONS, SESSIONS_STAGING
@@ -13,12 +14,15 @@ from playtrail.streaming.platforms import (
 )
 from playtrail.streaming.runner import StreamSettings
 from playtrail.streaming.sessions import (
+    open_staging_sessions,
+    run_stream_append_sink,
+    staged_batches,
     start_deduplicated_staging,
     start_session_staging,
     start_session_upsert,
 )
 from tests.streaming.feeds import TableFeed, TopicFeed, crash_after_writing, message
-from tests.support import frame, rows, values
+from tests.support import frame, rows, sql_rows, values
 
 OUTLINE = ("user_id", "start_ts", "end_ts", "event_count")
 
@@ -45,6 +49,32 @@ def test_sessions_close_by_the_watermark_across_restarts(spark, tmp_path, wareho
         [*closed, (2, 9000, 10_000, 2), (6, 7601, 7601, 1), (7, 8000, 8000, 1)]
     )
     assert [batch.row_count for batch in batches] == [2, 3]
+    assert rows(staged_batches(warehouse)) == [
+        (batches[0].number, 2, 3, 2800, 7000),
+        (batches[1].number, 3, 4, 7601, 10_000),
+    ]
+    still_open = open_staging_sessions(spark, settings.checkpoint)
+    assert rows(still_open, *OUTLINE) == [(9, 100_000, 100_000, 1)]
+
+
+def test_the_appended_batches_add_up_to_one_run_over_all_messages(spark, small_dataset):
+    batches = rows(run_stream_append_sink(spark, small_dataset))
+    expected = sql_rows(small_dataset, statements()["received_sessions"])
+    assert sum(batch[1] for batch in batches) == len(expected)
+    for _, session_count, event_count, first_end, last_end in batches:
+        counts = [row[4] for row in expected if first_end <= row[3] <= last_end]
+        assert (session_count, event_count) == (len(counts), sum(counts))
+
+
+def test_a_new_checkpoint_never_overwrites_earlier_batches(spark, tmp_path, warehouse, settings):
+    for user in (1, 2):
+        folder = tmp_path / f"run-{user}"
+        folder.mkdir()
+        topic = TopicFeed(spark, folder)
+        topic.add(message(user, 60), message(9, 9000))
+        fresh = replace(settings, checkpoint=str(folder / "checkpoint"))
+        start_session_staging(topic.stream, warehouse, fresh).wait()
+    assert values(warehouse.read(SESSIONS_STAGING), "user_id") == [1, 2]
 
 
 def test_a_running_job_picks_up_new_messages(spark, tmp_path, warehouse, settings):

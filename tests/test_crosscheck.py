@@ -1,12 +1,13 @@
 """Every job that SQL can state gives exactly that SQL's result."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from playtrail.crosscheck import statements
 from playtrail.jobs import dataset_jobs
-from tests.support import assert_same_table, query_dataset
+from tests.support import assert_same_table, physical_plan, query_dataset
 
 JOBS = dataset_jobs()
 SQL = statements()
@@ -20,6 +21,11 @@ WITHOUT_IDS = {
 }
 
 
+def result_and_plan(spark, job, data_dir):
+    result = JOBS[job](spark, data_dir)
+    return result.toArrow(), physical_plan(result)
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected jobs' results. They run side by side, since each mostly waits on this data."""
@@ -28,9 +34,7 @@ def outcomes(request, spark):
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {
             (case["job"], case["dataset"]): pool.submit(
-                lambda job, folder: JOBS[job](spark, folder).toArrow(),
-                case["job"],
-                request.getfixturevalue(case["dataset"]),
+                result_and_plan, spark, case["job"], request.getfixturevalue(case["dataset"])
             )
             for case in cases
         }
@@ -39,7 +43,8 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("dataset", ["small_dataset", "awkward_dataset"])
 @pytest.mark.parametrize("job", [name for name in JOBS if name in SQL or name in WITHOUT_IDS])
 def test_job_matches_its_sql(request, outcomes, job, dataset):
-    actual = outcomes[job, dataset].result()
+    actual, plan = outcomes[job, dataset].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     if job in WITHOUT_IDS:
         assert len(actual["session_id"].drop_null().unique()) == actual.num_rows
         actual = actual.drop_columns("session_id")
