@@ -1,7 +1,9 @@
 """Subcommands that run once: loads, publishing, backfills and the daily batch."""
 
 import datetime as dt
+import inspect
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from playtrail.cli.options import (
     target_of,
     topic_of,
 )
-from playtrail.errors import ConstraintError
+from playtrail.errors import ConstraintError, InputError
 from playtrail.functions.clock import DateRange
 from playtrail.ingest import catalog, chunks, events, platforms, summaries
 from playtrail.ingest.publish import publish_csv
@@ -113,7 +115,12 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a named job on a dataset, and show its first rows or write them all."""
-    result = dataset_jobs()[args.job](spark, args.data_dir)
+    job = dataset_jobs()[args.job]
+    if args.warehouse:
+        if "target" not in inspect.signature(job).parameters:
+            raise InputError(f"{args.job} keeps no tables; use --output to save its result")
+        job = partial(job, target=args.warehouse)
+    result = job(spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -149,5 +156,6 @@ COMMANDS = {
         Option("job", "a name from --list-jobs", choices=sorted(dataset_jobs()), metavar="JOB"),
         DATA_DIR,
         Option("--output", "a new folder for the result, as Parquet"),
+        Option("--warehouse", "where to keep the tables and models that the job stores"),
     ],
 }

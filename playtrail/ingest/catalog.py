@@ -218,26 +218,26 @@ def dataset_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_movies(read_input(spark, data_dir, "catalog_movies"))
 
 
-def run_prepare_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_prepare_movies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the movies table, which every other catalog table and all genre figures rest on."""
-    return Warehouse.temporary(spark).store(MOVIES, dataset_movies(spark, data_dir))
+    return Warehouse.at(spark, target).store(MOVIES, dataset_movies(spark, data_dir))
 
 
-def run_prepare_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_prepare_links(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each movie's ids in other catalogs, through which its metadata is found."""
     raw = read_input(spark, data_dir, "catalog_links")
     links = prepare_links(raw, dataset_movies(spark, data_dir))
-    return Warehouse.temporary(spark).store(MOVIE_LINKS, links)
+    return Warehouse.at(spark, target).store(MOVIE_LINKS, links)
 
 
-def run_prepare_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_prepare_tags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the tags that can be tied to a user, a movie and a time."""
     tags = prepare_tags(read_input(spark, data_dir, "user_tags"), dataset_movies(spark, data_dir))
-    return Warehouse.temporary(spark).store(TAGS, tags)
+    return Warehouse.at(spark, target).store(TAGS, tags)
 
 
-def run_prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_prepare_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the ratings that can be tied to a user, a movie and a time."""
     raw = read_input(spark, data_dir, "user_ratings")
     ratings = prepare_ratings(raw, dataset_movies(spark, data_dir))
-    return Warehouse.temporary(spark).store(RATINGS, ratings)
+    return Warehouse.at(spark, target).store(RATINGS, ratings)

@@ -135,9 +135,9 @@ def full_refresh(events: DataFrame, target: Target) -> None:
     target.replace(EVENTS, events)
 
 
-def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the event log as the event table, divided by date, and return that table."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     full_refresh(read_input(spark, data_dir, "viewing_events"), warehouse)
     return warehouse.read(EVENTS)
 

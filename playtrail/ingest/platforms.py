@@ -139,9 +139,11 @@ def load_platform_events(raw: DataFrame, target: Target, platforms: Platforms =
     target.replace(STANDARD_EVENTS, events.where(F.col("status") == OK))
 
 
-def run_normalize_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_normalize_platforms(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the platform events and return what became of each."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     load_platform_events(read_input(spark, data_dir, "platform_events"), warehouse)
     accepted = warehouse.read(STANDARD_EVENTS).withColumn("status", F.lit(OK))
     outcomes = stack([accepted, warehouse.read(REFUSED_EVENTS)])

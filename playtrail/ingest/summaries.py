@@ -92,10 +92,12 @@ def load_summary_lines(lines: DataFrame, table: Table, target: Target) -> DataFr
     return load_deliveries(typed, own.select("delivery").distinct(), table, target)
 
 
-def run_load_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_summary_csv(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load both summary tables and report on every delivery of each."""
     lines = read_input(spark, data_dir, "summary_csv_lines")
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     return stack(
         load_summary_lines(lines, table, warehouse).withColumn("table_name", F.lit(table.name))
         for table in SUMMARY_TABLES

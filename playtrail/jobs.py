@@ -1,4 +1,8 @@
-"""The jobs that run on a dataset folder, by name."""
+"""The jobs that run on a dataset folder, by name.
+
+Batch jobs and models that store tables also take a `target`: the warehouse folder to keep them in.
+Without one, their tables last only until the application ends.
+"""
 
 import importlib
 import inspect

@@ -115,7 +115,9 @@ def viewer_anomaly_scores(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     return score_days(days, warehouse.store(NORMAL_BEHAVIOUR, learn_normal_behaviour(days)))
 
 
-def run_viewer_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_viewer_anomaly_scores(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Score each user and day of the event log for unusual behaviour."""
     events = read_input(spark, data_dir, "viewing_events")
-    return viewer_anomaly_scores(events, Warehouse.temporary(spark))
+    return viewer_anomaly_scores(events, Warehouse.at(spark, target))

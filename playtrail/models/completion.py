@@ -156,8 +156,11 @@ def backtest_completion(events: DataFrame, cutoff: dt.date, warehouse: Warehouse
 
 
 def run_predict_completion(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 3, 18)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: dt.date = dt.date(2024, 3, 18),
 ) -> DataFrame:
     """Predict for the sessions from `cutoff` on whether they finish their movie."""
     events = read_input(spark, data_dir, "viewing_events")
-    return backtest_completion(events, cutoff, Warehouse.temporary(spark))
+    return backtest_completion(events, cutoff, Warehouse.at(spark, target))

@@ -87,8 +87,11 @@ def backtest_ratings(raw_ratings: DataFrame, cutoff: dt.date, warehouse: Warehou
 
 
 def run_predict_ratings(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: dt.date = dt.date(2024, 3, 1),
 ) -> DataFrame:
     """Predict a dataset's ratings from `cutoff` on, having learned from the earlier ones."""
     raw_ratings = read_input(spark, data_dir, "user_ratings")
-    return backtest_ratings(raw_ratings, cutoff, Warehouse.temporary(spark))
+    return backtest_ratings(raw_ratings, cutoff, Warehouse.at(spark, target))

@@ -113,8 +113,11 @@ def backtest_recommendations(
 
 
 def run_recommend_movies(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 3, 18)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: dt.date = dt.date(2024, 3, 18),
 ) -> DataFrame:
     """Recommend ten unseen movies to everyone who watched something before `cutoff`."""
     events = read_input(spark, data_dir, "viewing_events")
-    return backtest_recommendations(events, cutoff, Warehouse.temporary(spark))
+    return backtest_recommendations(events, cutoff, Warehouse.at(spark, target))

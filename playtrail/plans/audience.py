@@ -154,8 +154,10 @@ def run_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_active_users(read_input(spark, data_dir, "viewing_events"))
 
 
-def run_approx_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_unique_viewers(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the daily viewer sketches and estimate distinct viewers from them."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     refresh_viewer_sketches(read_input(spark, data_dir, "viewing_events"), warehouse)
     return unique_viewers(warehouse.read(VIEWER_SKETCHES))

@@ -137,23 +137,26 @@ def summarize_dates(warehouse: Warehouse, dates: DateRange) -> DataFrame:
     )
 
 
-def run_daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_daily_metrics_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Run the daily batch for all dates of the event log."""
     events = read_input(spark, data_dir, "viewing_events")
     catalog = dataset_catalog(spark, data_dir)
     span = events.agg(utc_date(F.min("event_timestamp")), utc_date(F.max("event_timestamp")))
     dates = DateRange.of(*span.head())
-    return refresh_daily_metrics(events, catalog, Warehouse.temporary(spark), dates)
+    return refresh_daily_metrics(events, catalog, Warehouse.at(spark, target), dates)
 
 
 def run_refresh_daily_partition(
     spark: SparkSession,
     data_dir: str,
+    target: str | None = None,
     first_load_at: dt.datetime = dt.datetime(2024, 2, 24, 18, tzinfo=dt.timezone.utc),
     day: dt.date = dt.date(2024, 2, 24),
 ) -> DataFrame:
     """Store the ranking as it stood at `first_load_at`, then refresh `day` from all events."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     events = with_event_time(read_input(spark, data_dir, "sent_events")).dropna(subset=list(PAIR))
     early = events.where(F.col("sent_at") < F.lit(first_load_at))
     warehouse.replace(DAILY_MOVIE_RANKING, daily_movie_ranking(sessionize(early, "event_time")))

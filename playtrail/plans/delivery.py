@@ -187,8 +187,10 @@ def run_audit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sessions(expected, sessionize(decode_messages(messages), "event_time"))
 
 
-def run_failure_experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_failure_experiment_report(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Fill and store the failure experiment table."""
     drills = read_input(spark, data_dir, "failure_drills")
     report = failure_experiment_report(drills, *_both_records(spark, data_dir))
-    return Warehouse.temporary(spark).store(FAILURE_EXPERIMENTS, report)
+    return Warehouse.at(spark, target).store(FAILURE_EXPERIMENTS, report)

@@ -175,11 +175,13 @@ def rating_by_completion(raw_ratings: DataFrame, events: DataFrame) -> DataFrame
     )
 
 
-def run_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_engagement_summary(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store how often and how far each user watched each movie, and what they made of it."""
     events = read_input(spark, data_dir, "viewing_events")
     summary = engagement_summary(events, read_input(spark, data_dir, "user_ratings"))
-    return Warehouse.temporary(spark).store(ENGAGEMENT, summary)
+    return Warehouse.at(spark, target).store(ENGAGEMENT, summary)
 
 
 def run_movie_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def segment_counts(events: DataFrame) -> DataFrame:
 def flag_peak_segments(segments: DataFrame, factor: Fraction = PEAK_FACTOR) -> DataFrame:
     """Set `is_peak_segment` on rows with one `watch_count` per movie and segment.
 
-    The comparison is made in whole numbers, so it is exact.
+    The comparison is made in whole numbers, so it is exact. Its window holds one row per segment,
+    so it grows with a movie's length and not with its audience.
     """
     movie = Window.partitionBy("movie_id")
     own = F.col("watch_count") * F.count("*").over(movie) * factor.denominator
@@ -101,26 +102,26 @@ def merge_heatmap_increment(
     return warehouse.apply_once(HEATMAP, increment_id, outdated_and_merged)
 
 
-def _with_delivered_heatmap(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    load_summary_lines(read_input(spark, data_dir, "summary_csv_lines"), HEATMAP, warehouse)
-    return warehouse
+def _load_delivered_heatmap(data_dir: str, warehouse: Warehouse) -> DataFrame:
+    lines = read_input(warehouse.spark, data_dir, "summary_csv_lines")
+    load_summary_lines(lines, HEATMAP, warehouse)
+    return warehouse.read(HEATMAP)
 
 
-def run_segment_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_segment_heatmap(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build and store the heatmap of the event log."""
     heatmap = segment_heatmap(read_input(spark, data_dir, "viewing_events"))
-    return Warehouse.temporary(spark).store(HEATMAP, heatmap)
+    return Warehouse.at(spark, target).store(HEATMAP, heatmap)
 
 
 def run_flag_peak_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the peaks of the delivered heatmap by this library's rule instead of the sender's."""
-    return flag_peak_segments(_with_delivered_heatmap(spark, data_dir).read(HEATMAP))
+    return flag_peak_segments(_load_delivered_heatmap(data_dir, Warehouse.temporary(spark)))
 
 
 def run_select_peak_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the peak segments of the delivered heatmap."""
-    return select_peak_segments(_with_delivered_heatmap(spark, data_dir).read(HEATMAP))
+    return select_peak_segments(_load_delivered_heatmap(data_dir, Warehouse.temporary(spark)))
 
 
 def run_peak_segment_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +129,11 @@ def run_peak_segment_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_segment_ranges(segment_heatmap(read_input(spark, data_dir, "viewing_events")))
 
 
-def run_merge_heatmap_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_merge_heatmap_increment(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Bring the delivered heatmap up to date with what has been logged since."""
-    warehouse = _with_delivered_heatmap(spark, data_dir)
+    warehouse = Warehouse.at(spark, target)
+    _load_delivered_heatmap(data_dir, warehouse)
     merge_heatmap_increment(warehouse, read_input(spark, data_dir, "viewing_events"), "event-log")
     return warehouse.read(HEATMAP)

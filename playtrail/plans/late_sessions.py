@@ -66,8 +66,10 @@ def merge_weekly_increments(
         merge_increment(warehouse, events.where(in_week), monday, gap_sec)
 
 
-def run_merge_late_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_merge_late_sessions(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Build the session table from weekly increments of the published events."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     merge_weekly_increments(warehouse, read_input(spark, data_dir, "sent_events"))
     return warehouse.read(MERGED_SESSIONS)

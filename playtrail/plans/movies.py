@@ -90,12 +90,14 @@ def dataset_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog(dataset_movies(spark, data_dir), latest_runtimes(fetches))
 
 
-def run_enrich_movie_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_enrich_movie_metadata(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Build and store the movie metadata table."""
     movies = dataset_movies(spark, data_dir)
     links = prepare_links(read_input(spark, data_dir, "catalog_links"), movies)
     enriched = enrich_movie_metadata(movies, links, read_input(spark, data_dir, "metadata_fetches"))
-    return Warehouse.temporary(spark).store(MOVIE_METADATA, enriched)
+    return Warehouse.at(spark, target).store(MOVIE_METADATA, enriched)
 
 
 def run_movie_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,18 +210,20 @@ def run_session_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame
     return rated.select(*SESSION_KEY, "max_position_sec", "runtime_min", "completion_rate")
 
 
-def run_build_sessions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_build_sessions_table(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Rebuild the stored sessions from scratch, as after a change of the gap or the catalog."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     events = read_input(spark, data_dir, "viewing_events")
     catalog = dataset_catalog(spark, data_dir)
     build_sessions_table(events, catalog, warehouse)
     return warehouse.read(SESSIONS).drop("ingested_at")
 
 
-def run_upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_upsert_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the sessions of the received messages, then correct them from the producer's record."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, target)
     catalog = dataset_catalog(spark, data_dir)
     received = decode_messages(read_input(spark, data_dir, "topic_messages"))
     sent = with_event_time(read_input(spark, data_dir, "sent_events"))

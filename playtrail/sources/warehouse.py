@@ -30,6 +30,11 @@ class Warehouse:
         """An empty warehouse in shared scratch space that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+        """The warehouse under `root`, or without one a temporary warehouse."""
+        return cls(spark, root) if root else cls.temporary(spark)
+
     def path(self, table: Table) -> str:
         """The folder of a table."""
         return f"{self.root}/{table.name}"
@@ -66,6 +71,8 @@ class Warehouse:
             if old_file and (folder / old_file).exists():
                 no_rows = small_table(self.spark, table.columns).drop(table.partitioning.column)
                 no_rows.write.mode("overwrite").parquet(str(folder))
+        if where is None and self._changes(table).exists():
+            self._changes(table, generations_ahead=1).make_folder()
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table by `rows` and return it as stored."""
@@ -99,13 +106,13 @@ class Warehouse:
         change_id: str,
         compute: Callable[[], tuple[DataFrame, DataFrame]],
     ) -> bool:
-        """Make a change unless `change_id` was ever applied, and tell whether it was made now.
+        """Make a change unless the table already holds `change_id`, and tell whether it was made.
 
         `compute` returns the stored rows to take out and the rows to put in. Both are saved
         under the table's `_changes` folder before the table is touched. After a failure the
         saved change is finished rather than computed anew from a half-changed table.
         """
-        record = Location(self.spark, f"{self.path(table)}/_changes/id-{quote(change_id, '')}")
+        record = self._changes(table) / f"id-{quote(change_id, '')}"
         if (record / "applied").exists():
             return False
         if not (record / "saved").exists():
@@ -124,6 +131,11 @@ class Warehouse:
         (record / "applied").touch()
         return True
 
+    def _changes(self, table: Table, generations_ahead: int = 0) -> Location:
+        """The record of the changes since the table was last replaced as a whole."""
+        records = Location(self.spark, f"{self.path(table)}/_changes")
+        return records / str(max(map(int, records.names()), default=0) + generations_ahead)
+
     def _partition_folders(self, table: Table, where: Column | None) -> list[Location]:
         """The table's existing partition folders, or those of them that `where` selects."""
         column, root = table.partitioning.column, Location(self.spark, self.path(table))

@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from playtrail import cli
+from playtrail.crosscheck import statements
 from playtrail.schemas import (
     DAILY_GENRE_TREND,
+    FAILURE_EXPERIMENTS,
     HEATMAP,
     SESSION_COLUMNS,
     SESSIONS,
@@ -15,7 +17,7 @@ from playtrail.sources.topics import FolderTopic
 from playtrail.streaming.sessions import LOG_SESSIONS
 from tests.ingest.deliveries import write_catalog, write_events, write_summaries
 from tests.streaming.feeds import TableFeed, TopicFeed
-from tests.support import DAY, day, frame, rows, write_text
+from tests.support import DAY, assert_same_table, day, frame, query_dataset, rows, write_text
 
 
 @pytest.fixture
@@ -73,6 +75,18 @@ def test_a_named_job_writes_its_result(spark, run, tmp_path, small_dataset):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [("failure_experiment_report", FAILURE_EXPERIMENTS), ("merge_heatmap_increment", HEATMAP)],
+    ids=["experiments", "heatmap"],
+)
+def test_a_named_job_run_twice_keeps_the_same_table(run, warehouse, small_dataset, job, table):
+    for _ in range(2):
+        assert run(f"run {job} --data-dir {small_dataset} --warehouse {warehouse.root}") == 0
+    expected = query_dataset(small_dataset, statements()[job])
+    assert_same_table(warehouse.read(table).toArrow(), expected)
+
+
 def test_every_job_is_listed_with_its_purpose_and_named_in_the_readme(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--list-jobs"])
@@ -94,5 +108,7 @@ def test_staged_sessions_are_promoted_once_each(spark, run, warehouse):
 def test_refused_input_gives_a_failing_exit_status(run, tmp_path, warehouse, caplog):
     assert run(f"load-events --data-dir {tmp_path} --target {warehouse.root}") == 1
     assert "no file matches" in caplog.text
+    assert run(f"run ingest_lag --data-dir {tmp_path} --warehouse {warehouse.root}") == 1
+    assert run(f"daily --warehouse {tmp_path} --first-day 2024-02-02 --last-day 2024-02-01") == 1
     short_line = write_text(tmp_path / "heatmap.csv", "header\n1,2\n")
     assert run(f"load-summary {HEATMAP.name} --csv {short_line} --target {warehouse.root}") == 1
