@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail import schemas
 from playtrail.cli.options import (
     DATA_DIR,
     GAP,
@@ -29,12 +30,20 @@ from playtrail.plans.movies import enrich_movie_metadata, stored_catalog
 from playtrail.plans.sessions import build_sessions_table, upsert_sessions
 from playtrail.schemas import EVENTS, MOVIE_LINKS, MOVIE_METADATA, MOVIES, SESSIONS_STAGING
 from playtrail.sources.csv_files import find_files
+from playtrail.sources.database import Database
 from playtrail.sources.dataset import read_input
 from playtrail.sources.topics import FolderTopic
 from playtrail.sources.warehouse import Warehouse
 
 _SUMMARY_TABLES = {table.name: table for table in summaries.SUMMARY_TABLES}
 _CSV = Option("--csv", "a plain or gzip CSV file, or a glob pattern", required=True)
+_SHARED_TABLES = {
+    table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)
+}
+_DATES = (
+    Option("--first-day", "the first date, as YYYY-MM-DD", type=dt.date.fromisoformat),
+    Option("--last-day", "the last date, as YYYY-MM-DD", type=dt.date.fromisoformat),
+)
 _SHOWN_ROWS = 100
 
 
@@ -42,6 +51,10 @@ def _show(report: DataFrame) -> None:
     report.orderBy(report.columns[0]).show(_SHOWN_ROWS, truncate=False)
 
 
+def _given_dates(args: Namespace) -> DateRange | None:
+    return DateRange.of(args.first_day, args.last_day) if args.first_day or args.last_day else None
+
+
 def load_catalog(spark: SparkSession, args: Namespace) -> None:
     """Load movies.csv, links.csv, tags.csv and ratings.csv."""
     _show(catalog.load_catalog(spark, args.data_dir, target_of(spark, args)))
@@ -113,6 +126,20 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     _show(refresh_daily_metrics(recent, stored_catalog(warehouse), warehouse, dates))
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy a table of --warehouse, or some dates of a daily one, to the database --target."""
+    table, database = _SHARED_TABLES[args.table], target_of(spark, args)
+    warehouse = Warehouse(spark, args.warehouse)
+    if not isinstance(database, Database):
+        raise InputError("--target must be a JDBC URL")
+    if not warehouse.has(table):
+        raise FileNotFoundError(f"there is no table {warehouse.path(table)}")
+    if dates := _given_dates(args):
+        database.replace_dates(table, warehouse.read(table), dates)
+    else:
+        database.replace(table, warehouse.read(table))
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a named job on a dataset, and show its first rows or write them all."""
     job = dataset_jobs()[args.job]
@@ -147,10 +174,12 @@ COMMANDS = {
         Option("--allow-id-collisions", "only warn about equal session ids", action="store_true"),
     ],
     promote_staging: [*TARGET, WAREHOUSE],
-    daily: [
+    daily: [WAREHOUSE, *_DATES],
+    export: [
+        Option("table", "the table to copy", choices=sorted(_SHARED_TABLES), metavar="TABLE"),
         WAREHOUSE,
-        Option("--first-day", "the first date, as YYYY-MM-DD", type=dt.date.fromisoformat),
-        Option("--last-day", "the last date, as YYYY-MM-DD", type=dt.date.fromisoformat),
+        *TARGET,
+        *_DATES,
     ],
     run: [
         Option("job", "a name from --list-jobs", choices=sorted(dataset_jobs()), metavar="JOB"),

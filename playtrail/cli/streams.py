@@ -58,10 +58,10 @@ def stream_staging(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
-    """Upsert closed sessions, with genres and completion rate, into the sessions table."""
-    warehouse = Warehouse(spark, args.warehouse)
-    messages, catalog = _messages(spark, args), partial(stored_catalog, warehouse)
-    sessions.start_session_upsert(messages, catalog, warehouse, _settings(args)).wait()
+    """Upsert closed sessions into --target, with genres and runtimes from --warehouse."""
+    catalog = partial(stored_catalog, Warehouse(spark, args.warehouse))
+    messages, target = _messages(spark, args), target_of(spark, args)
+    sessions.start_session_upsert(messages, catalog, target, _settings(args)).wait()
 
 
 def stream_log_sessions(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +128,7 @@ COMMANDS = {
         *TARGET,
         Option("--dedup", "count redelivered messages once", action="store_true"),
     ],
-    stream_sessions: [*_FROM_TOPIC, WAREHOUSE],
+    stream_sessions: [*_FROM_TOPIC, WAREHOUSE, *TARGET],
     stream_log_sessions: [*_FROM_TOPIC, *TARGET],
     stream_user_sessions: [*_FROM_TOPIC, *TARGET],
     stream_intake: [

@@ -1,15 +1,65 @@
-"""Result tables in a relational database, as a target for loads and append-only streams."""
+"""Result tables in a relational database.
 
-from collections.abc import Mapping
+Spark's tasks commit one by one and may run twice, so they never write to a table itself. They fill
+a work table in parallel, and a single transaction inside the database then moves its rows over. A
+change is therefore made whole or not at all, and readers never see half of it.
+"""
+
+import logging
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtrail.errors import InputError
+from playtrail.functions.clock import DateRange
 from playtrail.schemas import Table
 from playtrail.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# Names the batches that each table holds, so that one handed over again is recognized.
+BATCH_LEDGER = "playtrail_batches"
+
+_LEDGER_COLUMNS = (
+    "table_name VARCHAR(128) NOT NULL, batch VARCHAR(128) NOT NULL, PRIMARY KEY (table_name, batch)"
+)
+_FILL_ATTEMPTS = 3
+
+
+class _Transaction:
+    """Statements on one JDBC connection. They carry names and bounds, never a table's rows."""
+
+    def __init__(self, connection):
+        self._connection = connection
+
+    def run(self, sql: str, *texts: str) -> bool:
+        """Run a statement with a text for each `?`, and tell whether it returned a row."""
+        statement = self._connection.prepareStatement(sql)
+        for place, text in enumerate(texts, start=1):
+            statement.setString(place, text)
+        return statement.execute() and statement.getResultSet().next()
+
+    def has_table(self, name: str) -> bool:
+        """Whether the connection's schema has a table of this unquoted name."""
+        metadata = self._connection.getMetaData()
+        stored_name = name.upper() if metadata.storesUpperCaseIdentifiers() else name
+        return metadata.getTables(None, self._connection.getSchema(), stored_name, None).next()
+
+    def quoted(self, column: str) -> str:
+        """A column's name in the database's quotes, as Spark creates it."""
+        quote = self._connection.getMetaData().getIdentifierQuoteString()
+        return f"{quote}{column}{quote}"
+
+    def copy(self, work: str, table: Table) -> None:
+        """Add the rows of a work table to `table`."""
+        columns = ", ".join(map(self.quoted, table.columns))
+        self.run(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {work}")
+
 
 class Database:
-    """The tables behind one JDBC URL.
+    """The tables behind one JDBC URL. Its user must be allowed to create and drop tables.
 
     `options` are Spark's JDBC options, such as `user`, `password`, `batchsize` and
     `numPartitions`, which limits the number of connections. Missing tables are created. To replace
@@ -28,24 +78,100 @@ class Database:
 
     def count(self, table: Table) -> int:
         """The table's number of rows, counted by the database."""
-        query = f"SELECT COUNT(*) AS row_count FROM {table.name}"
-        return self.spark.read.format("jdbc").options(**self._options, query=query).load().head()[0]
+        return self._count(table.name)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Empty the table, keeping its indexes and grants, and fill it with `rows`.
+        """Replace the table's rows, keeping its indexes and grants."""
+        cascade = " CASCADE" if self._options.get("cascadeTruncate") == "true" else ""
+        with self._work_table(table, rows) as work, self._transaction() as transaction:
+            transaction.run(f"TRUNCATE TABLE {table.name}{cascade}")
+            transaction.copy(work, table)
 
-        Each task commits on its own, so a load that fails while writing must be run again.
-        """
-        self._write(table, rows, "overwrite")
+    def replace_dates(self, table: Table, rows: DataFrame, dates: DateRange) -> None:
+        """Replace some dates of a table divided by one of its date columns, and no others."""
+        date = table.partitioning.column
+        if table.columns.get(date) != "date":
+            raise InputError(f"{table.name} has no date column to be replaced by")
+        in_range = f"BETWEEN {{d '{dates.first}'}} AND {{d '{dates.last}'}}"
+        rows = rows.where(dates.holds_date(date))
+        with self._work_table(table, rows) as work, self._transaction() as transaction:
+            transaction.run(f"DELETE FROM {table.name} WHERE {transaction.quoted(date)} {in_range}")
+            transaction.copy(work, table)
 
     def append_batch(self, table: Table, rows: DataFrame, batch: str) -> None:
-        """Add one batch. Unlike in a warehouse, a batch repeated after a failure is added twice."""
-        self._write(table, rows, "append")
+        """Add one batch; writing it again adds no rows."""
+        with self._work_table(table, rows) as work, self._transaction() as transaction:
+            if not transaction.has_table(BATCH_LEDGER):
+                transaction.run(f"CREATE TABLE {BATCH_LEDGER} ({_LEDGER_COLUMNS})")
+            entry = f"SELECT 1 FROM {BATCH_LEDGER} WHERE table_name = ? AND batch = ?"
+            if not transaction.run(entry, table.name, batch):
+                transaction.run(f"INSERT INTO {BATCH_LEDGER} VALUES (?, ?)", table.name, batch)
+                transaction.copy(work, table)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Insert `rows`, which replace stored rows with the same key. Keys must not be null."""
+        with self._work_table(table, rows) as work, self._transaction() as transaction:
+            key = map(transaction.quoted, table.key)
+            same_key = " AND ".join(f"{work}.{column} = {table.name}.{column}" for column in key)
+            transaction.run(
+                f"DELETE FROM {table.name} WHERE EXISTS (SELECT 1 FROM {work} WHERE {same_key})"
+            )
+            transaction.copy(work, table)
+
+    @contextmanager
+    def _work_table(self, table: Table, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds `rows` for the length of a block."""
+        rows, work = table.conform(rows), f"{table.name}_{uuid.uuid4().hex[:12]}"
+        for name in (table.name, work):
+            self._write(name, rows.limit(0), "ignore")
+        try:
+            self._fill(work, rows)
+            yield work
+        finally:
+            with self._transaction() as transaction:
+                transaction.run(f"DROP TABLE {work}")
+
+    def _fill(self, work: str, rows: DataFrame) -> None:
+        """A task whose executor is lost just after committing runs again, which the count shows."""
+        expected = rows.count()
+        for _ in range(_FILL_ATTEMPTS):
+            self._write(work, rows, "overwrite")
+            if (written := self._count(work)) == expected:
+                return
+            log.warning("%s got %d rows instead of %d", work, written, expected)
+        raise OSError(f"could not write exactly {expected} rows to {work}")
+
+    @contextmanager
+    def _transaction(self) -> Iterator[_Transaction]:
+        """Commits at the end of a block, or rolls back if the block fails."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._options.items():
+            properties.setProperty(name, str(value))
+        connection = java.sql.DriverManager.getConnection(self._options["url"], properties)
+        try:
+            connection.setAutoCommit(False)
+            yield _Transaction(connection)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    def _count(self, name: str) -> int:
+        query = f"SELECT COUNT(*) AS row_count FROM {name}"
+        options = {
+            option: value
+            for option, value in self._options.items()
+            if option not in ("partitionColumn", "lowerBound", "upperBound")
+        }
+        return self.spark.read.format("jdbc").options(**options, query=query).load().head()[0]
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        writer = table.conform(rows).write.format("jdbc").mode(mode)
-        writer.options(**self._options, dbtable=table.name, truncate="true").save()
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.format("jdbc").mode(mode)
+        writer.options(**self._options, dbtable=name, truncate="true").save()
 
 
-# Where a job that only replaces or appends can put its tables.
+# Where a job that only replaces, appends or upserts can put its tables.
 Target = Warehouse | Database

@@ -39,6 +39,10 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.root}/{table.name}"
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return Location(self.spark, self.path(table)).exists()
+
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The table's rows; none if it was never written.
 
@@ -50,7 +54,7 @@ class Warehouse:
     def read_with_partition(self, table: Table) -> DataFrame:
         """The table's rows together with its partition column."""
         columns = {**table.columns, table.partitioning.column: table.partitioning.data_type}
-        if not Location(self.spark, self.path(table)).exists():
+        if not self.has(table):
             return small_table(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).parquet(self.path(table))
 

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -37,6 +38,13 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database_url(spark, tmp_path):
+    """An empty Derby database. Derby ships with Spark and runs in its process, with no server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

@@ -1,16 +1,34 @@
 """JDBC is tested on Derby, which ships with Spark and runs inside its process without a server."""
 
-import uuid
+from functools import partial
 
-from playtrail.schemas import SESSIONS_STAGING
+import pytest
+from py4j.protocol import Py4JJavaError
+
+from playtrail.errors import InputError
+from playtrail.functions.clock import DateRange
+from playtrail.schemas import DAILY_MOVIE_RANKING, SESSIONS_STAGING
 from playtrail.sources.database import Database
-from tests.support import frame, rows
+from playtrail.streaming.runner import StreamSettings
+from playtrail.streaming.sessions import start_session_staging
+from tests.streaming.feeds import TopicFeed, crash_after_writing, message
+from tests.support import day, frame, rows, values
+
+RANKING = DAILY_MOVIE_RANKING
+
+
+@pytest.fixture
+def database(spark, database_url):
+    return Database(spark, database_url, {"numPartitions": "1"})
+
 
+@pytest.fixture
+def ranking(spark):
+    """Rows of the ranking from a day's number, a movie and its rank."""
+    return lambda *entries: frame(spark, RANKING.columns, [(day(n), *rest) for n, *rest in entries])
 
-def test_batches_are_appended_and_a_replacement_starts_afresh(spark, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    database = Database(spark, url, {"numPartitions": "1"})
+
+def test_batches_are_appended_and_a_replacement_starts_afresh(spark, database):
     first, second = (1, 2, 0, 60.5, 3, True, 90), (None, 2**40, 7, 7, 1, False, None)
 
     for batch, session in enumerate([first, second]):
@@ -20,3 +38,54 @@ def test_batches_are_appended_and_a_replacement_starts_afresh(spark, tmp_path):
 
     database.replace(SESSIONS_STAGING, sessions)
     assert database.count(SESSIONS_STAGING) == 1
+
+
+def test_a_stream_that_crashes_after_writing_adds_no_row_twice(spark, tmp_path, database):
+    topic = TopicFeed(spark, tmp_path)
+    topic.add(message(1, 60), message(2, 9000))
+    settings = StreamSettings(str(tmp_path / "checkpoint"), trigger_sec=None, state_partitions=2)
+    start = partial(start_session_staging, topic.stream, database)
+    crash_after_writing(start, settings)
+    start(settings).wait()
+    assert values(database.read(SESSIONS_STAGING), "user_id") == [1]
+
+
+def test_an_upsert_replaces_rows_by_key_and_can_be_repeated(database, ranking):
+    database.upsert(RANKING, ranking((1, 1, 1), (1, 2, 2)))
+    for _ in range(2):
+        database.upsert(RANKING, ranking((1, 2, 1), (2, 2, 5)))
+    assert rows(database.read(RANKING)) == rows(ranking((1, 1, 1), (1, 2, 1), (2, 2, 5)))
+
+
+def test_only_the_named_dates_are_replaced(database, ranking):
+    database.replace(RANKING, ranking((1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 1)))
+    dates = DateRange(day(2), day(3))
+    database.replace_dates(RANKING, ranking((1, 9, 9), (2, 2, 2)), dates)
+    assert rows(database.read(RANKING)) == rows(ranking((1, 1, 1), (2, 2, 2), (4, 1, 1)))
+    with pytest.raises(InputError):
+        database.replace_dates(SESSIONS_STAGING, ranking(), dates)
+
+
+def test_rows_that_the_database_refuses_change_nothing(spark, database_url, database, ranking):
+    database.replace(RANKING, ranking((1, 1, 1)))
+    with database._transaction() as transaction:
+        transaction.run(f'ALTER TABLE {RANKING.name} ADD CONSTRAINT ranked CHECK ("rank" > 0)')
+    with pytest.raises(Py4JJavaError, match="RANKED"):
+        database.replace(RANKING, ranking((2, 2, 1), (2, 3, 0)))
+
+    assert rows(database.read(RANKING)) == rows(ranking((1, 1, 1)))
+    tables = spark.read.jdbc(database_url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert values(tables, "TABLENAME") == [RANKING.name.upper()]
+
+
+def test_rows_that_a_retried_task_commits_again_are_stored_once(database, ranking, monkeypatch):
+    write, retries = database._write, ["append"]
+
+    def write_with_one_retry(name, written, mode):
+        write(name, written, mode)
+        if mode == "overwrite" and retries:
+            write(name, written, retries.pop())
+
+    monkeypatch.setattr(database, "_write", write_with_one_retry)
+    database.append_batch(RANKING, ranking((1, 1, 1), (1, 1, 1)), "first")
+    assert not retries and database.count(RANKING) == 2

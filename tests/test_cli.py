@@ -13,6 +13,7 @@ from playtrail.schemas import (
     SESSIONS,
     SESSIONS_STAGING,
 )
+from playtrail.sources.database import Database
 from playtrail.sources.topics import FolderTopic
 from playtrail.streaming.sessions import LOG_SESSIONS
 from tests.ingest.deliveries import write_catalog, write_events, write_summaries
@@ -105,6 +106,21 @@ def test_staged_sessions_are_promoted_once_each(spark, run, warehouse):
     assert rows(warehouse.read(SESSIONS), *SESSION_COLUMNS) == [session[:-1]]
 
 
+def test_a_daily_table_is_exported_whole_or_by_date(spark, run, warehouse, database_url):
+    def store(*counts):
+        trend = [(day(number), "War", count) for number, count in enumerate(counts)]
+        warehouse.replace(DAILY_GENRE_TREND, frame(spark, DAILY_GENRE_TREND.columns, trend))
+
+    export = f"export daily_genre_trend --warehouse {warehouse.root} --target {database_url}"
+    assert run(export) == 1
+    store(1, 2)
+    assert run(export) == 0
+    store(10, 20)
+    assert run(f"{export} --first-day {day(1)}") == 0
+    exported = Database(spark, database_url).read(DAILY_GENRE_TREND)
+    assert rows(exported, "trend_date", "session_count") == [(day(0), 1), (day(1), 20)]
+
+
 def test_refused_input_gives_a_failing_exit_status(run, tmp_path, warehouse, caplog):
     assert run(f"load-events --data-dir {tmp_path} --target {warehouse.root}") == 1
     assert "no file matches" in caplog.text
