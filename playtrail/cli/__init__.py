@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from playtrail.cli import batch, streams
 from playtrail.errors import InputError
-from playtrail.jobs import dataset_jobs
+from playtrail.jobs import dataset_jobs, job_settings
 from playtrail.session import build_session
 
 log = logging.getLogger("playtrail")
@@ -15,7 +15,8 @@ log = logging.getLogger("playtrail")
 class _ListJobs(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None):
         for name, job in sorted(dataset_jobs().items()):
-            print(f"{name:32} {job.__doc__}")
+            settings = (each for each in job_settings(job).values() if each.default is not None)
+            print(f"{name:32} {job.__doc__}", *(f"[{s.name}={s.default}]" for s in settings))
         parser.exit()
 
 

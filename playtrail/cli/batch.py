@@ -1,9 +1,7 @@
 """Subcommands that run once: loads, publishing, backfills and the daily batch."""
 
 import datetime as dt
-import inspect
 from argparse import Namespace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +15,16 @@ from playtrail.cli.options import (
     TOPIC,
     WAREHOUSE,
     Option,
+    key_value_option,
     target_of,
     topic_of,
 )
 from playtrail.errors import ConstraintError, InputError
-from playtrail.functions.clock import DateRange
+from playtrail.functions.clock import DateRange, midnight, plus_seconds, utc_date
 from playtrail.ingest import catalog, chunks, events, platforms, summaries
 from playtrail.ingest.publish import publish_csv
-from playtrail.jobs import dataset_jobs
+from playtrail.jobs import dataset_jobs, with_settings
+from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.plans.daily import refresh_daily_metrics
 from playtrail.plans.movies import enrich_movie_metadata, stored_catalog
 from playtrail.plans.sessions import build_sessions_table, upsert_sessions
@@ -55,6 +55,15 @@ def _given_dates(args: Namespace) -> DateRange | None:
     return DateRange.of(args.first_day, args.last_day) if args.first_day or args.last_day else None
 
 
+def _loaded_events(warehouse: Warehouse, dates: DateRange | None, gap_sec: int) -> DataFrame:
+    """The event table, without the folders too early to bear on the sessions of `dates`."""
+    warehouse.require(EVENTS)
+    if not dates:
+        return warehouse.read(EVENTS)
+    first_date = utc_date(plus_seconds(midnight(dates.first), -gap_sec))
+    return warehouse.read(EVENTS, F.col("event_date") >= first_date)
+
+
 def load_catalog(spark: SparkSession, args: Namespace) -> None:
     """Load movies.csv, links.csv, tags.csv and ratings.csv."""
     _show(catalog.load_catalog(spark, args.data_dir, target_of(spark, args)))
@@ -105,10 +114,10 @@ def close_topic(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill_sessions(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the sessions table from the loaded events."""
-    warehouse = Warehouse(spark, args.warehouse)
-    log, described = warehouse.read(EVENTS), stored_catalog(warehouse)
-    build_sessions_table(log, described, warehouse, args.gap_sec, args.allow_id_collisions)
+    """Rebuild the sessions table, or some dates of it, from the loaded events."""
+    warehouse, dates = Warehouse(spark, args.warehouse), _given_dates(args)
+    log, described = _loaded_events(warehouse, dates, args.gap_sec), stored_catalog(warehouse)
+    build_sessions_table(log, described, warehouse, args.gap_sec, args.allow_id_collisions, dates)
 
 
 def promote_staging(spark: SparkSession, args: Namespace) -> None:
@@ -122,7 +131,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     """Recompute genre trend, ranking and retention for some dates, by default yesterday."""
     warehouse = Warehouse(spark, args.warehouse)
     dates = DateRange.of(args.first_day, args.last_day)
-    recent = warehouse.read(EVENTS, F.col("event_date") >= dates.first - dt.timedelta(days=1))
+    recent = _loaded_events(warehouse, dates, SESSION_GAP_SEC)
     _show(refresh_daily_metrics(recent, stored_catalog(warehouse), warehouse, dates))
 
 
@@ -132,8 +141,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     if not isinstance(database, Database):
         raise InputError("--target must be a JDBC URL")
-    if not warehouse.has(table):
-        raise FileNotFoundError(f"there is no table {warehouse.path(table)}")
+    warehouse.require(table)
     if dates := _given_dates(args):
         database.replace_dates(table, warehouse.read(table), dates)
     else:
@@ -142,12 +150,10 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a named job on a dataset, and show its first rows or write them all."""
-    job = dataset_jobs()[args.job]
+    settings = dict(args.set)
     if args.warehouse:
-        if "target" not in inspect.signature(job).parameters:
-            raise InputError(f"{args.job} keeps no tables; use --output to save its result")
-        job = partial(job, target=args.warehouse)
-    result = job(spark, args.data_dir)
+        settings["target"] = args.warehouse
+    result = with_settings(dataset_jobs()[args.job], settings)(spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -171,6 +177,7 @@ COMMANDS = {
     backfill_sessions: [
         WAREHOUSE,
         GAP,
+        *_DATES,
         Option("--allow-id-collisions", "only warn about equal session ids", action="store_true"),
     ],
     promote_staging: [*TARGET, WAREHOUSE],
@@ -186,5 +193,6 @@ COMMANDS = {
         DATA_DIR,
         Option("--output", "a new folder for the result, as Parquet"),
         Option("--warehouse", "where to keep the tables and models that the job stores"),
+        key_value_option("--set", "one of the settings that --list-jobs shows for the job"),
     ],
 }

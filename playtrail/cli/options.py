@@ -29,9 +29,10 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _pass_through(name: str, connector: str) -> Option:
+def key_value_option(name: str, description: str) -> Option:
+    """An option that may be given many times, each as KEY=VALUE."""
     details = {"type": _key_and_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
-    return Option(name, f"an option for Spark's {connector} connector; repeatable", **details)
+    return Option(name, f"{description}; repeatable", **details)
 
 
 def _platform_file(path: str) -> Platforms:
@@ -41,7 +42,7 @@ def _platform_file(path: str) -> Platforms:
 DATA_DIR = Option("--data-dir", "the folder that holds the input", required=True)
 TARGET = (
     Option("--target", "a warehouse folder or a JDBC URL", required=True),
-    _pass_through("--jdbc-option", "JDBC"),
+    key_value_option("--jdbc-option", "an option for Spark's JDBC connector"),
 )
 WAREHOUSE = Option("--warehouse", "the folder that holds the tables", required=True)
 GAP = Option("--gap-sec", "the inactivity that ends a session", type=int, default=SESSION_GAP_SEC)
@@ -51,7 +52,7 @@ PLATFORM_FILE = Option(
 TOPIC = (
     Option("--topic", "a folder, or with --bootstrap-servers a Kafka topic", required=True),
     Option("--bootstrap-servers", "the Kafka brokers, as host:port separated by commas"),
-    _pass_through("--kafka-option", "Kafka"),
+    key_value_option("--kafka-option", "an option for Spark's Kafka connector"),
 )
 
 

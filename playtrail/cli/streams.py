@@ -21,6 +21,7 @@ from playtrail.plans.movies import stored_catalog
 from playtrail.sources.dataset import stream_input
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming import current_state, intake, platforms, sessions, timeouts, trends
+from playtrail.streaming.catchup import drain_backlog
 from playtrail.streaming.runner import TRIGGER_SEC, WATERMARK_DELAY_SEC, StreamSettings
 from playtrail.streaming.user_sessions import start_user_sessions
 
@@ -30,6 +31,7 @@ _RUNNING = (
     Option("--once", "process what is available and stop", action="store_true"),
     Option("--delay-sec", "the watermark's delay", type=int, default=WATERMARK_DELAY_SEC),
     Option("--state-partitions", "tasks that hold state; fixed at the first start", type=int),
+    Option("--max-ahead-sec", "refuse events timed further than this in the future", type=int),
     GAP,
 )
 _FROM_TOPIC = (
@@ -41,9 +43,13 @@ _FROM_DATASET = (DATA_DIR, *_RUNNING)
 
 
 def _settings(args: Namespace) -> StreamSettings:
-    trigger_sec = None if args.once else args.trigger_sec
     return StreamSettings(
-        args.checkpoint, trigger_sec, args.delay_sec, args.gap_sec, args.state_partitions
+        checkpoint=args.checkpoint,
+        trigger_sec=None if args.once else args.trigger_sec,
+        delay_sec=args.delay_sec,
+        gap_sec=args.gap_sec,
+        state_partitions=args.state_partitions,
+        max_ahead_sec=args.max_ahead_sec,
     )
 
 
@@ -57,6 +63,11 @@ def stream_staging(spark: SparkSession, args: Namespace) -> None:
     start(_messages(spark, args), target_of(spark, args), _settings(args)).wait()
 
 
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Stage the sessions of all waiting messages, and record each batch in catchup_progress."""
+    drain_backlog(topic_of(args), Warehouse(spark, args.warehouse), _settings(args), args.intake)
+
+
 def stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Upsert closed sessions into --target, with genres and runtimes from --warehouse."""
     catalog = partial(stored_catalog, Warehouse(spark, args.warehouse))
@@ -128,6 +139,7 @@ COMMANDS = {
         *TARGET,
         Option("--dedup", "count redelivered messages once", action="store_true"),
     ],
+    catch_up: [*_FROM_TOPIC, WAREHOUSE],
     stream_sessions: [*_FROM_TOPIC, WAREHOUSE, *TARGET],
     stream_log_sessions: [*_FROM_TOPIC, *TARGET],
     stream_user_sessions: [*_FROM_TOPIC, *TARGET],

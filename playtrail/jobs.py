@@ -1,17 +1,21 @@
 """The jobs that run on a dataset folder, by name.
 
 Batch jobs and models that store tables also take a `target`: the warehouse folder to keep them in.
-Without one, their tables last only until the application ends.
+Without one, their tables last only until the application ends. Further arguments are a job's
+settings, such as a gap or a cutoff date.
 """
 
+import datetime as dt
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail import ingest, models, plans, streaming
+from playtrail.errors import InputError
 
 DatasetJob = Callable[[SparkSession, str], DataFrame]
 
@@ -26,3 +30,30 @@ def dataset_jobs() -> dict[str, DatasetJob]:
                 if name.startswith("run_") and function.__module__ == found.name:
                     jobs[name.removeprefix("run_")] = function
     return jobs
+
+
+def job_settings(job: DatasetJob) -> dict[str, inspect.Parameter]:
+    """The arguments that a job takes after its session and dataset; all have defaults."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
+def with_settings(job: DatasetJob, texts: Mapping[str, str]) -> DatasetJob:
+    """The job with some settings changed. Each text is read as the type of its default."""
+    known, values = job_settings(job), {}
+    for name, text in texts.items():
+        if name not in known:
+            raise InputError(f"the job takes no {name}; it takes: {', '.join(known) or 'nothing'}")
+        try:
+            values[name] = _read_like(known[name].default, text)
+        except (ValueError, ArithmeticError) as fault:
+            raise InputError(f"{name} cannot be {text}") from fault
+    return partial(job, **values)
+
+
+def _read_like(default: object, text: str) -> object:
+    if isinstance(default, dt.datetime):
+        instant = dt.datetime.fromisoformat(text)
+        return instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)
+    if isinstance(default, dt.date):
+        return dt.date.fromisoformat(text)
+    return text if default is None else type(default)(text)

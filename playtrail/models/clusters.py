@@ -87,7 +87,9 @@ def describe_clusters(viewers: DataFrame, genre_counts: DataFrame) -> DataFrame:
     return described.withColumn("mean_share", F.col("shares") / F.col("cluster_size"))
 
 
-def run_cluster_viewers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def run_cluster_viewers(
+    spark: SparkSession, data_dir: str, target: str | None = None, clusters: int = CLUSTERS
+) -> DataFrame:
     """Divide the viewers of the event log into six taste groups."""
     events = read_input(spark, data_dir, "viewing_events")
-    return cluster_viewers(events, Warehouse.at(spark, target))
+    return cluster_viewers(events, Warehouse.at(spark, target), clusters)

@@ -139,9 +139,9 @@ def unique_viewers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def run_daily_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_daily_retention(spark: SparkSession, data_dir: str, days: int = 1) -> DataFrame:
     """Show how well the service holds on to its viewers from one day to the next."""
-    return daily_retention(read_input(spark, data_dir, "viewing_events"))
+    return daily_retention(read_input(spark, data_dir, "viewing_events"), days)
 
 
 def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import DateRange, midnight, plus_seconds, utc_date
+from playtrail.functions.clock import DateRange, midnight, utc_date
 from playtrail.ingest.messages import with_event_time
 from playtrail.operators.constraints import require_constraints
-from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.plans.audience import daily_retention
 from playtrail.plans.movies import Catalog, dataset_catalog
 from playtrail.plans.quality import count_anomalies
-from playtrail.plans.sessions import session_records, sessionize
+from playtrail.plans.sessions import session_records, sessionize, sessions_starting_on
 from playtrail.plans.trends import daily_genre_trend, daily_movie_ranking
 from playtrail.schemas import DAILY_GENRE_TREND, DAILY_MOVIE_RANKING, DAILY_RETENTION, PAIR, Table
 from playtrail.session import run_together
@@ -27,28 +26,6 @@ log = logging.getLogger(__name__)
 _BASELINE_DAYS = 7
 
 
-def sessions_starting_on(
-    events: DataFrame,
-    dates: DateRange,
-    time: str = "event_timestamp",
-    gap_sec: int = SESSION_GAP_SEC,
-) -> DataFrame:
-    """The whole sessions that start on a range of dates, from as little of the log as will do.
-
-    The last gap before the range tells whether a session began earlier. A session has no greatest
-    length, so the days read after the range are multiplied until none is cut off.
-    """
-    look_back, days_after = plus_seconds(midnight(dates.first), -gap_sec), 1
-    while True:
-        horizon = midnight(dates.last, plus_days=1 + days_after)
-        nearby = events.where((F.col(time) >= look_back) & (F.col(time) < horizon))
-        sessions = sessionize(nearby, time, gap_sec=gap_sec).where(dates.holds_time("start_ts"))
-        sessions = materialize(sessions, "daily-sessions")
-        if sessions.where(F.col("end_ts") >= plus_seconds(horizon, -gap_sec)).isEmpty():
-            return sessions
-        days_after *= 8
-
-
 def refresh_ranking(
     warehouse: Warehouse, events: DataFrame, day: dt.date, time: str = "event_timestamp"
 ) -> None:

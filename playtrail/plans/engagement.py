@@ -176,11 +176,15 @@ def rating_by_completion(raw_ratings: DataFrame, events: DataFrame) -> DataFrame
 
 
 def run_engagement_summary(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    finished_share: Decimal = FINISHED_SHARE,
 ) -> DataFrame:
     """Store how often and how far each user watched each movie, and what they made of it."""
     events = read_input(spark, data_dir, "viewing_events")
-    summary = engagement_summary(events, read_input(spark, data_dir, "user_ratings"))
+    raw_ratings = read_input(spark, data_dir, "user_ratings")
+    summary = engagement_summary(events, raw_ratings, finished_share)
     return Warehouse.at(spark, target).store(ENGAGEMENT, summary)
 
 

@@ -108,9 +108,11 @@ def _load_delivered_heatmap(data_dir: str, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(HEATMAP)
 
 
-def run_segment_heatmap(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def run_segment_heatmap(
+    spark: SparkSession, data_dir: str, target: str | None = None, factor: Fraction = PEAK_FACTOR
+) -> DataFrame:
     """Build and store the heatmap of the event log."""
-    heatmap = segment_heatmap(read_input(spark, data_dir, "viewing_events"))
+    heatmap = segment_heatmap(read_input(spark, data_dir, "viewing_events"), factor)
     return Warehouse.at(spark, target).store(HEATMAP, heatmap)
 
 

@@ -199,9 +199,11 @@ def run_session_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_marker_audit(read_input(spark, data_dir, "viewing_events"))
 
 
-def run_session_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_session_accuracy(
+    spark: SparkSession, data_dir: str, gap_sec: int = SESSION_GAP_SEC
+) -> DataFrame:
     """Measure how often the inactivity rule arrives at the sessions that the player logged."""
-    return session_accuracy(read_input(spark, data_dir, "viewing_events"))
+    return session_accuracy(read_input(spark, data_dir, "viewing_events"), gap_sec)
 
 
 def run_session_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

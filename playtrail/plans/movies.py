@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from playtrail.functions.cells import blank_to_null
 from playtrail.functions.clock import from_epoch
 from playtrail.ingest.catalog import dataset_movies, prepare_links
-from playtrail.operators.grouping import last_per_key, top_per_key
+from playtrail.operators.grouping import last_per_key, stack, top_per_key
 from playtrail.operators.joins import lookup
-from playtrail.schemas import METADATA_COLUMNS, MOVIE_METADATA, MOVIES, PAIR
-from playtrail.sources.dataset import read_input
+from playtrail.schemas import METADATA_COLUMNS, MOVIE_METADATA, MOVIES, PAIR, Table
+from playtrail.sources.dataset import INPUT_TABLES, read_input
+from playtrail.sources.merged_table import MergedTable
 from playtrail.sources.warehouse import Warehouse
 
 # Of several answers of the metadata service, the last in this order holds.
@@ -20,6 +21,12 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
 
+# Removed movies stay as rows, so that an older fetch that arrives later cannot bring them back.
+LATEST_FETCHES = MergedTable(
+    Table("latest_metadata_fetches", INPUT_TABLES["metadata_fetches"], key=("movie_id",)),
+    lambda fetches: last_per_key(fetches, ["movie_id"], FETCH_ORDER),
+)
+
 
 class Catalog(NamedTuple):
     """What sessions are described with: the movies table, and a `runtime_min` per `movie_id`."""
@@ -80,8 +87,9 @@ def movie_top_tags(raw_tags: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def stored_catalog(warehouse: Warehouse) -> Catalog:
-    """The catalog as a warehouse holds it now."""
-    return Catalog(warehouse.read(MOVIES), warehouse.read(MOVIE_METADATA))
+    """The catalog as a warehouse holds it now. Of loaded and streamed metadata, the newer holds."""
+    metadata = stack([warehouse.read(MOVIE_METADATA), LATEST_FETCHES.read(warehouse)])
+    return Catalog(warehouse.read(MOVIES), latest_runtimes(metadata))
 
 
 def dataset_catalog(spark: SparkSession, data_dir: str) -> Catalog:

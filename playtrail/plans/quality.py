@@ -189,14 +189,16 @@ def run_catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_drift(events, dataset_movies(spark, data_dir))
 
 
-def run_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_count_anomalies(
+    spark: SparkSession, data_dir: str, tolerance: Fraction = Fraction(1, 2)
+) -> DataFrame:
     """Catch outages and double loads by a sudden change in the daily number of sessions."""
     sessions = run_sessionize(spark, data_dir).select(
         utc_date("start_ts").alias("trend_date"), F.lit(1).alias("session_count")
     )
-    return count_anomalies(sessions)
+    return count_anomalies(sessions, tolerance=tolerance)
 
 
-def run_approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_heavy_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Spot the hot users and movies that would skew a topic or a shuffle."""
-    return heavy_keys(read_input(spark, data_dir, "viewing_events"))
+    return heavy_keys(read_input(spark, data_dir, "viewing_events"), min_share)

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.errors import ConstraintError
-from playtrail.functions.clock import MINUTE_SEC, time_then_id, whole_seconds_between
+from playtrail.functions.clock import (
+    MINUTE_SEC,
+    DateRange,
+    midnight,
+    plus_seconds,
+    time_then_id,
+    whole_seconds_between,
+)
 from playtrail.functions.numbers import watched_share
 from playtrail.ingest.catalog import dataset_movies
 from playtrail.ingest.messages import decode_messages, with_event_time
@@ -70,6 +77,28 @@ def sessionize(
     return merge_spans(event_spans(events, time), keys, SESSION_FOLDS, gap_sec)
 
 
+def sessions_starting_on(
+    events: DataFrame,
+    dates: DateRange,
+    time: str = "event_timestamp",
+    gap_sec: int = SESSION_GAP_SEC,
+) -> DataFrame:
+    """The whole sessions that start on a range of dates, from as little of the log as will do.
+
+    The last gap before the range tells whether a session began earlier. A session has no greatest
+    length, so the days read after the range are multiplied until none is cut off.
+    """
+    look_back, days_after = plus_seconds(midnight(dates.first), -gap_sec), 1
+    while True:
+        horizon = midnight(dates.last, plus_days=1 + days_after)
+        nearby = events.where((F.col(time) >= look_back) & (F.col(time) < horizon))
+        sessions = sessionize(nearby, time, gap_sec=gap_sec).where(dates.holds_time("start_ts"))
+        sessions = materialize(sessions, "daily-sessions")
+        if sessions.where(F.col("end_ts") >= plus_seconds(horizon, -gap_sec)).isEmpty():
+            return sessions
+        days_after *= 8
+
+
 def _session_id() -> Column:
     """A hash of user, movie and start, so that backfills, streams and replays agree on it."""
     return F.xxhash64(*SESSION_KEY)
@@ -112,14 +141,19 @@ def build_sessions_table(
     warehouse: Warehouse,
     gap_sec: int = SESSION_GAP_SEC,
     allow_id_collisions: bool = False,
+    dates: DateRange | None = None,
 ) -> None:
     """Replace the sessions table by the sessions of the whole log, once their ids prove unique.
 
+    With `dates`, only the sessions that start on them are computed, checked and replaced.
     Among billions of sessions some 64-bit ids are bound to collide. `allow_id_collisions` turns
     that from an error into a warning; the table's own key is user, movie and start.
     """
-    records = session_records(sessionize(events, gap_sec=gap_sec), catalog)
-    records = materialize(records, "sessions")
+    if dates:
+        sessions = sessions_starting_on(events, dates, gap_sec=gap_sec)
+    else:
+        sessions = sessionize(events, gap_sec=gap_sec)
+    records = materialize(session_records(sessions, catalog), "sessions")
     try:
         require_constraints(records, SESSIONS, key=["session_id"])
     except ConstraintError as collision:
@@ -127,7 +161,7 @@ def build_sessions_table(
             raise
         require_constraints(records, SESSIONS)
         log.warning("session ids are not unique: %s", collision)
-    warehouse.replace(SESSIONS, records)
+    warehouse.replace(SESSIONS, records, dates.holds_date("start_date") if dates else None)
 
 
 def upsert_sessions(sessions: DataFrame, catalog: Catalog, warehouse: Warehouse) -> None:
@@ -193,9 +227,9 @@ def session_length_quantiles(sessions: DataFrame, accuracy: int = 1000) -> DataF
     )
 
 
-def run_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sessionize(spark: SparkSession, data_dir: str, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:
     """Answer who watched what in one go, for the whole event log."""
-    return sessionize(read_input(spark, data_dir, "viewing_events"))
+    return sessionize(read_input(spark, data_dir, "viewing_events"), gap_sec=gap_sec)
 
 
 def run_enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,9 +266,11 @@ def run_upsert_sessions(spark: SparkSession, data_dir: str, target: str | None =
     return warehouse.read(SESSIONS).drop("ingested_at")
 
 
-def run_user_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_user_sittings(
+    spark: SparkSession, data_dir: str, gap_sec: int = SESSION_GAP_SEC
+) -> DataFrame:
     """Group the event log into sittings, which may span several movies."""
-    return user_sittings(read_input(spark, data_dir, "viewing_events"))
+    return user_sittings(read_input(spark, data_dir, "viewing_events"), gap_sec)
 
 
 def run_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:

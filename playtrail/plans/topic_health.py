@@ -215,9 +215,9 @@ def run_dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_reads(read_input(spark, data_dir, "topic_messages"))
 
 
-def run_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_ingest_lag(spark: SparkSession, data_dir: str, slow_sec: int = SLOW_LAG_SEC) -> DataFrame:
     """Pinpoint the hours in which the consumer fell behind."""
-    return ingest_lag(read_input(spark, data_dir, "topic_messages"))
+    return ingest_lag(read_input(spark, data_dir, "topic_messages"), slow_sec)
 
 
 def run_approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

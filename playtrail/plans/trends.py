@@ -139,15 +139,15 @@ def run_daily_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_movie_ranking(run_sessionize(spark, data_dir))
 
 
-def run_ranking_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_ranking_movers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Show each day's top ten with their moves and streaks."""
-    return ranking_movers(run_daily_movie_ranking(spark, data_dir))
+    return ranking_movers(run_daily_movie_ranking(spark, data_dir), top)
 
 
-def run_weekly_genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_weekly_genre_top_movies(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Pick five movies per genre and week to feature, by the size of their audience."""
     events = read_input(spark, data_dir, "viewing_events")
-    return weekly_genre_top_movies(events, dataset_movies(spark, data_dir))
+    return weekly_genre_top_movies(events, dataset_movies(spark, data_dir), top)
 
 
 def run_popularity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ class Warehouse:
         """Whether the table was ever written."""
         return Location(self.spark, self.path(table)).exists()
 
+    def require(self, table: Table) -> None:
+        """Fail if the table was never written, before its absence empties what is built on it."""
+        if not self.has(table):
+            raise FileNotFoundError(f"there is no table {self.path(table)}")
+
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The table's rows; none if it was never written.
 

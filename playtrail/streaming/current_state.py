@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.operators.grouping import fold, last_per_key
-from playtrail.plans.movies import FETCH_ORDER
+from playtrail.operators.grouping import fold
+from playtrail.plans.movies import LATEST_FETCHES
 from playtrail.plans.sessions import SESSION_FOLDS, event_spans
 from playtrail.schemas import EVENT_ORDER, METADATA_COLUMNS, PAIR, Table
-from playtrail.sources.dataset import INPUT_TABLES, read_input
+from playtrail.sources.dataset import read_input
 from playtrail.sources.merged_table import MergedTable
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.replay import Replay, cut_in_order, play
@@ -29,11 +29,6 @@ from playtrail.streaming.runner import (
 _PROGRESS_INPUTS = (*PAIR, *EVENT_ORDER, "event_type", "position_sec")
 _PROGRESS_FOLDS = {**SESSION_FOLDS, "first_ts": F.min, "last_ts": F.max, "last_position": F.max}
 
-# Removed movies stay as rows, so that an older fetch that arrives later cannot bring them back.
-LATEST_FETCHES = MergedTable(
-    Table("latest_metadata_fetches", INPUT_TABLES["metadata_fetches"], key=("movie_id",)),
-    lambda fetches: last_per_key(fetches, ["movie_id"], FETCH_ORDER),
-)
 # The last position keeps its event's place in the log, so that an older one cannot overwrite it.
 VIEWING_PROGRESS = MergedTable(
     Table(

@@ -19,6 +19,7 @@ from playtrail.streaming.runner import (
     is_end_of_input,
     start_appending,
     start_query,
+    without_future_times,
 )
 
 MESSAGE_ARCHIVE = Table(
@@ -74,7 +75,8 @@ def start_event_intake(messages: DataFrame, target: Target, settings: StreamSett
         target.append_batch(ACCEPTED_EVENTS, decoded.where(F.isnull("reason")), batch.token)
         target.append_batch(DEAD_LETTERS, decoded.where(F.isnotnull("reason")), batch.token)
 
-    routed = _with_reason(decode_any_version(messages)).select(
+    events = without_future_times(decode_any_version(messages), settings)
+    routed = _with_reason(events).select(
         *ACCEPTED_EVENTS.columns,
         "message_key",
         F.when(F.isnotnull("reason"), F.col("payload")).alias("payload"),

@@ -28,6 +28,7 @@ from playtrail.streaming.runner import (
     start_appending,
     timed_rows,
     with_watermark,
+    without_future_times,
 )
 from playtrail.streaming.sessions import closed_spans, gap_of
 
@@ -45,10 +46,12 @@ def start_platform_sessions(
 ) -> StreamJob:
     """Append the closed sessions of each platform, split at that platform's `gap_sec`.
 
-    Rows of unknown platforms and broken payloads go to `platform_dead_letters`.
+    Rows of unknown platforms, broken payloads and future times go to `platform_dead_letters`.
     """
-    events = normalize_platforms(raw, platforms)
     is_ok = F.col("status") == OK
+    status = F.when(is_ok & F.isnull("event_time"), "future_time").otherwise(F.col("status"))
+    events = without_future_times(normalize_platforms(raw, platforms), settings)
+    events = events.withColumn("status", status)
     spans = event_spans(timed_rows(events, "event_time", is_ok), "event_time")
     sessions = closed_spans(
         with_watermark(spans, "event_time", settings.delay_sec),

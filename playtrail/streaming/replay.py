@@ -25,6 +25,8 @@ MIN_DELIVERIES = 3
 
 _END_DELIVERY = 2**63 - 1
 _BYTES_PER_STATE_PARTITION = 2**20
+# Ordered input puts a delivery into few files, and tasks can share a file only by row group.
+_ROW_GROUPS = {"parquet.block.row.count.limit": 100_000}
 
 
 def cut_in_order(rows: DataFrame, order: Column, delivery_rows: int = DELIVERY_ROWS) -> DataFrame:
@@ -52,7 +54,7 @@ class Replay:
 
         end = end_of_input(self.spark).withColumn(DELIVERY, F.lit(_END_DELIVERY))
         feed = rows.unionByName(end, allowMissingColumns=True)
-        feed.write.partitionBy(DELIVERY).parquet(str(self._waiting))
+        feed.write.options(**_ROW_GROUPS).partitionBy(DELIVERY).parquet(str(self._waiting))
         self._schema = feed.drop(DELIVERY).schema
         self.size = self._waiting.size()
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtrail.functions.clock import LAST_EPOCH_SEC
+from playtrail.functions.clock import LAST_EPOCH_SEC, plus_seconds
 from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.schemas import Table
 from playtrail.session import shuffle_width
@@ -37,6 +37,8 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A run that ends by itself keeps the figures of all its batches, not only of the last hundred.
+_WHOLE_HISTORY = {"spark.sql.streaming.numRecentProgressUpdates": 2**31 - 1}
 
 _starting = threading.Lock()
 
@@ -60,6 +62,7 @@ class StreamSettings:
     delay_sec: how far the watermark trails the newest event time.
     gap_sec: the inactivity that ends a session.
     state_partitions: tasks that hold state, fixed at the first start; default: the shuffle width.
+    max_ahead_sec: how far an event's time may lie ahead of the clock; None trusts any time.
     close_when_idle: whether windows close right away, rather than with the next input.
     merge_before_shuffle: fold each task's events into sessions first, which keeps a hot key from
         flooding one task. A late event then survives if it adjoins a timely one of its batch.
@@ -71,6 +74,7 @@ class StreamSettings:
     delay_sec: int = WATERMARK_DELAY_SEC
     gap_sec: int = SESSION_GAP_SEC
     state_partitions: int | None = None
+    max_ahead_sec: int | None = None
     close_when_idle: bool = True
     merge_before_shuffle: bool = True
     after_batch: Callable[[Batch], None] = field(default=lambda batch: None)
@@ -115,6 +119,25 @@ def timed_rows(rows: DataFrame, time: str, keep: Column | None = None) -> DataFr
     return timed.withColumn(time, F.when(is_end, end_of_time()).otherwise(F.col(time)))
 
 
+def without_future_times(events: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Void the `event_time` of events that lie more than `max_ahead_sec` in the future.
+
+    The watermark follows the newest event and never goes back, so one player with a wrong clock
+    would make everyone else's events late. A repeated batch is judged by its first run's clock.
+    """
+    if settings.max_ahead_sec is None:
+        return events
+    time, latest = F.col("event_time"), plus_seconds(F.now(), settings.max_ahead_sec)
+    return events.withColumn("event_time", F.when(time <= latest, time))
+
+
+def timed_events(
+    events: DataFrame, settings: StreamSettings, keep: Column | None = None
+) -> DataFrame:
+    """`timed_rows` by the `event_time` that players report, as far as it can be trusted."""
+    return timed_rows(without_future_times(events, settings), "event_time", keep)
+
+
 def with_watermark(timed: DataFrame, time: str, delay_sec: int) -> DataFrame:
     """Set the watermark on `timed_rows`. The end of input moves it and then goes no further."""
     # Only a filter on the time column stays above the watermark; Spark pushes others below it.
@@ -174,6 +197,7 @@ def start_appending(
 def _query_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, str | int | bool]:
     return {
         **{name: spark.conf.get(name, default) for name, default in _STATE_STORE_DEFAULTS.items()},
+        **(_WHOLE_HISTORY if settings.trigger_sec is None else {}),
         "spark.sql.shuffle.partitions": settings.state_partitions or shuffle_width(spark),
         "spark.sql.streaming.noDataMicroBatches.enabled": settings.close_when_idle,
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": (

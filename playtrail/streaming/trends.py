@@ -21,7 +21,7 @@ from playtrail.streaming.runner import (
     StreamJob,
     StreamSettings,
     start_query,
-    timed_rows,
+    timed_events,
     with_watermark,
 )
 from playtrail.streaming.sessions import SESSION_INPUTS, replay_log, stream_sessionize
@@ -100,7 +100,7 @@ def start_trending_movies(
         best = top_per_key(counts, ["period_start"], [F.desc("play_count"), "movie_id"], top)
         target.append_batch(TRENDING_MOVIES, best, batch.token)
 
-    plays = timed_rows(events, "event_time", is_event("play"))
+    plays = timed_events(events, settings, is_event("play"))
     closed = (
         with_watermark(plays, "event_time", settings.delay_sec)
         .groupBy(F.window("event_time", f"{period_hours} hours", "1 hour"), "movie_id")

@@ -4,7 +4,7 @@ Session windows speak only once a session is over. Reporting earlier takes state
 user's open sessions, with a timeout that closes them by event time when the user falls silent.
 """
 
-from functools import partial
+from dataclasses import replace
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,7 +26,7 @@ from playtrail.streaming.runner import (
     StreamSettings,
     end_of_time,
     start_appending,
-    timed_rows,
+    timed_events,
     with_watermark,
 )
 
@@ -57,7 +57,7 @@ def user_session_reports(events: DataFrame, settings: StreamSettings) -> DataFra
     Events are folded per user and gap-wide slot before the shuffle, so that a shared account or
     a bot sends few rows to the task that holds its state.
     """
-    single_events = timed_rows(events, "event_time", F.isnotnull("user_id")).select(
+    single_events = timed_events(events, settings, F.isnotnull("user_id")).select(
         "user_id",
         time_slot("event_time", settings.gap_sec).alias("slot"),
         F.unix_micros("event_time").alias("start"),
@@ -98,5 +98,12 @@ def run_stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the published events through the tracking job and return its closing reports."""
     sent = read_input(spark, data_dir, "sent_events")
     replay, warehouse = Replay(cut_in_order(sent, F.col("event_ts"))), Warehouse.temporary(spark)
-    play(partial(start_user_sessions, with_event_time(replay.stream()), warehouse), replay)
+
+    def start(settings: StreamSettings) -> StreamJob:
+        # Each user costs a call into Python, so even a small replay is worth all cores.
+        tasks = max(settings.state_partitions, spark.sparkContext.defaultParallelism)
+        events = with_event_time(replay.stream())
+        return start_user_sessions(events, warehouse, replace(settings, state_partitions=tasks))
+
+    play(start, replay)
     return warehouse.read(USER_SESSION_REPORTS, F.col("is_closed"))

@@ -4,9 +4,10 @@ import pytest
 
 from playtrail.errors import ConstraintError, InputError
 from playtrail.functions.clock import DateRange
-from playtrail.plans.daily import refresh_daily_metrics, refresh_ranking, sessions_starting_on
+from playtrail.plans.daily import refresh_daily_metrics, refresh_ranking
 from playtrail.plans.movies import dataset_catalog
-from playtrail.schemas import DAILY_MOVIE_RANKING, DAILY_RETENTION
+from playtrail.plans.sessions import build_sessions_table, sessions_starting_on
+from playtrail.schemas import DAILY_MOVIE_RANKING, DAILY_RETENTION, SESSIONS
 from tests.support import DAY, day, frame, log_frame, rows
 
 
@@ -68,3 +69,15 @@ def test_a_date_whose_session_turns_out_to_start_earlier_loses_its_rows(spark, w
     for _ in range(2):
         refresh_ranking(warehouse, events, day(1))
         assert rows(warehouse.read(DAILY_MOVIE_RANKING)) == stored[:1]
+
+
+def test_a_backfill_of_one_date_leaves_the_sessions_of_others(spark, warehouse, awkward_dataset):
+    def backfill(times, dates):
+        events = log_frame(spark, "event_timestamp", list(zip(times)))
+        build_sessions_table(events, catalog, warehouse, dates=dates)
+
+    catalog = dataset_catalog(spark, awkward_dataset)
+    backfill([0, DAY, 3 * DAY], None)
+    backfill([60, 2 * DAY - 60, 2 * DAY], DateRange.of(day(1)))
+    stored = rows(warehouse.read(SESSIONS), "start_ts", "end_ts")
+    assert stored == [(0, 0), (2 * DAY - 60, 2 * DAY), (3 * DAY, 3 * DAY)]

@@ -5,7 +5,8 @@ from functools import partial
 
 from playtrail.ingest.catalog import prepare_movies
 from playtrail.ingest.messages import decode_any_version
-from playtrail.plans.movies import Catalog
+from playtrail.plans.movies import Catalog, stored_catalog
+from playtrail.schemas import MOVIE_METADATA
 from playtrail.streaming.current_state import (
     current_metadata,
     current_progress,
@@ -21,7 +22,7 @@ from playtrail.streaming.trends import (
     start_trending_movies,
 )
 from tests.streaming.feeds import TableFeed, TopicFeed, crash_after_writing, message
-from tests.support import day, input_frame, rows, values
+from tests.support import day, frame, input_frame, rows, values
 
 
 def with_a_crash(start, settings):
@@ -52,6 +53,10 @@ def test_metadata_sync(spark, tmp_path, warehouse, settings):
     with_a_crash(start, settings)
     assert rows(current_metadata(warehouse), "movie_id", "runtime_min") == [(1, 90), (3, 3)]
 
+    loaded = [(movie, None, None, 77, None, None, None, None, 55) for movie in (1, 3, 4)]
+    warehouse.replace(MOVIE_METADATA, frame(spark, MOVIE_METADATA.columns, loaded))
+    assert rows(stored_catalog(warehouse).runtimes) == [(1, 77), (2, None), (3, 3), (4, 77)]
+
 
 def test_progress_upsert(spark, tmp_path, warehouse, settings):
     names = "event_timestamp position_sec event_type"

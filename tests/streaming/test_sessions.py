@@ -25,6 +25,7 @@ from tests.streaming.feeds import TableFeed, TopicFeed, crash_after_writing, mes
 from tests.support import frame, rows, sql_rows, values
 
 OUTLINE = ("user_id", "start_ts", "end_ts", "event_count")
+YEAR_3000 = 32_503_680_000
 
 
 def test_the_defaults():
@@ -130,3 +131,25 @@ def test_each_platform_has_its_own_gap(spark, tmp_path, warehouse, settings):
     sessions = rows(warehouse.read(PLATFORM_SESSIONS), "platform", "start_ts", "end_ts")
     assert sessions == [("alder", 10, 70), ("brief", 10, 10), ("brief", 70, 70)]
     assert values(warehouse.read(PLATFORM_DEAD_LETTERS), "status") == ["unknown_platform"] * 3
+
+
+def test_an_event_from_the_future_is_set_aside_and_makes_no_other_late(
+    spark, tmp_path, warehouse, settings
+):
+    topic, read_catalog = TopicFeed(spark, tmp_path), partial(stored_catalog, warehouse)
+    wary = replace(settings, max_ahead_sec=600)
+    for delivery in ([(1, 60), (2, YEAR_3000)], [(1, 120), (3, 9000)]):
+        topic.add(*(message(*event) for event in delivery))
+        start_session_upsert(topic.stream, read_catalog, warehouse, wary).wait()
+
+    assert rows(warehouse.read(SESSIONS), *OUTLINE) == [(1, 60, 120, 2)]
+    assert values(warehouse.read(DEAD_LETTERS), "payload") == [message(2, YEAR_3000)]
+
+
+def test_a_platform_event_from_the_future_is_set_aside(spark, tmp_path, warehouse, settings):
+    feed = TableFeed(spark, tmp_path, "platform_events", "payload", platform="alder")
+    feed.add((message(1, 60),), (message(2, YEAR_3000),))
+    start_platform_sessions(feed.stream, warehouse, replace(settings, max_ahead_sec=600)).wait()
+
+    assert warehouse.count(PLATFORM_SESSIONS) == 0
+    assert values(warehouse.read(PLATFORM_DEAD_LETTERS), "status") == ["future_time"]

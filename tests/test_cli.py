@@ -5,6 +5,7 @@ import pytest
 
 from playtrail import cli
 from playtrail.crosscheck import statements
+from playtrail.jobs import dataset_jobs, with_settings
 from playtrail.schemas import (
     DAILY_GENRE_TREND,
     FAILURE_EXPERIMENTS,
@@ -18,7 +19,7 @@ from playtrail.sources.topics import FolderTopic
 from playtrail.streaming.sessions import LOG_SESSIONS
 from tests.ingest.deliveries import write_catalog, write_events, write_summaries
 from tests.streaming.feeds import TableFeed, TopicFeed
-from tests.support import DAY, assert_same_table, day, frame, query_dataset, rows, write_text
+from tests.support import DAY, assert_same_table, at, day, frame, query_dataset, rows, write_text
 
 
 @pytest.fixture
@@ -76,6 +77,21 @@ def test_a_named_job_writes_its_result(spark, run, tmp_path, small_dataset):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5
 
 
+def test_a_named_job_takes_settings(spark, run, tmp_path):
+    log = TableFeed(spark, tmp_path, "viewing_events", "event_timestamp", user_id=1, movie_id=1)
+    log.add((0,), (61,))
+    sessionize = f"run sessionize --data-dir {tmp_path} --output {tmp_path}/out"
+    assert run(f"{sessionize} --set gap=60") == run(f"{sessionize} --set gap_sec=soon") == 1
+    assert run(f"{sessionize} --set gap_sec=60") == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+
+
+def test_settings_are_read_as_dates_and_utc_times():
+    texts = {"day": "1970-01-02", "first_load_at": "1970-01-01T00:01:00", "target": "tables"}
+    job = with_settings(dataset_jobs()["refresh_daily_partition"], texts)
+    assert job.keywords == {"day": day(1), "first_load_at": at(60), "target": "tables"}
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [("failure_experiment_report", FAILURE_EXPERIMENTS), ("merge_heatmap_increment", HEATMAP)],
@@ -126,5 +142,6 @@ def test_refused_input_gives_a_failing_exit_status(run, tmp_path, warehouse, cap
     assert "no file matches" in caplog.text
     assert run(f"run ingest_lag --data-dir {tmp_path} --warehouse {warehouse.root}") == 1
     assert run(f"daily --warehouse {tmp_path} --first-day 2024-02-02 --last-day 2024-02-01") == 1
+    assert run(f"backfill-sessions --warehouse {warehouse.root}") == 1
     short_line = write_text(tmp_path / "heatmap.csv", "header\n1,2\n")
     assert run(f"load-summary {HEATMAP.name} --csv {short_line} --target {warehouse.root}") == 1
