@@ -1,9 +1,14 @@
 """Delivered CSV files, read as text cells together with their place in the file.
 
 Files are UTF-8, plain or gzip, and quoted cells may hold commas, doubled quotes and line breaks.
-Such a file cannot be split, so it is parsed once into a scratch table that later steps read in
-parallel. A large file can be delivered as a folder of that name holding pieces, each with the
-header, as Spark itself writes CSV; the pieces are read in parallel and count as one file.
+They are parsed once into a scratch table that later steps read in parallel. The unit of parsing is
+a piece, which one task reads from start to end:
+
+- Usually a file is one piece.
+- A folder named like a file counts as one file made of the pieces in it, each with the header, as
+  Spark itself writes CSV.
+- An oversized plain file is cut into pieces at line ends, once a parallel pass has shown that no
+  cell holds a line break. If it can't be cut, its records are spread out before they are converted.
 """
 
 import csv
@@ -16,13 +21,21 @@ from pyspark.sql import functions as F
 from playtrail.errors import HeaderError
 from playtrail.operators.joins import lookup
 from playtrail.schemas import ddl
+from playtrail.session import shuffle_width
 from playtrail.sources.filesystem import Location
 from playtrail.sources.scratch import materialize
 
-_DIALECT = {"encoding": "UTF-8", "escape": '"', "multiLine": "true", "recursiveFileLookup": "true"}
+# A file of no more than this is never worth sharing between tasks.
+MIN_BYTES_TO_SHARE = 16 * 2**20
+
+_DIALECT = {"encoding": "UTF-8", "escape": '"', "recursiveFileLookup": "true"}
 # Flags any wrong cell count. With a null word that isn't empty, a quoted empty cell stays text.
 _EXACT = {"columnNameOfCorruptRecord": "surplus", "nullValue": "\0"}
 _BYTE_ORDER_MARK = "\ufeff"
+_FILE_URL = "_metadata.file_path"
+_PIECE = ("file_url", "first_byte")
+_CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 
 
 @dataclass(frozen=True)
@@ -41,8 +54,11 @@ class CsvFiles:
 
     def require_header(self) -> "CsvFiles":
         """Raise `HeaderError` unless every file begins with exactly the header's names."""
-        sound = {row.source_file for row in self.files.where("header_ok").collect()}
-        if faulty := [path for path in self.paths if _file_name(path) not in sound]:
+        files = self.files.collect()
+        not_empty = {file.source_file for file in files}
+        faulty = [file.source_path for file in files if not file.header_ok]
+        faulty += [path for path in self.paths if _file_name(path) not in not_empty]
+        if faulty:
             raise HeaderError(f"expected the header {','.join(self.header)} in {', '.join(faulty)}")
         return self
 
@@ -84,23 +100,27 @@ def read_csv(
     convert: changes or adds columns row by row before the rows are stored, so it runs only once.
     """
     header = header or columns
-    reader = spark.read.options(**_DIALECT, **(_EXACT if exact else {}))
-    names = F.array(F.btrim(columns[0], F.lit(_BYTE_ORDER_MARK)), *columns[1:], "surplus")
-    # One task reads a piece from start to end, so within it `serial` counts up without gaps.
-    parsed = reader.csv(list(paths), schema=_text_schema(columns)).select(
-        F.col("_metadata.file_path").alias("piece"),
-        F.monotonically_increasing_id().alias("serial"),
-        (names == F.lit([*header, None])).alias("is_like_header"),
-        F.isnotnull("surplus").alias("is_malformed"),
-        *columns,
-    )
+
+    def parse(multi_line: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, **(_EXACT if exact else {}), multiLine=multi_line)
+        return reader.csv(list(paths), schema=_text_schema(columns))
+
+    oversized = _oversized_files(spark, paths)
+    divisible = _without_line_breaks(spark, paths, oversized)
+    is_divisible = F.col(_FILE_URL).isin(divisible)
+    parsed = _numbered(parse(multi_line=True).where(~is_divisible), columns, header)
+    if oversized - divisible:
+        parsed = parsed.repartition(shuffle_width(spark), F.shiftright("serial", 10))
+    if divisible:
+        lines = parse(multi_line=False).where(is_divisible)
+        parsed = parsed.unionByName(_numbered(lines, columns, header))
     records = materialize(convert(parsed), "csv-records")
     pieces = materialize(_place_pieces(records, paths), "csv-pieces")
 
-    number_in_piece = F.col("serial") - F.col("first_serial")
-    contents = records.drop("piece", "serial", "is_like_header").columns
+    number_in_piece = F.col("serial") - F.col("serial_before_rows")
+    contents = records.drop(*_PIECE, "serial", "is_like_header").columns
     rows = (
-        lookup(records, pieces, ["piece"], "inner")
+        lookup(records, pieces, _PIECE, "inner")
         .where(number_in_piece > 0)
         .withColumn("row_id", F.col("rows_before") + number_in_piece)
         .select("source_path", "source_file", "row_id", *contents)
@@ -123,16 +143,53 @@ def _text_schema(cells: Sequence[str]) -> str:
     return ddl(dict.fromkeys([*cells, "surplus"], "string"))
 
 
+def _oversized_files(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """The URLs of the files with over twice a task's share of all bytes; there are few of them."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    if listing.where(F.col("length") > MIN_BYTES_TO_SHARE).coalesce(1).isEmpty():
+        return set()
+    fair_share = listing.agg(F.sum("length")).head()[0] / shuffle_width(spark)
+    oversized = listing.where(F.col("length") > max(2 * fair_share, MIN_BYTES_TO_SHARE))
+    return {url for (url,) in oversized.select(_FILE_URL).collect()}
+
+
+def _without_line_breaks(spark: SparkSession, paths: Sequence[str], urls: set[str]) -> set[str]:
+    """Those of the files that are plain and in which every line is a whole record."""
+    plain = {url for url in urls if not url.endswith(".gz")}
+    if not plain:
+        return plain
+    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    line = F.col("value")
+    # Read by line, a record of nothing but white space would be skipped rather than counted.
+    is_doubtful = (line.contains('"') & ~line.rlike(_WHOLE_RECORD)) | line.rlike(r"\A[\x00- ]+\z")
+    doubtful = lines.where(F.col(_FILE_URL).isin(plain) & is_doubtful).select(_FILE_URL)
+    return plain - {url for (url,) in doubtful.distinct().collect()}
+
+
+def _numbered(records: DataFrame, columns: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """Freshly parsed records with their piece, within which `serial` counts up without gaps."""
+    names = F.array(F.btrim(columns[0], F.lit(_BYTE_ORDER_MARK)), *columns[1:], "surplus")
+    return records.select(
+        F.col(_FILE_URL).alias("file_url"),
+        F.col("_metadata.file_block_start").alias("first_byte"),
+        F.monotonically_increasing_id().alias("serial"),
+        (names == F.lit([*header, None])).alias("is_like_header"),
+        F.isnotnull("surplus").alias("is_malformed"),
+        *columns,
+    )
+
+
 def _place_pieces(records: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Per piece: its header, its rows, the file it belongs to, and that file's rows before it."""
+    has_header = F.col("first_byte") == 0
     first_like_header = F.min(F.when(F.col("is_like_header"), F.col("serial")))
-    pieces = records.groupBy("piece").agg(
-        F.min("serial").alias("first_serial"),
-        F.min("serial").eqNullSafe(first_like_header).alias("header_ok"),
-        (F.count("*") - 1).alias("row_count"),
+    pieces = records.groupBy(*_PIECE).agg(
+        (F.min("serial") - 1 + has_header.cast("int")).alias("serial_before_rows"),
+        (~has_header | F.min("serial").eqNullSafe(first_like_header)).alias("header_ok"),
+        (F.count("*") - has_header.cast("int")).alias("row_count"),
     )
-    in_file = Window.partitionBy("source_path").orderBy("piece")
-    return pieces.withColumn("source_path", _owning_path(F.col("piece"), paths)).withColumns(
+    in_file = Window.partitionBy("source_path").orderBy(*_PIECE)
+    return pieces.withColumn("source_path", _owning_path(records.sparkSession, paths)).withColumns(
         {
             "source_file": F.substring_index("source_path", "/", -1),
             "rows_before": F.sum("row_count").over(in_file) - F.col("row_count"),
@@ -140,12 +197,14 @@ def _place_pieces(records: DataFrame, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def _owning_path(piece_url: Column, paths: Sequence[str]) -> Column:
-    """The path of the piece's folder if that folder was asked for, else the piece's own."""
-    path = F.url_decode(F.replace(piece_url, F.lit("+"), F.lit("%2B")))
+def _owning_path(spark: SparkSession, paths: Sequence[str]) -> Column:
+    """The path of `file_url` if that lies beside one of `paths`, else the path of its folder."""
+    parents = {path.rstrip("/").removesuffix(_file_name(path)) or "." for path in paths}
+    homes = {Location(spark, parent).from_root() for parent in parents}
+    path = F.url_decode(F.replace("file_url", F.lit("+"), F.lit("%2B")))
     folder = F.regexp_replace(path, r"/[^/]*\z", "")
-    asked_for = F.substring_index(folder, "/", -1).isin({_file_name(path) for path in paths})
-    return F.when(asked_for, folder).otherwise(path)
+    is_home = F.regexp_replace(folder, r"\A[^:/]+:(?://[^/]*)?", "").isin(homes)
+    return F.when(is_home, path).otherwise(folder)
 
 
 def _file_name(path: str) -> str:

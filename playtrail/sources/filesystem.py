@@ -23,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    def from_root(self) -> str:
+        """The absolute path, without scheme, host or a closing slash."""
+        return self._files.makeQualified(self._path).toUri().getPath().rstrip("/")
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)

@@ -1,9 +1,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtrail.errors import HeaderError
-from playtrail.sources.csv_files import find_csv, read_csv
+from playtrail.sources import csv_files
+from playtrail.sources.csv_files import find_csv, find_files, read_csv
 from tests.support import rows, write_csv, write_text
 
 NAMES = ["a", "b"]
@@ -40,6 +42,30 @@ def test_a_folder_of_pieces_counts_as_one_file(spark, tmp_path):
     assert rows(files.files.drop("source_path")) == [("big.csv", True, 3)]
 
 
+@pytest.mark.parametrize(
+    ("name", "cell"),
+    [("big +1.csv", 'a, "b"'), ("big.csv", "two\nlines"), ("big.csv.gz", "packed")],
+    ids=["cut at line ends", "line breaks", "gzip"],
+)
+def test_an_oversized_file_is_shared_and_keeps_its_order(
+    spark, tmp_path, monkeypatch, set_conf, name, cell
+):
+    monkeypatch.setattr(csv_files, "MIN_BYTES_TO_SHARE", 100)
+    set_conf("spark.sql.files.maxPartitionBytes", 20_000)
+    records = [[str(number), cell] for number in range(1, 6001)]
+    write_csv(tmp_path / name, NAMES, records)
+    write_csv(tmp_path / "small.csv", NAMES, records[:1])
+
+    files = read_all(
+        spark, tmp_path, convert=lambda parsed: parsed.withColumn("task", F.spark_partition_id())
+    ).require_header()
+    assert rows(files.rows, "source_file", "row_id", *NAMES) == [
+        *((name, int(number), number, text) for number, text in records),
+        ("small.csv", 1, "1", cell),
+    ]
+    assert files.rows.where(F.col("source_file") == name).select("task").distinct().count() > 1
+
+
 @pytest.mark.parametrize(
     ("exact", "expected"),
     [
@@ -63,6 +89,13 @@ def test_every_faulty_header_is_named(spark, tmp_path):
     assert "sound.csv" not in str(refusal.value)
 
 
+def test_a_sound_header_does_not_vouch_for_a_file_of_the_same_name(spark, tmp_path):
+    write_text(tmp_path / "monday" / "file.csv", "a,b")
+    write_text(tmp_path / "tuesday" / "file.csv", "b,a")
+    with pytest.raises(HeaderError, match="tuesday"):
+        read_csv(spark, find_files(spark, f"{tmp_path}/*/file.csv"), NAMES).require_header()
+
+
 def test_no_matching_file_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         find_csv(spark, str(tmp_path), "movies")
