@@ -24,6 +24,7 @@ from playtrail.functions.clock import DateRange, midnight, plus_seconds, utc_dat
 from playtrail.ingest import catalog, chunks, events, platforms, summaries
 from playtrail.ingest.publish import publish_csv
 from playtrail.jobs import dataset_jobs, with_settings
+from playtrail.models.scoring import SAVED_MODELS
 from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.plans.daily import refresh_daily_metrics
 from playtrail.plans.movies import enrich_movie_metadata, stored_catalog
@@ -44,6 +45,7 @@ _DATES = (
     Option("--first-day", "the first date, as YYYY-MM-DD", type=dt.date.fromisoformat),
     Option("--last-day", "the last date, as YYYY-MM-DD", type=dt.date.fromisoformat),
 )
+_OUTPUT = Option("--output", "a new folder for the result, as Parquet")
 _SHOWN_ROWS = 100
 
 
@@ -51,6 +53,13 @@ def _show(report: DataFrame) -> None:
     report.orderBy(report.columns[0]).show(_SHOWN_ROWS, truncate=False)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
 def _given_dates(args: Namespace) -> DateRange | None:
     return DateRange.of(args.first_day, args.last_day) if args.first_day or args.last_day else None
 
@@ -148,16 +157,18 @@ def export(spark: SparkSession, args: Namespace) -> None:
         database.replace(table, warehouse.read(table))
 
 
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score a dataset's event log with a model that a named job has saved in --warehouse."""
+    log = read_input(spark, args.data_dir, "viewing_events")
+    _deliver(SAVED_MODELS[args.model].score(log, Warehouse(spark, args.warehouse)), args)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a named job on a dataset, and show its first rows or write them all."""
     settings = dict(args.set)
     if args.warehouse:
         settings["target"] = args.warehouse
-    result = with_settings(dataset_jobs()[args.job], settings)(spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(with_settings(dataset_jobs()[args.job], settings)(spark, args.data_dir), args)
 
 
 COMMANDS = {
@@ -188,10 +199,11 @@ COMMANDS = {
         *TARGET,
         *_DATES,
     ],
+    score: [Option("model", "what to score", choices=SAVED_MODELS), DATA_DIR, WAREHOUSE, _OUTPUT],
     run: [
         Option("job", "a name from --list-jobs", choices=sorted(dataset_jobs()), metavar="JOB"),
         DATA_DIR,
-        Option("--output", "a new folder for the result, as Parquet"),
+        _OUTPUT,
         Option("--warehouse", "where to keep the tables and models that the job stores"),
         key_value_option("--set", "one of the settings that --list-jobs shows for the job"),
     ],

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from playtrail.functions.cells import INTEGER, blank_to_null, parse_double
 
+_JSON_SPACE = " \t\r\n"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -24,9 +25,18 @@ def parse_json(payload: str, schema: StructType | str) -> Column:
 
     A mistyped field is null while the others survive; a broken payload gives nulls throughout.
     """
-    # Spark alone would overlook text after the object, and throw an exception per cut payload.
-    is_closed = F.btrim(payload, F.lit(" \t\r\n")).endswith("}")
-    return F.from_json(F.when(is_closed, F.col(payload)), schema, _STRICT_JSON)
+    return F.from_json(F.when(_is_closed(payload), F.col(payload)), schema, _STRICT_JSON)
+
+
+def parse_any_json(payload: str) -> Column:
+    """A text column read as a variant of whatever JSON it holds; null if it is broken."""
+    is_broken_object = F.btrim(payload, F.lit(_JSON_SPACE)).startswith("{") & ~_is_closed(payload)
+    return F.try_parse_json(F.when(~is_broken_object, F.col(payload)))
+
+
+def _is_closed(payload: str) -> Column:
+    """Spark alone would overlook text after an object, and throw an exception per cut payload."""
+    return F.btrim(payload, F.lit(_JSON_SPACE)).endswith("}")
 
 
 def typed_payload(columns: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ collected into a list.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playtrail.functions.numbers import total
@@ -32,8 +32,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     for _ in range(iterations):
         flow = (F.zeroifnull("received") + even_part) * F.col("share")
         arrivals = lookup(links, received, ["node"]).groupBy(F.col("target").alias("node"))
-        received = materialize(arrivals.agg(F.sum(flow).alias("received")), "page-rank")
-        even_part = (1 - received.agg(total("received")).head()[0]) / node_count
+        received, passed_on = arrivals.agg(F.sum(flow).alias("received")), Observation()
+        received = materialize(received.observe(passed_on, total("received").alias("sum")), "rank")
+        even_part = (1 - passed_on.get["sum"]) / node_count
 
     scored = lookup(nodes, received, ["node"])
     return scored.withColumn("score", F.zeroifnull("received") + even_part).drop("received")

@@ -18,6 +18,7 @@ from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import RowNumber, scan
 from playtrail.operators.sessions import SESSION_GAP_SEC, merge_spans
 from playtrail.plans.sessions import sessionize
+from playtrail.plans.topic_health import message_waits
 from playtrail.schemas import (
     FAILURE_EXPERIMENTS,
     PAIR,
@@ -135,19 +136,24 @@ def _drill_days(drills: DataFrame, records: DataFrame) -> DataFrame:
     return drills.withColumn("day", F.explode(days))
 
 
-def failure_experiment_report(drills: DataFrame, sent: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each drill with the tallies and the worst lag of the events that were sent during it.
+def _sent_during_drills(rows: DataFrame, drill_days: DataFrame) -> DataFrame:
+    """Each row with every drill during which it was sent.
 
-    A drill includes its start and excludes its end; without an end it goes on. Events meet only
+    A drill includes its start and excludes its end; without an end it goes on. Rows meet only
     the drills of their own day, so the range condition rides on an equi-join.
     """
     sent_at, ended_at = F.col("sent_at"), F.col("ended_at")
-    covered = (
-        traffic(sent, messages)
-        .withColumn("day", time_slot(sent_at, DAY_SEC))
-        .join(_drill_days(drills, stack([sent, messages])), "day")
+    return (
+        rows.withColumn("day", time_slot(sent_at, DAY_SEC))
+        .join(drill_days, "day")
         .where((sent_at >= F.col("started_at")) & (ended_at.isNull() | (sent_at < ended_at)))
     )
+
+
+def failure_experiment_report(drills: DataFrame, sent: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each drill with the tallies and the worst lag of the events that were sent during it."""
+    drill_days = _drill_days(drills, stack([sent, messages]))
+    covered = _sent_during_drills(traffic(sent, messages), drill_days)
     lag = F.max(whole_seconds_between("sent_at", "received_at")).alias("lag")
     outcomes = (
         event_copies(covered, ["experiment_id"], lag)
@@ -158,6 +164,31 @@ def failure_experiment_report(drills: DataFrame, sent: DataFrame, messages: Data
     return report.select(*FAILURE_EXPERIMENTS.columns)
 
 
+def drill_recovery(drills: DataFrame, reads: DataFrame) -> DataFrame:
+    """Per drill: the messages sent during it, those still unread at its end, and for how long.
+
+    `recovery_seconds` runs from the end to the last first read of such a message, and is 0 if
+    none was left. Both figures are null while the drill has no end.
+    """
+    ended_at, received_at = F.col("ended_at"), F.col("received_at")
+    outcomes = (
+        _sent_during_drills(message_waits(reads), _drill_days(drills, reads))
+        .groupBy("experiment_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(received_at > ended_at).alias("unread"),
+            F.max(whole_seconds_between(ended_at, received_at)).alias("overrun"),
+        )
+    )
+    return drills.join(outcomes, "experiment_id", "left").select(
+        "experiment_id",
+        "scenario",
+        F.zeroifnull("messages").alias("message_count"),
+        F.when(ended_at.isNotNull(), F.zeroifnull("unread")).alias("backlog_at_end"),
+        F.when(ended_at.isNotNull(), F.greatest("overrun", F.lit(0))).alias("recovery_seconds"),
+    )
+
+
 def _both_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "sent_events"), read_input(spark, data_dir, "topic_messages")
 
@@ -194,3 +225,9 @@ def run_failure_experiment_report(
     drills = read_input(spark, data_dir, "failure_drills")
     report = failure_experiment_report(drills, *_both_records(spark, data_dir))
     return Warehouse.at(spark, target).store(FAILURE_EXPERIMENTS, report)
+
+
+def run_drill_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how long the consumer needed to catch up after each failure drill."""
+    drills = read_input(spark, data_dir, "failure_drills")
+    return drill_recovery(drills, read_input(spark, data_dir, "topic_messages"))

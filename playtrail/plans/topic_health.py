@@ -6,10 +6,11 @@ partition in one task; running values are computed in blocks of offsets or minut
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import (
+    HOUR_SEC,
     MICROS,
     MINUTE_SEC,
     hour_start,
@@ -18,7 +19,7 @@ from playtrail.functions.clock import (
     utc_date,
     whole_seconds_between,
 )
-from playtrail.functions.numbers import floor_div
+from playtrail.functions.numbers import floor_div, total
 from playtrail.ingest.messages import with_event_time
 from playtrail.operators.grouping import first_per_key
 from playtrail.operators.intervals import hourly_peaks
@@ -40,6 +41,7 @@ MESSAGE = ("topic_partition", "topic_offset")
 
 SLOW_LAG_SEC = 600
 CANDIDATE_DELAYS_SEC = (0, 60, 600, 1800, 3600, 21600, 86400)
+CANDIDATE_RETENTIONS_HOURS = (1, 3, 6, 12, 24, 72, 168)
 
 
 def first_reads(reads: DataFrame) -> DataFrame:
@@ -47,6 +49,12 @@ def first_reads(reads: DataFrame) -> DataFrame:
     return first_per_key(reads, MESSAGE, ["receipt_id"])
 
 
+def message_waits(reads: DataFrame, *extra: Column) -> DataFrame:
+    """Per message, its earliest `sent_at` and `received_at`, and any `extra` aggregates."""
+    times = (F.min(name).alias(name) for name in ("sent_at", "received_at"))
+    return reads.groupBy(*MESSAGE).agg(*times, *extra)
+
+
 def ingest_lag(reads: DataFrame, slow_sec: int = SLOW_LAG_SEC) -> DataFrame:
     """Per UTC hour of receipt, how many whole seconds reading trailed publishing."""
     lag = whole_seconds_between("sent_at", "received_at")
@@ -73,11 +81,7 @@ def lag_percentiles(reads: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def consumer_backlog(reads: DataFrame) -> DataFrame:
     """Per partition and UTC hour, the most messages that were sent but not yet read."""
-    waits = (
-        reads.groupBy(*MESSAGE)
-        .agg(F.min("sent_at").alias("sent_at"), F.min("received_at").alias("received_at"))
-        .where(F.col("received_at") > F.col("sent_at"))
-    )
+    waits = message_waits(reads).where(F.col("received_at") > F.col("sent_at"))
     peaks = hourly_peaks(
         waits, ["topic_partition"], F.unix_micros("sent_at"), F.unix_micros("received_at")
     )
@@ -210,6 +214,36 @@ def watermark_delay_sweep(
     return sweep.withColumn("dropped_share", F.try_divide("dropped_events", "event_count"))
 
 
+def topic_retention_sweep(
+    reads: DataFrame, retentions_hours: Sequence[int] = CANDIDATE_RETENTIONS_HOURS
+) -> DataFrame:
+    """Per candidate retention, the messages that would expire unread, and the space it takes.
+
+    `peak_bytes` is the most payload sent within that many consecutive UTC hours. Both figures
+    are read off one row per hour.
+    """
+    messages = message_waits(reads, F.max(F.octet_length("payload")).alias("bytes"))
+    wait, candidates = micros_between("sent_at", "received_at"), sorted(set(retentions_hours))
+    hours = messages.groupBy(time_slot("sent_at", HOUR_SEC).alias("hour")).agg(
+        F.count("*").alias("messages"),
+        F.sum("bytes").alias("bytes"),
+        F.array(*(F.count_if(wait > n * HOUR_SEC * MICROS) for n in candidates)).alias("expired"),
+    )
+    held = (F.sum("bytes").over(Window.orderBy("hour").rangeBetween(1 - n, 0)) for n in candidates)
+    outcomes = [
+        F.struct(
+            F.lit(retention).alias("retention_hours"),
+            total("messages").alias("message_count"),
+            total(F.col("expired")[place]).alias("expired_messages"),
+            F.zeroifnull(F.max(F.col("held")[place])).alias("peak_bytes"),
+        )
+        for place, retention in enumerate(candidates)
+    ]
+    sweep = hours.withColumn("held", F.array(*held)).agg(F.array(*outcomes).alias("all"))
+    share = F.try_divide("expired_messages", "message_count")
+    return sweep.select(F.inline("all")).withColumn("expired_share", share)
+
+
 def run_dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first read of every message that the consumer read."""
     return first_reads(read_input(spark, data_dir, "topic_messages"))
@@ -248,3 +282,8 @@ def run_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the delay of a watermark against the events that it gives up on."""
     return watermark_delay_sweep(read_input(spark, data_dir, "sent_events"))
+
+
+def run_topic_retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh how long the topic keeps messages against those that a slow consumer would lose."""
+    return topic_retention_sweep(read_input(spark, data_dir, "topic_messages"))

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from playtrail.functions.clock import LAST_EPOCH_SEC, plus_seconds
 from playtrail.operators.sessions import SESSION_GAP_SEC
@@ -87,10 +88,18 @@ class StreamJob:
     queries: Sequence[StreamingQuery]
 
     def wait(self) -> "StreamJob":
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        """Block until all queries have ended, and warn of each batch that drops late input.
+
+        If a query fails, stop the others and raise its error.
+        """
+        warned, have_ended = set(), False
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            while not have_ended:
+                have_ended = all([query.awaitTermination(1) for query in self.queries])
+                for query in self.queries:
+                    batches = query.recentProgress if have_ended else [query.lastProgress]
+                    for batch in filter(None, batches):
+                        _warn_once_of_late_input(batch, warned)
         finally:
             self.stop()
         return self
@@ -194,6 +203,13 @@ def start_appending(
     return start_query(table.name, rows, append, settings)
 
 
+def _warn_once_of_late_input(batch: StreamingQueryProgress, warned: set[tuple]) -> None:
+    late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+    if late and (batch.id, batch.batchId) not in warned:
+        warned.add((batch.id, batch.batchId))
+        log.warning("batch %d dropped %d runs of events as late", batch.batchId, late)
+
+
 def _query_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, str | int | bool]:
     return {
         **{name: spark.conf.get(name, default) for name, default in _STATE_STORE_DEFAULTS.items()},

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.clock import midnight
 from playtrail.models import anomalies, clusters, completion, ratings, recommendations
+from playtrail.models.scoring import SAVED_MODELS
 from playtrail.sources.dataset import read_input
 from tests.support import DAY, day, input_frame, log_frame, rows, values
 
@@ -38,6 +39,8 @@ def test_strangers_get_the_training_mean_whatever_is_held_out(spark, warehouse):
     saved = warehouse.read(ratings.RATING_MODEL)
     (liked,) = values(ratings.predict_ratings(raw.where("user_id = 1"), saved), "predicted_rating")
     assert 3 < liked < 4
+    watched = log_frame(spark, "user_id movie_id", [(1, 1), (1, 1)])
+    assert values(SAVED_MODELS["ratings"].score(watched, warehouse), "predicted_rating") == [liked]
 
 
 def test_recommendations_equal_scoring_every_unseen_movie(spark, warehouse, medium_dataset):

@@ -33,7 +33,9 @@ def test_the_defaults():
     assert (defaults.gap_sec, defaults.delay_sec, defaults.trigger_sec) == (1800, 600, 30)
 
 
-def test_sessions_close_by_the_watermark_across_restarts(spark, tmp_path, warehouse, settings):
+def test_sessions_close_by_the_watermark_across_restarts(
+    spark, tmp_path, warehouse, settings, caplog
+):
     topic, batches = TopicFeed(spark, tmp_path), []
     settings = replace(settings, after_batch=batches.append)
 
@@ -46,6 +48,7 @@ def test_sessions_close_by_the_watermark_across_restarts(spark, tmp_path, wareho
     assert closed == [(1, 1000, 2800, 2), (7, 7000, 7000, 1)]
     # The watermark is now 9400: an event is late once its time plus the gap has reached that.
     assert deliver((1, 2900), (5, 7600), (6, 7601), (7, 8000), (2, 9000)) == closed
+    assert caplog.text.count("dropped 2 runs of events as late") == 1
     assert deliver((9, 100_000)) == sorted(
         [*closed, (2, 9000, 10_000, 2), (6, 7601, 7601, 1), (7, 8000, 8000, 1)]
     )

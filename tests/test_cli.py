@@ -86,6 +86,19 @@ def test_a_named_job_takes_settings(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "model"), [("predict_completion", "completion"), ("viewer_anomaly_scores", "anomalies")]
+)
+def test_a_saved_model_scores_as_it_did_when_trained(
+    spark, run, tmp_path, warehouse, small_dataset, job, model
+):
+    places = f"--data-dir {small_dataset} --warehouse {warehouse.root} --output {tmp_path}"
+    assert run(f"score {model} {places}/untrained") == 1
+    assert run(f"run {job} {places}/trained") == run(f"score {model} {places}/scored") == 0
+    trained, scored = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("trained", "scored"))
+    assert set() < set(rows(trained)) <= set(rows(scored))
+
+
 def test_settings_are_read_as_dates_and_utc_times():
     texts = {"day": "1970-01-02", "first_load_at": "1970-01-01T00:01:00", "target": "tables"}
     job = with_settings(dataset_jobs()["refresh_daily_partition"], texts)
