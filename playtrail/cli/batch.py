@@ -86,7 +86,8 @@ def load_dataset(spark: SparkSession, args: Namespace) -> None:
 
 def load_events(spark: SparkSession, args: Namespace) -> None:
     """Load event files row by row, setting bad and repeated rows aside."""
-    _show(events.load_events_quarantined(spark, args.data_dir, target_of(spark, args)))
+    load = events.append_event_files if args.append else events.load_events_quarantined
+    _show(load(spark, args.data_dir, target_of(spark, args)))
 
 
 def load_summary(spark: SparkSession, args: Namespace) -> None:
@@ -179,7 +180,11 @@ COMMANDS = {
         Option("--chunk-rows", "rows that fail together", type=int, default=chunks.CHUNK_ROWS),
         Option("--skip-events", "load the summary files only", action="store_true"),
     ],
-    load_events: [DATA_DIR, *TARGET],
+    load_events: [
+        DATA_DIR,
+        *TARGET,
+        Option("--append", "add new events instead of replacing the table", action="store_true"),
+    ],
     load_summary: [Option("table", "the table to replace", choices=_SUMMARY_TABLES), _CSV, *TARGET],
     load_platforms: [DATA_DIR, *TARGET, PLATFORM_FILE],
     load_metadata: [DATA_DIR, WAREHOUSE],

@@ -111,6 +111,11 @@ def file_report(delivery: CsvFiles, tallies: DataFrame) -> DataFrame:
     return rows.groupBy("source_file").agg(*sums).unionByName(overall)
 
 
+def _quarantined(delivery: CsvFiles, refused: DataFrame) -> DataFrame:
+    raw = lookup(delivery.rows.select(*FILE_ORDER, "cells.*"), refused, FILE_ORDER, "inner")
+    return raw.withColumnRenamed("refusal", "reason")
+
+
 def load_events_quarantined(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
     """Replace the event table by the files in `data_dir`, losing no good row to a bad one.
 
@@ -120,8 +125,7 @@ def load_events_quarantined(spark: SparkSession, data_dir: str, target: Target)
     """
     delivery = read_event_files(spark, data_dir, keep_cells=True)
     refused = refused_rows(delivery.rows)
-    raw = lookup(delivery.rows.select(*FILE_ORDER, "cells.*"), refused, FILE_ORDER, "inner")
-    target.replace(EVENT_QUARANTINE, raw.withColumnRenamed("refusal", "reason"))
+    target.replace(EVENT_QUARANTINE, _quarantined(delivery, refused))
     target.replace(EVENTS, lookup(delivery.rows, refused, FILE_ORDER, "left_anti"))
 
     tallies = refused.select("source_file", F.lit(1).alias("rows_quarantined"))
@@ -129,6 +133,30 @@ def load_events_quarantined(spark: SparkSession, data_dir: str, target: Target)
     return report.withColumn("rows_loaded", F.col("rows_read") - F.col("rows_quarantined"))
 
 
+def append_event_files(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
+    """Like `load_events_quarantined`, but add to the two tables instead of replacing them.
+
+    A sound row whose `event_id` is already stored is skipped and reported under `rows_known`, so
+    deliveries may overlap and a failed run can be repeated.
+    """
+    delivery = read_event_files(spark, data_dir, keep_cells=True)
+    refused = refused_rows(delivery.rows)
+    sound = lookup(delivery.rows.drop("cells"), refused, FILE_ORDER, "left_anti")
+
+    target.create(EVENTS)
+    # Ids rise with arrival, so their range lets the scan skip most of the stored log.
+    lowest, highest = map(F.lit, sound.agg(F.min("event_id"), F.max("event_id")).head())
+    known = target.read(EVENTS).where(F.col("event_id").between(lowest, highest))
+    fresh = materialize(sound.join(known, "event_id", "left_anti"), "new-events")
+    target.upsert(EVENT_QUARANTINE, materialize(_quarantined(delivery, refused), "quarantine"))
+    target.upsert(EVENTS, fresh)
+
+    outcomes = {"rows_quarantined": refused, "rows_loaded": fresh}
+    tallies = (rows.select("source_file", F.lit(1).alias(name)) for name, rows in outcomes.items())
+    known_rows = F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_loaded")
+    return file_report(delivery, stack(tallies)).withColumn("rows_known", known_rows)
+
+
 def full_refresh(events: DataFrame, target: Target) -> None:
     """Replace the event table by an already typed log, if that keeps the table's rules."""
     require_constraints(events, EVENTS)

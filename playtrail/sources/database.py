@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtrail.errors import InputError
 from playtrail.functions.clock import DateRange
 from playtrail.schemas import Table
+from playtrail.session import small_table
 from playtrail.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ class _Transaction:
 class Database:
     """The tables behind one JDBC URL. Its user must be allowed to create and drop tables.
 
-    `options` are Spark's JDBC options, such as `user`, `password`, `batchsize` and
+    `options` are Spark's JDBC options, such as `driver`, `user`, `password`, `batchsize` and
     `numPartitions`, which limits the number of connections. Missing tables are created. To replace
     a table that foreign keys point to, set `cascadeTruncate`; to read a large one in parallel, set
     `partitionColumn` and its bounds.
@@ -71,6 +72,10 @@ class Database:
         self.spark = spark
         self._options = {"url": url, "batchsize": "10000", **(options or {})}
 
+    def create(self, table: Table) -> None:
+        """Create the table, unless it exists."""
+        self._write(table.name, small_table(self.spark, table.columns), "ignore")
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows."""
         rows = self.spark.read.format("jdbc").options(**self._options, dbtable=table.name).load()
@@ -122,8 +127,8 @@ class Database:
     def _work_table(self, table: Table, rows: DataFrame) -> Iterator[str]:
         """The name of a new table that holds `rows` for the length of a block."""
         rows, work = table.conform(rows), f"{table.name}_{uuid.uuid4().hex[:12]}"
-        for name in (table.name, work):
-            self._write(name, rows.limit(0), "ignore")
+        self.create(table)
+        self._write(work, rows.limit(0), "errorifexists")
         try:
             self._fill(work, rows)
             yield work

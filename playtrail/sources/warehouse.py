@@ -39,6 +39,10 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.root}/{table.name}"
 
+    def create(self, table: Table) -> None:
+        """Create the table's folder, unless it exists."""
+        Location(self.spark, self.path(table)).make_folder()
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
         return Location(self.spark, self.path(table)).exists()

@@ -1,21 +1,25 @@
 """The two steps of per-user session tracking that run in Python on the executors.
 
-Times are epoch microseconds. The module imports nothing else from the package, so that it can be
-sent along with the query and the executors need no copy of the library.
+Times are epoch microseconds and flags are 0 or 1. Spark builds pandas frames for every user, at a
+cost per column and type, so a span travels as one array and reports hold integers only.
+
+The module imports nothing else from the package, so that it can be sent along with the query and
+the executors need no copy of the library.
 """
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
-SPAN_SCHEMA = "start bigint, end bigint, event_count bigint, completed boolean"
+SPAN_SCHEMA = "start bigint, end bigint, event_count bigint, completed bigint"
 STATE_SCHEMA = f"sessions array<struct<{SPAN_SCHEMA}>>"
-REPORT_SCHEMA = f"user_id bigint, {SPAN_SCHEMA}, is_closed boolean"
+REPORT_SCHEMA = f"user_id bigint, {SPAN_SCHEMA}, is_closed bigint"
 
-_ARROW_FOLDS = [("start", "min"), ("end", "max"), ("event_count", "sum"), ("completed", "any")]
+_ARROW_FOLDS = [("start", "min"), ("end", "max"), ("event_count", "sum"), ("completed", "max")]
 
 
 class Span(NamedTuple):
@@ -24,7 +28,10 @@ class Span(NamedTuple):
     start: int
     end: int
     event_count: int
-    completed: bool
+    completed: int
+
+
+_REPORT_COLUMNS = pd.Index(["user_id", *Span._fields, "is_closed"])
 
 
 def fold_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +69,7 @@ def track_user(
     before = {Span(*session) for session in state.get[0]} if state.exists else set()
     sessions = sorted(before)
     for frame in () if state.hasTimedOut else frames:
-        arrived = map(Span, *(frame[name].tolist() for name in Span._fields))
+        arrived = (Span(*values.tolist()) for values in frame["span"])
         sessions = _merged([*sessions, *arrived], gap)
 
     watermark = state.getCurrentWatermarkMs() * 1000
@@ -74,7 +81,7 @@ def track_user(
     else:
         state.remove()
 
-    reports = [(*key, *session, True) for session in closed]
-    reports += [(*key, *session, False) for session in still_open if session not in before]
+    reports = [(*key, *session, 1) for session in closed]
+    reports += [(*key, *session, 0) for session in still_open if session not in before]
     if reports:
-        yield pd.DataFrame(reports, columns=["user_id", *Span._fields, "is_closed"])
+        yield pd.DataFrame(np.array(reports, dtype=np.int64), columns=_REPORT_COLUMNS)

@@ -27,7 +27,7 @@ from playtrail.streaming.runner import (
     is_end_of_input,
     start_appending,
     timed_rows,
-    with_watermark,
+    with_event_watermark,
     without_future_times,
 )
 from playtrail.streaming.sessions import closed_spans, gap_of
@@ -54,7 +54,7 @@ def start_platform_sessions(
     events = events.withColumn("status", status)
     spans = event_spans(timed_rows(events, "event_time", is_ok), "event_time")
     sessions = closed_spans(
-        with_watermark(spans, "event_time", settings.delay_sec),
+        with_event_watermark(spans, settings),
         ["platform", *PAIR],
         OUTCOME_FOLDS,
         per_platform(platforms, lambda platform: gap_of(platform.gap_sec)),

@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.functions.clock import DAY_SEC, FIRST_EPOCH_SEC
 from playtrail.functions.evaluation import computed_once
 from playtrail.session import shuffle_width
 from playtrail.sources.filesystem import Location
@@ -90,6 +91,7 @@ def play(start: Callable[[StreamSettings], StreamJob], *replays: Replay, end: bo
         checkpoint=scratch_folder(spark, "checkpoint"),
         trigger_sec=None,
         state_partitions=min(shuffle_width(spark), max(needed, 4)),
+        head_start_days=-FIRST_EPOCH_SEC // DAY_SEC,
     )
     steps = max(1, *(len(replay.deliveries) for replay in replays))
     for step in range(steps):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from playtrail.functions.clock import LAST_EPOCH_SEC, plus_seconds
+from playtrail.functions.clock import DAY_SEC, LAST_EPOCH_SEC, plus_seconds
 from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.schemas import Table
 from playtrail.session import shuffle_width
@@ -64,6 +64,8 @@ class StreamSettings:
     gap_sec: the inactivity that ends a session.
     state_partitions: tasks that hold state, fixed at the first start; default: the shuffle width.
     max_ahead_sec: how far an event's time may lie ahead of the clock; None trusts any time.
+    head_start_days: Spark's first watermark is 1970. To accept older events, session and trend
+        windows can run on a clock that is this far ahead; their results keep the true times.
     close_when_idle: whether windows close right away, rather than with the next input.
     merge_before_shuffle: fold each task's events into sessions first, which keeps a hot key from
         flooding one task. A late event then survives if it adjoins a timely one of its batch.
@@ -76,6 +78,7 @@ class StreamSettings:
     gap_sec: int = SESSION_GAP_SEC
     state_partitions: int | None = None
     max_ahead_sec: int | None = None
+    head_start_days: int = 0
     close_when_idle: bool = True
     merge_before_shuffle: bool = True
     after_batch: Callable[[Batch], None] = field(default=lambda batch: None)
@@ -153,6 +156,12 @@ def with_watermark(timed: DataFrame, time: str, delay_sec: int) -> DataFrame:
     return timed.withWatermark(time, f"{delay_sec} seconds").where(F.col(time) < end_of_time())
 
 
+def with_event_watermark(timed: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Set the watermark on `timed_events`, whose `event_time` gains the settings' head start."""
+    clock = plus_seconds("event_time", settings.head_start_days * DAY_SEC)
+    return with_watermark(timed.withColumn("event_time", clock), "event_time", settings.delay_sec)
+
+
 def start_query(
     name: str, rows: DataFrame, write: Callable[[DataFrame, Batch], None], settings: StreamSettings
 ) -> StreamingQuery:

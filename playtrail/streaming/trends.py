@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.clock import utc_date
+from playtrail.functions.clock import DAY_SEC, plus_seconds, utc_date
 from playtrail.operators.grouping import fold, top_per_key
 from playtrail.plans.movies import Catalog, dataset_catalog
 from playtrail.plans.sessions import OUTCOME_FOLDS, enrich_sessions, is_event
@@ -22,7 +22,7 @@ from playtrail.streaming.runner import (
     StreamSettings,
     start_query,
     timed_events,
-    with_watermark,
+    with_event_watermark,
 )
 from playtrail.streaming.sessions import SESSION_INPUTS, replay_log, stream_sessionize
 
@@ -101,11 +101,15 @@ def start_trending_movies(
         target.append_batch(TRENDING_MOVIES, best, batch.token)
 
     plays = timed_events(events, settings, is_event("play"))
+    true_bounds = {
+        f"period_{edge}": plus_seconds(f"window.{edge}", -settings.head_start_days * DAY_SEC)
+        for edge in ("start", "end")
+    }
     closed = (
-        with_watermark(plays, "event_time", settings.delay_sec)
+        with_event_watermark(plays, settings)
         .groupBy(F.window("event_time", f"{period_hours} hours", "1 hour"), "movie_id")
         .agg(F.count("*").alias("play_count"))
-        .withColumns({"period_start": F.col("window.start"), "period_end": F.col("window.end")})
+        .withColumns(true_bounds)
         .drop("window")
     )
     return StreamJob([start_query(TRENDING_MOVIES.name, closed, rank, settings)])

@@ -63,7 +63,7 @@ def user_session_reports(events: DataFrame, settings: StreamSettings) -> DataFra
         F.unix_micros("event_time").alias("start"),
         F.unix_micros("event_time").alias("end"),
         F.lit(1).cast("bigint").alias("event_count"),
-        is_event("complete").alias("completed"),
+        is_event("complete").cast("bigint").alias("completed"),
     )
     spans = single_events.mapInArrow(
         open_sessions.fold_batches, f"user_id bigint, {open_sessions.SPAN_SCHEMA}"
@@ -75,6 +75,7 @@ def user_session_reports(events: DataFrame, settings: StreamSettings) -> DataFra
     gap, track_user = settings.gap_sec * MICROS, open_sessions.track_user
     reports = (
         with_watermark(spans.withColumn("clock", clock), "clock", settings.delay_sec)
+        .select("user_id", "clock", F.array(*open_sessions.Span._fields).alias("span"))
         .groupBy("user_id")
         .applyInPandasWithState(
             lambda key, frames, state: track_user(key, frames, state, gap),
@@ -85,7 +86,7 @@ def user_session_reports(events: DataFrame, settings: StreamSettings) -> DataFra
         )
     )
     bounds = {"start_ts": F.timestamp_micros("start"), "end_ts": end}
-    return reports.withColumns(bounds).select(*USER_SESSION_REPORTS.columns)
+    return USER_SESSION_REPORTS.conform(reports.withColumns(bounds))
 
 
 def start_user_sessions(events: DataFrame, target: Target, settings: StreamSettings) -> StreamJob:

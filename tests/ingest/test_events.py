@@ -6,8 +6,13 @@ import pytest
 
 from playtrail.errors import ConstraintError, HeaderError
 from playtrail.ingest.chunks import FAILED_CHUNKS, failed_chunks, load_event_dataset, with_chunk_no
-from playtrail.ingest.events import EVENT_QUARANTINE, full_refresh, load_events_quarantined
-from playtrail.schemas import ENGAGEMENT, EVENT_COLUMNS, EVENTS, HEATMAP
+from playtrail.ingest.events import (
+    EVENT_QUARANTINE,
+    append_event_files,
+    full_refresh,
+    load_events_quarantined,
+)
+from playtrail.schemas import ENGAGEMENT, EVENT_COLUMNS, EVENT_ORDER, EVENTS, HEATMAP
 from tests.ingest.deliveries import write_events, write_summaries
 from tests.support import frame, log_frame, rows, values, write_csv
 
@@ -37,6 +42,19 @@ def test_bad_and_repeated_rows_are_set_aside_one_by_one(spark, tmp_path, warehou
     assert rows(report)[0] == ("ALL", 5, 3, 2)
 
 
+def test_overlapping_deliveries_add_each_event_once(spark, tmp_path, warehouse):
+    again = {"event_id": 2, "event_timestamp": 86400}
+    write_events(tmp_path / "monday" / "viewing_events_part0.csv", [1, 2, "x"])
+    write_events(tmp_path / "tuesday" / "viewing_events_part1.csv", [again, 3, "y"])
+    totals = [
+        rows(append_event_files(spark, str(tmp_path / folder), warehouse))[0]
+        for folder in ("monday", "tuesday", "tuesday")
+    ]
+    assert totals == [("ALL", 3, 1, 2, 0), ("ALL", 3, 1, 1, 1), ("ALL", 3, 1, 0, 2)]
+    assert rows(warehouse.read(EVENTS), *EVENT_ORDER) == [(60, 1), (60, 2), (60, 3)]
+    assert values(warehouse.read(EVENT_QUARANTINE), "event_id") == ["x", "y"]
+
+
 def test_a_chunk_loads_wholly_or_not_at_all(spark, tmp_path, warehouse):
     unfit = {"event_id": "3", "value": "100"}
     write_events(tmp_path / "viewing_events_part0.csv", [1, 2, unfit, 4, 5, "05", 6])

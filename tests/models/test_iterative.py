@@ -51,3 +51,8 @@ def test_a_mixture_of_equal_gaps_or_none_stays_finite(spark):
     _, within = rows(fit_gap_mixture(heartbeat, iterations=3))
     assert within[1:] == pytest.approx((1, np.log(60), MIN_DEVIATION, 2))
     assert fit_gap_mixture(log_frame(spark, "event_timestamp", [(0,), (0.5,)])).isEmpty()
+
+
+def test_movies_without_any_link_share_the_flow_rank_evenly(spark):
+    events = log_frame(spark, "user_id movie_id", [(1, 1), (2, 2)])
+    assert rows(movie_flow_rank(events, iterations=2)) == [(1, 0, 0.5), (2, 0, 0.5)]

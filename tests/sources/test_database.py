@@ -19,7 +19,8 @@ RANKING = DAILY_MOVIE_RANKING
 
 @pytest.fixture
 def database(spark, database_url):
-    return Database(spark, database_url, {"numPartitions": "1"})
+    options = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "numPartitions": "1"}
+    return Database(spark, database_url, options)
 
 
 @pytest.fixture

@@ -1,10 +1,13 @@
 import math
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
+from playtrail.crosscheck import statements
+from playtrail.jobs import dataset_jobs
 from playtrail.schemas import SESSIONS_STAGING
-from playtrail.sources.dataset import read_input
+from playtrail.sources.dataset import INPUT_TABLES, read_input
 from playtrail.streaming.catchup import CATCHUP_BATCHES, run_stream_overload_catchup
 from playtrail.streaming.drills import (
     DrillError,
@@ -13,7 +16,18 @@ from playtrail.streaming.drills import (
     restart_recovery_drill,
 )
 from playtrail.streaming.sessions import LOG_SESSIONS
-from tests.support import DAY, frame, in_order, input_frame, log_frame, rows, split_at_gaps
+from tests.support import (
+    DAY,
+    assert_same_table,
+    frame,
+    in_order,
+    input_frame,
+    input_rows,
+    log_frame,
+    query_dataset,
+    rows,
+    split_at_gaps,
+)
 
 
 def sessions_under_a_watermark(sent):
@@ -67,6 +81,16 @@ def test_the_round_trip_keeps_microseconds_and_numeric_titles(spark, warehouse):
     assert rows(stored, "start_ts", "end_ts", "movie_title") == [(-1.5, 0.000001, "007")]
 
 
+@pytest.mark.parametrize("job", ["replay_log_to_sessions", "stream_trending_movies"])
+def test_a_replay_keeps_events_from_long_before_1970(spark, tmp_path, job):
+    events = log_frame(spark, "event_timestamp", [(-1000 * DAY,), (-DAY,), (60 - DAY,), (DAY,)])
+    for table in INPUT_TABLES:
+        pq.write_table(input_rows(table, "", []), tmp_path / f"{table}.parquet")
+    pq.write_table(events.toArrow(), tmp_path / "viewing_events.parquet")
+    replayed = dataset_jobs()[job](spark, str(tmp_path))
+    assert_same_table(replayed.toArrow(), query_dataset(tmp_path, statements()[job]))
+
+
 def test_a_backlog_drains_in_limited_batches_while_the_lag_shrinks(spark, small_dataset):
     total = read_input(spark, small_dataset, "topic_messages").count()
     progress = run_stream_overload_catchup(spark, small_dataset).orderBy("batch_id").collect()
