@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.errors import HeaderError
+from playtrail.functions.numbers import total
+from playtrail.operators.grouping import stack
 from playtrail.operators.joins import lookup
 from playtrail.schemas import ddl
 from playtrail.session import shuffle_width
@@ -27,6 +29,10 @@ from playtrail.sources.scratch import materialize
 
 # A file of no more than this is never worth sharing between tasks.
 MIN_BYTES_TO_SHARE = 16 * 2**20
+# A cluster that grows on demand may have hardly any cores when a load begins.
+_MIN_CORES = 8
+# Records are spread out in stretches of 1,024, which compress better than single ones.
+_STRETCH_BITS = 10
 
 _DIALECT = {"encoding": "UTF-8", "escape": '"', "recursiveFileLookup": "true"}
 # Flags any wrong cell count. With a null word that isn't empty, a quoted empty cell stays text.
@@ -101,20 +107,19 @@ def read_csv(
     """
     header = header or columns
 
-    def parse(multi_line: bool) -> DataFrame:
+    def parse(is_chosen: Column, multi_line: bool = True) -> DataFrame:
         reader = spark.read.options(**_DIALECT, **(_EXACT if exact else {}), multiLine=multi_line)
-        return reader.csv(list(paths), schema=_text_schema(columns))
-
-    oversized = _oversized_files(spark, paths)
-    divisible = _without_line_breaks(spark, paths, oversized)
-    is_divisible = F.col(_FILE_URL).isin(divisible)
-    parsed = _numbered(parse(multi_line=True).where(~is_divisible), columns, header)
-    if oversized - divisible:
-        parsed = parsed.repartition(shuffle_width(spark), F.shiftright("serial", 10))
-    if divisible:
-        lines = parse(multi_line=False).where(is_divisible)
-        parsed = parsed.unionByName(_numbered(lines, columns, header))
-    records = materialize(convert(parsed), "csv-records")
+        chosen = reader.csv(list(paths), schema=_text_schema(columns)).where(is_chosen)
+        return _numbered(chosen, columns, header)
+
+    url, oversized = F.col(_FILE_URL), _oversized_files(spark, paths)
+    parts = [parse(~url.isin(oversized))]
+    if divisible := _without_line_breaks(spark, paths, oversized):
+        parts.append(parse(url.isin(divisible), multi_line=False))
+    if indivisible := oversized - divisible:
+        stretch = F.shiftright("serial", _STRETCH_BITS)
+        parts.append(parse(url.isin(indivisible)).repartition(shuffle_width(spark), stretch))
+    records = materialize(convert(stack(parts)), "csv-records")
     pieces = materialize(_place_pieces(records, paths), "csv-pieces")
 
     number_in_piece = F.col("serial") - F.col("serial_before_rows")
@@ -144,13 +149,14 @@ def _text_schema(cells: Sequence[str]) -> str:
 
 
 def _oversized_files(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    """The URLs of the files with over twice a task's share of all bytes; there are few of them."""
+    """The URLs of the files with over twice a core's share of all bytes; there are few of them."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    if listing.where(F.col("length") > MIN_BYTES_TO_SHARE).coalesce(1).isEmpty():
+    largest, all_bytes = listing.agg(F.zeroifnull(F.max("length")), total("length")).head()
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
+    limit = max(2 * all_bytes // cores, MIN_BYTES_TO_SHARE)
+    if largest <= limit:
         return set()
-    fair_share = listing.agg(F.sum("length")).head()[0] / shuffle_width(spark)
-    oversized = listing.where(F.col("length") > max(2 * fair_share, MIN_BYTES_TO_SHARE))
-    return {url for (url,) in oversized.select(_FILE_URL).collect()}
+    return {url for (url,) in listing.where(F.col("length") > limit).select(_FILE_URL).collect()}
 
 
 def _without_line_breaks(spark: SparkSession, paths: Sequence[str], urls: set[str]) -> set[str]:

@@ -86,7 +86,10 @@ class Database:
         return self._count(table.name)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table's rows, keeping its indexes and grants."""
+        """Replace the table's rows, keeping its indexes and grants.
+
+        This is atomic where `TRUNCATE` can be rolled back, as in PostgreSQL but not in MySQL.
+        """
         cascade = " CASCADE" if self._options.get("cascadeTruncate") == "true" else ""
         with self._work_table(table, rows) as work, self._transaction() as transaction:
             transaction.run(f"TRUNCATE TABLE {table.name}{cascade}")
