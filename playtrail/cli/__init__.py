@@ -3,11 +3,13 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from playtrail.cli import batch, streams
 from playtrail.errors import InputError
 from playtrail.jobs import dataset_jobs, job_settings
 from playtrail.session import build_session
+from playtrail.streaming.runner import with_restarts
 
 log = logging.getLogger("playtrail")
 
@@ -24,6 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Each sets `run`, a function of a session and the arguments."""
     parser = argparse.ArgumentParser("playtrail", description="Viewing-log analytics on Spark.")
     parser.add_argument("--list-jobs", action=_ListJobs, nargs=0, help="describe the named jobs")
+    parser.set_defaults(restarts=0)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for run, options in {**batch.COMMANDS, **streams.COMMANDS}.items():
         name = run.__name__.replace("_", "-")
@@ -39,8 +42,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session(f"playtrail {args.command}")
     try:
-        args.run(build_session(f"playtrail {args.command}"), args)
+        with_restarts(partial(args.run, spark, args), args.restarts)
     except (FileNotFoundError, InputError) as refusal:
         log.error("%s", refusal)
         return 1

@@ -8,6 +8,7 @@ resumes from its checkpoint every time. The last delivery ends the feed, which c
 import math
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from playtrail.session import shuffle_width
 from playtrail.sources.filesystem import Location
 from playtrail.sources.scratch import scratch_folder
 from playtrail.sources.topics import FolderTopic, end_of_input
-from playtrail.streaming.runner import StreamJob, StreamSettings
+from playtrail.streaming.runner import StreamJob, StreamSettings, with_restarts
 
 DELIVERY = "delivery"
 DELIVERY_ROWS = 1_000_000_000
@@ -93,10 +94,14 @@ def play(start: Callable[[StreamSettings], StreamJob], *replays: Replay, end: bo
         state_partitions=min(shuffle_width(spark), max(needed, 4)),
         head_start_days=-FIRST_EPOCH_SEC // DAY_SEC,
     )
+
+    def catch_up(close_when_idle: bool) -> None:
+        start(replace(settings, close_when_idle=close_when_idle)).wait()
+
     steps = max(1, *(len(replay.deliveries) for replay in replays))
     for step in range(steps):
         is_last = step == steps - 1
         for replay in replays:
             replay.release(step, with_end=end and is_last)
-        start(replace(settings, close_when_idle=is_last)).wait()
+        with_restarts(partial(catch_up, close_when_idle=is_last))
     return settings.checkpoint

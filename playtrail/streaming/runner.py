@@ -6,7 +6,9 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from time import sleep
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,7 @@ log = logging.getLogger(__name__)
 
 WATERMARK_DELAY_SEC = 600
 TRIGGER_SEC = 30
+RESTARTS = 5
 
 # So far beyond any event that no gap or delay keeps a window open once the watermark is there.
 _END_OF_TIME_SEC = 2 * LAST_EPOCH_SEC
@@ -30,6 +33,7 @@ _END_OF_TIME_SEC = 2 * LAST_EPOCH_SEC
 # A small batch is not worth one file or database connection per state partition.
 _ROWS_PER_FILE = 20_000
 _ANY_NUMBER_OF_PARTITIONS = 10_000_000
+_LONGEST_PAUSE_SEC = 60
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 # Unless the session says otherwise, state stays off the heap and only its changes are uploaded.
 _STATE_STORE_DEFAULTS = {
@@ -113,6 +117,23 @@ class StreamJob:
             query.stop()
 
 
+def with_restarts(run: Callable[[], object], restarts: int = RESTARTS) -> None:
+    """Call `run`, which starts a job and waits for it, and again after each failure of its stream.
+
+    Retrying tasks cannot outlast an outage of the source or the target, nor repair a state store
+    whose task was killed while committing. Resuming from the checkpoint does both. The pauses
+    double, and the failure after the last restart is raised.
+    """
+    for restart in range(restarts):
+        try:
+            run()
+            return
+        except StreamingQueryException as failure:
+            log.warning("restart %d of %d after: %s", restart + 1, restarts, failure)
+            sleep(min(2**restart, _LONGEST_PAUSE_SEC))
+    run()
+
+
 def end_of_time() -> Column:
     """The event time of the row that ends a finite feed."""
     return F.timestamp_seconds(F.lit(_END_OF_TIME_SEC))

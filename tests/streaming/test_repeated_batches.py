@@ -1,8 +1,12 @@
 """A job that fails right after writing a batch writes it again, and nothing counts twice."""
 
+from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from playtrail.ingest.catalog import prepare_movies
 from playtrail.ingest.messages import decode_any_version
 from playtrail.plans.movies import Catalog, stored_catalog
@@ -14,6 +18,7 @@ from playtrail.streaming.current_state import (
     start_progress_upsert,
 )
 from playtrail.streaming.intake import ACCEPTED_EVENTS, DEAD_LETTERS, start_event_intake
+from playtrail.streaming.runner import with_restarts
 from playtrail.streaming.timeouts import DELIVERY_ALERTS, start_delivery_alerts
 from playtrail.streaming.trends import (
     LIVE_GENRE_TREND,
@@ -43,6 +48,24 @@ def test_event_intake(spark, tmp_path, warehouse, settings):
     ]
 
 
+def test_a_failing_stream_is_resumed_only_as_often_as_allowed(spark, tmp_path, warehouse, settings):
+    topic, outages = TopicFeed(spark, tmp_path), ["third", "second", "first"]
+    topic.add(message(1, 60))
+
+    def fail_while_down(batch):
+        if outages:
+            raise OSError(f"{outages.pop()} outage")
+
+    def run():
+        flaky = replace(settings, after_batch=fail_while_down)
+        start_event_intake(topic.stream, warehouse, flaky).wait()
+
+    with pytest.raises(StreamingQueryException, match="second outage"):
+        with_restarts(run, restarts=1)
+    with_restarts(run, restarts=1)
+    assert not outages and warehouse.count(ACCEPTED_EVENTS) == 1
+
+
 def test_metadata_sync(spark, tmp_path, warehouse, settings):
     names = "movie_id fetched_at is_removed runtime_min"
     feed = TableFeed(spark, tmp_path, "metadata_fetches", names)
