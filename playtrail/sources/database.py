@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.errors import InputError
 from playtrail.functions.clock import DateRange
-from playtrail.schemas import Table
+from playtrail.schemas import Table, ddl
 from playtrail.session import small_table
 from playtrail.sources.warehouse import Warehouse
 
@@ -27,6 +27,8 @@ _LEDGER_COLUMNS = (
     "table_name VARCHAR(128) NOT NULL, batch VARCHAR(128) NOT NULL, PRIMARY KEY (table_name, batch)"
 )
 _FILL_ATTEMPTS = 3
+# Some databases can neither compare nor index the type that Spark would choose for text.
+_TEXT_KEY_TYPE = "VARCHAR(4000)"
 
 
 class _Transaction:
@@ -74,7 +76,7 @@ class Database:
 
     def create(self, table: Table) -> None:
         """Create the table, unless it exists."""
-        self._write(table.name, small_table(self.spark, table.columns), "ignore")
+        self._create(table.name, table, "ignore")
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows."""
@@ -131,7 +133,7 @@ class Database:
         """The name of a new table that holds `rows` for the length of a block."""
         rows, work = table.conform(rows), f"{table.name}_{uuid.uuid4().hex[:12]}"
         self.create(table)
-        self._write(work, rows.limit(0), "errorifexists")
+        self._create(work, table, "errorifexists")
         try:
             self._fill(work, rows)
             yield work
@@ -176,6 +178,13 @@ class Database:
         }
         return self.spark.read.format("jdbc").options(**options, query=query).load().head()[0]
 
+    def _create(self, name: str, table: Table, mode: str) -> None:
+        writer = small_table(self.spark, table.columns).write.format("jdbc").mode(mode)
+        if text_keys := [column for column in table.key if table.columns[column] == "string"]:
+            key_types = ddl(dict.fromkeys(text_keys, _TEXT_KEY_TYPE))
+            writer = writer.option("createTableColumnTypes", key_types)
+        writer.options(**self._options, dbtable=name).save()
+
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
         writer = rows.write.format("jdbc").mode(mode)
         writer.options(**self._options, dbtable=name, truncate="true").save()

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from playtrail.errors import InputError
 from playtrail.functions.clock import DateRange
-from playtrail.schemas import DAILY_MOVIE_RANKING, SESSIONS_STAGING
+from playtrail.schemas import DAILY_GENRE_TREND, DAILY_MOVIE_RANKING, SESSIONS_STAGING
 from playtrail.sources.database import Database
 from playtrail.streaming.runner import StreamSettings
 from playtrail.streaming.sessions import start_session_staging
@@ -58,6 +58,12 @@ def test_an_upsert_replaces_rows_by_key_and_can_be_repeated(database, ranking):
     assert rows(database.read(RANKING)) == rows(ranking((1, 1, 1), (1, 2, 1), (2, 2, 5)))
 
 
+def test_an_upsert_compares_text_keys(spark, database):
+    for trend in ([(day(1), "War", 1), (day(1), "Drama", 2)], [(day(1), "War", 3)]):
+        database.upsert(DAILY_GENRE_TREND, frame(spark, DAILY_GENRE_TREND.columns, trend))
+    assert values(database.read(DAILY_GENRE_TREND), "session_count") == [2, 3]
+
+
 def test_only_the_named_dates_are_replaced(database, ranking):
     database.replace(RANKING, ranking((1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 1)))
     dates = DateRange(day(2), day(3))
