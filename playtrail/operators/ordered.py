@@ -47,6 +47,19 @@ class RowNumber:
         return within + carry
 
 
+@dataclass(frozen=True)
+class RunningSum(RowNumber):
+    """The sum of a column without nulls, up to and including the row."""
+
+    column: str
+
+    def within(self, window: WindowSpec) -> Column:
+        return F.sum(self.column).over(_so_far(window))
+
+    def summary(self, order: Column) -> Column:
+        return F.sum(self.column)
+
+
 @dataclass(frozen=True)
 class RunningMax:
     """The greatest non-null value of a column up to and including the row."""
@@ -87,7 +100,7 @@ class Previous:
 
 # A step says how to compute its value `within` a block, what `summary` a block hands on, how the
 # summaries of earlier blocks fold into a `carry`, and how to `resume` from that carry.
-Steps = Mapping[str, RowNumber | RunningMax | Previous]
+Steps = Mapping[str, RowNumber | RunningSum | RunningMax | Previous]
 
 
 def integer_block(column: str) -> Column:

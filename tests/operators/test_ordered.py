@@ -3,7 +3,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from playtrail.operators.ordered import Previous, RowNumber, RunningMax, scan, scan_blocks
+from playtrail.operators.ordered import (
+    Previous,
+    RowNumber,
+    RunningMax,
+    RunningSum,
+    scan,
+    scan_blocks,
+)
 from tests.support import frame, in_order, physical_plan, rows
 
 COLUMNS = {"key": "int", "time": "int", "id": "int", "value": "int"}
@@ -46,6 +53,13 @@ def test_blocks_give_the_result_of_a_plain_window(spark, records):
     assert scanned_rows(scanned) == one_by_one(records)
 
 
+def test_a_running_sum_carries_across_blocks(spark):
+    source = frame(spark, COLUMNS, [(1, 0, 0, 5), (1, 1, 1, 2), (1, 9, 2, 4), (None, 9, 3, 7)])
+    steps = {"total": RunningSum("value")}
+    scanned = scan_blocks(source, ["key"], ["time"], F.shiftright("time", 2), steps)
+    assert rows(scanned, "id", "total") == [(0, 5), (1, 7), (2, 11), (3, 7)]
+
+
 def test_a_crowded_key_is_cut_even_within_one_instant(spark, records):
     source = frame(spark, COLUMNS, records)
     scanned = scan(source, ["key"], ["time", "id"], STEPS, min_rows_to_split=10)
