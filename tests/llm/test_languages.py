@@ -43,7 +43,7 @@ def test_held_out_texts_are_identified_although_their_labels_are_wrong(spark, tm
 
 
 def test_every_pair_of_relatives_has_its_own_machine(model):
-    assert {family.name: (family.languages, family.duels.shape[1]) for family in model.families} == {
+    assert {each.name: (each.languages, each.duels.shape[1]) for each in model.families} == {
         "germanic": (["da", "sv"], 1),
         "romance": (["es", "it", "pt"], 3),
         "other": (["xx"], 0),

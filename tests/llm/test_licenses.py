@@ -65,7 +65,8 @@ def test_the_report_counts_verbatim_base_notices_and_labels_all(spark, tmp_path)
         (4, prose(4, 30_000) + " Apache License, Version 2.0"),
     ]
     report = run_license_notices(spark, write_documents(tmp_path, corpus + awkward_rows()))
-    clean = [(n, len(plain_words(text)), 0, None, None, "", "", 0) for n, text, *_ in awkward_rows()]
+    nothing = (0, None, None, "", "", 0)
+    clean = [(doc_id, len(plain_words(text)), *nothing) for doc_id, text, *_ in awkward_rows()]
     assert rows(report.drop("spans")) == in_order(
         [
             (1, 10, 3, 0, 6, "cc-by-nc,mit", "cc-by-nc,mit", 1),

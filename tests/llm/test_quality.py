@@ -90,7 +90,7 @@ def test_the_order_of_rules_does_not_change_what_is_kept(spark):
 def test_a_rejected_document_reaches_no_later_rule(spark):
     trap = Rule("trap", lambda measure: F.assert_true(measure("n_digits") == 0).isNotNull())
     judged = judge(documents(spark, [(1, "42"), (2, prose(2, 30))]), as_cascade([RULES[0], trap]))
-    assert rows(judged, "doc_id", "rejected_by", "kept") == [(1, "too_short", False), (2, None, True)]
+    assert rows(judged, "rejected_by", "kept") == [("too_short", False), (None, True)]
 
 
 def test_rules_are_ordered_by_what_they_still_reject_per_second():
