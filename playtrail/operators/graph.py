@@ -5,14 +5,14 @@ stays short and a lost executor costs at most part of one iteration. No node's n
 collected into a list.
 """
 
-from itertools import count
+from itertools import islice
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playtrail.functions.numbers import total
 from playtrail.operators.joins import lookup
-from playtrail.sources.scratch import materialize
+from playtrail.sources.scratch import alternating_tables, materialize
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -29,11 +29,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     # A score is what the node `received` along edges plus the even part, which is one number.
     received, even_part = nodes.select("node", F.lit(0.0).alias("received")), 1 / node_count
-    for _ in range(iterations):
+    for ranks in islice(alternating_tables(nodes.sparkSession, "rank"), iterations):
         flow = (F.zeroifnull("received") + even_part) * F.col("share")
         arrivals = lookup(links, received, ["node"]).groupBy(F.col("target").alias("node"))
         received, passed_on = arrivals.agg(F.sum(flow).alias("received")), Observation()
-        received = materialize(received.observe(passed_on, total("received").alias("sum")), "rank")
+        received = ranks.fill(received.observe(passed_on, total("received").alias("sum")))
         even_part = (1 - passed_on.get["sum"]) / node_count
 
     scored = lookup(nodes, received, ["node"])
@@ -48,8 +48,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     any graph, long chains included, by a constant factor per iteration on average.
     """
     contractions = []
-    for iteration in count():
-        edges = materialize(_without_loops_or_repeats(edges), "edges")
+    for iteration, table in enumerate(alternating_tables(nodes.sparkSession, "edges")):
+        edges = table.fill(_without_loops_or_repeats(edges))
         if edges.isEmpty():
             break
         contractions.append(materialize(_contraction(edges, iteration), "contraction"))

@@ -133,7 +133,8 @@ def scan_blocks(
     spread = blocked.repartition(shuffle_width(rows.sparkSession), "_group")
     return (
         _scan_whole_keys(spread, ["_group"], order, steps)
-        .join(carries, "_group")
+        # Left alone, Spark may broadcast the rows and so undo their spreading.
+        .join(carries.hint("merge"), "_group")
         .withColumns(resumed)
         .drop("_group", "_carry")
     )
@@ -168,6 +169,12 @@ def scan(
     return _scan_whole_keys(rows.where(~is_crowded), keys, order, steps).unionByName(crowded)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add the column `name`, which counts all rows from 1 along their unique `order`."""
+    keyed = rows.withColumn("_all", F.lit(0))
+    return scan(keyed, ["_all"], order, {name: RowNumber()}).drop("_all")
+
+
 def _scan_whole_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Steps
 ) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playtrail.sources.filesystem import hadoop_path
 
@@ -35,10 +38,15 @@ class ScratchTable:
         self._spark = spark
         self._path = f"{scratch_folder(spark, label)}/rows"
 
-    def fill(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` in place of the previous result and return them as stored."""
+    def fill(self, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Store `rows` in place of the previous result and read them back, perhaps as `schema`."""
         rows.write.mode("overwrite").parquet(self._path)
-        return self._spark.read.schema(rows.schema).parquet(self._path)
+        return self._spark.read.schema(schema or rows.schema).parquet(self._path)
+
+
+def alternating_tables(spark: SparkSession, label: str) -> Iterator[ScratchTable]:
+    """Two tables in turn, for a loop in which each result is computed from the one before."""
+    return cycle([ScratchTable(spark, label), ScratchTable(spark, label)])
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
