@@ -1,17 +1,16 @@
 """Delivered CSV files, read as text cells together with their place in the file.
 
 Files are UTF-8, plain or gzip, and quoted cells may hold commas, doubled quotes and line breaks.
-They are parsed once into a scratch table that later steps read in parallel. The unit of parsing is
-a piece, which one task reads from start to end:
-
-- Usually a file is one piece.
-- A folder named like a file counts as one file made of the pieces in it, each with the header, as
-  Spark itself writes CSV.
-- An oversized plain file is cut into pieces at line ends, once a parallel pass has shown that no
-  cell holds a line break. If it can't be cut, its records are spread out before they are converted.
+A record ends at LF or CRLF outside quotes; a bare CR is text. A folder named like a file counts as
+one file made of the parts in it, each with the header, as Spark itself writes CSV.
+
+Files of every size take the same path. They are first stored as lines, in as many pieces as Spark
+cuts them into; only gzip cannot be cut. The few lines with an odd number of quotes then show which
+lines belong together, and the records are spread over all tasks to be split into cells.
 """
 
 import csv
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,29 +18,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.errors import HeaderError
-from playtrail.functions.numbers import total
 from playtrail.operators.grouping import stack
 from playtrail.operators.joins import lookup
+from playtrail.operators.ordered import RowNumber, scan_blocks
 from playtrail.schemas import ddl
-from playtrail.session import shuffle_width
+from playtrail.session import small_table
 from playtrail.sources.filesystem import Location
 from playtrail.sources.scratch import materialize
 
-# A file of no more than this is never worth sharing between tasks.
-MIN_BYTES_TO_SHARE = 16 * 2**20
-# A cluster that grows on demand may have hardly any cores when a load begins.
-_MIN_CORES = 8
-# Records are spread out in stretches of 1,024, which compress better than single ones.
-_STRETCH_BITS = 10
+# Records are spread out in stretches of 512 lines, which compress better than single ones.
+_STRETCH_BITS = 9
 
-_DIALECT = {"encoding": "UTF-8", "escape": '"', "recursiveFileLookup": "true"}
 # Flags any wrong cell count. With a null word that isn't empty, a quoted empty cell stays text.
 _EXACT = {"columnNameOfCorruptRecord": "surplus", "nullValue": "\0"}
 _BYTE_ORDER_MARK = "\ufeff"
-_FILE_URL = "_metadata.file_path"
+_FILE = ("source_path", "source_file")
 _PIECE = ("file_url", "first_byte")
-_CELL = r'(?:(?:"[^"]*+")++|[^",]*+)'
+
+_CELL = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
+_BEGINS_INSIDE_QUOTES = rf'\A{_INSIDE_QUOTES}"(?:,{_CELL})*+\r?\z'
 
 
 @dataclass(frozen=True)
@@ -49,22 +47,31 @@ class CsvFiles:
     """The contents of some CSV files.
 
     `rows` has `source_path`, `source_file` (its last part), `row_id` (the record's number in its
-    file, from 1), the cells, and `is_malformed` for a record with the wrong number of cells.
-    `files` has `source_path`, `source_file`, `header_ok` and `rows_read`, which may be 0.
+    file, from 1), the cells, and `is_malformed` as `split_record` defines it.
+    `headers` has the same two names and `header_ok` for every part that is not empty.
     """
 
     paths: Sequence[str]
     header: Sequence[str]
     rows: DataFrame
-    files: DataFrame
+    headers: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """Per file: its names, `header_ok`, and `rows_read`, which may be 0."""
+        both = stack([self.headers, self.rows.select(*_FILE, "row_id")])
+        return both.groupBy(*_FILE).agg(
+            F.bool_and("header_ok").alias("header_ok"), F.count("row_id").alias("rows_read")
+        )
 
     def require_header(self) -> "CsvFiles":
         """Raise `HeaderError` unless every file begins with exactly the header's names."""
-        files = self.files.collect()
-        not_empty = {file.source_file for file in files}
-        faulty = [file.source_path for file in files if not file.header_ok]
-        faulty += [path for path in self.paths if _file_name(path) not in not_empty]
-        if faulty:
+        names = ((path, _file_name(path)) for path in self.paths)
+        given = small_table(self.rows.sparkSession, dict.fromkeys(_FILE, "string"), names)
+        headers = self.headers.withColumnRenamed("source_path", "found_path")
+        wrong = lookup(given, headers, ["source_file"]).where(~F.col("header_ok").eqNullSafe(True))
+        found = wrong.select(F.coalesce("found_path", "source_path")).collect()
+        if faulty := sorted({path for (path,) in found}):
             raise HeaderError(f"expected the header {','.join(self.header)} in {', '.join(faulty)}")
         return self
 
@@ -101,106 +108,124 @@ def read_csv(
     """Read the files' cells by position into the text columns `columns`.
 
     header: the names that the first record should have, if they are not `columns`.
-    exact: any wrong number of cells makes a record malformed, and a quoted empty cell is empty
-        text. Otherwise empty and missing cells are null, and only a filled surplus cell counts.
+    exact: split as `split_record` then does, and count a blank line instead of skipping it.
     convert: changes or adds columns row by row before the rows are stored, so it runs only once.
     """
-    header = header or columns
-
-    def parse(is_chosen: Column, multi_line: bool = True) -> DataFrame:
-        reader = spark.read.options(**_DIALECT, **(_EXACT if exact else {}), multiLine=multi_line)
-        chosen = reader.csv(list(paths), schema=_text_schema(columns)).where(is_chosen)
-        return _numbered(chosen, columns, header)
-
-    url, oversized = F.col(_FILE_URL), _oversized_files(spark, paths)
-    parts = [parse(~url.isin(oversized))]
-    if divisible := _without_line_breaks(spark, paths, oversized):
-        parts.append(parse(url.isin(divisible), multi_line=False))
-    if indivisible := oversized - divisible:
-        stretch = F.shiftright("serial", _STRETCH_BITS)
-        parts.append(parse(url.isin(indivisible)).repartition(shuffle_width(spark), stretch))
-    records = materialize(convert(stack(parts)), "csv-records")
-    pieces = materialize(_place_pieces(records, paths), "csv-pieces")
-
-    number_in_piece = F.col("serial") - F.col("serial_before_rows")
-    contents = records.drop(*_PIECE, "serial", "is_like_header").columns
-    rows = (
-        lookup(records, pieces, _PIECE, "inner")
-        .where(number_in_piece > 0)
-        .withColumn("row_id", F.col("rows_before") + number_in_piece)
-        .select("source_path", "source_file", "row_id", *contents)
+    lines = materialize(_read_lines(spark, paths, header or columns), "csv-lines")
+    pieces = materialize(_place_pieces(lines, paths), "csv-pieces")
+    placed = lookup(lines, pieces, _PIECE, "inner").withColumns(
+        {
+            "line_no": F.col("lines_before") + F.col("serial") - F.col("first_serial"),
+            "is_header": (F.col("first_byte") == 0) & (F.col("serial") == F.col("first_serial")),
+        }
     )
-    files = pieces.groupBy("source_path", "source_file").agg(
-        F.bool_and("header_ok").alias("header_ok"), F.sum("row_count").alias("rows_read")
+    records = _whole_records(placed).where(~F.col("is_header") & (~F.col("is_blank") | exact))
+    stretch = F.shiftright("line_no", _STRETCH_BITS)
+    numbered = scan_blocks(records, ["source_path"], ["line_no"], stretch, {"row_id": RowNumber()})
+    source_file = F.substring_index("source_path", "/", -1).alias("source_file")
+    cells = split_record(numbered, "line", columns, exact).select(
+        "source_path", source_file, "row_id", "is_malformed", *columns
     )
-    return CsvFiles(paths, header, rows, files)
-
+    headers = pieces.where(F.col("first_byte") == 0).select("source_path", source_file, "header_ok")
+    return CsvFiles(paths, header or columns, materialize(convert(cells), "csv-rows"), headers)
 
-def split_record(rows: DataFrame, record: str, columns: Sequence[str]) -> DataFrame:
-    """Add the cells and `is_malformed` of a column of CSV records, as an exact `read_csv` would."""
-    options = {"escape": _DIALECT["escape"], **_EXACT}
-    parsed = rows.withColumn("_cells", F.from_csv(record, _text_schema(columns), options))
-    is_malformed = F.isnotnull("_cells.surplus").alias("is_malformed")
-    return parsed.select(*rows.columns, *(f"_cells.{name}" for name in columns), is_malformed)
 
+def split_record(
+    rows: DataFrame, record: str, columns: Sequence[str], exact: bool = True
+) -> DataFrame:
+    """Add the cells and `is_malformed` of a column of CSV records.
 
-def _text_schema(cells: Sequence[str]) -> str:
-    return ddl(dict.fromkeys([*cells, "surplus"], "string"))
+    If `exact`, a record is malformed by any misplaced quote or wrong number of cells, and a quoted
+    empty cell is empty text. Otherwise it is so only by an unclosed quote or a filled surplus
+    cell, and empty and missing cells are null.
+    """
+    text = F.left(record, F.length(record) - F.col(record).endswith("\r").cast("int"))
+    schema = ddl(dict.fromkeys([*columns, "surplus"], "string"))
+    cells = F.from_csv(text, schema, {"escape": '"', **(_EXACT if exact else {})})
+    if exact:
+        is_broken = (text == "") | ~text.rlike(_WHOLE_RECORD)
+    else:
+        is_broken = _has_odd_quotes(F.col(record)) & text.rlike(_ENDS_INSIDE_QUOTES)
+    return rows.withColumn("_cells", cells).select(
+        *rows.columns,
+        *(f"_cells.{name}" for name in columns),
+        (F.isnotnull("_cells.surplus") | is_broken).alias("is_malformed"),
+    )
 
 
-def _oversized_files(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    """The URLs of the files with over twice a core's share of all bytes; there are few of them."""
-    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    largest, all_bytes = listing.agg(F.zeroifnull(F.max("length")), total("length")).head()
-    cores = max(spark.sparkContext.defaultParallelism, _MIN_CORES)
-    limit = max(2 * all_bytes // cores, MIN_BYTES_TO_SHARE)
-    if largest <= limit:
-        return set()
-    return {url for (url,) in listing.where(F.col("length") > limit).select(_FILE_URL).collect()}
+def _has_odd_quotes(text: Column) -> Column:
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
-def _without_line_breaks(spark: SparkSession, paths: Sequence[str], urls: set[str]) -> set[str]:
-    """Those of the files that are plain and in which every line is a whole record."""
-    plain = {url for url in urls if not url.endswith(".gz")}
-    if not plain:
-        return plain
-    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+def _read_lines(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """All lines with their piece, within which `serial` counts up without gaps."""
+    spellings = ((re.escape(name), re.escape(name.replace('"', '""'))) for name in header)
+    names = ",".join(f'(?:{plain}|"{quoted}")' for plain, quoted in spellings)
     line = F.col("value")
-    # Read by line, a record of nothing but white space would be skipped rather than counted.
-    is_doubtful = (line.contains('"') & ~line.rlike(_WHOLE_RECORD)) | line.rlike(r"\A[\x00- ]+\z")
-    doubtful = lines.where(F.col(_FILE_URL).isin(plain) & is_doubtful).select(_FILE_URL)
-    return plain - {url for (url,) in doubtful.distinct().collect()}
-
-
-def _numbered(records: DataFrame, columns: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """Freshly parsed records with their piece, within which `serial` counts up without gaps."""
-    names = F.array(F.btrim(columns[0], F.lit(_BYTE_ORDER_MARK)), *columns[1:], "surplus")
-    return records.select(
-        F.col(_FILE_URL).alias("file_url"),
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_url"),
         F.col("_metadata.file_block_start").alias("first_byte"),
         F.monotonically_increasing_id().alias("serial"),
-        (names == F.lit([*header, None])).alias("is_like_header"),
-        F.isnotnull("surplus").alias("is_malformed"),
-        *columns,
+        line.rlike(rf"\A{_BYTE_ORDER_MARK}?{names}\r?\z").alias("is_like_header"),
+        line.isin("", "\r").alias("is_blank"),
+        _has_odd_quotes(line).alias("has_odd_quotes"),
+        line.alias("line"),
     )
 
 
-def _place_pieces(records: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Per piece: its header, its rows, the file it belongs to, and that file's rows before it."""
-    has_header = F.col("first_byte") == 0
+def _place_pieces(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Per piece: whether it begins with the header, its file, and that file's lines before it."""
     first_like_header = F.min(F.when(F.col("is_like_header"), F.col("serial")))
-    pieces = records.groupBy(*_PIECE).agg(
-        (F.min("serial") - 1 + has_header.cast("int")).alias("serial_before_rows"),
-        (~has_header | F.min("serial").eqNullSafe(first_like_header)).alias("header_ok"),
-        (F.count("*") - has_header.cast("int")).alias("row_count"),
+    pieces = lines.groupBy(*_PIECE).agg(
+        F.min("serial").alias("first_serial"),
+        F.min("serial").eqNullSafe(first_like_header).alias("header_ok"),
+        F.count("*").alias("line_count"),
     )
     in_file = Window.partitionBy("source_path").orderBy(*_PIECE)
-    return pieces.withColumn("source_path", _owning_path(records.sparkSession, paths)).withColumns(
+    owned = pieces.withColumn("source_path", _owning_path(lines.sparkSession, paths))
+    return owned.withColumn("lines_before", F.sum("line_count").over(in_file) - F.col("line_count"))
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """One `line` per record, under the `line_no` at which it begins."""
+    place = ["source_path", "line_no"]
+    members = materialize(_lines_of_long_records(lines), "csv-line-breaks")
+    lines = lines.select(*place, "is_header", "is_blank", "line")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    joined = (
+        lookup(lines, members, place, "inner")
+        .groupBy("source_path", "first_line_no")
+        .agg(F.bool_or("is_header"), F.lit(False), F.array_join(in_order, "\n"))
+    )
+    return lookup(lines, members, place, "left_anti").union(joined)
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """The lines of the records that have several, each with its record's `first_line_no`.
+
+    Such a record runs from one line with an odd number of quotes to the next. If that one cannot
+    close it, the lines stay apart, so a stray quote does not swallow the records after it.
+    """
+    odd = lines.where("has_odd_quotes").select(
+        "source_path",
+        "file_url",
+        "line_no",
+        F.col("line").rlike(_ENDS_INSIDE_QUOTES).alias("can_open"),
+        F.col("line").rlike(_BEGINS_INSIDE_QUOTES).alias("can_close"),
+    )
+    in_file = Window.partitionBy("file_url").orderBy("line_no")
+    fitted = odd.withColumns(
         {
-            "source_file": F.substring_index("source_path", "/", -1),
-            "rows_before": F.sum("row_count").over(in_file) - F.col("row_count"),
+            "turn": F.row_number().over(in_file),
+            "fits": F.col("can_close") & F.lag("can_open", 1, False).over(in_file),
+            "first_line_no": F.lag("line_no").over(in_file),
         }
     )
+    # A line that closes a record opens none, so in a run of fitting lines every other one closes.
+    run_start = F.max(F.when(~F.col("fits"), F.col("turn"))).over(in_file)
+    closing = fitted.withColumn("closes", (F.col("turn") - run_start) % 2 == 1).where("closes")
+    line_no = F.explode(F.sequence("first_line_no", "line_no")).alias("line_no")
+    return closing.select("source_path", "first_line_no", line_no)
 
 
 def _owning_path(spark: SparkSession, paths: Sequence[str]) -> Column:

@@ -1,8 +1,10 @@
 from decimal import Decimal
 
-from playtrail.ingest.summaries import load_summary_files
+import pytest
+
+from playtrail.ingest.summaries import load_summary_files, load_summary_lines
 from playtrail.schemas import ENGAGEMENT, HEATMAP
-from tests.support import rows, write_text
+from tests.support import day, input_frame, rows, values, write_text
 
 
 def deliver(folder, name, *lines):
@@ -26,6 +28,25 @@ def test_faulty_deliveries_leave_the_previous_table(spark, tmp_path, warehouse,
     ]
 
 
+@pytest.mark.parametrize(
+    ("table", "form"),
+    [(HEATMAP, "3,{},,0,1,{}"), (ENGAGEMENT, "1,3,{},,,,,,,{}")],
+    ids=["heatmap", "engagement"],
+)
+def test_files_and_lines_are_refused_for_the_same_broken_records(
+    spark, tmp_path, warehouse, table, form
+):
+    # Made-up faults: a blank line, an unclosed quote, and text after a closing quote.
+    records = [form.format("kept", "t"), "", form.format("", '"t'), form.format('"a"b', "t")]
+    paths = [deliver(tmp_path, number, record, "") for number, record in enumerate(records)]
+    dated = [(day(number), f"{table.name}.csv", record) for number, record in enumerate(records)]
+    lines = input_frame(spark, "summary_csv_lines", "delivered_on source_file csv_line", dated)
+    for load, given in ((load_summary_files, (spark, paths)), (load_summary_lines, (lines,))):
+        verdicts = load(*given, table, warehouse)
+        assert rows(verdicts, "row_count", "is_valid") == [(1, False)] * 3 + [(1, True)]
+        assert values(warehouse.read(table), "movie_title") == ["kept"]
+
+
 def test_the_last_valid_delivery_wins_even_if_it_is_empty(spark, tmp_path, warehouse):
     paths = [
         deliver(tmp_path, "b", "1,2,,,3,0.99995,,4.25,true,"),

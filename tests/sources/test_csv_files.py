@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtrail.errors import HeaderError
-from playtrail.sources import csv_files
 from playtrail.sources.csv_files import find_csv, find_files, read_csv
 from tests.support import rows, write_csv, write_text
 
@@ -15,14 +14,15 @@ def read_all(spark, folder, **options):
     return read_csv(spark, find_csv(spark, str(folder), "*"), NAMES, **options)
 
 
-def test_any_text_survives_in_file_order(spark, tmp_path):
+def test_any_text_survives_in_file_order(spark, tmp_path, set_conf):
     rng = random.Random(1)
     # Made-up cells, drawn from the characters that CSV readers trip over.
-    alphabet = ['"', '""', ",", "\n", "\\", " ", "#", "\t", "x", "한", "😀", "null"]
+    alphabet = ['"', '""', ",", "\n", "\r", "\\", " ", "#", "\t", "x", "한", "😀", "null"]
     records = [
         ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in NAMES] for _ in range(400)
     ]
     write_csv(tmp_path / "plain +1.csv", NAMES, records)
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
     write_csv(tmp_path / "packed.csv.gz", NAMES, records, line_end="\r\n")
 
     files = read_all(spark, tmp_path)
@@ -34,6 +34,30 @@ def test_any_text_survives_in_file_order(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("repeats", [1, 1000], ids=["whole", "cut"])
+def test_records_end_alike_in_files_of_any_size_and_packing(spark, tmp_path, set_conf, repeats):
+    cases = [
+        ("a,b\r\n", "1,x\n2,y\n3,z\r\n", ["x", "y", "z"]),
+        ("a,b\n", "1,x\r\n\n2,y\n", ["x", "y"]),
+        ("a,b\n", "1,x\ry\n2,z\n", ["x\ry", "z"]),
+        ("a,b\n", '1,"\r\n\n2,y\n"\r\n2,"z\r"\n', ["\r\n\n2,y\n", "z\r"]),
+    ]
+    expected = []
+    for number, (header, body, cells) in enumerate(cases):
+        for name in (f"{number}.csv", f"{number}.csv.gz"):
+            write_text(tmp_path / name, header + body * repeats)
+            records = [(str(n), cell) for n, cell in enumerate(cells, start=1)] * repeats
+            expected += [(name, n, False, *record) for n, record in enumerate(records, start=1)]
+    set_conf("spark.sql.files.maxPartitionBytes", 5003)
+    assert rows(read_all(spark, tmp_path).require_header().rows.drop("source_path")) == expected
+
+
+def test_a_stray_quote_swallows_no_other_record(spark, tmp_path):
+    write_text(tmp_path / "file.csv", 'a,b\n1,"open\n2,y\n3,12" disc\n4,"x\ny"\n')
+    found = rows(read_all(spark, tmp_path).rows, "a", "is_malformed")
+    assert found == [("1", True), ("2", False), ("3", False), ("4", False)]
+
+
 def test_a_folder_of_pieces_counts_as_one_file(spark, tmp_path):
     for piece, cells in enumerate(["xy", "", "z"]):
         write_csv(tmp_path / "big.csv" / f"part-{piece}.csv", NAMES, [[cell, ""] for cell in cells])
@@ -47,10 +71,7 @@ def test_a_folder_of_pieces_counts_as_one_file(spark, tmp_path):
     [("big +1.csv", 'a, "b"'), ("big.csv", "two\nlines"), ("big.csv.gz", "packed")],
     ids=["cut at line ends", "line breaks", "gzip"],
 )
-def test_an_oversized_file_is_shared_and_keeps_its_order(
-    spark, tmp_path, monkeypatch, set_conf, name, cell
-):
-    monkeypatch.setattr(csv_files, "MIN_BYTES_TO_SHARE", 100)
+def test_an_oversized_file_is_shared_and_keeps_its_order(spark, tmp_path, set_conf, name, cell):
     set_conf("spark.sql.files.maxPartitionBytes", 20_000)
     records = [[str(number), cell] for number in range(1, 6001)]
     write_csv(tmp_path / name, NAMES, records)
