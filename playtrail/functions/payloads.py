@@ -25,18 +25,35 @@ def parse_json(payload: str, schema: StructType | str) -> Column:
 
     A mistyped field is null while the others survive; a broken payload gives nulls throughout.
     """
-    return F.from_json(F.when(_is_closed(payload), F.col(payload)), schema, _STRICT_JSON)
+    return F.from_json(F.when(_is_one_object(payload), F.col(payload)), schema, _STRICT_JSON)
 
 
 def parse_any_json(payload: str) -> Column:
     """A text column read as a variant of whatever JSON it holds; null if it is broken."""
-    is_broken_object = F.btrim(payload, F.lit(_JSON_SPACE)).startswith("{") & ~_is_closed(payload)
-    return F.try_parse_json(F.when(~is_broken_object, F.col(payload)))
+    text = F.btrim(payload, F.lit(_JSON_SPACE))
+    is_whole = F.when(text.startswith("{"), _is_one_object(payload)).otherwise(_is_one_value(text))
+    return F.try_parse_json(F.when(is_whole, F.col(payload)))
 
 
-def _is_closed(payload: str) -> Column:
+def is_json_object(payload: str) -> Column:
+    """Whether a text column holds one JSON object and nothing else; never null."""
+    return F.json_object_keys(F.when(_is_one_object(payload), F.col(payload))).isNotNull()
+
+
+def _is_one_object(payload: str) -> Column:
     """Spark alone would overlook text after an object, and throw an exception per cut payload."""
-    return F.btrim(payload, F.lit(_JSON_SPACE)).endswith("}")
+    text = F.btrim(payload, F.lit(_JSON_SPACE))
+    # Nothing can follow an object whose only closing brace comes last, as in most payloads.
+    is_flat = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    is_braced = text.startswith("{") & text.endswith("}")
+    return F.when(~is_braced, False).when(is_flat, True).otherwise(_is_one_value(text))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing follows the first JSON value: only then can both `]` and `}` come next."""
+    in_array = F.concat(F.lit("["), text, F.lit("]"))
+    in_object = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return (F.json_array_length(in_array) == 1) & F.json_object_keys(in_object).isNotNull()
 
 
 def typed_payload(columns: Sequence[str]) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.cells import epoch_micros, iso_micros, micros_as_time
 from playtrail.functions.clock import from_epoch
 from playtrail.functions.evaluation import computed_once, with_single_evaluation
-from playtrail.functions.payloads import parse_json
+from playtrail.functions.payloads import is_json_object, parse_json
 from playtrail.schemas import EVENT_COLUMNS, SHORT_EVENT_COLUMNS, ddl
 from playtrail.sources.dataset import read_input
 
@@ -86,7 +86,7 @@ def refusal_reason() -> Column:
     """Why a decoded message cannot be tied to a user, a movie and a time; null if it can."""
     needed = ("user_id", "movie_id", "event_time")
     lacking = F.coalesce(*(F.when(F.isnull(name), f"no usable {name}") for name in needed))
-    is_object = F.json_object_keys("payload").isNotNull()
+    is_object = is_json_object("payload")
     return F.when(lacking.isNull() | is_object, lacking).otherwise("not a JSON object")
 
 
