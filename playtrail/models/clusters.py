@@ -1,19 +1,19 @@
 """Dividing viewers into taste groups by k-means on the shares of the genres that they watch."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from playtrail.operators.joins import lookup
+from playtrail.operators.ordered import numbered
 from playtrail.schemas import Table
 from playtrail.sources.dataset import read_input
-from playtrail.sources.scratch import materialize
+from playtrail.sources.scratch import ScratchTable, materialize
 from playtrail.sources.warehouse import Warehouse
 
 CLUSTERS = 6
-# Up to this many genres each get a dimension of their own; more than that are hashed into them.
-MAX_DIMENSIONS = 256
 
 TASTE_CLUSTERS = Table(
     "taste_clusters",
@@ -22,34 +22,35 @@ TASTE_CLUSTERS = Table(
 )
 
 
-def _dimension_of_genre(genre_counts: DataFrame) -> tuple[Column, int]:
-    """The dimension that a row's `genre` counts for, and the number of dimensions."""
-    found = genre_counts.select("genre").distinct().head(MAX_DIMENSIONS + 1)
-    if len(found) > MAX_DIMENSIONS:
-        return F.pmod(F.xxhash64("genre"), F.lit(MAX_DIMENSIONS)), MAX_DIMENSIONS
-    genres = F.lit(sorted(row.genre for row in found)).cast("array<string>")
-    return F.array_position(genres, F.col("genre")) - 1, max(len(found), 1)
-
-
 def viewer_profiles(genre_counts: DataFrame) -> DataFrame:
-    """Per user: `event_count`, `top_genre`, and as `shares` their part of each dimension."""
-    dimension, dimensions = _dimension_of_genre(genre_counts)
+    """Per user: `event_count`, `top_genre`, and their share of each genre as `features`.
+
+    Every genre has a dimension of its own. The vectors are sparse, so their size follows the
+    genres that the user watches and not those that exist.
+    """
+    genres = numbered(genre_counts.select("genre").distinct(), ["genre"], "dimension")
+    genres = materialize(genres, "genres")
     favourite = F.struct((-F.col("events")).alias("rarity"), "genre")
+    count = F.struct((F.col("dimension") - 1).cast("int").alias("dimension"), "events")
     users = (
-        genre_counts.groupBy("user_id", dimension.cast("int").alias("dimension"))
-        .agg(F.sum("events").alias("events"), F.min(favourite).alias("favourite"))
+        lookup(genre_counts, genres, ["genre"], "inner")
         .groupBy("user_id")
         .agg(
             F.sum("events").alias("event_count"),
-            F.min("favourite")["genre"].alias("top_genre"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "events"))).alias("counts"),
+            F.min(favourite)["genre"].alias("top_genre"),
+            F.sort_array(F.collect_list(count)).alias("counts"),
         )
     )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda at: F.coalesce(F.try_element_at("counts", at), F.lit(0)) / F.col("event_count"),
+    # This is how MLlib stores a sparse vector, and so it can be read back as one.
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(genres.count()).alias("size"),
+        F.col("counts.dimension").alias("indices"),
+        F.transform("counts.events", lambda events: events / F.col("event_count")).alias("values"),
     )
-    return users.select("user_id", "event_count", "top_genre", shares.alias("shares"))
+    schema = StructType([*users.drop("counts").schema, StructField("features", VectorUDT())])
+    profiles = users.withColumn("features", sparse).drop("counts")
+    return ScratchTable(users.sparkSession, "viewer-profiles").fill(profiles, schema)
 
 
 def cluster_viewers(
@@ -61,15 +62,14 @@ def cluster_viewers(
     """
     counted = events.where(F.isnotnull("genre")).groupBy("user_id", "genre")
     genre_counts = materialize(counted.agg(F.count("*").alias("events")), "genre-counts")
-    profiles = materialize(viewer_profiles(genre_counts), "viewer-profiles")
+    profiles = viewer_profiles(genre_counts)
 
     if profiles.isEmpty():
         viewers = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector("shares"))
         # The block solver fails when there are fewer distinct profiles than clusters.
         k_means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row")
-        viewers = k_means.setPredictionCol("cluster_id").fit(points).transform(points)
+        viewers = k_means.setPredictionCol("cluster_id").fit(profiles).transform(profiles)
     viewers = viewers.select("user_id", "event_count", "top_genre", "cluster_id")
     warehouse.replace(TASTE_CLUSTERS, describe_clusters(viewers, genre_counts))
     return viewers

@@ -133,13 +133,24 @@ def test_viewers_lie_nearest_to_their_own_clusters_mean(spark, warehouse, medium
 
 
 def test_equal_tastes_share_a_cluster_among_very_many_genres(spark, warehouse):
-    genres = [f"genre {number}" for number in range(2 * clusters.MAX_DIMENSIONS)]
+    genres = [f"genre {number}" for number in range(512)]
     watches = [(user, genre) for user in (1, 2) for genre in genres] + [(3, genres[0]), (4, None)]
     found = clusters.cluster_viewers(log_frame(spark, "user_id genre", watches), warehouse)
     first, second, third = (cluster for _, cluster in rows(found, "user_id", "cluster_id"))
     assert first == second != third
 
 
+def test_hundreds_of_genres_each_keep_their_own_dimension(spark, warehouse):
+    tastes = [(user, f"main {user % 6}") for user in range(600) for _ in range(9)]
+    events = log_frame(spark, "user_id genre", tastes + [(n, f"niche {n}") for n in range(600)])
+    counts = events.groupBy("user_id", "genre").agg(F.count("*").alias("events"))
+    profiles = clusters.viewer_profiles(counts).collect()
+    assert len({place for user in profiles for place in user.features.indices}) == 606
+
+    found = set(rows(clusters.cluster_viewers(events, warehouse), "top_genre", "cluster_id"))
+    assert sorted(cluster for _, cluster in found) == list(range(6))
+
+
 def test_planted_misbehaviour_stands_out_with_its_cause(spark, warehouse, medium_dataset):
     # Three made-up accounts are added to ordinary viewers.
     names = "user_id event_timestamp event_type movie_id device position_sec"
