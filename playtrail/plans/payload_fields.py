@@ -4,10 +4,12 @@ Decoders turn a renamed or retyped field into a quiet null. This profile shows s
 field that begins or ends at some time, and gives the paths needed to map an unknown platform.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.functions.evaluation import with_single_evaluation
+from playtrail.functions.evaluation import computed_once, with_single_evaluation
 from playtrail.functions.payloads import parse_any_json
 from playtrail.operators.grouping import stack
 from playtrail.operators.joins import lookup
@@ -37,29 +39,59 @@ def _json_type(spark_type: Column) -> Column:
     return json_type.otherwise("number")
 
 
-def _with_members(path: Column, value: Column, depth: int) -> Column:
-    """An array of a JSON `value` and of all that lies up to `depth` objects deep inside it."""
-    itself = F.array(F.struct(path.alias("path"), F.schema_of_variant(value).alias("spark_type")))
-    if depth <= 0:
-        return itself
-    members = F.transform(
-        F.map_entries(value.try_cast("map<string, variant>")),
-        lambda entry: _with_members(F.concat_ws(".", path, entry.key), entry.value, depth - 1),
+def _field(path: Column, value: Column) -> Column:
+    json_type = computed_once(F.schema_of_variant(value), _json_type)
+    return F.struct(path.alias("path"), json_type.alias("json_type"), value.alias("value"))
+
+
+def _members(field: Column) -> Column:
+    """The fields directly inside an object or an array."""
+    named = F.transform(
+        F.map_entries(field["value"].try_cast("map<string, variant>")),
+        lambda entry: _field(F.concat_ws(".", field["path"], entry.key), entry.value),
     )
-    return F.concat(itself, F.coalesce(F.flatten(members), F.array()))
+    listed = F.transform(
+        field["value"].try_cast("array<variant>"),
+        lambda element: _field(F.concat(field["path"], F.lit("[]")), element),
+    )
+    return F.coalesce(named, listed)
+
+
+def _containers(fields: Column) -> Column:
+    return F.filter(fields, lambda field: field["json_type"].isin("object", "array"))
+
+
+def _levels(messages: DataFrame) -> Iterator[DataFrame]:
+    """For each depth, the payloads that reach it, with their distinct `<type>:<path>` there."""
+    rows = with_single_evaluation(messages, "body", parse_any_json("payload"))
+    fields, found = F.col("fields"), F.array(_field(F.lit(ROOT), F.col("body")))
+    names = F.transform(fields, lambda field: F.concat_ws(":", field["json_type"], field["path"]))
+    while True:
+        level = with_single_evaluation(rows, "fields", found).select(
+            "sender",
+            "received_at",
+            F.array_distinct(names).alias("names"),
+            _containers(fields).alias("containers"),
+        )
+        level = materialize(level, "payload-level")
+        yield level.select("sender", "received_at", F.explode("names").alias("name"))
+        rows = level.where(F.size("containers") > 0)
+        if rows.isEmpty():
+            return
+        found = F.flatten(F.transform("containers", _members))
 
 
-def payload_field_profile(messages: DataFrame, depth: int = 2) -> DataFrame:
+def payload_field_profile(messages: DataFrame) -> DataFrame:
     """Per `sender`, field `path` and `json_type`: its payloads, their share, and when they came.
 
     Every payload counts under the path `ROOT`, as `broken` if it isn't JSON or repeats a name.
-    Objects are looked into down to `depth`; deeper ones and arrays count as a whole.
+    Objects and arrays are entered to any depth. All elements of an array share its path with `[]`
+    added, and a payload counts once however many of them it has.
     """
-    parsed = with_single_evaluation(messages, "body", parse_any_json("payload"))
-    found = F.inline_outer(_with_members(F.lit(ROOT), F.col("body"), depth))
+    name = F.split("name", ":", 2)
     fields = (
-        parsed.select("sender", "received_at", found)
-        .groupBy("sender", "path", _json_type(F.col("spark_type")).alias("json_type"))
+        stack(_levels(messages))
+        .groupBy("sender", name[1].alias("path"), name[0].alias("json_type"))
         .agg(
             F.count("*").alias("payload_count"),
             F.min("received_at").alias("first_seen"),
@@ -73,8 +105,8 @@ def payload_field_profile(messages: DataFrame, depth: int = 2) -> DataFrame:
     return lookup(fields, totals, ["sender"]).select(*fields.columns, share)
 
 
-def run_payload_field_profile(spark: SparkSession, data_dir: str, depth: int = 2) -> DataFrame:
+def run_payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notice when the event topic or a platform adds, drops or retypes a field."""
     own = read_input(spark, data_dir, "topic_messages").withColumn("platform", F.lit(OWN_TOPIC))
     messages = stack([own, read_input(spark, data_dir, "platform_events")])
-    return payload_field_profile(messages.withColumnRenamed("platform", "sender"), depth)
+    return payload_field_profile(messages.withColumnRenamed("platform", "sender"))

@@ -3,8 +3,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from playtrail.plans.payload_fields import OWN_TOPIC, ROOT, run_payload_field_profile
-from tests.support import in_order, rows, sql_rows
+from playtrail.plans.payload_fields import (
+    OWN_TOPIC,
+    ROOT,
+    payload_field_profile,
+    run_payload_field_profile,
+)
+from tests.support import in_order, input_frame, rows, sql_rows
 
 TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
@@ -15,12 +20,14 @@ def unique_names(members):
     return dict(members)
 
 
-def fields_of(value, path, depth):
+def fields_of(value, path):
     is_integer = type(value) is int and -(2**63) <= value < 2**63
     yield path, TYPES.get(type(value), "integer" if is_integer else "number")
-    if depth and isinstance(value, dict):
+    if isinstance(value, dict):
         for name, member in value.items():
-            yield from fields_of(member, f"{path}.{name}", depth - 1)
+            yield from fields_of(member, f"{path}.{name}")
+    if isinstance(value, list):
+        yield from {field for element in value for field in fields_of(element, f"{path}[]")}
 
 
 def fields_in(payload):
@@ -28,7 +35,20 @@ def fields_in(payload):
         value = json.loads(payload or "", object_pairs_hook=unique_names, parse_constant=int)
     except ValueError:
         return [(ROOT, "broken")]
-    return fields_of(value, ROOT, depth=2)
+    return fields_of(value, ROOT)
+
+
+def test_fields_are_found_at_any_depth_and_inside_arrays(spark):
+    payload = '{"a": {"b": [{"c": {"who": 1}}, {"c": {"who": 2}}, null]}}'
+    events = input_frame(spark, "platform_events", "payload", [(payload,)])
+    profile = payload_field_profile(events.withColumnRenamed("platform", "sender"))
+    assert rows(profile, "path", "json_type", "payload_count")[2:] == [
+        ("$.a.b", "array", 1),
+        ("$.a.b[]", "null", 1),
+        ("$.a.b[]", "object", 1),
+        ("$.a.b[].c", "object", 1),
+        ("$.a.b[].c.who", "integer", 1),
+    ]
 
 
 @pytest.mark.parametrize("dataset", ["small_dataset", "awkward_dataset"])
