@@ -37,11 +37,19 @@ def by_date(column: str, of_time: str | None = None) -> Partitioning:
     return Partitioning(column, "date", (lambda: utc_date(of_time)) if of_time else None)
 
 
+def by_bucket(column: str, buckets: int) -> Partitioning:
+    """Divide by a hash of one column. The number of buckets is fixed once the table is written."""
+    return Partitioning("bucket", "int", lambda: F.pmod(F.hash(column), F.lit(buckets)))
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. Files enforce no constraints, so jobs check `key` and `required`.
 
     Each file is sorted by `clustering`, which lets lookups on those columns skip most of it.
+    A database enforces the constraints itself and keeps `indexes`. Its primary key is `id_column`
+    or else the key, if all of that is required. `is_referenced` tells that foreign keys may point
+    to the table.
     """
 
     name: str
@@ -50,6 +58,9 @@ class Table:
     required: tuple[str, ...] = ()
     partitioning: Partitioning = WHOLE
     clustering: tuple[str, ...] = ()
+    id_column: str | None = None
+    indexes: tuple[tuple[str, ...], ...] = ()
+    is_referenced: bool = False
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns out of `rows`, in its order and with its types."""
@@ -120,6 +131,7 @@ EVENTS = Table(
     required=("event_id", "user_id", "movie_id", "session_id", "event_type", "event_timestamp"),
     partitioning=by_date("event_date", of_time="event_timestamp"),
     clustering=PAIR,
+    indexes=(("user_id",), ("movie_id",), ("session_id",), ("event_timestamp",)),
 )
 
 MOVIES = Table(
@@ -127,6 +139,7 @@ MOVIES = Table(
     {"movie_id": "bigint", "title": "string", "genres": "string", "genre_list": "array<string>"},
     key=("movie_id",),
     required=("movie_id", "title"),
+    is_referenced=True,
 )
 
 MOVIE_LINKS = Table(
@@ -147,12 +160,14 @@ TAGS = Table(
     "tags",
     {"user_id": "bigint", "movie_id": "bigint", "tag": "string", "tagged_at": "timestamp"},
     required=("user_id", "movie_id", "tag", "tagged_at"),
+    indexes=(("movie_id",),),
 )
 
 RATINGS = Table(
     "ratings_raw",
     {"user_id": "bigint", "movie_id": "bigint", "rating": "decimal(2,1)", "rated_at": "timestamp"},
     required=("user_id", "movie_id", "rating", "rated_at"),
+    indexes=(("movie_id",),),
 )
 
 SESSIONS_STAGING = Table(
@@ -172,6 +187,8 @@ SESSIONS = Table(
     required=("session_id", *SESSION_COLUMNS),
     partitioning=by_date("start_date", of_time="start_ts"),
     clustering=PAIR,
+    id_column="session_id",
+    indexes=(("user_id",), ("movie_id",), ("start_ts",)),
 )
 
 HEATMAP = Table(

@@ -7,7 +7,7 @@ change is therefore made whole or not at all, and readers never see half of it.
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +57,45 @@ class _Transaction:
 
     def copy(self, work: str, table: Table) -> None:
         """Add the rows of a work table to `table`."""
-        columns = ", ".join(map(self.quoted, table.columns))
+        columns = self._listed(table.columns)
         self.run(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {work}")
 
+    def merge(self, work: str, table: Table) -> None:
+        """Update the rows of `table` that a work table has too, in place, and add the others."""
+        names = {column: self.quoted(column) for column in table.columns}
+        same_key = " AND ".join(f"t.{names[column]} = w.{names[column]}" for column in table.key)
+        others = (name for column, name in names.items() if column not in table.key)
+        changes = ", ".join(f"{name} = w.{name}" for name in others)
+        values = ", ".join(f"w.{name}" for name in names.values())
+        self.run(
+            f"MERGE INTO {table.name} t USING {work} w ON {same_key} "
+            f"WHEN MATCHED THEN UPDATE SET {changes} "
+            f"WHEN NOT MATCHED THEN INSERT ({self._listed(table.columns)}) VALUES ({values})"
+        )
+
+    def create_like(self, model: str, table: Table) -> None:
+        """Create `table` with the columns of another, and with its constraints and indexes."""
+        self.run(f"CREATE TABLE {table.name} AS SELECT * FROM {model} WITH NO DATA")
+        for column in map(self.quoted, table.required):
+            self.run(f"ALTER TABLE {table.name} ALTER COLUMN {column} SET NOT NULL")
+        key = (table.id_column,) if table.id_column else table.key
+        if key and set(key) <= set(table.required):
+            self.run(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({self._listed(key)})")
+        for columns in table.indexes:
+            name = "_".join([table.name, "by", *columns])
+            self.run(f"CREATE INDEX {name} ON {table.name} ({self._listed(columns)})")
+
+    def _listed(self, columns: Iterable[str]) -> str:
+        return ", ".join(map(self.quoted, columns))
+
 
 class Database:
     """The tables behind one JDBC URL. Its user must be allowed to create and drop tables.
 
     `options` are Spark's JDBC options, such as `driver`, `user`, `password`, `batchsize` and
-    `numPartitions`, which limits the number of connections. Missing tables are created. To replace
-    a table that foreign keys point to, set `cascadeTruncate`; to read a large one in parallel, set
-    `partitionColumn` and its bounds.
+    `numPartitions`, which limits the number of connections. Missing tables are created with
+    their keys and indexes. To read a large table in parallel, set `partitionColumn` and its bounds.
+    Upserts need `MERGE`, which PostgreSQL has from version 15.
     """
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
@@ -76,7 +104,12 @@ class Database:
 
     def create(self, table: Table) -> None:
         """Create the table, unless it exists."""
-        self._create(table.name, table, "ignore")
+        with self._transaction() as transaction:
+            if transaction.has_table(table.name):
+                return
+        # Spark chooses the column types; the table and its constraints then appear together.
+        with self._empty_table(table) as model, self._transaction() as transaction:
+            transaction.create_like(model, table)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows."""
@@ -90,13 +123,22 @@ class Database:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's rows, keeping its indexes and grants.
 
-        This is atomic where `TRUNCATE` can be rolled back, as in PostgreSQL but not in MySQL.
+        This is atomic where `TRUNCATE` can be rolled back, as in PostgreSQL. A table that others
+        refer to is upserted instead, so that their rows neither block the load nor go with it.
         """
+        if table.is_referenced:
+            self.upsert(table, rows)
+            return
         cascade = " CASCADE" if self._options.get("cascadeTruncate") == "true" else ""
         with self._work_table(table, rows) as work, self._transaction() as transaction:
             transaction.run(f"TRUNCATE TABLE {table.name}{cascade}")
             transaction.copy(work, table)
 
+    def store(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the table by `rows` and return it as stored."""
+        self.replace(table, rows)
+        return self.read(table)
+
     def replace_dates(self, table: Table, rows: DataFrame, dates: DateRange) -> None:
         """Replace some dates of a table divided by one of its date columns, and no others."""
         date = table.partitioning.column
@@ -121,21 +163,22 @@ class Database:
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert `rows`, which replace stored rows with the same key. Keys must not be null."""
         with self._work_table(table, rows) as work, self._transaction() as transaction:
-            key = map(transaction.quoted, table.key)
-            same_key = " AND ".join(f"{work}.{column} = {table.name}.{column}" for column in key)
-            transaction.run(
-                f"DELETE FROM {table.name} WHERE EXISTS (SELECT 1 FROM {work} WHERE {same_key})"
-            )
-            transaction.copy(work, table)
+            transaction.merge(work, table)
 
     @contextmanager
     def _work_table(self, table: Table, rows: DataFrame) -> Iterator[str]:
         """The name of a new table that holds `rows` for the length of a block."""
-        rows, work = table.conform(rows), f"{table.name}_{uuid.uuid4().hex[:12]}"
         self.create(table)
-        self._create(work, table, "errorifexists")
+        with self._empty_table(table) as work:
+            self._fill(work, table.conform(rows))
+            yield work
+
+    @contextmanager
+    def _empty_table(self, table: Table) -> Iterator[str]:
+        """The name of a new table with the columns of `table`, for the length of a block."""
+        work = f"{table.name}_{uuid.uuid4().hex[:12]}"
+        self._create(work, table)
         try:
-            self._fill(work, rows)
             yield work
         finally:
             with self._transaction() as transaction:
@@ -178,8 +221,8 @@ class Database:
         }
         return self.spark.read.format("jdbc").options(**options, query=query).load().head()[0]
 
-    def _create(self, name: str, table: Table, mode: str) -> None:
-        writer = small_table(self.spark, table.columns).write.format("jdbc").mode(mode)
+    def _create(self, name: str, table: Table) -> None:
+        writer = small_table(self.spark, table.columns).write.format("jdbc")
         if text_keys := [column for column in table.key if table.columns[column] == "string"]:
             key_types = ddl(dict.fromkeys(text_keys, _TEXT_KEY_TYPE))
             writer = writer.option("createTableColumnTypes", key_types)

@@ -1,5 +1,6 @@
 """JDBC is tested on Derby, which ships with Spark and runs inside its process without a server."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -7,7 +8,14 @@ from py4j.protocol import Py4JJavaError
 
 from playtrail.errors import InputError
 from playtrail.functions.clock import DateRange
-from playtrail.schemas import DAILY_GENRE_TREND, DAILY_MOVIE_RANKING, SESSIONS_STAGING
+from playtrail.schemas import (
+    DAILY_GENRE_TREND,
+    DAILY_MOVIE_RANKING,
+    MOVIE_LINKS,
+    MOVIES,
+    SESSIONS,
+    SESSIONS_STAGING,
+)
 from playtrail.sources.database import Database
 from playtrail.streaming.runner import StreamSettings
 from playtrail.streaming.sessions import start_session_staging
@@ -26,7 +34,7 @@ def database(spark, database_url):
 @pytest.fixture
 def ranking(spark):
     """Rows of the ranking from a day's number, a movie and its rank."""
-    return lambda *entries: frame(spark, RANKING.columns, [(day(n), *rest) for n, *rest in entries])
+    return lambda *given: frame(spark, RANKING.columns, [(day(n), *rest, 1) for n, *rest in given])
 
 
 def test_batches_are_appended_and_a_replacement_starts_afresh(spark, database):
@@ -94,5 +102,29 @@ def test_rows_that_a_retried_task_commits_again_are_stored_once(database, rankin
             write(name, written, retries.pop())
 
     monkeypatch.setattr(database, "_write", write_with_one_retry)
-    database.append_batch(RANKING, ranking((1, 1, 1), (1, 1, 1)), "first")
+    database.append_batch(replace(RANKING, key=()), ranking((1, 1, 1), (1, 1, 1)), "first")
     assert not retries and database.count(RANKING) == 2
+
+
+def test_a_created_table_has_its_key_required_columns_and_indexes(spark, database_url, database):
+    # Derby has no arrays.
+    columns = {name: kind for name, kind in SESSIONS.columns.items() if name != "genre_list"}
+    table, sound = replace(SESSIONS, columns=columns), (7, 1, 1, 0, 0, 1, False)
+    database.upsert(table, frame(spark, columns, [sound]))
+    for unfit, fault in [((7, 2, *sound[2:]), "duplicate key"), ((8, 2, 1, 0), "NULL value")]:
+        with pytest.raises(Py4JJavaError, match=fault):
+            database.upsert(table, frame(spark, columns, [unfit]))
+    indexes = spark.read.jdbc(database_url, "(SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES) c")
+    expected = {f"SESSIONS_BY_{column}" for column in ("USER_ID", "MOVIE_ID", "START_TS")}
+    assert expected <= set(values(indexes, "CONGLOMERATENAME"))
+
+
+def test_movies_are_reloaded_under_foreign_keys(spark, database):
+    movies = replace(MOVIES, columns={"movie_id": "bigint", "title": "string"})
+    database.replace(movies, frame(spark, movies.columns, [(1, "old")]))
+    database.replace(MOVIE_LINKS, frame(spark, MOVIE_LINKS.columns, [(1,)]))
+    with database._transaction() as transaction:
+        transaction.run('ALTER TABLE movie_links ADD FOREIGN KEY ("movie_id") REFERENCES movies')
+    reloaded = [(1, "new"), (2, "added")]
+    assert rows(database.store(movies, frame(spark, movies.columns, reloaded))) == reloaded
+    assert database.count(MOVIE_LINKS) == 1
