@@ -10,9 +10,10 @@ from playtrail.functions.clock import from_epoch
 from playtrail.ingest.catalog import dataset_movies, prepare_links
 from playtrail.operators.grouping import last_per_key, stack, top_per_key
 from playtrail.operators.joins import lookup
-from playtrail.schemas import METADATA_COLUMNS, MOVIE_METADATA, MOVIES, PAIR, Table
+from playtrail.schemas import METADATA_COLUMNS, MOVIE_METADATA, MOVIES, PAIR, Table, by_bucket
 from playtrail.sources.dataset import INPUT_TABLES, read_input
 from playtrail.sources.merged_table import MergedTable
+from playtrail.sources.scratch import materialize
 from playtrail.sources.warehouse import Warehouse
 
 # Of several answers of the metadata service, the last in this order holds.
@@ -23,7 +24,12 @@ HIGHEST_RATING = 5.0
 
 # Removed movies stay as rows, so that an older fetch that arrives later cannot bring them back.
 LATEST_FETCHES = MergedTable(
-    Table("latest_metadata_fetches", INPUT_TABLES["metadata_fetches"], key=("movie_id",)),
+    Table(
+        "latest_metadata_fetches",
+        INPUT_TABLES["metadata_fetches"],
+        key=("movie_id",),
+        partitioning=by_bucket("movie_id", 16),
+    ),
     lambda fetches: last_per_key(fetches, ["movie_id"], FETCH_ORDER),
 )
 
@@ -34,6 +40,11 @@ class Catalog(NamedTuple):
     movies: DataFrame
     runtimes: DataFrame
 
+    def prepared(self) -> "Catalog":
+        """This catalog computed once, for a job that reads it with every batch."""
+        movies = self.movies.select("movie_id", "genre_list")
+        return Catalog(materialize(movies, "movies"), materialize(self.runtimes, "runtimes"))
+
 
 def distinct_genres() -> Column:
     """The genres that a `genre_list` counts for: each non-empty piece, once, as written."""

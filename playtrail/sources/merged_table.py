@@ -1,9 +1,7 @@
 """A table with one row per key that a stream keeps merging changes into.
 
-Parquet cannot be updated in place, and a batch's keys lie all over the table. Rewriting the table
-is right while it is small or the batch is a fair part of it. Otherwise the batch's changed rows
-are stored beside it, where readers see them at once, until enough have gathered to be worth a
-rewrite. Over time the cost of writing thus follows the changes and not the size of the table.
+Parquet cannot be updated in place, so each batch replaces the partitions that it touches and no
+others. The stored table is thus current for any reader after every batch.
 """
 
 from collections.abc import Callable
@@ -13,72 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrail.operators.grouping import stack
-from playtrail.schemas import Partitioning, Table
-from playtrail.sources.warehouse import Warehouse
+from playtrail.schemas import Table
+from playtrail.sources.warehouse import Warehouse, in_partitions_of, with_partition
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """`table`, and the function that folds any of its rows into one per key, in any order.
 
-    The table is rewritten while it has fewer than `small_rows`, once the waiting rows reach
-    `waiting_share` of it, or once `waiting_changes` changes wait.
+    The key must determine the partition.
     """
 
     table: Table
     combine: Callable[[DataFrame], DataFrame]
-    small_rows: int = 5_000_000
-    waiting_share: float = 0.1
-    waiting_changes: int = 1000
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current row of every key."""
-        settled = warehouse.read(self._settled)
-        waiting = self._waiting_rows(warehouse, _last_change(settled))
-        current = settled if waiting.isEmpty() else self.combine(stack([settled, waiting]))
-        return self.table.conform(current)
+        return warehouse.read(self.table)
 
     def merge(self, warehouse: Warehouse, rows: DataFrame, change_id: str) -> None:
-        """Merge `rows` in, unless they were the latest change: a repeated batch counts once.
+        """Merge `rows` into all their partitions but those that this change was the last to reach.
 
-        Each call makes a single write, so a failure leaves the table as it was or as it should be.
+        A batch that is repeated, also after reaching only some partitions, therefore counts once.
         """
-        settled = warehouse.read(self._settled)
-        settled_by = _last_change(settled)
-        waiting = self._waiting_rows(warehouse, settled_by)
-        waiting_sizes = dict(waiting.groupBy("change_id").count().collect())
-        if change_id == settled_by or change_id in waiting_sizes:
-            return
-
-        settled_rows, slot = settled.count(), len(waiting_sizes)
-        if (
-            settled_rows < self.small_rows
-            or sum(waiting_sizes.values()) >= settled_rows * self.waiting_share
-            or slot >= self.waiting_changes
-        ):
-            merged = self.combine(stack([settled, waiting, rows]))
-            warehouse.replace(self._settled, merged.withColumn("change_id", F.lit(change_id)))
-            return
-        labels = {"change_id": F.lit(change_id), "follows": F.lit(settled_by), "slot": F.lit(slot)}
-        changed = self.combine(rows).withColumns(labels)
-        warehouse.replace(self._waiting, changed, where=F.col("slot") == slot)
-
-    @property
-    def _settled(self) -> Table:
-        return replace(self.table, columns={**self.table.columns, "change_id": "string"})
-
-    @property
-    def _waiting(self) -> Table:
-        columns = {**self._settled.columns, "follows": "string", "slot": "int"}
-        by_slot = Partitioning("slot", "int")
-        return Table(f"{self.table.name}_waiting", columns, partitioning=by_slot)
-
-    def _waiting_rows(self, warehouse: Warehouse, settled_by: str | None) -> DataFrame:
-        """The changes since the last rewrite. Older ones are in it, and their slots are free."""
-        return warehouse.read(self._waiting, F.col("follows").eqNullSafe(settled_by))
-
-
-def _last_change(settled: DataFrame) -> str | None:
-    """The change with which the table was last rewritten; all its rows name it."""
-    row = settled.select("change_id").head()
-    return row and row.change_id
+        stamped = replace(self.table, columns={**self.table.columns, "change_id": "string"})
+        changes = with_partition(self.table, self.combine(rows))
+        touched = in_partitions_of(self.table, changes)
+        done = warehouse.read(stamped, touched & (F.col("change_id") == change_id))
+        due = touched & ~in_partitions_of(self.table, done)
+        both = stack([warehouse.read(self.table, due), changes.where(due)])
+        warehouse.overwrite(stamped, self.combine(both).withColumn("change_id", F.lit(change_id)))

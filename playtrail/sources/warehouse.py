@@ -6,6 +6,8 @@ was, and a job may read the table that it is changing. A table has one writer at
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,7 +79,7 @@ class Warehouse:
         `where` may name the partition column only. Rows of other partitions are ignored, and a
         selected partition that gets no rows loses its old ones.
         """
-        rows = _with_partition(table, rows)
+        rows = with_partition(table, rows)
         old_files = {folder: folder.any_name() for folder in self._partition_folders(table, where)}
         self._write(table, rows if where is None else rows.where(where), "overwrite")
         for folder, old_file in old_files.items():
@@ -87,6 +89,10 @@ class Warehouse:
         if where is None and self._changes(table).exists():
             self._changes(table, generations_ahead=1).make_folder()
 
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` belong to by those rows, and no others."""
+        self._write(table, with_partition(table, rows), "overwrite")
+
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table by `rows` and return it as stored."""
         self.replace(table, rows)
@@ -102,16 +108,15 @@ class Warehouse:
 
         The key must determine the partition. Unless a key is already stored this only adds
         files, so its cost follows the size of `rows` and not that of the table. `rows` is read
-        three times, so it should itself be stored.
+        several times, so it should itself be stored.
         """
-        stored = self.read(table, _in_partitions_of(table, rows))
+        stored = self.read(table, in_partitions_of(table, rows))
         keys = rows.select(*table.key)
-        if lookup(stored, keys, table.key, "left_semi").isEmpty():
-            self._write(table, _with_partition(table, rows), "append")
+        if lookup(stored.where(_in_key_range(table, rows)), keys, table.key, "left_semi").isEmpty():
+            self._write(table, with_partition(table, rows), "append")
             return
         kept = lookup(stored, keys, table.key, "left_anti")
-        merged = kept.unionByName(rows.select(*table.columns))
-        self._write(table, _with_partition(table, merged), "overwrite")
+        self.overwrite(table, kept.unionByName(rows.select(*table.columns)))
 
     def apply_once(
         self,
@@ -138,7 +143,7 @@ class Warehouse:
 
         schema = ddl({**table.columns, "is_added": "boolean"})
         change = self.spark.read.schema(schema).parquet(str(record / "rows"))
-        touched = _in_partitions_of(table, change)
+        touched = in_partitions_of(table, change)
         kept = lookup(self.read(table, touched), change.select(*table.key), table.key, "left_anti")
         self.replace(table, kept.unionByName(change.where("is_added").drop("is_added")), touched)
         (record / "applied").touch()
@@ -175,11 +180,22 @@ def _partition_value(table: Table) -> Column:
     return partitioning.derive() if partitioning.derive else F.col(partitioning.column)
 
 
-def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
+def _in_key_range(table: Table, rows: DataFrame) -> Column:
+    """Bounds the required key columns as in `rows`, so that a scan can skip most stored files."""
+    names = [name for name in table.key if name in table.required]
+    if not names:
+        return F.lit(True)
+    # Arrow hands times over as instants, whatever the zones of the session and the machine.
+    ranges = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in names)).toArrow()
+    return reduce(and_, (F.col(name).between(*ranges[name][0].as_py()) for name in names))
+
+
+def with_partition(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's columns out of `rows`, and the column that says which partition each is in."""
     return table.conform(rows).withColumn(table.partitioning.column, _partition_value(table))
 
 
-def _in_partitions_of(table: Table, rows: DataFrame) -> Column:
+def in_partitions_of(table: Table, rows: DataFrame) -> Column:
     """Selects the partitions that `rows` belong to; there is at most one value per folder."""
     found = rows.select(_partition_value(table)).distinct().collect()
     return F.col(table.partitioning.column).isin([value for (value,) in found])

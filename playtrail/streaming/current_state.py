@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtrail.operators.grouping import fold
 from playtrail.plans.movies import LATEST_FETCHES
 from playtrail.plans.sessions import SESSION_FOLDS, event_spans
-from playtrail.schemas import EVENT_ORDER, METADATA_COLUMNS, PAIR, Table
+from playtrail.schemas import EVENT_ORDER, METADATA_COLUMNS, PAIR, Table, by_bucket
 from playtrail.sources.dataset import read_input
 from playtrail.sources.merged_table import MergedTable
 from playtrail.sources.warehouse import Warehouse
@@ -46,6 +46,8 @@ VIEWING_PROGRESS = MergedTable(
             "completed": "boolean",
         },
         key=PAIR,
+        partitioning=by_bucket("user_id", 64),
+        clustering=PAIR,
     ),
     lambda steps: fold(steps, PAIR, _PROGRESS_FOLDS),
 )

@@ -12,6 +12,7 @@ from tests.support import day, frame, rows
 
 COLUMNS = {"date": "date", "item": "int", "amount": "bigint"}
 DAILY = Table("example", COLUMNS, key=("date", "item"), partitioning=by_date("date"))
+TOTALS = MergedTable(DAILY, partial(fold, keys=DAILY.key, folds={"amount": F.sum}))
 
 
 @pytest.fixture
@@ -77,21 +78,21 @@ def test_an_upsert_rewrites_files_only_when_a_key_is_already_stored(warehouse, a
         assert stored(warehouse) == [(1, 1, 10), (1, 2, 20), (1, None, 6), (2, 1, 30)]
 
 
-def test_small_changes_wait_beside_a_large_table_and_each_counts_once(warehouse, amounts):
-    table = replace(DAILY, partitioning=WHOLE)
-    add_up = partial(fold, keys=table.key, folds={"amount": F.sum})
-    totals = MergedTable(table, add_up, small_rows=1, waiting_changes=2)
-    totals.merge(warehouse, amounts(*((1, item, 0) for item in range(100))), "first")
-
-    rewrites = []
-    for number in range(1, 5):
-        files_before = warehouse.read(table).inputFiles()
+def test_a_merge_is_visible_at_once_and_touches_only_its_partitions(warehouse, amounts):
+    TOTALS.merge(warehouse, amounts((1, 7, 0), (1, 8, 0), (2, 7, 5)), "first")
+    other_day = set(warehouse.read(DAILY).inputFiles())
+    other_day = {file for file in other_day if f"date={day(2)}" in file}
+    for number in (1, 2):
         for _ in range(2):
-            totals.merge(warehouse, amounts((1, 7, 1), (1, 7, 10)), f"batch {number}")
-        rewrites.append(warehouse.read(table).inputFiles() != files_before)
-        assert rows(totals.read(warehouse).where("item = 7"), "amount") == [(11 * number,)]
-    assert rewrites == [False, False, True, False]
-    assert totals.read(warehouse).count() == 100
+            TOTALS.merge(warehouse, amounts((1, 7, 1), (1, 7, 10)), f"batch {number}")
+            assert stored(warehouse) == [(1, 7, 11 * number), (1, 8, 0), (2, 7, 5)]
+    assert other_day and other_day < set(warehouse.read(DAILY).inputFiles())
+
+
+def test_a_merge_that_reached_only_some_partitions_is_completed(warehouse, amounts):
+    TOTALS.merge(warehouse, amounts((1, 7, 1)), "interrupted")
+    TOTALS.merge(warehouse, amounts((1, 7, 1), (2, 7, 5)), "interrupted")
+    assert stored(warehouse) == [(1, 7, 1), (2, 7, 5)]
 
 
 def test_a_change_interrupted_after_writing_is_not_computed_again(warehouse, amounts, monkeypatch):
