@@ -6,14 +6,18 @@ worked out in parallel: only chunks that share an id depend on each other.
 
 import logging
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.errors import InputError
 from playtrail.functions.numbers import floor_div
-from playtrail.ingest.events import file_report, read_event_files, with_repeated_id
+from playtrail.ingest.events import file_report, read_event_files, report_table, with_repeated_id
 from playtrail.ingest.summaries import SUMMARY_TABLES, load_summary_files
+from playtrail.operators.graph import connected_components
 from playtrail.operators.grouping import first_per_key, stack
 from playtrail.operators.joins import lookup
 from playtrail.schemas import EVENTS, Table
@@ -39,10 +43,7 @@ FAILED_CHUNKS = Table(
     key=CHUNK,
 )
 
-_REPORT_COLUMNS = {
-    "source_file": "string",
-    **dict.fromkeys(("rows_read", "chunks", "failed_chunks", "rows_loaded"), "bigint"),
-}
+CHUNK_REPORT = report_table("event_chunk_report", "chunks", "failed_chunks", "rows_loaded")
 
 
 def with_chunk_no(rows: DataFrame, chunk_rows: int) -> DataFrame:
@@ -75,28 +76,62 @@ def _blocked_chunks(claims: DataFrame) -> DataFrame:
     """Among otherwise sound chunks that claim shared ids, those that an earlier one blocks.
 
     A chunk that is the first claimant of all its ids is sure to load, and so blocks every other
-    claimant of them. Both kinds then leave the contest, which repeats among the rest.
+    claimant of them. That usually settles all. What is left hangs together in chains.
     """
-    open_claims = claims.select(F.struct(*CHUNK).alias("chunk"), "event_id", "row_id")
-    blocked = []
-    while True:
-        firsts = open_claims.groupBy("event_id").agg(F.min("chunk").alias("first"))
-        ranked = materialize(lookup(open_claims, firsts, ["event_id"]), "chunk-claims")
-        behind = ranked.where(F.col("chunk") != F.col("first"))
-        waiting = behind.select("chunk").distinct()
-        lost = lookup(behind, waiting.toDF("first"), ["first"], "left_anti")
-        lost = lost.groupBy("chunk").agg(F.min("row_id").alias("row_id"))
-        blocked.append(lost)
-        if behind.isEmpty():
-            return stack(blocked).select("chunk.*", "row_id")
-        undecided = lookup(waiting, lost, ["chunk"], "left_anti")
-        open_claims = lookup(ranked.drop("first"), undecided, ["chunk"], "left_semi")
+    claims = claims.select(F.struct(*CHUNK).alias("chunk"), "event_id", "row_id")
+    firsts = claims.groupBy("event_id").agg(F.min("chunk").alias("first"))
+    ranked = materialize(lookup(claims, firsts, ["event_id"]), "chunk-claims")
+    behind = ranked.where(F.col("chunk") != F.col("first"))
+    waiting = behind.select(F.col("chunk").alias("first"), F.lit(True).alias("may_fail")).distinct()
+    lost_row = F.min(F.when(F.isnull("may_fail"), F.col("row_id"))).alias("row_id")
+    fates = materialize(lookup(behind, waiting, ["first"]).groupBy("chunk").agg(lost_row), "fates")
+    blocked, undecided = fates.where(F.isnotnull("row_id")), fates.where(F.isnull("row_id"))
+    if not undecided.isEmpty():
+        chained = lookup(ranked.drop("first"), undecided.select("chunk"), ["chunk"], "left_semi")
+        blocked = blocked.unionByName(_blocked_in_chains(chained))
+    return blocked.select("chunk.*", "row_id")
+
+
+def _blocked_in_chains(claims: DataFrame) -> DataFrame:
+    """Settle each connected set of chunks by one pass over them in their order.
+
+    All ids that the same chunks claim are one `contest`, so a pass sees a few rows per chunk and
+    not its events. Finding the sets takes a logarithmic number of steps, however long a chain is.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "chunk")) for seed in (1, 2))
+    contests = claims.groupBy("event_id").agg(
+        F.concat_ws(":", *halves).alias("contest"), F.min("chunk").alias("first")
+    )
+    entries = lookup(claims, contests, ["event_id"]).groupBy(
+        F.col("chunk").alias("node"), "contest", "first"
+    )
+    entries = materialize(entries.agg(F.min("row_id").alias("row_id")), "contests")
+    edges = entries.select("node", "first").toDF("source", "target")
+
+    def settle(chain: pd.DataFrame) -> pd.DataFrame:
+        won, blocked = set(), []
+        in_order = chain.sort_values([*CHUNK, "row_id"]).itertuples()
+        for chunk, own in groupby(in_order, attrgetter(*CHUNK)):
+            places = {entry.contest: entry.row_id for entry in own}
+            if lost := won.intersection(places):
+                blocked.append((*chunk, min(places[contest] for contest in lost)))
+            else:
+                won.update(places)
+        return pd.DataFrame(blocked, columns=[*CHUNK, "row_id"])
+
+    return (
+        connected_components(entries, edges)
+        .select("component", "node.*", "contest", "row_id")
+        .groupBy("component")
+        .applyInPandas(settle, "source_file string, chunk_no bigint, row_id bigint")
+        .select(F.struct(*CHUNK).alias("chunk"), "row_id")
+    )
 
 
 def load_event_chunks(delivery: CsvFiles, target: Target, chunk_rows: int) -> DataFrame:
     """Replace the event table by the chunks that survive, and list the others with their reason.
 
-    Returns the rows read, chunks, failed chunks and rows loaded per file and in total.
+    Stores and returns the rows read, chunks, failed chunks and rows loaded per file and in total.
     """
     events = with_chunk_no(delivery.rows, chunk_rows)
     sizes = events.groupBy(*CHUNK).agg(F.count("*").alias("row_count"))
@@ -115,7 +150,7 @@ def load_event_chunks(delivery: CsvFiles, target: Target, chunk_rows: int) -> Da
         has_failed.cast("int").alias("failed_chunks"),
         F.when(~has_failed, F.col("row_count")).alias("rows_loaded"),
     )
-    return file_report(delivery, tallies)
+    return target.store(CHUNK_REPORT, file_report(delivery, tallies))
 
 
 def load_event_dataset(
@@ -133,7 +168,7 @@ def load_event_dataset(
     """
     summaries = [(table, find_csv(spark, data_dir, f"{table.name}*")) for table in SUMMARY_TABLES]
     if skip_events:
-        report = small_table(spark, _REPORT_COLUMNS)
+        report = small_table(spark, CHUNK_REPORT.columns)
     else:
         report = load_event_chunks(read_event_files(spark, data_dir), target, chunk_rows)
     loads = (partial(load_summary_files, spark, paths, table, target) for table, paths in summaries)

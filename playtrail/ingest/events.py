@@ -36,6 +36,16 @@ EVENT_QUARANTINE = Table(
 )
 
 
+def report_table(name: str, *counts: str) -> Table:
+    """A table for the `file_report` of the latest load of one kind."""
+    columns = {"source_file": "string", **dict.fromkeys(("rows_read", *counts), "bigint")}
+    return Table(name, columns, key=("source_file",))
+
+
+LOAD_REPORT = report_table("event_load_report", "rows_quarantined", "rows_loaded")
+APPEND_REPORT = report_table("event_append_report", "rows_quarantined", "rows_loaded", "rows_known")
+
+
 def scan_event_files(spark: SparkSession, data_dir: str) -> CsvFiles:
     """All event files of a folder as text cells, headers unchecked; fails if there is none."""
     return read_csv(spark, find_csv(spark, data_dir, EVENT_FILE_STEM), list(EVENT_COLUMNS))
@@ -107,8 +117,7 @@ def file_report(delivery: CsvFiles, tallies: DataFrame) -> DataFrame:
     """Add up `tallies` per `source_file`, beside `rows_read`, and once more under `ALL`."""
     rows = stack([delivery.files.select("source_file", "rows_read"), tallies])
     sums = [total(name).alias(name) for name in rows.columns if name != "source_file"]
-    overall = rows.agg(F.lit(ALL_FILES).alias("source_file"), *sums)
-    return rows.groupBy("source_file").agg(*sums).unionByName(overall)
+    return rows.rollup("source_file").agg(*sums).fillna({"source_file": ALL_FILES})
 
 
 def _quarantined(delivery: CsvFiles, refused: DataFrame) -> DataFrame:
@@ -121,7 +130,7 @@ def load_events_quarantined(spark: SparkSession, data_dir: str, target: Target)
 
     Of the sound rows with one `event_id`, the first is loaded. All other rows go to
     `quarantined_events` with their raw cells and a reason. Everything is validated before either
-    table is replaced. Returns the rows read, quarantined and loaded per file.
+    table is replaced. Stores and returns the rows read, quarantined and loaded per file.
     """
     delivery = read_event_files(spark, data_dir, keep_cells=True)
     refused = refused_rows(delivery.rows)
@@ -129,8 +138,9 @@ def load_events_quarantined(spark: SparkSession, data_dir: str, target: Target)
     target.replace(EVENTS, lookup(delivery.rows, refused, FILE_ORDER, "left_anti"))
 
     tallies = refused.select("source_file", F.lit(1).alias("rows_quarantined"))
-    report = file_report(delivery, tallies)
-    return report.withColumn("rows_loaded", F.col("rows_read") - F.col("rows_quarantined"))
+    loaded_rows = F.col("rows_read") - F.col("rows_quarantined")
+    report = file_report(delivery, tallies).withColumn("rows_loaded", loaded_rows)
+    return target.store(LOAD_REPORT, report)
 
 
 def append_event_files(spark: SparkSession, data_dir: str, target: Target) -> DataFrame:
@@ -154,7 +164,8 @@ def append_event_files(spark: SparkSession, data_dir: str, target: Target) -> Da
     outcomes = {"rows_quarantined": refused, "rows_loaded": fresh}
     tallies = (rows.select("source_file", F.lit(1).alias(name)) for name, rows in outcomes.items())
     known_rows = F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_loaded")
-    return file_report(delivery, stack(tallies)).withColumn("rows_known", known_rows)
+    report = file_report(delivery, stack(tallies)).withColumn("rows_known", known_rows)
+    return target.store(APPEND_REPORT, report)
 
 
 def full_refresh(events: DataFrame, target: Target) -> None:

@@ -1,6 +1,7 @@
 import random
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -8,10 +9,12 @@ from playtrail.errors import ConstraintError, HeaderError
 from playtrail.ingest.chunks import FAILED_CHUNKS, failed_chunks, load_event_dataset, with_chunk_no
 from playtrail.ingest.events import (
     EVENT_QUARANTINE,
+    LOAD_REPORT,
     append_event_files,
     full_refresh,
     load_events_quarantined,
 )
+from playtrail.operators import graph
 from playtrail.schemas import ENGAGEMENT, EVENT_COLUMNS, EVENT_ORDER, EVENTS, HEATMAP
 from tests.ingest.deliveries import write_events, write_summaries
 from tests.support import frame, log_frame, rows, values, write_csv
@@ -42,6 +45,13 @@ def test_bad_and_repeated_rows_are_set_aside_one_by_one(spark, tmp_path, warehou
     assert rows(report)[0] == ("ALL", 5, 3, 2)
 
 
+def test_the_report_on_many_files_is_stored_whole(spark, tmp_path, warehouse):
+    for number in range(150):
+        write_events(tmp_path / f"viewing_events_part{number}.csv", [number])
+    load_events_quarantined(spark, str(tmp_path), warehouse)
+    assert values(warehouse.read(LOAD_REPORT), "rows_loaded") == [1] * 150 + [150]
+
+
 def test_overlapping_deliveries_add_each_event_once(spark, tmp_path, warehouse):
     again = {"event_id": 2, "event_timestamp": 86400}
     write_events(tmp_path / "monday" / "viewing_events_part0.csv", [1, 2, "x"])
@@ -98,6 +108,16 @@ def test_chunks_fail_as_if_they_were_committed_in_turn(spark):
     assert values(failed, "chunk_no") == expected
 
 
+def test_a_long_chain_of_overlapping_chunks_is_settled_in_few_steps(spark):
+    events = spark.range(1, 4001).selectExpr(
+        "'f' AS source_file", "id AS row_id", "id DIV 2 AS event_id", "string(NULL) AS reason"
+    )
+    with patch.object(graph, "_contraction", wraps=graph._contraction) as steps:
+        failed = failed_chunks(with_chunk_no(events, 2))
+    assert values(failed, "chunk_no") == list(range(2, 2001, 2))
+    assert steps.call_count < 25
+
+
 def test_a_wrong_header_or_a_missing_file_leaves_the_target_untouched(spark, tmp_path, warehouse):
     write_events(tmp_path / "viewing_events_part0.csv", [1])
     with pytest.raises(FileNotFoundError, match=HEATMAP.name):
