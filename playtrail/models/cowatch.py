@@ -1,14 +1,20 @@
 """Movies that share their audience: nearest neighbours, and shelves of linked movies.
 
-Overlaps are exact and count every user. What makes them costly is the shared account or crawler
-that has seen much of the catalog, since its movies would all meet each other. The widest accounts
-are therefore never expanded. Each is one bit in a mask per movie, and a bitwise AND tells how
-many of them two movies share.
-
-Two movies that only those accounts connect are found without enumerating such pairs. Movies with
-the same mask are interchangeable as far as those accounts go, and the smaller its audience the
-more similar a partner is. So only the few smallest movies of each mask can be anyone's best
-partner, and they stand in for the rest.
+Overlaps are exact and count every user. An ordinary viewer's movies meet each other directly, at a
+bounded cost per view. What would be quadratic is the wide account, such as a shared one or a
+crawler, that has seen much of the catalog. There may be any number of those, and they only propose
+candidates, which are then counted in full on bitmaps.
+
+Wide accounts are ordered from narrowest to widest. Two movies that only they connect overlap within
+their tails: their accounts from the first common one on. That gives two exact ways to propose less:
+
+- A tail too short for the similarity that its movie needs proposes nothing. This is prefix, size
+  and position filtering (Xiao, Wang, Lin and Yu, 2008).
+- Of the movies with one and the same tail, those with the smallest audience are the best partners
+  for anyone, and a few of them stand in for the rest.
+
+The work stays quadratic where many wide accounts each watch an unrelated, large part of the
+catalog that few others watch, since nearly all pairs are then about equally similar.
 """
 
 from fractions import Fraction
@@ -17,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.operators.graph import connected_components
-from playtrail.operators.grouping import top_per_key
+from playtrail.operators.grouping import last_per_key, stack, top_per_key
 from playtrail.operators.joins import lookup
+from playtrail.operators.ordered import RowNumber, RunningSum, numbered, scan
 from playtrail.schemas import PAIR
 from playtrail.session import shuffle_width
 from playtrail.sources.dataset import read_input
@@ -26,127 +33,148 @@ from playtrail.sources.scratch import materialize
 
 # One shared viewer is chance; it takes two to relate movies.
 MIN_COMMON_VIEWERS = 2
-# An account with more movies than this is wide. It is also the size of a task's share of a group.
+# An account with more movies than this is wide. No result depends on it.
 WIDE_ACCOUNT_MOVIES = 256
 
-_MASK_BITS = 63
+# A task's share of the movies of one wide account.
+_TILE_MOVIES = 256
+# Bounds in floating point are loosened by this, so that rounding never rules out a tie.
+_ROUNDING = 1e-9
 
 
 class Audiences:
-    """Who watched what, prepared for finding overlaps."""
+    """Who watched what, prepared for finding overlaps.
+
+    A `movie` or `partner` is a struct of `viewers` and `movie_id`, and is ordered by those. An
+    overlap is a row of two related movies, `low` before `high`, with their `common_viewers`.
+    """
 
     def __init__(self, events: DataFrame, wide_account_movies: int = WIDE_ACCOUNT_MOVIES):
-        self._tile_size = wide_account_movies
-        self._views = materialize(events.select(*PAIR).distinct(), "views")
-        wide = self._views.groupBy("user_id").count().where(F.col("count") > wide_account_movies)
-        widest = wide.orderBy(F.desc("count"), "user_id").head(_MASK_BITS)
-        self._masked_users = [row.user_id for row in widest]
-
-        place = F.array_position(F.lit(self._masked_users).cast("array<bigint>"), F.col("user_id"))
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int") - 1)
-        movies = self._views.groupBy("movie_id").agg(
-            F.count("*").alias("viewers"),
-            F.bit_or(F.when(place > 0, bit).otherwise(0)).alias("mask"),
-        )
+        views = materialize(events.select(*PAIR).distinct(), "views")
+        movies = views.groupBy("movie_id").agg(F.count("*").alias("viewers"))
         self.movies = materialize(movies, "audiences")
+        wide = views.groupBy("user_id").count().where(F.col("count") > wide_account_movies)
+        wide = materialize(wide.select("user_id", (-F.col("count")).alias("narrowness")), "wide")
+        accounts = numbered(wide, ["narrowness", "user_id"], "account")
+
+        relatable = self.movies.where(F.col("viewers") >= MIN_COMMON_VIEWERS)
+        views = lookup(lookup(views, relatable, ["movie_id"], "inner"), accounts, ["user_id"])
+        movie = F.struct("viewers", "movie_id").alias("movie")
+        views = materialize(views.select("user_id", "account", movie), "relatable-views")
+        self._ordinary = views.where(F.isnull("account")).select("user_id", "movie")
+        wide_views = views.where(F.isnotnull("account")).select("account", "movie")
+        self._tails = materialize(_tails(wide_views), "tails")
+        bits = F.bit_or(F.expr("shiftleft(1L, int(account % 64))")).alias("bits")
+        bitmaps = wide_views.groupBy("movie", F.shiftright("account", 6).alias("word")).agg(bits)
+        self._bitmaps = materialize(bitmaps, "bitmaps")
+
+    def links(self, min_similarity: Fraction) -> DataFrame:
+        """Overlaps of `min_similarity` or more that connect the same movies as all such would."""
+        tails = self._tails.withColumn("floor", F.lit(float(min_similarity)))
+        proposed = self._propose(tails, stand_ins=1, both_ways=False)
+        reached = F.col("common_viewers") * min_similarity.denominator
+        counted = self._count(stack([self._shared_views(), proposed]))
+        return counted.where(reached >= _all_viewers() * min_similarity.numerator)
+
+    def nearest(self, top: int) -> DataFrame:
+        """Overlaps that include those of each movie with its `top` most similar partners.
+
+        Ordinary viewers and each movie's longest tail go first. The last of the best partners
+        that they find sets the similarity that the shorter tails must be able to reach.
+        """
+        longest = last_per_key(self._tails, ["movie"], ["length"]).withColumn("floor", F.lit(0.0))
+        early = self._count(stack([self._shared_views(), self._propose(longest, top + 1)]))
+        early = materialize(early, "overlaps")
+
+        floors = _best_partners(early, top).where(F.col("place") == top)
+        floors = materialize(floors.select("movie", F.col("similarity").alias("floor")), "floors")
+        shorter = self._tails.join(longest, ["movie", "account"], "left_anti")
+        proposed = self._propose(lookup(shorter, floors, ["movie"]), top + 1)
+        return stack([early, self._count(proposed).join(early, ["low", "high"], "left_anti")])
+
+    def _shared_views(self) -> DataFrame:
+        """One row per two movies and ordinary viewer of both."""
+        # The output is far larger than the input, so the tasks must not be merged by input size.
+        views = self._ordinary.repartition(shuffle_width(self.movies.sparkSession), "user_id")
+        met = views.join(views.toDF("user_id", "partner"), "user_id")
+        return met.where(F.col("movie") < F.col("partner")).withColumn("views", F.lit(1))
 
-    def overlaps(self, partners: int, min_similarity: Fraction = Fraction(0)) -> DataFrame:
-        """Related pairs `low` < `high` with their `common_viewers` and `all_viewers`.
+    def _propose(self, tails: DataFrame, stand_ins: int, both_ways: bool = True) -> DataFrame:
+        """Pair tails with the stand-ins of their account with which they could reach `floor`.
 
-        Includes each movie's `partners` most similar ones, and enough of all other pairs that
-        reach `min_similarity` to connect the same movies as all of them would.
+        Unless `both_ways`, a movie meets only the partners that come before it.
         """
-        pairs = self._shared_views(min_similarity).withColumn("views", F.lit(1))
-        if len(self._masked_users) >= MIN_COMMON_VIEWERS:
-            masked = self._shared_masks(partners, min_similarity)
-            pairs = pairs.unionByName(masked.withColumn("views", F.lit(0)))
-
-        counted = pairs.groupBy(
-            F.least("movie.movie_id", "partner.movie_id").alias("low"),
-            F.greatest("movie.movie_id", "partner.movie_id").alias("high"),
-            (F.col("movie.viewers") + F.col("partner.viewers")).alias("viewers"),
-            _masked_overlap().alias("masked"),
-        ).agg(F.sum("views").alias("views"))
-        common, union = F.col("common_viewers"), F.col("all_viewers")
+        partners = top_per_key(self._tails, ["account", "signature"], ["movie"], stand_ins)
+        partners = partners.select("account", "movie", "length").toDF("account", "partner", "reach")
+        tiles = self._tails.groupBy("account").agg(F.ceil(F.count("*") / _TILE_MOVIES).alias("of"))
+        own_tile = F.pmod(F.xxhash64("movie"), F.col("of"))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("of") - 1))
+        left = lookup(tails, tiles, ["account"], "inner").withColumn("tile", own_tile)
+        right = lookup(partners, tiles, ["account"], "inner").withColumn("tile", every_tile)
+
+        most = F.least("length", "reach")
+        at_best = most / (F.col("movie.viewers") + F.col("partner.viewers") - most)
+        is_other = F.expr("partner != movie" if both_ways else "partner < movie")
         return (
-            counted.withColumn("common_viewers", F.col("views") + F.col("masked"))
-            .select("low", "high", common, (F.col("viewers") - common).alias("all_viewers"))
-            .where((common >= MIN_COMMON_VIEWERS) & _at_least(common, union, min_similarity))
+            left.repartition(shuffle_width(tails.sparkSession), "account", "tile")
+            .join(right, ["account", "tile"])
+            .where(is_other & (at_best >= F.col("floor") - _ROUNDING))
+            .select("movie", "partner", F.lit(0).alias("views"))
         )
 
-    def _relatable(self) -> DataFrame:
-        return self.movies.where(F.col("viewers") >= MIN_COMMON_VIEWERS)
-
-    def _shared_views(self, min_similarity: Fraction) -> DataFrame:
-        """One row per two movies and common viewer outside the masks."""
-        views = self._views.where(~F.col("user_id").isin(self._masked_users))
-        members = lookup(views, self._relatable(), ["movie_id"], "inner").select(
-            F.col("user_id").alias("group"), F.struct(*self.movies.columns).alias("movie")
+    def _count(self, pairs: DataFrame) -> DataFrame:
+        """The overlaps among `pairs`: their ordinary `views` and all their common wide accounts."""
+        ends = ("movie", "partner")
+        return (
+            pairs.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+            .agg(F.sum("views").alias("views"))
+            .join(self._bitmaps.toDF("low", "word", "low_bits"), "low", "left")
+            .transform(lookup, self._bitmaps.toDF("high", "word", "high_bits"), ["high", "word"])
+            .withColumn("wide", F.zeroifnull(F.bit_count(F.expr("low_bits & high_bits"))))
+            .groupBy("low", "high")
+            .agg((F.max("views") + F.sum("wide")).alias("common_viewers"))
+            .where(F.col("common_viewers") >= MIN_COMMON_VIEWERS)
         )
-        met = self._meet(members, members, min_similarity)
-        return met.where(F.col("movie.movie_id") < F.col("partner.movie_id"))
 
-    def _shared_masks(self, partners: int, min_similarity: Fraction) -> DataFrame:
-        """Movies with the stand-ins of each mask that shares enough accounts with their own."""
 
-        def by_account(movies: DataFrame) -> DataFrame:
-            # Of two shared accounts, one isn't the widest of either movie, so that one is skipped.
-            rest = F.col("mask").bitwiseAND(F.col("mask") - 1)
-            bits = F.filter(F.lit(list(range(_MASK_BITS))), lambda bit: F.getbit(rest, bit) == 1)
-            movie = F.struct(*self.movies.columns).alias("movie")
-            return movies.select(F.explode(bits).alias("group"), movie)
+def _tails(wide_views: DataFrame) -> DataFrame:
+    """For a movie's accounts from each `account` on: their `length` and a 128-bit `signature`.
 
-        stand_ins = top_per_key(self._relatable(), ["mask"], ["viewers", "movie_id"], partners + 1)
-        met = self._meet(by_account(self._relatable()), by_account(stand_ins), min_similarity)
-        differ = F.col("movie.movie_id") != F.col("partner.movie_id")
-        return met.where(differ & (_masked_overlap() >= MIN_COMMON_VIEWERS))
+    Accounts are numbered from the widest, so a tail is all those up to the given number.
+    """
+    hashes = {half: F.xxhash64(F.lit(half), "account").cast("decimal(20)") for half in ("a", "b")}
+    steps = {"length": RowNumber(), **{half: RunningSum(half) for half in hashes}}
+    tails = scan(wide_views.withColumns(hashes), ["movie"], ["account"], steps)
+    long_enough = tails.where(F.col("length") >= MIN_COMMON_VIEWERS)
+    return long_enough.select("account", "movie", "length", F.struct(*hashes).alias("signature"))
 
-    def _meet(self, movies: DataFrame, partners: DataFrame, min_similarity: Fraction) -> DataFrame:
-        """Join on `group` in tiles of bounded size, so that no group stays in one task.
 
-        Audiences so different in size that they cannot reach `min_similarity` don't meet.
-        """
-        tiles = movies.groupBy("group").agg(F.ceil(F.count("*") / self._tile_size).alias("tiles"))
-        own_tile = F.pmod(F.xxhash64("movie.movie_id"), F.col("tiles"))
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        left = lookup(movies, tiles, ["group"], "inner").withColumn("tile", own_tile)
-        right = lookup(partners, tiles, ["group"], "inner").select(
-            "group", every_tile.alias("tile"), F.col("movie").alias("partner")
-        )
-        # The output is far larger than the input, so the tasks must not be merged by input size.
-        spread = left.repartition(shuffle_width(movies.sparkSession), "group", "tile")
-        sizes = F.col("movie.viewers"), F.col("partner.viewers")
-        return (
-            spread.join(right, ["group", "tile"])
-            .where(_at_least(F.least(*sizes), F.greatest(*sizes), min_similarity))
-            .select("movie", "partner")
-        )
-
-
-def _masked_overlap() -> Column:
-    return F.bit_count(F.col("movie.mask").bitwiseAND(F.col("partner.mask")))
+def _all_viewers() -> Column:
+    return F.col("low.viewers") + F.col("high.viewers") - F.col("common_viewers")
 
 
-def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
-    return part * share.denominator >= whole * share.numerator
+def _best_partners(overlaps: DataFrame, top: int) -> DataFrame:
+    both_ways = F.array(
+        F.struct(F.col("low").alias("movie"), F.col("high.movie_id").alias("similar_movie_id")),
+        F.struct(F.col("high").alias("movie"), F.col("low.movie_id").alias("similar_movie_id")),
+    )
+    similarity = (F.col("common_viewers") / _all_viewers()).alias("similarity")
+    pairs = overlaps.select(F.inline(both_ways), "common_viewers", similarity)
+    order = [F.desc("similarity"), F.desc("common_viewers"), "similar_movie_id"]
+    return top_per_key(pairs, ["movie"], order, top)
 
 
 def similar_movies(audiences: Audiences, top: int = 10) -> DataFrame:
     """Each movie's `top` partners by the Jaccard similarity of their audiences."""
-    both_ways = F.array(
-        F.struct(F.col("low").alias("movie_id"), F.col("high").alias("similar_movie_id")),
-        F.struct(F.col("high").alias("movie_id"), F.col("low").alias("similar_movie_id")),
+    return _best_partners(audiences.nearest(top), top).select(
+        "movie.movie_id", "place", "similar_movie_id", "common_viewers", "similarity"
     )
-    similarity = (F.col("common_viewers") / F.col("all_viewers")).alias("similarity")
-    pairs = audiences.overlaps(top).select(F.inline(both_ways), "common_viewers", similarity)
-    order = [F.desc("similarity"), F.desc("common_viewers"), "similar_movie_id"]
-    best = top_per_key(pairs, ["movie_id"], order, top)
-    return best.select("movie_id", "place", "similar_movie_id", "common_viewers", "similarity")
 
 
 def cowatch_groups(audiences: Audiences, min_similarity: Fraction = Fraction(1, 10)) -> DataFrame:
     """Group the movies that chains of similar audiences connect; a group's id is its lowest."""
-    links = audiences.overlaps(1, min_similarity).select("low", "high").toDF("source", "target")
+    links = audiences.links(min_similarity).select("low.movie_id", "high.movie_id")
+    links = links.toDF("source", "target")
     nodes = audiences.movies.select(F.col("movie_id").alias("node"))
     members = materialize(connected_components(nodes, links), "components")
     groups = members.groupBy("component").agg(

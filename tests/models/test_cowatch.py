@@ -1,3 +1,4 @@
+import math
 import random
 from fractions import Fraction
 from itertools import permutations
@@ -30,7 +31,7 @@ def all_overlaps(views):
 
 @pytest.fixture(scope="module", params=[(1, 1.0), (4, 0.6), (70, 0.12)], ids=str)
 def case(request, spark):
-    """With one wide account, with several, and with more than a mask has bits for."""
+    """With one wide account, with several, and with more than one word has bits for."""
     views = random_views(1, *request.param)
     return views, Audiences(log_frame(spark, "user_id movie_id", views * 2), wide_account_movies=4)
 
@@ -58,9 +59,36 @@ def test_groups_equal_those_of_following_all_links(case):
     assert rows(cowatch_groups(audiences, Fraction(1, 5))) == expected
 
 
-def test_crawlers_of_the_whole_catalog_give_a_linear_number_of_pairs(spark):
-    movies = 5000
-    crawls = spark.range(3 * movies).select(
-        (F.col("id") % 3).alias("user_id"), F.floor(F.col("id") / 3).alias("movie_id")
+def proposals(audiences, monkeypatch, find):
+    """The candidate pairs that wide accounts give rise to, before any aggregation."""
+    propose, counts = audiences._propose, []
+
+    def counting(*arguments, **named):
+        pairs = propose(*arguments, **named)
+        counts.append(pairs.count())
+        return pairs
+
+    with monkeypatch.context() as patch:
+        patch.setattr(audiences, "_propose", counting)
+        find(audiences)
+    return sum(counts)
+
+
+@pytest.mark.parametrize("crawlers", [3, 70])
+def test_crawlers_of_the_whole_catalog_give_a_linear_number_of_pairs(spark, monkeypatch, crawlers):
+    views = crawlers * 1000
+    crawls = spark.range(views).select(
+        (F.col("id") % crawlers).alias("user_id"), F.floor(F.col("id") / crawlers).alias("movie_id")
     )
-    assert Audiences(crawls).overlaps(partners=10).count() <= 11 * movies
+    audiences = Audiences(crawls)
+    assert proposals(audiences, monkeypatch, similar_movies) <= 11 * views
+    assert proposals(audiences, monkeypatch, cowatch_groups) <= views
+
+
+def test_accounts_that_watch_random_halves_give_fewer_pairs_than_a_self_join(spark, monkeypatch):
+    rng = random.Random(1)
+    views = [(user, movie) for user in range(20) for movie in rng.sample(range(1000), 500)]
+    audiences = Audiences(log_frame(spark, "user_id movie_id", views))
+    self_join = 20 * math.comb(500, 2)
+    assert proposals(audiences, monkeypatch, similar_movies) < 0.7 * self_join
+    assert proposals(audiences, monkeypatch, cowatch_groups) < 0.8 * self_join
