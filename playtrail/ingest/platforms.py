@@ -1,13 +1,15 @@
 """Mapping the events of other platforms, each in its own JSON form, to the standard event."""
 
 import json
+import logging
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, VariantType
 
 from playtrail.errors import InputError
 from playtrail.functions.clock import MICROS, from_epoch
@@ -19,8 +21,11 @@ from playtrail.operators.sessions import SESSION_GAP_SEC
 from playtrail.schemas import Table, by_date
 from playtrail.sources.database import Target
 from playtrail.sources.dataset import read_input
+from playtrail.sources.scratch import materialize
 from playtrail.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 OK = "ok"
 
 STANDARD_COLUMNS = {
@@ -35,28 +40,37 @@ _RECEIPT_COLUMNS = {"receipt_id": "bigint", "platform": "string"}
 STANDARD_EVENTS = Table(
     "standard_platform_events",
     {**_RECEIPT_COLUMNS, **STANDARD_COLUMNS},
+    key=("receipt_id",),
+    required=("receipt_id",),
     partitioning=by_date("event_date", of_time="event_time"),
 )
 REFUSED_EVENTS = Table(
     "refused_platform_events", {**_RECEIPT_COLUMNS, "status": "string", "payload": "string"}
 )
+REPLAY_REPORT = Table(
+    "platform_replay_report",
+    {"platform": "string", "rows_recovered": "bigint", "rows_still_refused": "bigint"},
+    key=("platform",),
+)
 
 
 @dataclass(frozen=True)
 class Platform:
-    """Where a platform's payload keeps each value; dots lead into nested objects.
+    """Where a platform's payload keeps each value; dots lead into objects, and `[0]` into arrays.
 
     Times count from the epoch. Times and positions are whole ticks, `ticks_per_second` to the
-    second. `gap_sec` is the inactivity after which the platform's sessions end.
+    second. `gap_sec` is the inactivity after which the platform's sessions end. With a
+    `user_prefix`, the user is a text of that prefix and digits instead of a number.
     """
 
     user: str
     movie: str
     event_type: str
     time: str
-    position: str
+    position: str | None = None
     ticks_per_second: int = 1
     gap_sec: int = SESSION_GAP_SEC
+    user_prefix: str = ""
 
     def __post_init__(self):
         if self.ticks_per_second < 1 or MICROS % self.ticks_per_second:
@@ -72,6 +86,10 @@ PLATFORMS: Platforms = {
     "birch": Platform("uid", "content", "action", "ts_ms", "pos_ms", 1000, gap_sec=900),
     "cedar": Platform("viewer.id", "media.id", "kind", "time", "media.at", gap_sec=3600),
 }
+# Mappings that were worked out from refused payloads, for replaying those.
+ADDED_PLATFORMS: Platforms = {
+    "damson": Platform("who", "what[0]", "what[1]", "tick", ticks_per_second=1000, user_prefix="u")
+}
 
 
 def platforms_from_json(text: str) -> Platforms:
@@ -98,22 +116,45 @@ def _nested_schema(fields: Mapping[str, DataType]) -> StructType:
     return StructType(leaves + nested)
 
 
+def _outer_field(path: str, data_type: DataType) -> tuple[str, DataType]:
+    """What to parse for a path. An array may mix types, so it is taken as a whole."""
+    outer, bracket, _ = path.partition("[")
+    return outer, VariantType() if bracket else data_type
+
+
+def _value_at(body: Column, path: str, data_type: DataType) -> Column:
+    outer, bracket, inner = path.partition("[")
+    value = reduce(lambda at, name: at[name], outer.split("."), body)
+    if not bracket:
+        return value
+    element = F.try_variant_get(value, f"$[{inner}", "variant")
+    is_wanted = F.schema_of_variant(element) == data_type.simpleString().upper()
+    return F.when(is_wanted, element).cast(data_type)
+
+
 def standard_event(platform: Platform) -> Column:
     """The platform's payload as a struct of `STANDARD_COLUMNS`."""
-    numbers = (platform.user, platform.movie, platform.time, platform.position)
-    fields = {**dict.fromkeys(numbers, LongType()), platform.event_type: StringType()}
+    numbers = filter(None, (platform.user, platform.movie, platform.time, platform.position))
+    texts = [platform.event_type, platform.user] if platform.user_prefix else [platform.event_type]
+    fields = {**dict.fromkeys(numbers, LongType()), **dict.fromkeys(texts, StringType())}
 
     def standardize(body: Column) -> Column:
-        values = {path: reduce(lambda at, name: at[name], path.split("."), body) for path in fields}
+        values = {path: _value_at(body, path, data_type) for path, data_type in fields.items()}
+        user = values[platform.user]
+        if platform.user_prefix:
+            digits = F.regexp_extract(user, rf"\A{re.escape(platform.user_prefix)}([0-9]+)\z", 1)
+            user = digits.try_cast("bigint")
+        position = values.get(platform.position, F.lit(None).cast("bigint"))
         return F.struct(
-            values[platform.user].alias("user_id"),
+            user.alias("user_id"),
             values[platform.movie].alias("movie_id"),
             F.lower(values[platform.event_type]).alias("event_type"),
             from_epoch(values[platform.time], platform.ticks_per_second).alias("event_time"),
-            floor_div(values[platform.position], platform.ticks_per_second).alias("position_sec"),
+            floor_div(position, platform.ticks_per_second).alias("position_sec"),
         )
 
-    return computed_once(parse_json("payload", _nested_schema(fields)), standardize)
+    schema = _nested_schema(dict(_outer_field(*field) for field in fields.items()))
+    return computed_once(parse_json("payload", schema), standardize)
 
 
 def normalize_platforms(raw: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
@@ -139,6 +180,29 @@ def load_platform_events(raw: DataFrame, target: Target, platforms: Platforms =
     target.replace(STANDARD_EVENTS, events.where(F.col("status") == OK))
 
 
+def replay_refused_events(
+    target: Target,
+    platforms: Platforms,
+    standard: Table = STANDARD_EVENTS,
+    refused: Table = REFUSED_EVENTS,
+) -> DataFrame:
+    """Map the stored refused rows again, and move those that now pass to the standard events.
+
+    They are upserted by receipt before they leave the refused table, so a replay that is cut short
+    or repeated neither loses nor repeats any. The rows recovered and still refused per platform go
+    to `platform_replay_report`. Returns every replayed row with its new status.
+    """
+    events = normalize_platforms(target.read(refused).drop("status"), platforms)
+    events, is_ok = materialize(events, "replayed"), F.col("status") == OK
+    target.upsert(standard, events.where(is_ok))
+    target.replace(refused, events.where(~is_ok))
+    outcomes = {"rows_recovered": is_ok, "rows_still_refused": ~is_ok}
+    counts = [F.count_if(outcome).alias(name) for name, outcome in outcomes.items()]
+    target.replace(REPLAY_REPORT, events.groupBy("platform").agg(*counts))
+    log.info("%d rows recovered, %d still refused", *events.agg(*counts).head())
+    return events
+
+
 def run_normalize_platforms(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -148,3 +212,13 @@ def run_normalize_platforms(
     accepted = warehouse.read(STANDARD_EVENTS).withColumn("status", F.lit(OK))
     outcomes = stack([accepted, warehouse.read(REFUSED_EVENTS)])
     return outcomes.select(*_RECEIPT_COLUMNS, "status", *STANDARD_COLUMNS)
+
+
+def run_replay_refused_events(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load the platform events, map one more platform, and replay the rows refused at first."""
+    warehouse = Warehouse.at(spark, target)
+    load_platform_events(read_input(spark, data_dir, "platform_events"), warehouse)
+    replayed = replay_refused_events(warehouse, {**PLATFORMS, **ADDED_PLATFORMS})
+    return replayed.select(*_RECEIPT_COLUMNS, "status", *STANDARD_COLUMNS).drop("position_sec")

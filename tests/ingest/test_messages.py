@@ -1,14 +1,18 @@
 import json
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from playtrail.ingest.messages import decode_any_version, decode_messages, refusal_reason
 from playtrail.ingest.platforms import (
+    ADDED_PLATFORMS,
     REFUSED_EVENTS,
+    REPLAY_REPORT,
     STANDARD_EVENTS,
     load_platform_events,
     platforms_from_json,
+    replay_refused_events,
 )
 from playtrail.ingest.publish import publish_csv, run_encode_events
 from playtrail.schemas import EVENT_COLUMNS
@@ -70,7 +74,10 @@ def test_a_mistyped_field_is_null_and_a_broken_payload_all_null(spark):
         '{"user_id": 1, "movie_id": 2, "event_ts": 3': (None, None, "not a JSON object"),
         '[{"user_id": 1}]': (None, None, "not a JSON object"),
         None: (None, None, "not a JSON object"),
+        '{"user_id": 1, "session_id": "} {", "x": [{}]}\n': (1, "} {", "no usable movie_id"),
     }
+    sound, tails = next(iter(cases)), ["}", " junk }", ' {"user_id": 2}', "]}", ', "x": {}', ",{}"]
+    cases |= {sound + tail: (None, None, "not a JSON object") for tail in tails}
     messages = input_frame(spark, "topic_messages", "payload", [(payload,) for payload in cases])
     found = rows(decode_messages(messages), "payload", "user_id", "session_id", refusal_reason())
     assert {payload: tuple(rest) for payload, *rest in found} == cases
@@ -86,7 +93,7 @@ def test_a_platform_can_be_added_by_settings(spark, warehouse):
     fields = dict(user="a.b.who", movie="what", event_type="a.how", time="when", position="a.b.at")
     platforms = platforms_from_json(json.dumps({"elm": {**fields, "ticks_per_second": 10}}))
     payload = '{"a": {"how": "PLAY", "b": {"who": 1, "at": -11}}, "what": 2, "when": 15}'
-    sources = [("elm", payload), ("Elm", payload), ("alder", payload)]
+    sources = [("elm", payload), ("Elm", payload), ("alder", payload), ("elm", payload + "}")]
     raw = input_frame(spark, "platform_events", "platform payload", sources)
     load_platform_events(raw, warehouse, platforms)
 
@@ -94,4 +101,31 @@ def test_a_platform_can_be_added_by_settings(spark, warehouse):
     assert rows(warehouse.read(REFUSED_EVENTS)) == [
         (2, "Elm", "unknown_platform", payload),
         (3, "alder", "bad_payload", payload),
+        (4, "elm", "bad_payload", payload + "}"),
     ]
+
+
+def test_a_replay_that_stops_between_its_writes_loses_and_repeats_nothing(spark, warehouse):
+    sources = [
+        ("alder", {"user_id": 1, "movie_id": 2, "event_ts": 3}),
+        ("damson", {"who": "u007", "what": [2, "PLAY"], "tick": 1500}),
+        ("damson", {"who": "u8", "what": [2, 5], "tick": 0}),
+        ("damson", {"who": "u9", "what": ["2"], "tick": 0}),
+        ("damson", {"who": 9, "what": [2], "tick": 0}),
+        (None, {}),
+    ]
+    raw = [(platform, json.dumps(fields)) for platform, fields in sources]
+    load_platform_events(input_frame(spark, "platform_events", "platform payload", raw), warehouse)
+    with patch.object(warehouse, "replace", side_effect=OSError), pytest.raises(OSError):
+        replay_refused_events(warehouse, ADDED_PLATFORMS)
+
+    for recovered in (2, 0):
+        replay_refused_events(warehouse, ADDED_PLATFORMS)
+        assert rows(warehouse.read(REPLAY_REPORT)) == [("damson", recovered, 2), (None, 0, 1)]
+        assert rows(warehouse.read(STANDARD_EVENTS)) == [
+            (1, "alder", 1, 2, None, 3, None),
+            (2, "damson", 7, 2, "play", 1.5, None),
+            (3, "damson", 8, 2, None, 0, None),
+        ]
+        refused = rows(warehouse.read(REFUSED_EVENTS), "receipt_id", "status")
+        assert refused == [(4, "bad_payload"), (5, "bad_payload"), (6, "unknown_platform")]
