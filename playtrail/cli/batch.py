@@ -50,6 +50,7 @@ _SHOWN_ROWS = 100
 
 
 def _show(report: DataFrame) -> None:
+    """Print the first rows; catalog and event loads also store their whole report in the target."""
     report.orderBy(report.columns[0]).show(_SHOWN_ROWS, truncate=False)
 
 
@@ -105,6 +106,13 @@ def load_platforms(spark: SparkSession, args: Namespace) -> None:
     platforms.load_platform_events(raw, target_of(spark, args), args.platforms)
 
 
+def replay_platforms(spark: SparkSession, args: Namespace) -> None:
+    """Move refused platform events to the standard ones, once --platforms maps them."""
+    target = target_of(spark, args)
+    platforms.replay_refused_events(target, args.platforms)
+    _show(target.read(platforms.REPLAY_REPORT))
+
+
 def load_metadata(spark: SparkSession, args: Namespace) -> None:
     """Attach a dataset's metadata fetches to the loaded movies."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -127,7 +135,7 @@ def backfill_sessions(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the sessions table, or some dates of it, from the loaded events."""
     warehouse, dates = Warehouse(spark, args.warehouse), _given_dates(args)
     log, described = _loaded_events(warehouse, dates, args.gap_sec), stored_catalog(warehouse)
-    build_sessions_table(log, described, warehouse, args.gap_sec, args.allow_id_collisions, dates)
+    build_sessions_table(log, described, warehouse, args.gap_sec, dates)
 
 
 def promote_staging(spark: SparkSession, args: Namespace) -> None:
@@ -187,15 +195,11 @@ COMMANDS = {
     ],
     load_summary: [Option("table", "the table to replace", choices=_SUMMARY_TABLES), _CSV, *TARGET],
     load_platforms: [DATA_DIR, *TARGET, PLATFORM_FILE],
+    replay_platforms: [*TARGET, PLATFORM_FILE],
     load_metadata: [DATA_DIR, WAREHOUSE],
     publish: [_CSV, *TOPIC],
     close_topic: [Option("--topic", "the folder", required=True)],
-    backfill_sessions: [
-        WAREHOUSE,
-        GAP,
-        *_DATES,
-        Option("--allow-id-collisions", "only warn about equal session ids", action="store_true"),
-    ],
+    backfill_sessions: [WAREHOUSE, GAP, *_DATES],
     promote_staging: [*TARGET, WAREHOUSE],
     daily: [WAREHOUSE, *_DATES],
     export: [

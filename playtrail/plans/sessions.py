@@ -4,13 +4,11 @@ A session is one user's events on one movie, split wherever they pause for longe
 The player's own labels are ignored, and no event type ends a session.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.errors import ConstraintError
 from playtrail.functions.clock import (
     MINUTE_SEC,
     DateRange,
@@ -22,7 +20,6 @@ from playtrail.functions.clock import (
 from playtrail.functions.numbers import watched_share
 from playtrail.ingest.catalog import dataset_movies
 from playtrail.ingest.messages import decode_messages, with_event_time
-from playtrail.operators.constraints import require_constraints
 from playtrail.operators.grouping import fold, last_per_key
 from playtrail.operators.intervals import hourly_peaks
 from playtrail.operators.joins import lookup
@@ -34,13 +31,13 @@ from playtrail.operators.sessions import (
     number_sessions,
 )
 from playtrail.plans.movies import Catalog, dataset_catalog
+from playtrail.plans.session_ids import session_id, stored_rivals, with_unique_ids
 from playtrail.schemas import EVENT_ORDER, PAIR, SESSION_KEY, SESSIONS
+from playtrail.sources.database import Target
 from playtrail.sources.dataset import read_input
-from playtrail.sources.scratch import materialize
+from playtrail.sources.scratch import ScratchTable, materialize
 from playtrail.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 OUTCOME_FOLDS = {"event_count": F.sum, "completed": F.bool_or}
 SESSION_FOLDS = {**OUTCOME_FOLDS, "max_position_sec": F.max}
 
@@ -99,11 +96,6 @@ def sessions_starting_on(
         days_after *= 8
 
 
-def _session_id() -> Column:
-    """A hash of user, movie and start, so that backfills, streams and replays agree on it."""
-    return F.xxhash64(*SESSION_KEY)
-
-
 def _completion_rate() -> Column:
     runtime_sec = F.col("runtime_min").cast("bigint") * MINUTE_SEC
     return watched_share(F.col("max_position_sec"), runtime_sec, digits=3)
@@ -112,7 +104,7 @@ def _completion_rate() -> Column:
 def enrich_sessions(sessions: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the movie's `genre_list`, null if the movie is unknown, and a stable `session_id`."""
     with_genres = lookup(sessions, movies.select("movie_id", "genre_list"), ["movie_id"])
-    return with_genres.withColumn("session_id", _session_id())
+    return with_genres.withColumn("session_id", session_id())
 
 
 def with_completion_rate(sessions: DataFrame, runtimes: DataFrame) -> DataFrame:
@@ -128,7 +120,7 @@ def session_records(sessions: DataFrame, catalog: Catalog) -> DataFrame:
         catalog.runtimes.select("movie_id", "runtime_min"), "movie_id", "full"
     )
     derived = {
-        "session_id": _session_id(),
+        "session_id": session_id(),
         "completion_rate": _completion_rate(),
         "ingested_at": F.current_timestamp(),
     }
@@ -140,30 +132,42 @@ def build_sessions_table(
     catalog: Catalog,
     warehouse: Warehouse,
     gap_sec: int = SESSION_GAP_SEC,
-    allow_id_collisions: bool = False,
     dates: DateRange | None = None,
 ) -> None:
-    """Replace the sessions table by the sessions of the whole log, once their ids prove unique.
+    """Replace the sessions table by the sessions of the whole log, each with an id of its own.
 
-    With `dates`, only the sessions that start on them are computed, checked and replaced.
-    Among billions of sessions some 64-bit ids are bound to collide. `allow_id_collisions` turns
-    that from an error into a warning; the table's own key is user, movie and start.
+    With `dates`, only the sessions that start on them are computed and replaced.
     """
     if dates:
         sessions = sessions_starting_on(events, dates, gap_sec=gap_sec)
     else:
         sessions = sessionize(events, gap_sec=gap_sec)
     records = materialize(session_records(sessions, catalog), "sessions")
-    try:
-        require_constraints(records, SESSIONS, key=["session_id"])
-    except ConstraintError as collision:
-        if not allow_id_collisions:
-            raise
-        require_constraints(records, SESSIONS)
-        log.warning("session ids are not unique: %s", collision)
+    records = with_unique_ids(records, stored_rivals(records, warehouse))
     warehouse.replace(SESSIONS, records, dates.holds_date("start_date") if dates else None)
 
 
+class SessionWriter:
+    """Upserts into the sessions table of a target, reusing its scratch space from call to call."""
+
+    def __init__(self, target: Target):
+        self._target = target
+        self._records = ScratchTable(target.spark, "session-records")
+        self._changes = ScratchTable(target.spark, "session-changes")
+
+    def upsert(self, sessions: DataFrame, catalog: Catalog) -> None:
+        """Store sessions that have one row per key. Those stored unchanged are left alone.
+
+        Only the stored sessions of the same hours are looked at.
+        """
+        records = self._records.fill(session_records(sessions, catalog))
+        rivals = stored_rivals(records, self._target).drop("ingested_at")
+        changed = lookup(with_unique_ids(records, rivals), rivals, rivals.columns, "left_anti")
+        changed = self._changes.fill(changed)
+        if not changed.isEmpty():
+            self._target.upsert(SESSIONS, changed)
+
+
 def upsert_sessions(sessions: DataFrame, catalog: Catalog, warehouse: Warehouse) -> None:
     """Put sessions, such as staged ones, into the sessions table in place of any stored twins.
 
@@ -172,7 +176,7 @@ def upsert_sessions(sessions: DataFrame, catalog: Catalog, warehouse: Warehouse)
     """
     known = sessions.dropna(subset=list(SESSION_KEY))
     single = last_per_key(known, SESSION_KEY, ["event_count", "end_ts"])
-    warehouse.upsert(SESSIONS, materialize(session_records(single, catalog), "session-updates"))
+    SessionWriter(warehouse).upsert(single, catalog)
 
 
 def user_sittings(events: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFrame:

@@ -1,14 +1,18 @@
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
-
-from playtrail.errors import ConstraintError
+from playtrail.plans import session_ids
 from playtrail.plans.logged_sessions import session_accuracy
 from playtrail.plans.movies import dataset_catalog
 from playtrail.plans.playback import watched_coverage
-from playtrail.plans.sessions import build_sessions_table, run_sessionize, sessionize, user_sittings
+from playtrail.plans.sessions import (
+    SessionWriter,
+    build_sessions_table,
+    run_sessionize,
+    sessionize,
+    user_sittings,
+)
 from playtrail.schemas import SESSIONS
+from playtrail.sources.warehouse import Warehouse
 from tests.support import DAY, log_frame, physical_plan, rows
 
 
@@ -73,14 +77,31 @@ def test_a_second_backfill_adds_no_rows_and_keeps_the_ids(spark, warehouse, awkw
     assert rows(warehouse.read(SESSIONS).dropna(subset="ingested_at").drop("ingested_at")) == first
 
 
-def test_colliding_ids_stop_a_backfill_unless_allowed(
-    spark, warehouse, awkward_dataset, monkeypatch
+def test_clashing_ids_are_drawn_again_and_stored_ones_never_change(
+    spark, warehouse, awkward_dataset, monkeypatch, caplog
 ):
-    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(1).cast("bigint"))
-    events = log_frame(spark, "event_timestamp", [(0,), (DAY,)])
-    catalog = dataset_catalog(spark, awkward_dataset)
-    with pytest.raises(ConstraintError):
-        build_sessions_table(events, catalog, warehouse)
-    assert warehouse.count(SESSIONS) == 0
-    build_sessions_table(events, catalog, warehouse, allow_id_collisions=True)
-    assert warehouse.count(SESSIONS) == 2
+    # With only 32 ids to the hour, a dozen sessions are bound to clash.
+    monkeypatch.setattr(session_ids, "_HASH_BITS", 5)
+    catalog = dataset_catalog(spark, awkward_dataset).prepared()
+
+    def ids_after_backfill(users, target=warehouse):
+        build_sessions_table(log_frame(spark, "user_id", zip(users)), catalog, target)
+        return dict(rows(target.read(SESSIONS), "user_id", "session_id"))
+
+    first = ids_after_backfill(range(8, 20))
+    assert "ids clash" in caplog.text
+    assert first == ids_after_backfill(range(19, 7, -1), Warehouse.temporary(spark))
+    second = ids_after_backfill(range(4, 20))
+    SessionWriter(warehouse).upsert(sessionize(log_frame(spark, "user_id", zip(range(9)))), catalog)
+    third = dict(rows(warehouse.read(SESSIONS), "user_id", "session_id"))
+    assert first.items() < second.items() < third.items()
+    assert len(set(third.values())) == warehouse.count(SESSIONS) == 20
+
+
+def test_upserting_the_same_sessions_again_rewrites_no_file(spark, warehouse, awkward_dataset):
+    sessions = sessionize(log_frame(spark, "event_timestamp", [(-DAY,), (0,), (DAY,)]))
+    writer, files = SessionWriter(warehouse), []
+    for _ in range(2):
+        writer.upsert(sessions, dataset_catalog(spark, awkward_dataset))
+        files.append(sorted(warehouse.read(SESSIONS).inputFiles()))
+    assert files[0] == files[1] and len(files[0]) == 3
