@@ -18,6 +18,8 @@ from playtrail.sources.topics import FolderTopic, Topic
 log = logging.getLogger(__name__)
 
 KEY_FIELD = "user_id"
+# What is published, as against what the topic stamps on it.
+MESSAGE = ("message_key", "key_seq", "payload")
 
 
 class PublishReport(NamedTuple):
@@ -38,7 +40,7 @@ def publish_events(
 ) -> None:
     """Publish typed events, each user's in the unique `order`."""
     numbered = scan(events, [KEY_FIELD], order, {"key_seq": RowNumber()})
-    topic.publish(encode_events(numbered, fields).select("message_key", "key_seq", "payload"))
+    topic.publish(encode_events(numbered, fields).select(*MESSAGE))
 
 
 def csv_messages(rows: DataFrame, cells: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -87,4 +89,4 @@ def run_publish_keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark, "topic"))
     sent = read_input(spark, data_dir, "sent_events")
     publish_events(sent, list(SHORT_EVENT_COLUMNS), SEND_ORDER, topic)
-    return topic.read(spark)
+    return topic.read(spark).select(*MESSAGE)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.clock import DAY_SEC, time_slot, utc_date, whole_seconds_between
 from playtrail.functions.numbers import total
 from playtrail.ingest.messages import decode_messages, with_event_time
-from playtrail.ingest.publish import publish_events
+from playtrail.ingest.publish import MESSAGE, publish_events
 from playtrail.operators.grouping import stack
 from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import RowNumber, scan
@@ -208,7 +208,7 @@ def run_resend_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark, "topic"))
     lost = materialize(lost_sends(*_both_records(spark, data_dir)), "lost-sends")
     publish_events(lost, list(SHORT_EVENT_COLUMNS), SEND_ORDER, topic)
-    return topic.read(spark)
+    return topic.read(spark).select(*MESSAGE)
 
 
 def run_audit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

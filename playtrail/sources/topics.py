@@ -1,14 +1,20 @@
 """Message topics: Kafka, or a folder of Parquet files standing in for it.
 
 Inside the library a message has the text columns `message_key` and `payload`. To be published it
-also needs `key_seq`, which orders the messages of one key.
+also needs `key_seq`, which orders the messages of one key within that publication. It is read with
+a `sent_at` and a unique `receipt_id`, which orders all the messages of its key.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import SourceProgress
+
+from playtrail.sources.filesystem import Location
 
 # True on the one control row that ends a finite feed. Streams then close every open window.
 END_OF_INPUT = "end_of_input"
@@ -23,6 +29,13 @@ KAFKA_PRODUCER_OPTIONS = {
 }
 
 
+class Backlog(NamedTuple):
+    """The unread messages of a topic, and when its newest was published, in epoch seconds."""
+
+    messages: int
+    newest_sec: int | None
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector; `options` are passed on to it."""
@@ -45,21 +58,22 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession, intake: int | None = None) -> DataFrame:
         """The messages as a stream; `intake` limits the messages per batch."""
         records = spark.readStream.format("kafka").options(**self.reader_options(intake)).load()
-        return records.select(
-            # Offsets stay far below 2**48, so partition and offset fit one number.
-            (F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")).alias(
-                "receipt_id"
-            ),
-            F.col("key").cast("string").alias("message_key"),
-            F.col("value").cast("string").alias("payload"),
-            F.col("timestamp").alias("sent_at"),
-        )
+        return from_kafka_records(records)
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the messages. Kafka keeps order per producer, so one task sends all of a key."""
-        ordered = messages.repartition("message_key").sortWithinPartitions("key_seq")
-        records = as_records(ordered).select("key", "value")
-        records.write.format("kafka").options(**self.writer_options()).save()
+        """Send the messages."""
+        to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
+
+    def backlog(self, spark: SparkSession, source: SourceProgress, messages_read: int) -> Backlog:
+        """What a stream has yet to read, by the offsets in its progress report."""
+        ends, heads = (json.loads(at)[self.name] for at in (source.endOffset, source.latestOffset))
+        waiting = {part: head - ends.get(part, 0) for part, head in heads.items()}
+        lasts = {part: head - min(waiting[part], 1) for part, head in heads.items()}
+        bounds = {"startingOffsets": lasts, "endingOffsets": heads}
+        options = {name: json.dumps({self.name: offsets}) for name, offsets in bounds.items()}
+        newest = spark.read.format("kafka").options(**self.reader_options() | options).load()
+        (head_sec,) = from_kafka_records(newest).agg(newest_sec()).head()
+        return Backlog(sum(waiting.values()), head_sec)
 
 
 @dataclass(frozen=True)
@@ -88,10 +102,26 @@ class FolderTopic:
         return _as_messages(reader.parquet(self.path))
 
     def publish(self, messages: DataFrame) -> None:
-        """Add the messages in order of key and `key_seq`; a busy key spans consecutive files."""
-        ordered = messages.orderBy("message_key", "key_seq")
+        """Add the messages in order of key and `key_seq`; a busy key spans consecutive files.
+
+        Each gets the current time as `sent_at`, and a `receipt_id` that rises in this order and
+        from one publication to the next. A topic has one publisher at a time.
+        """
+        spark, next_id = messages.sparkSession, 0
+        if Location(spark, self.path).names():
+            (next_id,) = self._records(spark).agg(F.zeroifnull(F.max("receipt_id") + 1)).head()
+        stamps = {"receipt_id": next_id + F.monotonically_increasing_id(), "sent_at": F.now()}
+        ordered = messages.orderBy("message_key", "key_seq").withColumns(stamps)
         as_records(ordered).write.mode("append").parquet(self.path)
 
+    def backlog(self, spark: SparkSession, source: SourceProgress, messages_read: int) -> Backlog:
+        """What a stream has yet to read, by the number of messages that it has read in all."""
+        published, head_sec = self._records(spark).agg(F.count("*"), newest_sec()).head()
+        return Backlog(max(published - messages_read, 0), head_sec)
+
+    def _records(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self._SCHEMA).parquet(self.path, recursiveFileLookup=True)
+
     def close(self, spark: SparkSession) -> None:
         """End the feed. Streams close all sessions, and treat any later message as late."""
         end_of_input(spark).write.mode("append").parquet(self.path)
@@ -100,6 +130,33 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source as messages."""
+    # Offsets stay far below 2**48, so partition and offset fit one number.
+    receipt_id = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
+    return records.select(
+        receipt_id.alias("receipt_id"),
+        F.col("key").cast("string").alias("message_key"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").alias("sent_at"),
+    )
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Rows for Spark's Kafka sink. Order holds per producer, so one task has all of a key.
+
+    Kafka keeps no order among messages without a key, so those are spread over all tasks.
+    """
+    spread = F.when(F.isnull("message_key"), F.col("key_seq"))
+    ordered = messages.repartition("message_key", spread).sortWithinPartitions("key_seq")
+    return as_records(ordered).select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+
+
+def newest_sec() -> Column:
+    """An aggregate: when the newest of some messages was published, in epoch seconds."""
+    return F.max(F.unix_seconds("sent_at")).alias("newest_sec")
+
+
 def end_of_input(spark: SparkSession) -> DataFrame:
     """The control row that ends a finite feed."""
     return spark.range(0, 1, numPartitions=1).select(F.lit(True).alias(END_OF_INPUT))

@@ -1,9 +1,11 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtrail.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from playtrail.sources.topics import KafkaTopic
+from playtrail.sources.topics import KafkaTopic, from_kafka_records, to_kafka_records
+from tests.support import frame, rows
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -26,3 +28,20 @@ def test_kafka_is_read_from_the_start_and_written_safely():
     assert reading["maxOffsetsPerTrigger"] == "100"
     assert (writing["kafka.acks"], writing["kafka.enable.idempotence"]) == ("all", "true")
     assert writing["kafka.linger.ms"] == "5"
+
+
+def test_messages_come_back_from_kafka_records_in_each_keys_order(spark):
+    columns = {"message_key": "string", "key_seq": "bigint", "payload": "string"}
+    sent = [("한", 2, "second"), (None, 1, None), ("한", 1, '{"é": 1}')]
+    records = to_kafka_records(frame(spark, columns, sent))
+    assert records.dtypes == [("key", "binary"), ("value", "binary")]
+
+    broker_columns = {
+        "partition": F.lit(3),
+        "offset": F.monotonically_increasing_id(),
+        "timestamp": F.timestamp_seconds(F.lit(60)),
+    }
+    received = rows(from_kafka_records(records.withColumns(broker_columns)))
+    assert {(receipt_id >> 48, sent_at) for receipt_id, _, _, sent_at in received} == {(3, 60)}
+    assert [payload for _, key, payload, _ in received if key == "한"] == ['{"é": 1}', "second"]
+    assert [payload for _, key, payload, _ in received if key is None] == [None]
