@@ -22,7 +22,13 @@ from playtrail.sources.dataset import stream_input
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming import current_state, intake, platforms, sessions, timeouts, trends
 from playtrail.streaming.catchup import drain_backlog
-from playtrail.streaming.runner import RESTARTS, TRIGGER_SEC, WATERMARK_DELAY_SEC, StreamSettings
+from playtrail.streaming.runner import (
+    MAX_AHEAD_SEC,
+    RESTARTS,
+    TRIGGER_SEC,
+    WATERMARK_DELAY_SEC,
+    StreamSettings,
+)
 from playtrail.streaming.user_sessions import start_user_sessions
 
 _RUNNING = (
@@ -32,7 +38,7 @@ _RUNNING = (
     Option("--restarts", "how often to resume after a failure", type=int, default=RESTARTS),
     Option("--delay-sec", "the watermark's delay", type=int, default=WATERMARK_DELAY_SEC),
     Option("--state-partitions", "tasks that hold state; fixed at the first start", type=int),
-    Option("--max-ahead-sec", "refuse events timed further than this in the future", type=int),
+    Option("--max-ahead-sec", "how far ahead events may be timed", type=int, default=MAX_AHEAD_SEC),
     GAP,
 )
 _FROM_TOPIC = (

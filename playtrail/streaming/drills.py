@@ -62,7 +62,8 @@ def replay_log_to_sessions(events: DataFrame, warehouse: Warehouse) -> EventBala
     """Publish the 16-column log as keyed messages, consume them, and fill `log_sessions`."""
     encoded = encode_events(events, list(EVENT_COLUMNS))
     messages = cut_in_order(encoded, F.unix_seconds("event_timestamp"))
-    replay = Replay(as_records(messages.select("message_key", "payload", DELIVERY)))
+    records = as_records(messages.select("message_key", "payload", DELIVERY))
+    replay = Replay(records, in_time_order=True)
     decoded = decode_any_version(replay.messages(), FIRST_EPOCH_SEC)
     play(partial(start_log_sessions, decoded, warehouse), replay)
     return _balance(events, warehouse.read(LOG_SESSIONS))
@@ -75,13 +76,7 @@ def late_data_drill(sent_events: DataFrame, warehouse: Warehouse) -> EventBalanc
     counts them exactly. A late event that is accepted never reopens a closed session.
     """
     replay = Replay(sent_events.withColumn(DELIVERY, F.unix_date(week_start("sent_at"))))
-
-    def start(settings: StreamSettings) -> StreamJob:
-        # Each event is judged on its own, against the watermark that the last delivery left.
-        strict = replace(settings, close_when_idle=True, merge_before_shuffle=False)
-        return _start_staging(replay, warehouse, strict)
-
-    play(start, replay)
+    play(partial(_start_staging, replay, warehouse), replay)
     usable = with_event_time(sent_events).where(F.isnotnull("event_time"))
     return _balance(usable, warehouse.read(SESSIONS_STAGING))
 
@@ -92,7 +87,7 @@ def restart_recovery_drill(sent_events: DataFrame, warehouse: Warehouse) -> list
     The job is restarted from its checkpoint and so writes that batch a second time. Raises
     `DrillError` unless the table then equals the sessions of one batch run. Returns all writes.
     """
-    replay = Replay(cut_in_order(sent_events, F.col("event_ts")))
+    replay = Replay(cut_in_order(sent_events, F.col("event_ts")), in_time_order=True)
     writes: list[Batch] = []
 
     def crash_after_first(batch: Batch) -> None:

@@ -72,6 +72,7 @@ def run_sessionize_platform_gap(spark: SparkSession, data_dir: str) -> DataFrame
     """Replay the platform events in event-time order and return their sessions."""
     raw = read_input(spark, data_dir, "platform_events")
     event_sec = F.unix_seconds(per_platform(PLATFORMS, standard_event)["event_time"])
-    replay, warehouse = Replay(cut_in_order(raw, event_sec)), Warehouse.temporary(spark)
+    replay = Replay(cut_in_order(raw, event_sec), in_time_order=True)
+    warehouse = Warehouse.temporary(spark)
     play(partial(start_platform_sessions, replay.stream(), warehouse), replay)
     return warehouse.read(PLATFORM_SESSIONS)

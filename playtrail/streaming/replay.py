@@ -46,10 +46,13 @@ def cut_in_order(rows: DataFrame, order: Column, delivery_rows: int = DELIVERY_R
 
 
 class Replay:
-    """Rows laid out for release in the order of their integer column `delivery`."""
+    """Rows laid out for release in the order of their integer column `delivery`.
 
-    def __init__(self, rows: DataFrame):
-        self.spark = rows.sparkSession
+    `in_time_order` tells that the deliveries follow event time, so that no row is late.
+    """
+
+    def __init__(self, rows: DataFrame, in_time_order: bool = False):
+        self.spark, self.in_time_order = rows.sparkSession, in_time_order
         root = Location(self.spark, scratch_folder(self.spark, "replay"))
         self._waiting, self._released = root / "waiting", root / "released"
         self._released.make_folder()
@@ -92,7 +95,10 @@ def play(start: Callable[[StreamSettings], StreamJob], *replays: Replay, end: bo
         checkpoint=scratch_folder(spark, "checkpoint"),
         trigger_sec=None,
         state_partitions=min(shuffle_width(spark), max(needed, 4)),
+        # Stored rows are not measured against today's clock.
+        max_ahead_sec=None,
         head_start_days=-FIRST_EPOCH_SEC // DAY_SEC,
+        in_time_order=all(replay.in_time_order for replay in replays),
     )
 
     def catch_up(close_when_idle: bool) -> None:
@@ -103,5 +109,6 @@ def play(start: Callable[[StreamSettings], StreamJob], *replays: Replay, end: bo
         is_last = step == steps - 1
         for replay in replays:
             replay.release(step, with_end=end and is_last)
-        with_restarts(partial(catch_up, close_when_idle=is_last))
+        # Where rows can be late, they must meet the watermark that the delivery before them left.
+        with_restarts(partial(catch_up, close_when_idle=is_last or not settings.in_time_order))
     return settings.checkpoint

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from playtrail.functions.clock import DAY_SEC, LAST_EPOCH_SEC, plus_seconds
+from playtrail.functions.payloads import typed_payload
 from playtrail.operators.sessions import SESSION_GAP_SEC
-from playtrail.schemas import Table
+from playtrail.schemas import BY_BATCH, Table
 from playtrail.session import shuffle_width
 from playtrail.sources.database import Target
 from playtrail.sources.topics import END_OF_INPUT
@@ -26,6 +27,13 @@ log = logging.getLogger(__name__)
 WATERMARK_DELAY_SEC = 600
 TRIGGER_SEC = 30
 RESTARTS = 5
+# No more than the delay, so that a clock that runs ahead makes no punctual event late.
+MAX_AHEAD_SEC = WATERMARK_DELAY_SEC
+
+# The events that a job left out for their time, each with all its columns as JSON.
+FUTURE_EVENTS = Table(
+    "future_events", {"event_time": "timestamp", "event": "string"}, partitioning=BY_BATCH
+)
 
 # So far beyond any event that no gap or delay keeps a window open once the watermark is there.
 _END_OF_TIME_SEC = 2 * LAST_EPOCH_SEC
@@ -42,8 +50,6 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# A run that ends by itself keeps the figures of all its batches, not only of the last hundred.
-_WHOLE_HISTORY = {"spark.sql.streaming.numRecentProgressUpdates": 2**31 - 1}
 
 _starting = threading.Lock()
 
@@ -71,8 +77,9 @@ class StreamSettings:
     head_start_days: Spark's first watermark is 1970. To accept older events, session and trend
         windows can run on a clock that is this far ahead; their results keep the true times.
     close_when_idle: whether windows close right away, rather than with the next input.
-    merge_before_shuffle: fold each task's events into sessions first, which keeps a hot key from
-        flooding one task. A late event then survives if it adjoins a timely one of its batch.
+    in_time_order: a promise that no event is late, so tasks may fold a key's events into whole
+        sessions before the shuffle. Without it they fold only those of one instant, and every
+        event is judged late or not on its own, whichever file or partition it came in.
     after_batch: called when a batch is written, before it is recorded as done.
     """
 
@@ -81,10 +88,10 @@ class StreamSettings:
     delay_sec: int = WATERMARK_DELAY_SEC
     gap_sec: int = SESSION_GAP_SEC
     state_partitions: int | None = None
-    max_ahead_sec: int | None = None
+    max_ahead_sec: int | None = MAX_AHEAD_SEC
     head_start_days: int = 0
     close_when_idle: bool = True
-    merge_before_shuffle: bool = True
+    in_time_order: bool = False
     after_batch: Callable[[Batch], None] = field(default=lambda batch: None)
 
 
@@ -94,19 +101,29 @@ class StreamJob:
 
     queries: Sequence[StreamingQuery]
 
-    def wait(self) -> "StreamJob":
+    def wait(
+        self, on_progress: Callable[[StreamingQueryProgress], None] = lambda batch: None
+    ) -> "StreamJob":
         """Block until all queries have ended, and warn of each batch that drops late input.
 
-        If a query fails, stop the others and raise its error.
+        The figures of each finished batch go to `on_progress`, once and in order. If a query
+        fails, the others are stopped and its error is raised.
         """
-        warned, have_ended = set(), False
+        last_seen, have_ended = {query.id: -1 for query in self.queries}, False
+
+        def report() -> None:
+            for query in self.queries:
+                for batch in _batches_after(query, last_seen[query.id]):
+                    last_seen[query.id] = batch.batchId
+                    _warn_of_late_input(batch)
+                    on_progress(batch)
+
         try:
             while not have_ended:
-                have_ended = all([query.awaitTermination(1) for query in self.queries])
-                for query in self.queries:
-                    batches = query.recentProgress if have_ended else [query.lastProgress]
-                    for batch in filter(None, batches):
-                        _warn_once_of_late_input(batch, warned)
+                try:
+                    have_ended = all([query.awaitTermination(1) for query in self.queries])
+                finally:
+                    report()
         finally:
             self.stop()
         return self
@@ -160,8 +177,11 @@ def without_future_times(events: DataFrame, settings: StreamSettings) -> DataFra
     """
     if settings.max_ahead_sec is None:
         return events
-    time, latest = F.col("event_time"), plus_seconds(F.now(), settings.max_ahead_sec)
-    return events.withColumn("event_time", F.when(time <= latest, time))
+    return events.withColumn("event_time", F.when(~_is_ahead(settings), F.col("event_time")))
+
+
+def _is_ahead(settings: StreamSettings) -> Column:
+    return F.col("event_time") > plus_seconds(F.now(), settings.max_ahead_sec)
 
 
 def timed_events(
@@ -233,21 +253,41 @@ def start_appending(
     return start_query(table.name, rows, append, settings)
 
 
-def _warn_once_of_late_input(batch: StreamingQueryProgress, warned: set[tuple]) -> None:
-    late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-    if late and (batch.id, batch.batchId) not in warned:
-        warned.add((batch.id, batch.batchId))
+def keeping_future_events(
+    query: StreamingQuery, events: DataFrame, target: Target, settings: StreamSettings
+) -> StreamJob:
+    """The job of a `query` on `timed_events`, which appends what that refuses to `future_events`.
+
+    This takes a second query, because a row that entered the first would move its watermark.
+    """
+    if settings.max_ahead_sec is None:
+        return StreamJob([query])
+    event = typed_payload(events.columns).alias("event")
+    refused = events.where(_is_ahead(settings)).select("event_time", event)
+    return StreamJob([query, start_appending(refused, FUTURE_EVENTS, target, settings)])
+
+
+def _batches_after(query: StreamingQuery, number: int) -> list[StreamingQueryProgress]:
+    """The batches that a query has finished since that one. Idle triggers report too."""
+    latest = query.lastProgress
+    if not latest:
+        return []
+    reports = query.recentProgress if latest.batchId > number + 1 else [latest]
+    return [batch for batch in reports if batch.batchId > number and "addBatch" in batch.durationMs]
+
+
+def _warn_of_late_input(batch: StreamingQueryProgress) -> None:
+    if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
         log.warning("batch %d dropped %d runs of events as late", batch.batchId, late)
 
 
 def _query_settings(spark: SparkSession, settings: StreamSettings) -> dict[str, str | int | bool]:
     return {
         **{name: spark.conf.get(name, default) for name, default in _STATE_STORE_DEFAULTS.items()},
-        **(_WHOLE_HISTORY if settings.trigger_sec is None else {}),
         "spark.sql.shuffle.partitions": settings.state_partitions or shuffle_width(spark),
         "spark.sql.streaming.noDataMicroBatches.enabled": settings.close_when_idle,
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": (
-            settings.merge_before_shuffle
+            settings.in_time_order
         ),
     }
 

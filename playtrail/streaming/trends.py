@@ -11,7 +11,7 @@ from playtrail.operators.grouping import fold, top_per_key
 from playtrail.plans.movies import Catalog, dataset_catalog
 from playtrail.plans.sessions import OUTCOME_FOLDS, enrich_sessions, is_event
 from playtrail.plans.trends import per_genre
-from playtrail.schemas import BY_BATCH, Table
+from playtrail.schemas import BY_BATCH, Table, by_date
 from playtrail.sources.database import Target
 from playtrail.sources.merged_table import MergedTable
 from playtrail.sources.warehouse import Warehouse
@@ -20,6 +20,7 @@ from playtrail.streaming.runner import (
     Batch,
     StreamJob,
     StreamSettings,
+    keeping_future_events,
     start_query,
     timed_events,
     with_event_watermark,
@@ -57,6 +58,7 @@ LIVE_GENRE_TREND = MergedTable(
             "completed_share": "double",
         },
         key=("trend_date", "genre"),
+        partitioning=by_date("trend_date"),
     ),
     _genre_totals,
 )
@@ -80,7 +82,8 @@ def start_genre_trend(
         LIVE_GENRE_TREND.merge(warehouse, counts, batch.token)
 
     closed = stream_sessionize(events, settings, folds=OUTCOME_FOLDS)
-    return StreamJob([start_query(LIVE_GENRE_TREND.table.name, closed, add, settings)])
+    query = start_query(LIVE_GENRE_TREND.table.name, closed, add, settings)
+    return keeping_future_events(query, events, warehouse, settings)
 
 
 def start_trending_movies(
@@ -112,14 +115,15 @@ def start_trending_movies(
         .withColumns(true_bounds)
         .drop("window")
     )
-    return StreamJob([start_query(TRENDING_MOVIES.name, closed, rank, settings)])
+    query = start_query(TRENDING_MOVIES.name, closed, rank, settings)
+    return keeping_future_events(query, events, target, settings)
 
 
 def run_stream_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log through the genre trend job and return its table."""
     replay = replay_log(spark, data_dir, SESSION_INPUTS)
-    warehouse, read_catalog = Warehouse.temporary(spark), partial(dataset_catalog, spark, data_dir)
-    play(partial(start_genre_trend, replay.stream(), read_catalog, warehouse), replay)
+    warehouse, catalog = Warehouse.temporary(spark), dataset_catalog(spark, data_dir).prepared()
+    play(partial(start_genre_trend, replay.stream(), lambda: catalog, warehouse), replay)
     return LIVE_GENRE_TREND.read(warehouse)
 
 

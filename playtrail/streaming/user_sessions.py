@@ -25,6 +25,7 @@ from playtrail.streaming.runner import (
     StreamJob,
     StreamSettings,
     end_of_time,
+    keeping_future_events,
     start_appending,
     timed_events,
     with_watermark,
@@ -54,12 +55,13 @@ _LAST_CLOCK_MICROS = pd.Timestamp.max.value // 1000 - DAY_SEC * MICROS
 def user_session_reports(events: DataFrame, settings: StreamSettings) -> DataFrame:
     """A stream with a row for each session that a batch changes or closes.
 
-    Events are folded per user and gap-wide slot before the shuffle, so that a shared account or
-    a bot sends few rows to the task that holds its state.
+    Events are folded per user before the shuffle, so that a shared account or a bot sends few
+    rows to the task that holds its state: by gap-wide slot if none can be late, else by instant.
     """
+    wide_slot, instant = time_slot("event_time", settings.gap_sec), F.unix_micros("event_time")
     single_events = timed_events(events, settings, F.isnotnull("user_id")).select(
         "user_id",
-        time_slot("event_time", settings.gap_sec).alias("slot"),
+        (wide_slot if settings.in_time_order else instant).alias("slot"),
         F.unix_micros("event_time").alias("start"),
         F.unix_micros("event_time").alias("end"),
         F.lit(1).cast("bigint").alias("event_count"),
@@ -92,7 +94,8 @@ def user_session_reports(events: DataFrame, settings: StreamSettings) -> DataFra
 def start_user_sessions(events: DataFrame, target: Target, settings: StreamSettings) -> StreamJob:
     """Append the reports on open and closed sessions to `user_session_reports`."""
     reports = user_session_reports(events, settings)
-    return StreamJob([start_appending(reports, USER_SESSION_REPORTS, target, settings)])
+    query = start_appending(reports, USER_SESSION_REPORTS, target, settings)
+    return keeping_future_events(query, events, target, settings)
 
 
 def run_stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,24 @@
 import math
 from itertools import groupby
+from time import sleep
 
 import pyarrow.parquet as pq
 import pytest
 
 from playtrail.crosscheck import statements
+from playtrail.ingest.publish import publish_events
 from playtrail.jobs import dataset_jobs
 from playtrail.schemas import SESSIONS_STAGING
 from playtrail.sources.dataset import INPUT_TABLES, read_input
-from playtrail.streaming.catchup import CATCHUP_BATCHES, run_stream_overload_catchup
+from playtrail.sources.topics import FolderTopic
+from playtrail.streaming.catchup import drain_backlog, run_stream_overload_catchup
 from playtrail.streaming.drills import (
     DrillError,
     late_data_drill,
     replay_log_to_sessions,
     restart_recovery_drill,
 )
+from playtrail.streaming.intake import ACCEPTED_EVENTS, start_event_intake
 from playtrail.streaming.sessions import LOG_SESSIONS
 from tests.support import (
     DAY,
@@ -93,14 +97,35 @@ def test_a_replay_keeps_events_from_long_before_1970(spark, tmp_path, job):
 
 def test_a_backlog_drains_in_limited_batches_while_the_lag_shrinks(spark, small_dataset):
     total = read_input(spark, small_dataset, "topic_messages").count()
-    progress = run_stream_overload_catchup(spark, small_dataset).orderBy("batch_id").collect()
+    progress = run_stream_overload_catchup(spark, small_dataset, 120).orderBy("batch_id").collect()
     reading = [batch for batch in progress if batch.messages_read]
 
-    assert len(reading) == CATCHUP_BATCHES
+    assert len(reading) == math.ceil(total / 120) > 3
     assert sum(batch.messages_read for batch in reading) == total
-    assert max(batch.messages_read for batch in reading) < total / 3
+    assert max(batch.messages_read for batch in reading) == 120
     lags = [batch.lag_seconds for batch in reading]
     assert lags == sorted(set(lags), reverse=True)
     assert (progress[-1].backlog_messages, progress[-1].lag_seconds) == (0, 0)
     assert all(batch.open_sessions and batch.messages_per_sec for batch in reading)
     assert sum(batch.sessions_written for batch in progress) > 0
+
+
+def test_publications_keep_their_order_and_show_their_lag(spark, tmp_path, warehouse, settings):
+    topic = FolderTopic(str(tmp_path / "topic"))
+
+    def publish(*times):
+        sent = input_frame(spark, "sent_events", "event_ts", zip(times), user_id=1, movie_id=1)
+        publish_events(sent, ["user_id", "movie_id", "event_ts"], ["send_id"], topic)
+
+    publish(30, 10)
+    sleep(1)
+    publish(40, 20)
+    drain_backlog(topic, warehouse, settings, intake=1)
+    publish(50)
+    progress = drain_backlog(topic, warehouse, settings, intake=1).where("messages_read > 0")
+    found = progress.selectExpr("batch_id", "messages_read", "backlog_messages", "lag_seconds > 0")
+    assert [row[1:] for row in rows(found)] == [(2, 2, True), (2, 0, False), (1, 0, False)]
+
+    start_event_intake(topic.read_stream(spark), warehouse, settings).wait()
+    stored = dict(rows(warehouse.read(ACCEPTED_EVENTS), "receipt_id", "event_time"))
+    assert list(stored.values()) == [30, 10, 40, 20, 50]

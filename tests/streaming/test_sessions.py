@@ -2,6 +2,8 @@ from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 
+import pytest
+
 from playtrail.crosscheck import statements
 from playtrail.ingest.platforms import PLATFORMS
 from playtrail.plans.movies import stored_catalog
@@ -12,7 +14,7 @@ from playtrail.streaming.platforms import (
     PLATFORM_SESSIONS,
     start_platform_sessions,
 )
-from playtrail.streaming.runner import StreamSettings
+from playtrail.streaming.runner import FUTURE_EVENTS, StreamSettings
 from playtrail.streaming.sessions import (
     open_staging_sessions,
     run_stream_append_sink,
@@ -101,7 +103,31 @@ def test_redeliveries_count_once_and_are_then_forgotten(spark, tmp_path, warehou
     job = start_deduplicated_staging(topic.stream, warehouse, settings).wait()
 
     assert rows(warehouse.read(SESSIONS_STAGING), *OUTLINE) == [(1, 0, 60, 3)]
-    assert sum(state.numRowsTotal for state in job.queries[0].lastProgress.stateOperators) == 1
+    # All that is left is the last event, once as seen and once as an open session.
+    assert [state.numRowsTotal for state in job.queries[0].lastProgress.stateOperators] == [1, 1]
+
+
+@pytest.mark.parametrize("start", [start_session_staging, start_deduplicated_staging])
+def test_each_event_is_late_or_not_by_its_own_time(spark, tmp_path, warehouse, settings, start):
+    topic = TopicFeed(spark, tmp_path)
+
+    def deliver(*files):
+        for events in files:
+            topic.add(*(message(*event) for event in events))
+        start(topic.stream, warehouse, settings).wait()
+
+    deliver([(1, 10_000), (4, 7000), (9, YEAR_3000)])
+    # Users 2 and 3 send the same events, in one file and in two.
+    deliver([(1, 9100), (2, 7000), (2, 8000), (3, 7000), (4, 7601), (5, 7600)], [(3, 8000)])
+    deliver([(9, 100_000)])
+    assert rows(warehouse.read(SESSIONS_STAGING), *OUTLINE) == [
+        (1, 9100, 10_000, 2),
+        (2, 8000, 8000, 1),
+        (3, 8000, 8000, 1),
+        (4, 7000, 7000, 1),
+        (4, 7601, 7601, 1),
+    ]
+    assert values(warehouse.read(FUTURE_EVENTS), "event_time") == [YEAR_3000]
 
 
 def test_a_whole_replay_updates_sessions_and_adds_none(spark, tmp_path, warehouse, settings):
@@ -140,10 +166,9 @@ def test_an_event_from_the_future_is_set_aside_and_makes_no_other_late(
     spark, tmp_path, warehouse, settings
 ):
     topic, read_catalog = TopicFeed(spark, tmp_path), partial(stored_catalog, warehouse)
-    wary = replace(settings, max_ahead_sec=600)
     for delivery in ([(1, 60), (2, YEAR_3000)], [(1, 120), (3, 9000)]):
         topic.add(*(message(*event) for event in delivery))
-        start_session_upsert(topic.stream, read_catalog, warehouse, wary).wait()
+        start_session_upsert(topic.stream, read_catalog, warehouse, settings).wait()
 
     assert rows(warehouse.read(SESSIONS), *OUTLINE) == [(1, 60, 120, 2)]
     assert values(warehouse.read(DEAD_LETTERS), "payload") == [message(2, YEAR_3000)]
@@ -152,7 +177,7 @@ def test_an_event_from_the_future_is_set_aside_and_makes_no_other_late(
 def test_a_platform_event_from_the_future_is_set_aside(spark, tmp_path, warehouse, settings):
     feed = TableFeed(spark, tmp_path, "platform_events", "payload", platform="alder")
     feed.add((message(1, 60),), (message(2, YEAR_3000),))
-    start_platform_sessions(feed.stream, warehouse, replace(settings, max_ahead_sec=600)).wait()
+    start_platform_sessions(feed.stream, warehouse, settings).wait()
 
     assert warehouse.count(PLATFORM_SESSIONS) == 0
     assert values(warehouse.read(PLATFORM_DEAD_LETTERS), "status") == ["future_time"]
