@@ -39,8 +39,8 @@ def _marker_time(event_type: str) -> Column:
     return F.when(is_event(event_type), F.col("event_timestamp"))
 
 
-def explicit_sessions(events: DataFrame, *extra: Column) -> DataFrame:
-    """One row per logged session, with any `extra` aggregates over its events.
+def explicit_sessions(events: DataFrame) -> DataFrame:
+    """One row per logged session.
 
     It runs from its earliest start marker to its latest end marker, or, lacking one, from its
     first or to its last event. `completion` is the furthest position over the movie's length.
@@ -53,7 +53,6 @@ def explicit_sessions(events: DataFrame, *extra: Column) -> DataFrame:
         F.count("*").alias("event_count"),
         F.bool_or(is_event("complete")).alias("completed"),
         watched_share(F.max("position_sec"), F.max("duration_sec"), digits=4).alias("completion"),
-        *extra,
     )
 
 
