@@ -8,8 +8,9 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playtrail.functions.evaluation import computed_once
 from playtrail.llm.rows import record
-from playtrail.llm.text import SPACE, WORD, bind, word_count, words
+from playtrail.llm.text import SPACE, WORD, word_count, words
 
 REPEAT_WINDOW = 8
 
@@ -40,7 +41,7 @@ def line_count(text: Column) -> Column:
 
 def duplicate_lines(text: Column) -> Column:
     """The lines that have a word and equal an earlier line."""
-    return bind(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return computed_once(_lines(text), lambda seen: F.size(seen) - F.size(F.array_distinct(seen)))
 
 
 def _windows(text: Column) -> Column:
@@ -73,11 +74,12 @@ def repeated_words(text: Column) -> Column:
 
     def count(windows: Column) -> Column:
         numbered = F.transform(windows, lambda window, start: record(words=window, start=start))
-        covered = bind(bind(F.sort_array(numbered), _repeated_starts), _covered_words)
+        starts = computed_once(F.sort_array(numbered), _repeated_starts)
+        covered = computed_once(starts, _covered_words)
         # Most texts repeat nothing, which a hash set shows without sorting.
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 
-    return bind(_windows(text), count)
+    return computed_once(_windows(text), count)
 
 
 MEASURES = {

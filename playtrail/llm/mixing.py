@@ -22,7 +22,7 @@ from playtrail.llm.rows import draw, pack, row_key, unpack
 from playtrail.llm.text import whole_text, word_count
 from playtrail.operators.grouping import last_per_key
 from playtrail.operators.joins import lookup
-from playtrail.operators.ordered import RowNumber, scan
+from playtrail.operators.ordered import RowNumber, numbered, scan
 from playtrail.session import small_table
 from playtrail.sources.scratch import materialize
 
@@ -50,8 +50,8 @@ def repeating_weights(*cycle: float) -> Weights:
     """Deal these weights, over and over, to the sources in code point order with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        keyed = sources.withColumns({"all": F.lit(0), "unnamed": F.isnull("source")})
-        placed = scan(keyed, ["all"], ["unnamed", "source"], {"place": RowNumber()})
+        flagged = sources.withColumn("unnamed", F.isnull("source"))
+        placed = numbered(flagged, ["unnamed", "source"], "place")
         turn = ((F.col("place") - 1) % len(cycle)).cast("int")
         return placed.select(*sources.columns, F.lit([*map(float, cycle)])[turn].alias("weight"))
 
@@ -263,16 +263,16 @@ def _with_copies(rows: DataFrame, plan: DataFrame, max_copies: int) -> DataFrame
     rated = lookup(rows, plan, ["source"]).withColumn("priority", _priority(max_copies))
     priority, cutoff, fitting = F.col("priority"), F.col("cutoff"), F.col("fitting")
     splits_a_tie = (fitting > 0) & (fitting < F.col("tied"))
-    numbered = rated.withColumn("turn", F.col("tied"))
+    queued = rated.withColumn("turn", F.col("tied"))
     if not plan.where(splits_a_tie).isEmpty():
         contested = F.coalesce(splits_a_tie & (priority == cutoff), F.lit(False))
         rivals = rated.where(contested).withColumn("repeat", F.monotonically_increasing_id())
         rivals = materialize(rivals, "mix-ties")
         rivals = scan(rivals, ["source"], ["key", "repeat"], {"turn": RowNumber()})
-        numbered = numbered.where(~contested).unionByName(rivals.drop("repeat"))
+        queued = queued.where(~contested).unionByName(rivals.drop("repeat"))
     one_more = (priority < cutoff) | ((priority == cutoff) & (F.col("turn") <= fitting))
     copies = _whole_copies(max_copies) + F.when(one_more, 1).otherwise(0)
-    return numbered.withColumns({"rate": _rate(max_copies), "copies": copies})
+    return queued.withColumns({"rate": _rate(max_copies), "copies": copies})
 
 
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

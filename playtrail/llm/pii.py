@@ -13,11 +13,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playtrail.functions.evaluation import computed_once
 from playtrail.llm.corpus import read_table
 from playtrail.llm.pii_candidates import BASE_KINDS, KINDS, features, propose
 from playtrail.llm.pii_examples import surrogate_examples
 from playtrail.llm.rows import draw, once, pack, record, unpack
-from playtrail.llm.text import bind, whole_text
+from playtrail.llm.text import whole_text
 from playtrail.llm.trees import Tree, read_tree, tree_sql
 from playtrail.sources.scratch import materialize
 
@@ -141,9 +142,9 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 
     described = F.transform("proposed", lambda span: F.array(*features(span)))
     margins = F.expr(f"transform(described, each -> {_margin_sql(detector.trees, 'each')})")
-    spans = bind(F.array_compact(F.zip_with("proposed", margins, selected)), _without_repeats)
+    spans = F.array_compact(F.zip_with("proposed", margins, selected))
     rows = pack(docs, proposed=once(propose(whole_text()))).withColumn("described", described)
-    return unpack(rows, spans=spans)
+    return unpack(rows, spans=computed_once(spans, _without_repeats))
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playtrail.functions.evaluation import computed_once
 from playtrail.llm.rows import record
-from playtrail.llm.text import bind
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "iban")
@@ -148,7 +148,7 @@ def _locate(cut: Column) -> Column:
     generator, values, gaps = cut["generator"], cut["values"], cut["gaps"]
     steps = F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value))
     return F.transform(
-        bind(steps, _running_sums),
+        computed_once(steps, _running_sums),
         lambda end, n: record(
             start=end - F.length(values[n]),
             kind=F.lit([KINDS.index(each.kind) for each in GENERATORS])[generator],
@@ -173,13 +173,13 @@ def propose(text: Column) -> Column:
             cut = record(generator=F.lit(number), values=values, gaps=F.split(text, pattern))
             return F.when(F.size(values) > 0, cut)
 
-        return bind(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+        return computed_once(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
     def cuts(clues: Column) -> Column:
         tried = enumerate(GENERATORS)
         return F.array(*(F.when(clues[each.clue], cut_by(n, each.pattern)) for n, each in tried))
 
-    found = bind(record(**{name: test(text) for name, test in _CLUES.items()}), cuts)
+    found = computed_once(record(**{name: test(text) for name, test in _CLUES.items()}), cuts)
     return F.sort_array(F.flatten(F.transform(F.array_compact(found), _locate)))
 
 

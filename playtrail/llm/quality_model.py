@@ -16,10 +16,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrail.functions.evaluation import computed_once
 from playtrail.llm.corpus import is_for_training, is_held_out, read_table
 from playtrail.llm.measures import measured, ratio
 from playtrail.llm.rows import draw, once, pack, record, unpack
-from playtrail.llm.text import bind, whole_text
+from playtrail.llm.text import whole_text
 from playtrail.llm.trees import Split, Tree, read_tree
 from playtrail.sources.scratch import materialize
 
@@ -80,7 +81,7 @@ def _statistics(names: Sequence[str]) -> Column:
         return record(**{name: ratio(*terms) for name, terms in counts.items()})
 
     measures = sorted({measure for name in names for measure in STATISTICS[name]})
-    return bind(measured(whole_text(), measures), derive)
+    return computed_once(measured(whole_text(), measures), derive)
 
 
 def _paths(tree: Tree, so_far: Rule = ()) -> Iterator[Rule]:

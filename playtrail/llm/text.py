@@ -35,11 +35,6 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("bigint")
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` evaluated once, even if a lambda in `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def map_texts(function: Callable[[Iterator[bytes]], Iterable], returns: str) -> Column:
     """Apply Python code to `whole_text()`, one Arrow batch at a time.
 
