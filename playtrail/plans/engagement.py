@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtrail.functions.cells import blank_to_null
 from playtrail.functions.numbers import mean_share
 from playtrail.ingest.catalog import dataset_movies
-from playtrail.operators.grouping import fold, stack
+from playtrail.operators.grouping import stack
 from playtrail.operators.ordered import RunningMax, scan
 from playtrail.plans.logged_sessions import LOGGED_SESSION, explicit_sessions
 from playtrail.plans.movies import latest_ratings, usable_ratings
@@ -32,15 +32,13 @@ def engagement_summary(
     `completed_fully` tells whether some session reached `finished_share`, and `is_rewatch`
     whether another started after such a session.
     """
-    # The greatest of some texts takes a sort, so it is taken over spellings and not over events.
-    # The filter keeps Spark from removing this first grouping as redundant.
-    spellings = events.groupBy(*PAIR, "movie_title", "genre").count().where(F.col("count") > 0)
-    labels = fold(spellings, PAIR, {"movie_title": F.max, "genre": F.max})
+    labels = ("movie_title", "genre")
     first_finish = F.min(F.when(F.col("completion") >= finished_share, F.col("start_ts")))
     pairs = (
-        explicit_sessions(events)
+        explicit_sessions(events, labels)
         .groupBy(*PAIR)
         .agg(
+            *(F.max(name).alias(name) for name in labels),
             F.count("*").alias("total_sessions"),
             mean_share(F.col("completion"), digits=4).alias("avg_completion"),
             F.max_by("completion", F.struct("start_ts", "session_id")).alias("last_completion"),
@@ -49,7 +47,7 @@ def engagement_summary(
         )
     )
     ratings = latest_ratings(raw_ratings).withColumnRenamed("rating", "user_rating")
-    return ENGAGEMENT.conform(pairs.join(labels, list(PAIR)).join(ratings, list(PAIR), "left"))
+    return ENGAGEMENT.conform(pairs.join(ratings, list(PAIR), "left"))
 
 
 def movie_scorecard(

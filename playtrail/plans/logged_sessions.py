@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.clock import MICROS, micros_between, time_slot
 from playtrail.functions.numbers import total, watched_share
-from playtrail.operators.grouping import stack
+from playtrail.operators.grouping import fold, stack
 from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import earlier_rows
 from playtrail.operators.sessions import (
     SESSION_GAP_SEC,
+    SPAN_FOLDS,
     fold_sessions,
     fold_slots,
     merge_spans,
@@ -22,7 +23,7 @@ from playtrail.operators.sessions import (
     session_number,
     with_pause,
 )
-from playtrail.plans.sessions import event_spans, is_event
+from playtrail.plans.sessions import SESSION_FOLDS, event_spans, is_event
 from playtrail.schemas import PAIR
 from playtrail.sources.dataset import read_input
 from playtrail.sources.scratch import materialize
@@ -39,20 +40,26 @@ def _marker_time(event_type: str) -> Column:
     return F.when(is_event(event_type), F.col("event_timestamp"))
 
 
-def explicit_sessions(events: DataFrame) -> DataFrame:
-    """One row per logged session.
+def explicit_sessions(events: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """One row per logged session, with the greatest value of each text column in `labels`.
 
     It runs from its earliest start marker to its latest end marker, or, lacking one, from its
     first or to its last event. `completion` is the furthest position over the movie's length.
     """
-    start = F.coalesce(F.min(_marker_time("session_start")), F.min("event_timestamp"))
-    end = F.coalesce(F.max(_marker_time("session_end")), F.max("event_timestamp"))
-    return events.groupBy(*LOGGED_SESSION).agg(
-        start.alias("start_ts"),
-        end.alias("end_ts"),
-        F.count("*").alias("event_count"),
-        F.bool_or(is_event("complete")).alias("completed"),
-        watched_share(F.max("position_sec"), F.max("duration_sec"), digits=4).alias("completion"),
+    markers = {"opened": _marker_time("session_start"), "closed": _marker_time("session_end")}
+    spans = event_spans(events, "event_timestamp").withColumns(markers)
+    folds = {**SPAN_FOLDS, **SESSION_FOLDS, "opened": F.min, "closed": F.max, "duration_sec": F.max}
+    if labels:
+        # The greatest of some texts takes a sort, so it is taken over spellings, not over events.
+        spans = fold(spans, [*LOGGED_SESSION, *labels], folds)
+    return fold(spans, LOGGED_SESSION, {**folds, **dict.fromkeys(labels, F.max)}).select(
+        *LOGGED_SESSION,
+        F.coalesce("opened", "start_ts").alias("start_ts"),
+        F.coalesce("closed", "end_ts").alias("end_ts"),
+        "event_count",
+        "completed",
+        watched_share(F.col("max_position_sec"), F.col("duration_sec"), 4).alias("completion"),
+        *labels,
     )
 
 

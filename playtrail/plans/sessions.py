@@ -188,9 +188,9 @@ def user_sittings(events: DataFrame, gap_sec: int = SESSION_GAP_SEC) -> DataFram
     place = time_then_id(*EVENT_ORDER)
     spans = event_spans(events, "event_timestamp").withColumns({"first": place, "last": place})
     folds = {**OUTCOME_FOLDS, "first": F.min, "last": F.max}
-    movie_slots = fold_slots(spans, PAIR, folds, gap_sec)
+    movie_slots = materialize(fold_slots(spans, PAIR, folds, gap_sec), "movie-slots")
 
-    user_slots = fold_slots(spans, ["user_id"], {}, gap_sec)
+    user_slots = fold_slots(movie_slots, ["user_id"], {}, gap_sec)
     sittings = number_sessions(user_slots, ["user_id"], gap_sec).drop(*SPAN_FOLDS)
     placed = lookup(movie_slots, sittings, ["user_id", "slot"], "inner")
     return (

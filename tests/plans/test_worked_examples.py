@@ -56,8 +56,8 @@ def test_the_engagement_summary_does_not_sort_the_log(spark, small_dataset):
     inputs = (read_input(spark, small_dataset, name) for name in ("viewing_events", "user_ratings"))
     stages = physical_plan(engagement_summary(*inputs)).split("Exchange")
     before_shuffles = [stage.split("FileScan")[0] for stage in stages if "FileScan" in stage]
-    assert len(before_shuffles) == 3
-    assert not any("Sort" in stage for stage in before_shuffles[:2])
+    assert len(before_shuffles) == 2
+    assert "Sort" not in before_shuffles[0]
 
 
 TRAFFIC = {
