@@ -9,7 +9,10 @@ from pyspark.sql.types import StructType
 
 from playtrail.functions.cells import INTEGER, blank_to_null, parse_double
 
-_JSON_SPACE = " \t\r\n"
+_SPACE = r"[ \t\r\n]*+"
+_BRACED = rf"(?s)\A{_SPACE}\{{.*\}}{_SPACE}\z"
+# Nothing can follow an object whose only closing brace comes last, as in most payloads.
+_FLAT_OBJECT = rf"\A{_SPACE}\{{[^}}]*+\}}{_SPACE}\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -30,9 +33,8 @@ def parse_json(payload: str, schema: StructType | str) -> Column:
 
 def parse_any_json(payload: str) -> Column:
     """A text column read as a variant of whatever JSON it holds; null if it is broken."""
-    text = F.btrim(payload, F.lit(_JSON_SPACE))
-    is_whole = F.when(text.startswith("{"), _is_one_object(payload)).otherwise(_is_one_value(text))
-    return F.try_parse_json(F.when(is_whole, F.col(payload)))
+    text = F.col(payload)
+    return F.try_parse_json(F.when(text.rlike(_FLAT_OBJECT) | _is_one_value(text), text))
 
 
 def is_json_object(payload: str) -> Column:
@@ -42,11 +44,8 @@ def is_json_object(payload: str) -> Column:
 
 def _is_one_object(payload: str) -> Column:
     """Spark alone would overlook text after an object, and throw an exception per cut payload."""
-    text = F.btrim(payload, F.lit(_JSON_SPACE))
-    # Nothing can follow an object whose only closing brace comes last, as in most payloads.
-    is_flat = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    is_braced = text.startswith("{") & text.endswith("}")
-    return F.when(~is_braced, False).when(is_flat, True).otherwise(_is_one_value(text))
+    text = F.col(payload)
+    return text.rlike(_FLAT_OBJECT) | (text.rlike(_BRACED) & _is_one_value(text))
 
 
 def _is_one_value(text: Column) -> Column:
