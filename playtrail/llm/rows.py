@@ -52,9 +52,11 @@ def row_key(rows: DataFrame) -> Column:
     return record(high=F.xxhash64(F.lit(1), *parts), low=F.xxhash64(F.lit(2), *parts))
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each different `row` once, with its `row_key` as `key`.
+def join_distinct_rows(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """An inner join of each different `row`, once, with the `facts` whose `key` is its `row_key`.
 
-    Repeats fold before the shuffle, and a join on `key` needs no second one.
+    Repeats fold before the shuffle. The join needs no second one, as it would on a struct.
     """
-    return pack(rows, key=row_key(rows)).dropDuplicates(["key"])
+    halves = ["high", "low"]
+    distinct = pack(rows, key=row_key(rows)).select("key.*", "row").dropDuplicates(halves)
+    return distinct.join(facts.select("key.*", *facts.drop("key").columns), halves)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.llm.corpus import read_table
-from playtrail.llm.rows import distinct_rows, row_key, unpack
+from playtrail.llm.rows import join_distinct_rows, row_key, unpack
 from playtrail.llm.text import whole_text
 from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import RunningSum, scan_blocks
@@ -66,8 +66,7 @@ def assign_shards(
     starts = F.sequence(first, last, F.lit(_REPEATS_AT_ONCE))
     run = F.sequence("start", F.least(F.col("start") + _REPEATS_AT_ONCE - 1, last))
     repeated = (
-        distinct_rows(rows)
-        .join(slots, "key")
+        join_distinct_rows(rows, slots)
         .select("shard", "end", "repeats", "row")
         .select("shard", "end", F.explode(starts).alias("start"), "row")
         .withColumn("slot", F.explode(run))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playtrail.llm.corpus import read_table
 from playtrail.llm.hamming_trie import spanning_links
-from playtrail.llm.rows import distinct_rows, record, row_key, unpack
+from playtrail.llm.rows import join_distinct_rows, record, row_key, unpack
 from playtrail.llm.text import map_texts
 from playtrail.operators.graph import connected_components
 from playtrail.operators.joins import lookup
@@ -88,7 +88,7 @@ def drop_near_duplicates(
     printed = docs.select(rank.alias("rank"), _fingerprint(shingle_words))
     nodes = _components(printed, "rank", max_distance)
     staying = nodes.groupBy("component").agg(F.min("rank")["key"].alias("key"))
-    return unpack(distinct_rows(docs).join(materialize(staying, "staying"), "key"))
+    return unpack(join_distinct_rows(docs, materialize(staying, "staying")))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtrail.llm.sharding import assign_shards, difference, run_balance_shards, write_shards
 from tests.llm.corpora import awkward_rows, documents, with_clashing_columns, write_documents
-from tests.support import in_order, rows
+from tests.support import in_order, physical_plan, rows
 
 
 def loads(sizes, parts, ways):
@@ -77,5 +78,12 @@ def test_written_shards_hold_all_rows_and_columns_in_slot_order(spark, tmp_path)
     assert total == len(corpus)
 
 
+def test_whole_rows_are_shuffled_once(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = physical_plan(assign_shards(documents(spark, [(1, "a"), (2, "b")])))
+    from_join_to_rows = re.search(r"(?s)SortMergeJoin.*?Scan", plan)[0]
+    assert "first(row" in from_join_to_rows and from_join_to_rows.count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert rows(run_balance_shards(spark, write_documents(tmp_path, []))) == []
