@@ -4,7 +4,7 @@ import string
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,6 +19,9 @@ PLAIN_WORDS = bytes(
     for code in range(256)
 ).lower()
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null read as empty."""
@@ -39,7 +42,11 @@ def map_texts(function: Callable[[Iterator[bytes]], Iterable], returns: str) ->
     """Apply Python code to `whole_text()`, one Arrow batch at a time.
 
     `function` takes the batch's texts in UTF-8 and gives one value of the type `returns` for each.
+    A batch is held outside the heap on both sides, so unless the session has a limit for Arrow
+    batches of its own, it is given a low one.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
