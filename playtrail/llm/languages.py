@@ -3,21 +3,24 @@
 One linear support vector machine per family tells it from the others. Within the winning family,
 one machine per pair of languages votes, so each has only the differences of two close relatives
 to learn. All of them read hashed counts of the runs of one to four letters in the whole text.
+Each machine is trained by a task of its own.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.llm.corpus import is_for_training, is_held_out, read_table
 from playtrail.llm.rows import draw, with_fields
 from playtrail.llm.text import map_texts, whole_text
-
+from playtrail.session import shuffle_width, small_table
+from playtrail.sources.scratch import materialize
 UNDETERMINED = "und"
 
 # Two-letter language codes by family. Languages that are not listed form one further family.
@@ -46,6 +49,8 @@ _SHARPNESS = 4.0
 
 # The numbers of the features that a text has, and their values.
 Vector = tuple[np.ndarray, np.ndarray]
+# The languages that a machine says yes to, and those that it says no to.
+Sides = tuple[tuple[str, ...], tuple[str, ...]]
 
 
 def _has_letter(text: str) -> bool:
@@ -72,9 +77,17 @@ def _training_vectors(text: bytes) -> list[Vector]:
     return [_vector(piece) for piece in (whole, *phrases) if _has_letter(piece)]
 
 
-def _separate(positive: Sequence[Vector], negative: Sequence[Vector]) -> np.ndarray:
-    """A linear SVM with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = [(1, *vector) for vector in positive] + [(-1, *vector) for vector in negative]
+def _separate(rows: pa.Table) -> pa.Table:
+    """The `weights` of one `machine`, from documents with their `vectors` and a `sign` of ±1.
+
+    It is a linear SVM with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008).
+    """
+    rows = rows.sort_by([("turn", "ascending"), ("sign", "ascending")])
+    examples = [
+        (sign, vector["features"].values.to_numpy(), vector["values"].values.to_numpy())
+        for sign, vectors in zip(rows["sign"].to_pylist(), rows["vectors"])
+        for vector in vectors
+    ]
     weights, duals = np.zeros(1 << _FEATURE_BITS, np.float32), [0.0] * len(examples)
     softness, shuffler = 1 / (2 * _PENALTY), np.random.default_rng(0)
     for _ in range(_EPOCHS):
@@ -84,12 +97,12 @@ def _separate(positive: Sequence[Vector], negative: Sequence[Vector]) -> np.ndar
             if step := max(-slope / (1 + softness), -duals[number]):
                 duals[number] += step
                 weights[features] += sign * step * values
-    return weights
+    return pa.table({"machine": rows["machine"][:1], "weights": [weights.tobytes()]})
 
 
-def _matrix(machines: Sequence[np.ndarray]) -> np.ndarray:
+def _matrix(machines: Iterable[bytes]) -> np.ndarray:
     """The weights of no, one or many machines, with one row per feature."""
-    return np.array(machines, np.float32).reshape(-1, 1 << _FEATURE_BITS).T.copy()
+    return np.frombuffer(b"".join(machines), np.float32).reshape(-1, 1 << _FEATURE_BITS).T.copy()
 
 
 @dataclass(frozen=True)
@@ -135,36 +148,46 @@ class LanguageModel:
         return language, float(family_confidence * confidence), family.name
 
 
-def _sample(labelled: DataFrame, sample_rows: int) -> dict[str, list[Vector]]:
-    """Training vectors by language, from at most `sample_rows` documents, evenly by language."""
+def _sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
+    """The `turn`, `lang` and `vectors` of at most `sample_rows` documents, evenly by language."""
     language = F.col("lang").cast("string")
-    usable = labelled.where(language.isNotNull() & whole_text().rlike(r"\p{L}"))
+    usable = labelled.where(language.isNotNull())
     counts = usable.groupBy(language.alias("lang")).count().limit(sample_rows + 1).collect()
     if len(counts) > sample_rows:
         raise ValueError(f"a sample of {sample_rows} rows cannot cover all the languages")
-    if not counts:
-        return {}
+    count_of = F.create_map(*(F.lit(value) for row in counts for value in row))
     # A document's turn estimates its rank in a shuffled list of its own language.
-    count = F.create_map(*(F.lit(value) for row in counts for value in row))[language]
-    turn = draw("doc_id", whole_text()) * count
+    turn = draw("doc_id", whole_text()) * count_of.cast("map<string, bigint>")[language]
     vectors = map_texts(
         lambda texts: map(_training_vectors, texts),
         "array<struct<features: array<int>, values: array<float>>>",
     )
     sample = (
-        usable.where(turn < sample_rows / len(counts))
+        usable.where((turn * len(counts) < sample_rows) & whole_text().rlike(r"\p{L}"))
         .select(turn.alias("turn"), language.alias("lang"), vectors.alias("vectors"))
         .orderBy("turn", "lang")
         .limit(sample_rows)
-        .toArrow()
     )
-    examples = defaultdict(list)
-    for label, pieces in zip(sample["lang"].to_pylist(), sample["vectors"]):
-        examples[label] += [
-            (piece["features"].values.to_numpy(), piece["values"].values.to_numpy())
-            for piece in pieces
-        ]
-    return examples
+    return materialize(sample, "language-sample")
+
+
+def _train(sample: DataFrame, machines: Sequence[Sides]) -> dict[Sides, bytes]:
+    """The weights of each machine."""
+    spark = sample.sparkSession
+    roles = [
+        (machine, language, sign)
+        for machine, sides in enumerate(machines)
+        for sign, languages in zip((1, -1), sides)
+        for language in languages
+    ]
+    columns = {"machine": "int", "lang": "string", "sign": "int"}
+    trained = (
+        sample.join(small_table(spark, columns, roles), "lang")
+        .repartition(shuffle_width(spark), "machine")
+        .groupBy("machine")
+        .applyInArrow(_separate, "machine int, weights binary")
+    )
+    return {machines[machine]: weights for machine, weights in trained.collect()}
 
 
 def fit_language_model(
@@ -175,20 +198,20 @@ def fit_language_model(
     The sample is the same on every run and has about equally many documents of each language;
     allow a few hundred per language. Rows without a `lang` or without a letter are ignored.
     """
-    examples = _sample(labelled, sample_rows)
+    sample = _sample(labelled, sample_rows)
+    languages = sorted(language for (language,) in sample.select("lang").distinct().collect())
     family_of = {language: name for name, members in families.items() for language in members}
-    members = defaultdict(list)
-    for language in sorted(examples):
-        members[family_of.get(language, _OTHER_FAMILY)].append(language)
-
-    learned, machines = [], []
-    for name, languages in members.items():
-        inside = [vector for language in languages for vector in examples[language]]
-        others = sorted(examples.keys() - languages)
-        machines.append(_separate(inside, [v for language in others for v in examples[language]]))
-        duels = [_separate(examples[a], examples[b]) for a, b in combinations(languages, 2)]
-        learned.append(Family(name, languages, _matrix(duels)))
-    return LanguageModel(learned, _matrix(machines))
+    members = defaultdict(tuple)
+    for language in languages:
+        members[family_of.get(language, _OTHER_FAMILY)] += (language,)
+
+    against_rest = [(own, tuple(sorted({*languages} - {*own}))) for own in members.values()]
+    duels = {name: list(combinations(zip(own), 2)) for name, own in members.items()}
+    weights = _train(sample, sum(duels.values(), against_rest)).get
+    learned = [
+        Family(name, list(own), _matrix(map(weights, duels[name]))) for name, own in members.items()
+    ]
+    return LanguageModel(learned, _matrix(map(weights, against_rest)))
 
 
 def _prediction(model: LanguageModel) -> Column:
