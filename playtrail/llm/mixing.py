@@ -31,8 +31,8 @@ Weights = Callable[[DataFrame], DataFrame]
 
 _MAX_NEWTON_STEPS = 60
 _TOLERANCE = 1e-6
-_DIGIT_BITS = 12
-_PRIORITY_BITS = 3 * _DIGIT_BITS
+_DIGIT_BITS = 9
+_PRIORITY_BITS = 4 * _DIGIT_BITS
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weights:
