@@ -31,6 +31,7 @@ from playtrail.sources.scratch import materialize
 _ALONE, _HOST, _GUEST = 0, 1, 2
 
 _USUAL_ROOT_SIZE = 256
+_WANTED_CELLS, _SMALLEST_CELL, _LARGEST_CELL = 128, 1 << 12, 1 << 16
 _CELL_STRIDE_BITS = 2
 _ROWS_PER_CALL = 1 << 15
 _PAIRS_AT_ONCE = 1 << 15
@@ -93,15 +94,17 @@ def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.column_stack([even, odd]).ravel()
 
 
-def spanning_links(prints: DataFrame, max_distance: int, cell_size: int = 4096) -> DataFrame:
+def spanning_links(prints: DataFrame, max_distance: int, cell_size: int | None = None) -> DataFrame:
     """Edges from `source` to `target` that connect what links within `max_distance` bits connect.
 
     `prints` is a stored table of distinct values of `fingerprint`. No trie in a task has more
-    than twice `cell_size` leaves; the components do not depend on that setting.
+    than twice `cell_size` leaves; the components do not depend on that setting. By default it
+    grows with the table up to a fixed bound, since larger cells are copied to fewer joins.
     """
-    if not 0 <= max_distance < 64 or cell_size < 1:
-        raise ValueError("the distance must be 0 to 63 bits, and a cell must hold a fingerprint")
+    if not 0 <= max_distance < 64:
+        raise ValueError("the distance must be 0 to 63 bits")
     count = prints.count()
+    cell_size = cell_size or min(max(count // _WANTED_CELLS, _SMALLEST_CELL), _LARGEST_CELL)
     masks = leading_masks(count, max_distance)
     fingerprint, mask = F.col("fingerprint"), F.col("mask")
     members = prints.withColumn("mask", F.explode(F.lit(masks))).select(
