@@ -50,7 +50,7 @@ def awkward_rows():
         repeated,
         repeated,
         repeated,
-        (-(2**63), "É\x00😀 ÄB c d \x1c \x85", "pt", "😀"),
+        (-(2**63), "É\x00😀 ÄB\u00a0c\u2028d \x1c \x85", "pt", "😀"),
     ]
 
 

@@ -18,7 +18,7 @@ from tests.support import physical_plan, rows
 
 def skewed_rows():
     rng = random.Random(1)
-    sources = ["hot"] * 4 + ["a", "B", "é", "￿", "z", None]
+    sources = ["hot"] * 4 + ["a", "B", "é", "\uffff", "z", None]
     sizes = (int(rng.lognormvariate(3.5, 1)) for _ in range(800))
     return [(n, "w " * size, None, rng.choice(sources)) for n, size in enumerate(sizes)]
 
