@@ -101,7 +101,8 @@ def start_user_sessions(events: DataFrame, target: Target, settings: StreamSetti
 def run_stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the published events through the tracking job and return its closing reports."""
     sent = read_input(spark, data_dir, "sent_events")
-    replay, warehouse = Replay(cut_in_order(sent, F.col("event_ts"))), Warehouse.temporary(spark)
+    replay = Replay(cut_in_order(sent, F.col("event_ts")), in_time_order=True)
+    warehouse = Warehouse.temporary(spark)
 
     def start(settings: StreamSettings) -> StreamJob:
         # Each user costs a call into Python, so even a small replay is worth all cores.
