@@ -1,29 +1,24 @@
 """What happens between neighbouring events of a logged session."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import MICROS, micros_between
+from playtrail.operators.grouping import fold
 from playtrail.operators.ordered import Previous, earlier_rows, scan
 from playtrail.plans.logged_sessions import LOGGED_SESSION
 from playtrail.schemas import EVENT_ORDER, PAIR
 from playtrail.sources.dataset import read_input
 
 
-def _neighbours(events: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every event but a session's first, with `columns` of the event before it in `previous`."""
-    needed = events.select(*dict.fromkeys([*LOGGED_SESSION, *EVENT_ORDER, *columns]))
-    paired = scan(needed, LOGGED_SESSION, EVENT_ORDER, {"previous": Previous(columns)})
-    return paired.where(F.isnotnull("previous"))
-
-
 def event_transitions(events: DataFrame) -> DataFrame:
     """Which event type follows which within a session: how often, and after how long."""
     wait_micros = micros_between("previous.event_timestamp", "event_timestamp")
+    typed = events.select(*LOGGED_SESSION, *EVENT_ORDER, "event_type")
+    previous = Previous(["event_type", "event_timestamp"])
     transitions = (
-        _neighbours(events, ["event_type", "event_timestamp"])
+        scan(typed, LOGGED_SESSION, EVENT_ORDER, {"previous": previous})
+        .where(F.isnotnull("previous"))
         .withColumns({"from_type": F.col("previous.event_type"), "to_type": F.col("event_type")})
         .groupBy("from_type", "to_type")
         .agg(
@@ -36,21 +31,24 @@ def event_transitions(events: DataFrame) -> DataFrame:
     return transitions.select("from_type", "to_type", "transition_count", share, "mean_wait_sec")
 
 
-def played_stretches(events: DataFrame) -> DataFrame:
-    """The stretches of a movie, `from_sec` to `to_sec`, that a user really played.
+def _played_stretches(events: DataFrame) -> DataFrame:
+    """Per event, the stretch `from_sec` to `to_sec` that was played up to it; else nulls.
 
-    The position must rise from one event to the next, and not across a pause or by a seek.
+    The position must rise from one event that has a position to the next, and not across a pause
+    or by a seek. Events without one run in a sequence of their own, so they interrupt nothing.
     """
-    positioned = events.where(F.col("position_sec") >= 0)
-    return (
-        _neighbours(positioned, ["event_type", "position_sec"])
-        .where(F.col("position_sec") > F.col("previous.position_sec"))
-        .where((F.col("previous.event_type") != "pause") & (F.col("event_type") != "seek"))
-        .select(
-            *PAIR,
-            F.col("previous.position_sec").alias("from_sec"),
-            F.col("position_sec").alias("to_sec"),
-        )
+    position, before = F.col("position_sec"), F.col("previous.position_sec")
+    measures = "event_type", "position_sec", "duration_sec", (position >= 0).alias("has_position")
+    needed = events.select(*LOGGED_SESSION, *EVENT_ORDER, *measures)
+    previous = Previous(["event_type", "position_sec"])
+    paired = scan(needed, [*LOGGED_SESSION, "has_position"], EVENT_ORDER, {"previous": previous})
+    is_unbroken = (F.col("previous.event_type") != "pause") & (F.col("event_type") != "seek")
+    is_played = F.col("has_position") & (position > before) & is_unbroken
+    return paired.select(
+        *PAIR,
+        "duration_sec",
+        F.when(is_played, before).alias("from_sec"),
+        F.when(is_played, position).alias("to_sec"),
     )
 
 
@@ -61,23 +59,20 @@ def watched_coverage(events: DataFrame) -> DataFrame:
     the number of events bounds the rows that are swept for one user.
     """
     by_beginning = (
-        played_stretches(events)
+        _played_stretches(events)
         .groupBy(*PAIR, "from_sec")
         .agg(
             F.sum(F.col("to_sec") - F.col("from_sec")).alias("played"),
             F.max("to_sec").alias("to_sec"),
+            F.max("duration_sec").alias("duration"),
         )
     )
     covered_to = F.max("to_sec").over(earlier_rows(Window.partitionBy(*PAIR).orderBy("from_sec")))
     newly_covered = F.greatest(F.col("to_sec") - F.greatest("from_sec", covered_to), F.lit(0))
-    lengths = (
-        by_beginning.withColumn("covered", newly_covered)
-        .groupBy(*PAIR)
-        .agg(F.sum("played").alias("played"), F.sum("covered").alias("covered"))
-    )
-    pairs = events.groupBy(*PAIR).agg(F.max("duration_sec").alias("duration"))
+    folds = {"played": F.sum, "covered": F.sum, "duration": F.max}
+    lengths = fold(by_beginning.withColumn("covered", newly_covered), PAIR, folds)
     share = F.least(F.zeroifnull("covered").cast("double") / F.col("duration"), F.lit(1.0))
-    return pairs.join(lengths, list(PAIR), "left").select(
+    return lengths.select(
         *PAIR,
         F.zeroifnull("played").cast("decimal(20,1)").alias("played_sec"),
         F.zeroifnull("covered").cast("decimal(20,1)").alias("covered_sec"),
