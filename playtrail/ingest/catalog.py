@@ -195,10 +195,14 @@ def load_catalog(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     movies = (MOVIES, screen(raw_movies, MOVIES_FILE))
     others = [(f.table, screen(raw, f, known)) for f, raw in zip(CATALOG_FILES[1:], raw_others)]
 
-    reports = [_load_table(target, *movies)]
-    reports += run_together(spark, (partial(_load_table, target, *other) for other in others))
+    def load_tables() -> list[tuple]:
+        dependants = (partial(_load_table, target, *other) for other in others)
+        return [_load_table(target, *movies), *run_together(spark, dependants)]
+
     screened = (rows.withColumn("table_name", F.lit(to.name)) for to, rows in (movies, *others))
-    target.replace(CATALOG_REJECTS, stack(screened).where(F.isnotnull("outcome")))
+    rejects = stack(screened).where(F.isnotnull("outcome"))
+    store_rejects = partial(target.replace, CATALOG_REJECTS, rejects)
+    reports, _ = run_together(spark, [load_tables, store_rejects])
     target.replace(CATALOG_REPORT, small_table(spark, CATALOG_REPORT.columns, reports).coalesce(1))
     return target.read(CATALOG_REPORT)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playtrail.errors import InputError
 from playtrail.functions.numbers import floor_div
 from playtrail.ingest.events import file_report, read_event_files, report_table, with_repeated_id
-from playtrail.ingest.summaries import SUMMARY_TABLES, load_summary_files
+from playtrail.ingest.summaries import SUMMARY_TABLES, load_deliveries, read_summary_files
 from playtrail.operators.graph import connected_components
 from playtrail.operators.grouping import first_per_key, stack
 from playtrail.operators.joins import lookup
@@ -166,11 +166,18 @@ def load_event_dataset(
     may come in several versions, such as dated ones, which load in the order of their names.
     Returns the report of `load_event_chunks`, which is empty with `skip_events`.
     """
-    summaries = [(table, find_csv(spark, data_dir, f"{table.name}*")) for table in SUMMARY_TABLES]
-    if skip_events:
-        report = small_table(spark, CHUNK_REPORT.columns)
-    else:
-        report = load_event_chunks(read_event_files(spark, data_dir), target, chunk_rows)
-    loads = (partial(load_summary_files, spark, paths, table, target) for table, paths in summaries)
-    run_together(spark, loads)
+
+    def load_events() -> DataFrame:
+        if skip_events:
+            return small_table(spark, CHUNK_REPORT.columns)
+        return load_event_chunks(read_event_files(spark, data_dir), target, chunk_rows)
+
+    # The summaries are parsed while the events load, but stored only once that has succeeded.
+    reads = [
+        partial(read_summary_files, spark, find_csv(spark, data_dir, f"{table.name}*"), table)
+        for table in SUMMARY_TABLES
+    ]
+    report, *summaries = run_together(spark, [load_events, *reads])
+    loads = zip(summaries, SUMMARY_TABLES)
+    run_together(spark, (partial(load_deliveries, *read, table, target) for read, table in loads))
     return report

@@ -70,18 +70,24 @@ def load_deliveries(
     return verdicts
 
 
-def load_summary_files(
-    spark: SparkSession, paths: Sequence[str], table: Table, target: Target
-) -> DataFrame:
-    """Load CSV files, each one delivery, in the order of their paths.
+def read_summary_files(
+    spark: SparkSession, paths: Sequence[str], table: Table
+) -> tuple[DataFrame, DataFrame]:
+    """The typed rows and the names of CSV files, each one delivery, for `load_deliveries`.
 
     Cells are matched to the table's columns by position and the header is skipped unchecked.
     """
     convert = partial(type_cells, table=table)
     contents = read_csv(spark, paths, list(table.columns), exact=True, convert=convert)
     typed = contents.rows.withColumnRenamed("source_path", "delivery")
-    deliveries = contents.files.select(F.col("source_path").alias("delivery"))
-    return load_deliveries(typed, deliveries, table, target)
+    return typed, contents.headers.select(F.col("source_path").alias("delivery"))
+
+
+def load_summary_files(
+    spark: SparkSession, paths: Sequence[str], table: Table, target: Target
+) -> DataFrame:
+    """Load CSV files, each one delivery, in the order of their paths."""
+    return load_deliveries(*read_summary_files(spark, paths, table), table, target)
 
 
 def load_summary_lines(lines: DataFrame, table: Table, target: Target) -> DataFrame:
