@@ -19,6 +19,7 @@ from playtrail.llm.rows import join_distinct_rows, row_key, unpack
 from playtrail.llm.text import whole_text
 from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import RunningSum, scan_blocks
+from playtrail.session import shuffle_width
 from playtrail.sources.scratch import materialize
 
 _SLOT_BLOCK_BITS = 12
@@ -44,7 +45,8 @@ def assign_shards(
     balances about `block_items_per_shard * shards` items. The result depends only on the rows.
 
     Null and empty texts are one group, and a null size is 0. Repeated rows get adjacent slots.
-    With fewer groups than shards, some shards stay empty. Whole rows are shuffled once.
+    With fewer groups than shards, some shards stay empty. Whole rows are shuffled once, and once
+    more if any has thousands of repeats, so that many tasks share the writing of those.
     """
     if shards < 1 or block_items_per_shard < 2:
         raise ValueError("sharding needs at least one shard and two block items per shard")
@@ -65,13 +67,14 @@ def assign_shards(
     first, last = F.col("end") - F.col("repeats"), F.col("end") - 1
     starts = F.sequence(first, last, F.lit(_REPEATS_AT_ONCE))
     run = F.sequence("start", F.least(F.col("start") + _REPEATS_AT_ONCE - 1, last))
-    repeated = (
+    runs = (
         join_distinct_rows(rows, slots)
         .select("shard", "end", "repeats", "row")
         .select("shard", "end", F.explode(starts).alias("start"), "row")
-        .withColumn("slot", F.explode(run))
     )
-    return unpack(repeated, shard=F.col("shard"), slot=F.col("slot"))
+    if not members.where(F.col("repeats") > _REPEATS_AT_ONCE).isEmpty():
+        runs = runs.repartition(shuffle_width(rows.sparkSession), "shard", "start")
+    return unpack(runs.withColumn("slot", F.explode(run)), shard=F.col("shard"), slot=F.col("slot"))
 
 
 def _balance(items: DataFrame, count: int, shards: int, per_shard: int) -> DataFrame:

@@ -78,6 +78,15 @@ def test_written_shards_hold_all_rows_and_columns_in_slot_order(spark, tmp_path)
     assert total == len(corpus)
 
 
+def test_the_repeats_of_one_row_are_written_out_by_many_tasks(spark):
+    docs = spark.range(100_000).select(F.lit(7).alias("doc_id"), F.lit("again").alias("text"))
+    sharded = assign_shards(docs).withColumn("task", F.spark_partition_id())
+    per_task = rows(sharded.groupBy("task").agg(F.count("*"), F.sum("slot")))
+    _, counts, slot_sums = zip(*per_task)
+    assert (sum(counts), sum(slot_sums)) == (100_000, sum(range(100_000)))
+    assert max(counts) < 50_000
+
+
 def test_whole_rows_are_shuffled_once(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = physical_plan(assign_shards(documents(spark, [(1, "a"), (2, "b")])))
