@@ -21,6 +21,7 @@ from playtrail.llm.rows import draw, with_fields
 from playtrail.llm.text import map_texts, whole_text
 from playtrail.session import shuffle_width, small_table
 from playtrail.sources.scratch import materialize
+
 UNDETERMINED = "und"
 
 # Two-letter language codes by family. Languages that are not listed form one further family.
