@@ -7,7 +7,10 @@ Of all sampling rates that give each source its target of tokens and take no doc
 
 with one `tilt` per source, the minimum of the convex dual. Newton's method finds it. Every step is
 one aggregate, and all per-source state stays in tables, so there may be any number of sources.
-The rates are then rounded into whole copies by Pareto order sampling (Rosén, 1997).
+
+The rates are then rounded into whole copies. A source's few large documents go first, each passing
+its rounding error on to smaller ones. The others make up the rest by Pareto order sampling
+(Rosén, 1997).
 
 The outcome is one row per source, so texts are never shuffled while that table can be broadcast.
 """
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrail.llm.corpus import read_table
-from playtrail.llm.rows import draw, pack, row_key, unpack
+from playtrail.llm.rows import draw, once, pack, record, row_key, unpack
 from playtrail.llm.text import whole_text, word_count
 from playtrail.operators.grouping import last_per_key
 from playtrail.operators.joins import lookup
@@ -33,6 +36,8 @@ _MAX_NEWTON_STEPS = 60
 _TOLERANCE = 1e-6
 _DIGIT_BITS = 9
 _PRIORITY_BITS = 4 * _DIGIT_BITS
+# A document is large if its source could not hold so many of its size.
+_MAX_LARGE_DOCUMENTS = 512
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weights:
@@ -73,7 +78,8 @@ def plan_mix(
 
     The sources share `volume` times all tokens by weight. A target stops at `max_copies` times
     its source's size, and the others share the excess. `size` counts tokens, by default words.
-    Each source's copies meet its target to within half a document, and reruns agree.
+    Each source's copies miss its target by less than a thousandth of its size, or else by at most
+    half a document: a repeated one, or one that the smaller ones cannot make up for. Reruns agree.
 
     Null is a source like any other. A document without tokens is taken once, unless its source
     has no weight. Repeated rows are separate documents and may get different numbers of copies.
@@ -115,8 +121,8 @@ def _planned(
 
     sources = materialize(weights(_source_sizes(histogram)), "mix-sources")
     tilts = _solve_tilts(histogram, _with_targets(sources, volume, max_copies), max_copies)
-    cutoffs = _cutoffs(sized, histogram, tilts, max_copies)
-    plan = materialize(lookup(tilts, cutoffs, ["source"]), "mix-plan")
+    begun = materialize(_round_large(sized, histogram, tilts, max_copies), "mix-large")
+    plan = materialize(lookup(begun, _cutoffs(sized, begun, max_copies), ["source"]), "mix-plan")
     return _with_copies(rows, plan, max_copies)
 
 
@@ -216,33 +222,92 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
     raise ArithmeticError(f"the rates did not settle in {_MAX_NEWTON_STEPS} Newton steps")
 
 
+def _fraction(max_copies: int) -> Column:
+    """What a document's rate has beyond whole copies; null if it cannot use one more."""
+    whole = _whole_copies(max_copies)
+    fraction = F.greatest(_rate(max_copies) - whole, F.lit(1e-12))
+    return F.when((whole < max_copies) & (F.col("size") > 0), fraction)
+
+
+def _is_large() -> Column:
+    return F.col("size") * _MAX_LARGE_DOCUMENTS > F.col("source_size")
+
+
+def _is_among(draws: str) -> Column:
+    return _is_large() & F.array_contains(draws, F.col("draw"))
+
+
+def _round_large(
+    sized: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copies: int
+) -> DataFrame:
+    """Round each source's large documents, largest first, but leave repeated rows to the queue.
+
+    Adds to `tilts` the draws of the documents `decided`, of those among them that were `raised`
+    by one copy, and the tokens still `wanted` from all others.
+    """
+    fraction = _fraction(max_copies)
+    totals = (
+        lookup(histogram, tilts, ["source"])
+        .groupBy(*tilts.columns)
+        .agg(
+            (F.col("target") - F.sum(_whole_copies(max_copies) * _tokens())).alias("wanted"),
+            F.sum(F.when(fraction.isNotNull(), _tokens())).alias("room"),
+        )
+    )
+    large = (
+        lookup(sized, tilts, ["source"])
+        .where(_is_large() & fraction.isNotNull())
+        .groupBy("source", F.struct("size", "draw", fraction.alias("fraction")).alias("document"))
+        .count()
+        .where(F.col("count") == 1)
+        .groupBy("source")
+        .agg(F.sort_array(F.collect_list("document"), asc=False).alias("documents"))
+    )
+    documents, nobody = F.coalesce("documents", F.array()), F.array().cast("array<double>")
+    start = record(wanted=F.col("wanted"), room=F.col("room"), owed=F.lit(0.0), raised=nobody)
+    outcome = once(F.aggregate(documents, start, _round_next))
+    rounded = lookup(totals, large, ["source"]).withColumn("outcome", outcome)
+    wanted = F.greatest("outcome.wanted", F.lit(0.0)).alias("wanted")
+    decided = documents["draw"].alias("decided")
+    return rounded.select(*tilts.columns, wanted, decided, "outcome.raised")
+
+
+def _round_next(state: Column, document: Column) -> Column:
+    """Round by lot, unless one way leaves the target further out of the others' reach.
+
+    `room` is what one more copy of every undecided document would add. `owed` is what the rates
+    so far asked for beyond what was taken.
+    """
+    size, wanted = document["size"], state["wanted"]
+    room, owed = state["room"] - size, state["owed"] + document["fraction"] * size
+    excess, shortfall = (F.greatest(miss, F.lit(0.0)) for miss in (size - wanted, wanted - room))
+    by_lot = document["draw"] * size < owed
+    is_raised = F.when(excess == shortfall, by_lot).otherwise(excess < shortfall)
+    added = F.when(is_raised, size).otherwise(0)
+    raised = F.array_compact(F.array_append(state["raised"], F.when(is_raised, document["draw"])))
+    return record(wanted=wanted - added, room=room, owed=owed - added, raised=raised)
+
+
 def _priority(max_copies: int) -> Column:
-    """A document's place in the queue for one more copy; null if it cannot use one.
+    """A document's place in the queue for one more copy; null if it is not in that queue.
 
     The greater the fraction of its rate, the likelier it is to come early.
     """
-    whole, luck = _whole_copies(max_copies), F.col("draw")
-    fraction = F.greatest(_rate(max_copies) - whole, F.lit(1e-12))
+    fraction, luck = _fraction(max_copies), F.col("draw")
     against = luck * (1 - fraction)
     place = against / (against + fraction * (1 - luck)) * ((1 << _PRIORITY_BITS) - 1)
-    return F.when((whole < max_copies) & (F.col("size") > 0), F.floor(place))
+    return F.when(~_is_among("decided"), F.floor(place))
 
 
-def _cutoffs(
-    sized: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copies: int
-) -> DataFrame:
+def _cutoffs(sized: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
     """Per source, the priority at which its target is full, and how many rows there still fit.
 
     The `cutoff` is found digit by digit from sums per digit, so no source is ever sorted.
     """
-    queue = lookup(sized, tilts, ["source"])
+    queue = lookup(sized, sources, ["source"])
     queue = queue.select("source", "size", _priority(max_copies).alias("priority"))
-    missing = F.first("target") - F.sum(_whole_copies(max_copies) * _tokens())
-    state = (
-        lookup(histogram, tilts, ["source"])
-        .groupBy("source")
-        .agg(F.greatest(missing, F.lit(0.0)).alias("wanted"), F.lit(0).alias("cutoff"))
-    )
+    queue = materialize(queue.where(F.isnotnull("priority")), "mix-queue")
+    state = sources.select("source", "wanted", F.lit(0).alias("cutoff"))
     in_order = Window.partitionBy("source").orderBy("cutoff")
     still_wanted = F.col("wanted") - (F.sum("tokens").over(in_order) - F.col("tokens"))
     for shift in reversed(range(0, _PRIORITY_BITS, _DIGIT_BITS)):
@@ -270,8 +335,8 @@ def _with_copies(rows: DataFrame, plan: DataFrame, max_copies: int) -> DataFrame
         rivals = materialize(rivals, "mix-ties")
         rivals = scan(rivals, ["source"], ["key", "repeat"], {"turn": RowNumber()})
         queued = queued.where(~contested).unionByName(rivals.drop("repeat"))
-    one_more = (priority < cutoff) | ((priority == cutoff) & (F.col("turn") <= fitting))
-    copies = _whole_copies(max_copies) + F.when(one_more, 1).otherwise(0)
+    fits = (priority < cutoff) | ((priority == cutoff) & (F.col("turn") <= fitting))
+    copies = _whole_copies(max_copies) + F.when(fits | _is_among("raised"), 1).otherwise(0)
     return queued.withColumns({"rate": _rate(max_copies), "copies": copies})
 
 

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ def targets_by_resharing(sizes):
             del weights[source]
 
 
+def widest_gap(sizes):
+    """The most by which a size exceeds all smaller ones together."""
+    rising = sorted(sizes)
+    return max(size - below for size, below in zip(rising, accumulate(rising, initial=0)))
+
+
 @pytest.fixture(scope="module")
 def planned(spark, tmp_path_factory):
     corpus = skewed_rows() + awkward_rows()
@@ -78,6 +85,26 @@ def test_the_mix_follows_the_plan_in_any_row_order_and_shuffles_no_text(spark, p
     assert Counter(rows(mixed, "doc_id", "copies")) == Counter((r.doc_id, "mine") for r in taken)
 
 
+def test_small_documents_make_up_for_the_rounding_of_large_ones(spark):
+    rng = random.Random(2)
+    shapes = {f"few {n}": [900, 700, *rng.choices(range(1, 120), k=40), 2, 1] for n in range(6)}
+    shapes |= {f"many {n}": [3000, 2500, 2000, *rng.choices([3, 4], k=900)] for n in range(3)}
+    sized = [(source, size) for source, sizes in shapes.items() for size in sizes]
+    docs = documents(spark, [(n, "w " * size, None, of) for n, (of, size) in enumerate(sized)])
+    weights = named_weights({source: sum(sizes) for source, sizes in shapes.items()})
+    miss = F.sum(F.col("size") * F.col("copies")) - F.first("target")
+    for volume in (0.6, 1.2):
+        misses = dict(rows(plan_mix(docs, weights, volume).groupBy("source").agg(miss)))
+        for source, sizes in shapes.items():
+            assert abs(misses[source]) <= max(widest_gap(sizes) / 2, sum(sizes) / 1000)
+
+
+def test_a_document_that_nothing_can_make_up_for_is_rounded_to_the_nearer_copy(spark):
+    docs = documents(spark, [(1, "w " * 100, None, "down"), (2, "w " * 100, None, "up")])
+    plan = plan_mix(docs, named_weights({"down": 14, "up": 16}))
+    assert rows(plan, "source", "copies") == [("down", 1), ("up", 2)]
+
+
 def test_repeats_of_one_row_are_rounded_apart(spark):
     plan = plan_mix(with_clashing_columns(documents(spark, [(1, "a b c", None, "web")] * 40)))
     assert Counter(rows(plan, "size", "copies")) == {(3, 1): 20, (3, 2): 20}
