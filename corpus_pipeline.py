@@ -2,18 +2,28 @@
 
 Every stage takes all that the one before it kept. All but the last return the documents' own
 columns; the last adds `shard` and `slot`. An empty table passes through as an empty table.
+
+From the command line: `python corpus_pipeline.py CORPUS SHARDS`.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrail.llm.corpus import is_for_training, read_table
 from playtrail.llm.decontamination import drop_contaminated
 from playtrail.llm.languages import fit_language_model, keep_identified
 from playtrail.llm.mixing import mix
-from playtrail.llm.sharding import assign_shards
+from playtrail.llm.sharding import assign_shards, write_shards
 from playtrail.llm.simhash import drop_near_duplicates
+from playtrail.session import build_session
+from playtrail.sources.filesystem import Location
 from playtrail.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the corpus's own languages."""
@@ -54,4 +64,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d rows", name, docs.count())
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus folder into a new folder of shards, logging the rows after each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="a folder with the Parquet tables documents and benchmark")
+    parser.add_argument("shards", help="the folder to create, with one subfolder per shard")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = build_session("playtrail corpus pipeline")
+    if Location(spark, args.shards).exists():
+        parser.error(f"{args.shards} exists already")
+    write_shards(run(spark, args.corpus), args.shards)
+
+
+if __name__ == "__main__":
+    main()
