@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from playtrail.sources.scratch import materialize
 from tests.llm.corpora import (
@@ -40,6 +42,18 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert len(set(rows(docs, "shard", "slot"))) == mixed.total()
 
 
+def test_the_command_writes_shards_and_refuses_to_replace_them(spark, tmp_path, caplog):
+    write_table(tmp_path, "benchmark", BENCHMARK_COLUMNS, [])
+    corpus = write_documents(tmp_path, [(n, prose(n % 20, 100), "es", "web") for n in range(30)])
+    arguments = [corpus, str(tmp_path / "shards")]
+    corpus_pipeline.main(arguments)
+    assert "simhash_near_dedup: 20 rows" in caplog.messages
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    written = values(spark.read.parquet(arguments[1]), "doc_id")
+    assert (len(written), set(written)) == (30, set(range(20)))
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_table(tmp_path, "benchmark", BENCHMARK_COLUMNS, [])
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
