@@ -20,6 +20,7 @@ from playtrail.operators.grouping import first_per_key, stack, top_per_key
 from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import RowNumber, scan
 from playtrail.schemas import PAIR, Table
+from playtrail.session import shuffle_width
 from playtrail.sources.dataset import read_input
 from playtrail.sources.scratch import materialize
 from playtrail.sources.warehouse import Warehouse
@@ -48,6 +49,21 @@ def _on_shelves(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shelf", F.explode(F.array("genre", F.lit(None))))
 
 
+def _browse(history: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """Each user with the first `top` movies of their shelves, and one more per movie `seen` there.
+
+    Everyone looks at a shelf's first slots, so those are copied into one lane per task. Slot n is
+    looked at by no more than one in n of all rows, so later slots need ever fewer lanes.
+    """
+    tasks = shuffle_width(history.sparkSession)
+    lanes = F.least(F.ceil(tasks * top / F.col("slot")), F.lit(tasks))
+    slots = F.explode(F.sequence(F.lit(1), F.col("seen") + top)).alias("slot")
+    looks = history.select("user_id", "shelf", slots)
+    looks = looks.withColumn("lane", F.pmod(F.xxhash64("user_id"), lanes))
+    copies = shelves.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return lookup(looks, copies, ["shelf", "slot", "lane"], "inner")
+
+
 def score_candidates(
     events: DataFrame, top: int = 10, smoothing: float = SMOOTHING_MOVIES
 ) -> DataFrame:
@@ -62,9 +78,7 @@ def score_candidates(
     history = _on_shelves(lookup(views, movies, ["movie_id"])).groupBy("user_id", "shelf")
     history = materialize(history.agg(F.count("*").alias("seen")), "history")
 
-    slots = F.explode(F.sequence(F.lit(1), F.col("seen") + top)).alias("slot")
-    browsed = lookup(history.select("user_id", "shelf", slots), shelves, ["shelf", "slot"], "inner")
-    unseen = browsed.join(views, list(PAIR), "left_anti")
+    unseen = _browse(history, shelves, top).join(views, list(PAIR), "left_anti")
     unseen = unseen.select(*PAIR, "genre", "viewers").distinct()
 
     genre_views = movies.groupBy("genre").agg(F.sum("viewers").alias("genre_views"))
