@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from playtrail.errors import InputError
 from playtrail.functions.clock import DateRange
@@ -27,6 +27,7 @@ _LEDGER_COLUMNS = (
     "table_name VARCHAR(128) NOT NULL, batch VARCHAR(128) NOT NULL, PRIMARY KEY (table_name, batch)"
 )
 _FILL_ATTEMPTS = 3
+_READ_CONNECTIONS = 8
 # Some databases can neither compare nor index the type that Spark would choose for text.
 _TEXT_KEY_TYPE = "VARCHAR(4000)"
 
@@ -94,8 +95,7 @@ class Database:
 
     `options` are Spark's JDBC options, such as `driver`, `user`, `password`, `batchsize` and
     `numPartitions`, which limits the number of connections. Missing tables are created with
-    their keys and indexes. To read a large table in parallel, set `partitionColumn` and its bounds.
-    Upserts need `MERGE`, which PostgreSQL has from version 15.
+    their keys and indexes. Upserts need `MERGE`, which PostgreSQL has from version 15.
     """
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
@@ -112,8 +112,14 @@ class Database:
             transaction.create_like(model, table)
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows."""
-        rows = self.spark.read.format("jdbc").options(**self._options, dbtable=table.name).load()
+        """The table's rows, read over several connections at once.
+
+        Unless the options name a `partitionColumn`, each takes a range of the first integer column.
+        The outer ranges are open, so nulls and values beyond today's bounds are read too.
+        """
+        ranges = {} if "partitionColumn" in self._options else self._ranges(table)
+        options = ranges | self._options
+        rows = self.spark.read.format("jdbc").options(**options, dbtable=table.name).load()
         return table.conform(rows)
 
     def count(self, table: Table) -> int:
@@ -212,14 +218,30 @@ class Database:
         finally:
             connection.close()
 
+    def _ranges(self, table: Table) -> dict[str, str | int]:
+        """The options that cut a read into ranges; none if there are no integers to cut by."""
+        integers = [name for name, data_type in table.columns.items() if data_type == "bigint"]
+        if not integers:
+            return {}
+        with self._transaction() as transaction:
+            column = transaction.quoted(integers[0])
+        low, high = self._ask(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table.name}")
+        if low is None:
+            return {}
+        bounds = {"lowerBound": low, "upperBound": high}
+        return {"partitionColumn": integers[0], "numPartitions": _READ_CONNECTIONS, **bounds}
+
     def _count(self, name: str) -> int:
-        query = f"SELECT COUNT(*) AS row_count FROM {name}"
+        return self._ask(f"SELECT COUNT(*) AS row_count FROM {name}")[0]
+
+    def _ask(self, query: str) -> Row:
+        """The one row of a query that the database answers itself."""
         options = {
             option: value
             for option, value in self._options.items()
             if option not in ("partitionColumn", "lowerBound", "upperBound")
         }
-        return self.spark.read.format("jdbc").options(**options, query=query).load().head()[0]
+        return self.spark.read.format("jdbc").options(**options, query=query).load().head()
 
     def _create(self, name: str, table: Table) -> None:
         writer = small_table(self.spark, table.columns).write.format("jdbc")

@@ -20,7 +20,7 @@ from playtrail.sources.database import Database
 from playtrail.streaming.runner import StreamSettings
 from playtrail.streaming.sessions import start_session_staging
 from tests.streaming.feeds import TopicFeed, crash_after_writing, message
-from tests.support import day, frame, rows, values
+from tests.support import day, frame, in_order, rows, values
 
 RANKING = DAILY_MOVIE_RANKING
 
@@ -49,6 +49,18 @@ def test_batches_are_appended_and_a_replacement_starts_afresh(spark, database):
     assert database.count(SESSIONS_STAGING) == 1
 
 
+def test_a_table_is_read_over_several_connections_and_loses_no_row(spark, database, database_url):
+    reader = Database(spark, database_url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    database.create(SESSIONS_STAGING)
+    assert rows(reader.read(SESSIONS_STAGING)) == []
+
+    given = [(user, 2, 0, 60, 3, True, 90) for user in (None, *range(-40, 40))]
+    database.append_batch(SESSIONS_STAGING, frame(spark, SESSIONS_STAGING.columns, given), "0")
+    stored = reader.read(SESSIONS_STAGING)
+    assert rows(stored) == in_order(given)
+    assert stored.selectExpr("spark_partition_id()").distinct().count() == 8
+
+
 def test_a_stream_that_crashes_after_writing_adds_no_row_twice(spark, tmp_path, database):
     topic = TopicFeed(spark, tmp_path)
     topic.add(message(1, 60), message(2, 9000))
