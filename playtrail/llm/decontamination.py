@@ -3,10 +3,11 @@
 Each task cuts its documents into shards of bounded size and sorts the suffixes of every shard's
 words. Every suffix of every benchmark item is then binary-searched in every shard, which gives
 its longest verbatim match and all the places of a match that is long enough. Words are compared
-exactly, and the corpus is never shuffled.
+exactly, and searching shuffles no text.
 
 A benchmark has the columns `item_id` and `text`. It reaches the tasks in blocks of at most
-`block_bytes`, or one item if that is larger, and each block costs one pass over the corpus.
+`block_bytes`, or one item if that is larger, and each block costs one pass over the corpus. Blocks
+after the first store only their hits, which one join brings back to the documents.
 Words are those of `PLAIN_WORDS`, so ASCII case and punctuation do not matter.
 """
 
@@ -18,7 +19,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.llm.corpus import read_table
@@ -26,6 +27,7 @@ from playtrail.llm.rows import once, pack, record, unpack
 from playtrail.llm.suffix_array import BREAK, SuffixArray
 from playtrail.llm.text import PLAIN_WORDS, map_texts, whole_text
 from playtrail.operators.grouping import first_per_key, stack
+from playtrail.operators.joins import lookup
 from playtrail.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -33,6 +35,7 @@ SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
 
 _OVERLAP = "n_words bigint, hit_words array<int>, item_ids array<string>"
+_HIT_LISTS = ("hit_words", "item_ids")
 _MATCH = "item_id string, item_word bigint, length bigint, doc_id bigint, doc_word bigint"
 # What a text costs in memory besides its bytes, so that empty ones fill a portion too.
 _BYTES_PER_TEXT = 64
@@ -145,6 +148,16 @@ def _overlaps(
         yield from _shard_overlaps(shard, items, window)
 
 
+def _text_digest() -> Column:
+    return F.sha2(whole_text(), 256)
+
+
+def _hits_by_text(docs: DataFrame, search: Column) -> DataFrame:
+    """The `digest` and hits of each different text in which `search` finds any."""
+    searched = docs.select("text", search.alias("found")).where(F.size("found.hit_words") > 0)
+    return searched.select(_text_digest().alias("digest"), "found.*").dropDuplicates(["digest"])
+
+
 def _searched(
     docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int, block_bytes: int
 ) -> DataFrame:
@@ -155,19 +168,20 @@ def _searched(
         once(map_texts(partial(_overlaps, items, window, shard_bytes), _OVERLAP))
         for items in _blocks(benchmark, block_bytes)
     )
-    both = {
-        name: F.sort_array(F.array_union(f"found.{name}", f"more.{name}"))
-        for name in ("hit_words", "item_ids")
+    first = next(searches)
+    further = [materialize(_hits_by_text(docs, search), "hits") for search in searches]
+    if not further:
+        return pack(docs, found=first)
+    # A text has at most one row per block.
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in _HIT_LISTS)
+    hits = stack(further).groupBy("digest").agg(*lists)
+    united = {
+        name: F.sort_array(F.array_union(f"found.{name}", F.coalesce(name, F.array())))
+        for name in _HIT_LISTS
     }
-    rows = pack(docs, found=next(searches))
-    for search in searches:
-        rows = (
-            materialize(rows, "searched")
-            .withColumn("text", F.col("row.text"))
-            .withColumn("more", search)
-            .select("row", record(n_words=F.col("found.n_words"), **both).alias("found"))
-        )
-    return rows
+    rows = pack(docs, digest=_text_digest(), found=first)
+    rows = lookup(rows, materialize(hits, "all-hits"), ["digest"])
+    return rows.select("row", record(n_words=F.col("found.n_words"), **united).alias("found"))
 
 
 def find_overlaps(
@@ -186,8 +200,7 @@ def find_overlaps(
     setting changes the result.
     """
     rows = _searched(docs, benchmark, window, shard_bytes, block_bytes)
-    results = ("n_words", "hit_words", "item_ids")
-    return unpack(rows, **{name: F.col("found")[name] for name in results})
+    return unpack(rows, **{name: F.col("found")[name] for name in ("n_words", *_HIT_LISTS)})
 
 
 def drop_contaminated(

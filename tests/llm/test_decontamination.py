@@ -1,11 +1,13 @@
 import hashlib
 import random
 from os.path import commonprefix
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playtrail.llm import decontamination
 from playtrail.llm.decontamination import (
     drop_contaminated,
     find_overlaps,
@@ -100,6 +102,21 @@ def test_small_shards_and_blocks_change_nothing(spark):
     assert rows(found, "doc_id", "n_words", "hit_words", "item_ids") == expected
 
 
+def test_further_blocks_store_each_text_that_they_hit_once_and_nothing_else(spark):
+    items = [(1, "first answer"), (2, "second answer"), (None, "third answer"), (2, "answer third")]
+    corpus = [(n, "first answer, second answer, third answer") for n in range(50)]
+    corpus += [(50, "only the second answer"), *awkward_rows()]
+    docs, benchmark = documents(spark, corpus), frame(spark, BENCHMARK_COLUMNS, items)
+    with patch.object(decontamination, "materialize", wraps=decontamination.materialize) as store:
+        found = find_overlaps(with_clashing_columns(docs), benchmark, block_bytes=1)
+    *per_block, in_all = (call.args[0].count() for call in store.call_args_list)
+    assert (per_block, in_all) == ([2, 1, 1], 2)
+    expected = [(doc_id, *overlaps_by_scanning(text, items, 10)) for doc_id, text, *_ in corpus]
+    assert rows(found, "doc_id", "n_words", "hit_words", "item_ids") == in_order(expected)
+    kept = drop_contaminated(docs, benchmark, block_bytes=1)
+    assert rows(kept) == rows(documents(spark, awkward_rows()))
+
+
 def test_longest_matches_and_their_places_hold_across_shards(spark):
     corpus, items = repetitive(3, 30, 30), repetitive(4, 6, 14)
     places = [(n, at, text.split()[at:]) for n, text in corpus for at in range(len(text.split()))]
