@@ -6,6 +6,7 @@ to learn. All of them read hashed counts of the runs of one to four letters in t
 Each machine is trained by a task of its own.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from playtrail.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
-# Two-letter language codes by family. Languages that are not listed form one further family.
+# Two-letter language codes by family. A language that is not listed is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
@@ -36,7 +37,6 @@ FAMILIES = {
     "semitic": ("am", "ar", "he", "mt"),
     "austronesian": ("id", "jv", "ms", "tl"),
 }
-_OTHER_FAMILY = "other"
 
 _FEATURE_BITS = 15
 _LONGEST_RUN = 4
@@ -191,6 +191,18 @@ def _train(sample: DataFrame, machines: Sequence[Sides]) -> dict[Sides, bytes]:
     return {machines[machine]: weights for machine, weights in trained.collect()}
 
 
+def _relatives(
+    tags: Iterable[str], families: Mapping[str, Sequence[str]]
+) -> dict[str, tuple[str, ...]]:
+    """Language tags by family. One that is not listed, such as `pt-BR`, goes by its first part."""
+    family_of = {language: name for name, members in families.items() for language in members}
+    members = defaultdict(tuple)
+    for tag in tags:
+        language = tag if tag in family_of else re.split("[-_]", tag.lower())[0]
+        members[family_of.get(language, language)] += (tag,)
+    return members
+
+
 def fit_language_model(
     labelled: DataFrame, families: Mapping[str, Sequence[str]] = FAMILIES, sample_rows: int = 2400
 ) -> LanguageModel:
@@ -198,13 +210,11 @@ def fit_language_model(
 
     The sample is the same on every run and has about equally many documents of each language;
     allow a few hundred per language. Rows without a `lang` or without a letter are ignored.
+    Only relatives duel, so a language that `families` does not list adds just one machine.
     """
     sample = _sample(labelled, sample_rows)
     languages = sorted(language for (language,) in sample.select("lang").distinct().collect())
-    family_of = {language: name for name, members in families.items() for language in members}
-    members = defaultdict(tuple)
-    for language in languages:
-        members[family_of.get(language, _OTHER_FAMILY)] += (language,)
+    members = _relatives(languages, families)
 
     against_rest = [(own, tuple(sorted({*languages} - {*own}))) for own in members.values()]
     duels = {name: list(combinations(zip(own), 2)) for name, own in members.items()}

@@ -46,7 +46,29 @@ def test_every_pair_of_relatives_has_its_own_machine(model):
     assert {each.name: (each.languages, each.duels.shape[1]) for each in model.families} == {
         "germanic": (["da", "sv"], 1),
         "romance": (["es", "it", "pt"], 3),
-        "other": (["xx"], 0),
+        "xx": (["xx"], 0),
+    }
+
+
+def test_unlisted_languages_cost_one_machine_each(spark):
+    def written(seed, number):
+        """Made-up text in an alphabet that is this language's alone."""
+        letters = {code: 0x4E00 + 256 * number + code for code in range(ord("a"), 256)}
+        return prose(seed, 20).translate(letters)
+
+    corpus = [(n, written(n, n % 30), f"q{n % 30}") for n in range(150)]
+    model = fit_language_model(documents(spark, corpus))
+    duels = sum(each.duels.shape[1] for each in model.families)
+    assert model.family_weights.shape[1] + duels == 30
+    assert all(model.classify(written("unseen", n))[0] == f"q{n}" for n in range(30))
+
+
+def test_regional_variants_duel_in_the_family_of_their_language(spark):
+    tags = ["pt-BR", "pt_PT", "ES", "zh-Hans", "zh-Hant"]
+    model = fit_language_model(documents(spark, [(n, tag, tag) for n, tag in enumerate(tags)]))
+    assert {each.name: each.languages for each in model.families} == {
+        "romance": ["ES", "pt-BR", "pt_PT"],
+        "zh": ["zh-Hans", "zh-Hant"],
     }
 
 
