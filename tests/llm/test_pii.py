@@ -120,3 +120,33 @@ def test_a_compiled_tree_predicts_what_mllib_does(spark):
     compiled = F.expr(tree_sql(read_tree(model), "x"))
     assert model.numNodes > 15
     assert model.transform(points).where(compiled != F.col("prediction")).isEmpty()
+
+
+def redacted_by_walking(text, spans):
+    kept, end = [], 0
+    for kind, start, stop in spans:
+        kept += [f"{text[end:start]}[{kind}]"] * (start >= end)
+        end = max(end, stop)
+    return "".join([*kept, text[end:]])
+
+
+def test_redaction_equals_a_walk_over_nested_and_touching_spans(spark):
+    rng, cases = random.Random(2), []
+    for number in range(200):
+        text = "".join(rng.choices("ab é😀\r\n\x00%", k=rng.choice([1, 9, 255, 256, 512, 1500])))
+        starts = sorted(rng.choices(range(len(text)), k=number % 12))
+        ends = (min(start + rng.choice([1, 2, 30, 300]), len(text)) for start in starts)
+        cases.append((number, text, [(f"k{n}", *at) for n, at in enumerate(zip(starts, ends))]))
+    columns = "id int, text string, spans array<struct<kind: string, start: int, end: int>>"
+    found = spark.createDataFrame(cases, columns)
+    expected = [(number, redacted_by_walking(text, spans)) for number, text, spans in cases]
+    assert rows(found, "id", redacted(found.text, found.spans)) == expected
+
+
+def test_a_long_text_full_of_spans_is_redacted_whole(spark):
+    span = "named_struct('kind', 'email', 'start', 9 * n + 2, 'end', 9 * n + 8)"
+    found = spark.range(200_000, 200_001).selectExpr(
+        "repeat('é a@b.co ', int(id)) AS text",
+        f"transform(sequence(0, int(id) - 1), n -> {span}) AS spans",
+    )
+    assert rows(found, redacted(found.text, found.spans)) == [("é [email] " * 200_000,)]
