@@ -39,9 +39,13 @@ class Detector:
     thresholds: dict[str, float]
 
 
-def _margin_sql(trees: list[tuple[float, Tree]], feature_array: str) -> str:
-    terms = (f"{weight!r}D * {tree_sql(tree, feature_array)}" for weight, tree in trees)
-    return " + ".join(["0D", *terms])
+def _margins(trees: list[tuple[float, Tree]], feature_arrays: str) -> Column:
+    """The trees' margin for each array of features in an SQL array.
+
+    Outside a lambda, Spark would try to compile all trees into one method, too long for the JVM.
+    """
+    terms = (f"{weight!r}D * {tree_sql(tree, 'each')}" for weight, tree in trees)
+    return F.expr(f"transform({feature_arrays}, each -> {' + '.join(['0D', *terms])})")
 
 
 def _probability(margin: Column, slope: float, intercept: float) -> Column:
@@ -106,7 +110,7 @@ def fit_detector(
     ).fit(training)
     weighted = list(zip(booster.treeWeights, map(read_tree, booster.trees)))
 
-    margin = F.expr(_margin_sql(weighted, "features")).alias("margin")
+    margin = _margins(weighted, "array(features)")[0].alias("margin")
     unseen = materialize(spans.where("calibrates").select("kind", "label", margin), "margins")
     platt = LogisticRegression(regParam=1e-3, maxIter=20)
     platt = platt.fit(unseen.withColumn("features", array_to_vector(F.array("margin"))))
@@ -142,8 +146,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
         )
 
     described = F.transform("proposed", lambda span: F.array(*features(span)))
-    margins = F.expr(f"transform(described, each -> {_margin_sql(detector.trees, 'each')})")
-    spans = F.array_compact(F.zip_with("proposed", margins, selected))
+    spans = F.array_compact(F.zip_with("proposed", _margins(detector.trees, "described"), selected))
     rows = pack(docs, proposed=once(propose(whole_text()))).withColumn("described", described)
     return unpack(rows, spans=computed_once(spans, _without_repeats))
 

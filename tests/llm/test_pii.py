@@ -54,7 +54,9 @@ def redactions(spark, detector, texts):
     return [text for _, text in rows(found, "doc_id", redacted(found.text, found.spans))]
 
 
-def test_base_spans_equal_plain_matching_and_always_stay(spark, tmp_path):
+def test_base_spans_equal_plain_matching_and_always_stay(spark, tmp_path, set_conf):
+    # Code that is too long to compile then fails the test instead of only being logged.
+    set_conf("spark.sql.codegen.fallback", "false")
     pieces = ["a@b.c", "_d", "@", "10.0.0.", "0255", "256", "4111 1111 1111 1111", "+1 (555) 010"]
     pieces += ["-", ".", " ", " ", "7", "😀", "\n"]
     rng = random.Random(1)
