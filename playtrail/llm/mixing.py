@@ -16,6 +16,7 @@ The outcome is one row per source, so texts are never shuffled while that table
 """
 
 from collections.abc import Callable, Mapping
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from playtrail.operators.grouping import last_per_key
 from playtrail.operators.joins import lookup
 from playtrail.operators.ordered import RowNumber, numbered, scan
 from playtrail.session import small_table
-from playtrail.sources.scratch import materialize
+from playtrail.sources.scratch import alternating_tables, materialize
 
 # Adds a `weight` of zero or more to a table with one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]
@@ -206,7 +207,7 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
         .when((newton > low) & (newton < high), newton)
         .otherwise(F.signum(low) * F.sqrt(low * high))
     )
-    for _ in range(_MAX_NEWTON_STEPS):
+    for table in islice(alternating_tables(sources.sparkSession, "mix-tilts"), _MAX_NEWTON_STEPS):
         derivatives = (
             lookup(histogram, state, ["source"])
             .groupBy(*fixed, "tilt", "low", "high")
@@ -216,7 +217,7 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
             )
         )
         update = {"tilt": stepped, "low": low, "high": high, "settled": settled}
-        state = materialize(derivatives.withColumns(update), "mix-tilts")
+        state = table.fill(derivatives.withColumns(update))
         if state.where(~F.col("settled")).isEmpty():
             return state.select(*fixed, "tilt")
     raise ArithmeticError(f"the rates did not settle in {_MAX_NEWTON_STEPS} Newton steps")
