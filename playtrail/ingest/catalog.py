@@ -6,7 +6,7 @@ unfit, `orphan` if it names no loaded movie, duplicate if an earlier row has its
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -190,31 +190,40 @@ def load_catalog(spark: SparkSession, data_dir: str, target: Target) -> DataFram
     Nothing is written unless all four files can be read. Invalid and orphan rows go to
     `catalog_rejects` with their reason. The report, one row per table, is stored too.
     """
-    raw_movies, *raw_others = read_catalog(spark, data_dir)
-    known = materialize(prepare_movies(raw_movies).select("movie_id"), "known-movies")
-    movies = (MOVIES, screen(raw_movies, MOVIES_FILE))
-    others = [(f.table, screen(raw, f, known)) for f, raw in zip(CATALOG_FILES[1:], raw_others)]
-
-    def load_tables() -> list[tuple]:
-        dependants = (partial(_load_table, target, *other) for other in others)
-        return [_load_table(target, *movies), *run_together(spark, dependants)]
-
-    screened = (rows.withColumn("table_name", F.lit(to.name)) for to, rows in (movies, *others))
-    rejects = stack(screened).where(F.isnotnull("outcome"))
-    store_rejects = partial(target.replace, CATALOG_REJECTS, rejects)
-    reports, _ = run_together(spark, [load_tables, store_rejects])
-    target.replace(CATALOG_REPORT, small_table(spark, CATALOG_REPORT.columns, reports).coalesce(1))
-    return target.read(CATALOG_REPORT)
-
-
-def _load_table(target: Target, table: Table, screened: DataFrame) -> tuple:
-    """Replace one table and return its line of the report."""
-    target.replace(table, _loadable(screened, table))
+    raw_movies, *raw_others = raws = read_catalog(spark, data_dir)
+    movies = materialize(prepare_movies(raw_movies), "movies")
+    others = [(f.table, screen(raw, f, movies)) for f, raw in zip(CATALOG_FILES[1:], raw_others)]
+
+    def load_tables() -> list[int]:
+        dependants = (partial(_load_table, target, to, _loadable(rows, to)) for to, rows in others)
+        return [_load_table(target, MOVIES, movies), *run_together(spark, dependants)]
+
+    screened = [(MOVIES, screen(raw_movies, MOVIES_FILE)), *others]
+    steps = [load_tables, partial(_store_rejects, target, screened), *(raw.count for raw in raws)]
+    rows_loaded, rejected, *rows_read = run_together(spark, steps)
+    report = []
+    for (table, _), read, loaded in zip(screened, rows_read, rows_loaded):
+        invalid, orphans = rejected[table.name, "invalid"], rejected[table.name, "orphan"]
+        duplicates = read - invalid - orphans - loaded
+        report.append((table.name, read, invalid, orphans, duplicates, loaded))
+    lines = small_table(spark, CATALOG_REPORT.columns, report)
+    return target.store(CATALOG_REPORT, lines.coalesce(1))
+
+
+def _load_table(target: Target, table: Table, rows: DataFrame) -> int:
+    """Replace one table and return the number of rows that it then holds."""
+    target.replace(table, rows)
     loaded = target.count(table)
     log.info("%s: %d rows loaded", table.name, loaded)
-    outcomes = Counter(dict(screened.groupBy("outcome").count().collect()))
-    duplicates = outcomes[None] - loaded
-    return table.name, outcomes.total(), outcomes["invalid"], outcomes["orphan"], duplicates, loaded
+    return loaded
+
+
+def _store_rejects(target: Target, screened: Iterable[tuple[Table, DataFrame]]) -> Counter:
+    """Replace the rejects and count them by table name and outcome, without screening again."""
+    rows = stack(rows.withColumn("table_name", F.lit(table.name)) for table, rows in screened)
+    stored = target.store(CATALOG_REJECTS, rows.where(F.isnotnull("outcome")))
+    counts = stored.groupBy("table_name", "outcome").count().collect()
+    return Counter({(name, outcome): count for name, outcome, count in counts})
 
 
 def dataset_movies(spark: SparkSession, data_dir: str) -> DataFrame:

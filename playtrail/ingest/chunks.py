@@ -172,12 +172,11 @@ def load_event_dataset(
             return small_table(spark, CHUNK_REPORT.columns)
         return load_event_chunks(read_event_files(spark, data_dir), target, chunk_rows)
 
-    # The summaries are parsed while the events load, but stored only once that has succeeded.
+    # The summaries are checked while the events load, but stored only once that has succeeded.
     reads = [
         partial(read_summary_files, spark, find_csv(spark, data_dir, f"{table.name}*"), table)
         for table in SUMMARY_TABLES
     ]
     report, *summaries = run_together(spark, [load_events, *reads])
-    loads = zip(summaries, SUMMARY_TABLES)
-    run_together(spark, (partial(load_deliveries, *read, table, target) for read, table in loads))
+    run_together(spark, (partial(load_deliveries, checked, target) for checked in summaries))
     return report

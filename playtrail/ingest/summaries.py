@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,19 @@ log = logging.getLogger(__name__)
 SUMMARY_TABLES = (HEATMAP, ENGAGEMENT)
 
 
-def judge_deliveries(typed: DataFrame, deliveries: DataFrame, table: Table) -> DataFrame:
-    """Per `delivery`: its `row_count`, `unfit_rows`, `repeated_keys` and whether it `is_valid`.
+class Deliveries(NamedTuple):
+    """The typed `rows` that were delivered for a `table`, and one of `verdicts` per `delivery`.
+
+    A verdict has the `row_count`, `unfit_rows`, `repeated_keys` and whether it `is_valid`.
+    """
+
+    table: Table
+    rows: DataFrame
+    verdicts: DataFrame
+
+
+def judge_deliveries(typed: DataFrame, deliveries: DataFrame, table: Table) -> Deliveries:
+    """Check every delivery of a table, without changing the table.
 
     `typed` holds their rows after `type_cells`. `deliveries` names them all, also those without
     rows, which are valid.
@@ -41,17 +53,16 @@ def judge_deliveries(typed: DataFrame, deliveries: DataFrame, table: Table) -> D
             F.count_if(F.col("copies") - F.col("unfit_rows") > 1).alias("repeated_keys"),
         )
     )
-    return verdicts.withColumn("is_valid", F.col("unfit_rows") + F.col("repeated_keys") == 0)
+    verdicts = verdicts.withColumn("is_valid", F.col("unfit_rows") + F.col("repeated_keys") == 0)
+    return Deliveries(table, typed, materialize(verdicts, "summary-verdicts"))
 
 
-def load_deliveries(
-    typed: DataFrame, deliveries: DataFrame, table: Table, target: Target
-) -> DataFrame:
-    """Replace `table` by the last valid delivery, if there is one, and return all verdicts.
+def load_deliveries(deliveries: Deliveries, target: Target) -> DataFrame:
+    """Replace the table by the last valid delivery, if there is one, and return all verdicts.
 
     Every valid delivery replaces the whole table, so the earlier ones need not be written.
     """
-    verdicts = materialize(judge_deliveries(typed, deliveries, table), "summary-verdicts")
+    table, typed, verdicts = deliveries
     valid = []
     for verdict in verdicts.collect():
         if verdict.is_valid:
@@ -70,24 +81,23 @@ def load_deliveries(
     return verdicts
 
 
-def read_summary_files(
-    spark: SparkSession, paths: Sequence[str], table: Table
-) -> tuple[DataFrame, DataFrame]:
-    """The typed rows and the names of CSV files, each one delivery, for `load_deliveries`.
+def read_summary_files(spark: SparkSession, paths: Sequence[str], table: Table) -> Deliveries:
+    """Read and check CSV files, each one delivery.
 
     Cells are matched to the table's columns by position and the header is skipped unchecked.
     """
     convert = partial(type_cells, table=table)
     contents = read_csv(spark, paths, list(table.columns), exact=True, convert=convert)
     typed = contents.rows.withColumnRenamed("source_path", "delivery")
-    return typed, contents.headers.select(F.col("source_path").alias("delivery"))
+    names = contents.headers.select(F.col("source_path").alias("delivery"))
+    return judge_deliveries(typed, names, table)
 
 
 def load_summary_files(
     spark: SparkSession, paths: Sequence[str], table: Table, target: Target
 ) -> DataFrame:
     """Load CSV files, each one delivery, in the order of their paths."""
-    return load_deliveries(*read_summary_files(spark, paths, table), table, target)
+    return load_deliveries(read_summary_files(spark, paths, table), target)
 
 
 def load_summary_lines(lines: DataFrame, table: Table, target: Target) -> DataFrame:
@@ -95,7 +105,8 @@ def load_summary_lines(lines: DataFrame, table: Table, target: Target) -> DataFr
     own = lines.where(F.col("source_file") == f"{table.name}.csv")
     own = own.withColumnRenamed("delivered_on", "delivery")
     typed = type_cells(split_record(own, "csv_line", list(table.columns)), table)
-    return load_deliveries(typed, own.select("delivery").distinct(), table, target)
+    names = own.select("delivery").distinct()
+    return load_deliveries(judge_deliveries(typed, names, table), target)
 
 
 def run_load_summary_csv(
