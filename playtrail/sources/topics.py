@@ -6,9 +6,11 @@ a `sent_at` and a unique `receipt_id`, which orders all the messages of its key.
 """
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,11 +78,36 @@ class KafkaTopic:
         return Backlog(sum(waiting.values()), head_sec)
 
 
+class _Tally:
+    """Running totals over a folder topic's files, which never change once they are published."""
+
+    def __init__(self):
+        self._counted = frozenset(), 0, None
+
+    def update(self, records: DataFrame) -> tuple[int, int | None]:
+        """The number of `records` and their `newest_sec`, reading only files not yet counted."""
+        spark, (known, published, head_sec) = records.sparkSession, self._counted
+        # As one string, because `inputFiles` would call into the JVM for each file.
+        listed = spark._jvm.scala.Predef.genericWrapArray(records._jdf.inputFiles()).mkString(" ")
+        files = frozenset(listed.split(" ") if listed else ())
+        if files == known:
+            return published, head_sec
+        if known and known < files:
+            records = spark.read.schema(records.schema).parquet(*map(_literal_path, files - known))
+        else:
+            published, head_sec = 0, None
+        newest = F.greatest(newest_sec(), F.lit(head_sec))
+        published, head_sec = records.agg(F.count("*") + published, newest).head()
+        self._counted = files, published, head_sec
+        return published, head_sec
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A folder of Parquet files with the columns `key` and `value`."""
 
     path: str
+    _tally: _Tally = field(default_factory=_Tally, init=False, repr=False, compare=False)
 
     _SCHEMA = (
         "key string, value string, key_seq bigint, receipt_id bigint, sent_at timestamp, "
@@ -116,7 +143,7 @@ class FolderTopic:
 
     def backlog(self, spark: SparkSession, source: SourceProgress, messages_read: int) -> Backlog:
         """What a stream has yet to read, by the number of messages that it has read in all."""
-        published, head_sec = self._records(spark).agg(F.count("*"), newest_sec()).head()
+        published, head_sec = self._tally.update(self._records(spark))
         return Backlog(max(published - messages_read, 0), head_sec)
 
     def _records(self, spark: SparkSession) -> DataFrame:
@@ -167,5 +194,10 @@ def as_records(messages: DataFrame) -> DataFrame:
     return messages.withColumnsRenamed({"message_key": "key", "payload": "value"})
 
 
+def _literal_path(uri: str) -> str:
+    """A listed file as Spark's readers take it: not URL-encoded, and with no wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def _as_messages(records: DataFrame) -> DataFrame:
     return records.withColumnsRenamed({"key": "message_key", "value": "payload"})

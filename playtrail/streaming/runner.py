@@ -11,7 +11,6 @@ from time import sleep
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from playtrail.functions.clock import DAY_SEC, LAST_EPOCH_SEC, plus_seconds
@@ -21,6 +20,7 @@ from playtrail.schemas import BY_BATCH, Table
 from playtrail.session import shuffle_width
 from playtrail.sources.database import Target
 from playtrail.sources.topics import END_OF_INPUT
+from playtrail.streaming.progress import ReportingQuery
 
 log = logging.getLogger(__name__)
 
@@ -99,33 +99,30 @@ class StreamSettings:
 class StreamJob:
     """The running queries of one job."""
 
-    queries: Sequence[StreamingQuery]
+    queries: Sequence[ReportingQuery]
 
     def wait(
         self, on_progress: Callable[[StreamingQueryProgress], None] = lambda batch: None
     ) -> "StreamJob":
         """Block until all queries have ended, and warn of each batch that drops late input.
 
-        The figures of each finished batch go to `on_progress`, once and in order. If a query
-        fails, the others are stopped and its error is raised.
+        The figures of each finished batch go to `on_progress`, once and in order, however far it
+        falls behind; a gap raises `ProgressLostError`. If a query fails, the others are stopped
+        and its error is raised.
         """
-        last_seen, have_ended = {query.id: -1 for query in self.queries}, False
 
         def report() -> None:
             for query in self.queries:
-                for batch in _batches_after(query, last_seen[query.id]):
-                    last_seen[query.id] = batch.batchId
+                for batch in query.finished_batches():
                     _warn_of_late_input(batch)
                     on_progress(batch)
 
         try:
-            while not have_ended:
-                try:
-                    have_ended = all([query.awaitTermination(1) for query in self.queries])
-                finally:
-                    report()
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                report()
         finally:
             self.stop()
+            report()
         return self
 
     def stop(self) -> None:
@@ -205,7 +202,7 @@ def with_event_watermark(timed: DataFrame, settings: StreamSettings) -> DataFram
 
 def start_query(
     name: str, rows: DataFrame, write: Callable[[DataFrame, Batch], None], settings: StreamSettings
-) -> StreamingQuery:
+) -> ReportingQuery:
     """Start a query that hands each non-empty batch to `write` and reports its size.
 
     A batch may be handed over again after a failure, so `write` should be idempotent. The batch
@@ -227,23 +224,20 @@ def start_query(
         log.info("%s: batch %d of %d rows written", name, number, batch.row_count)
         settings.after_batch(batch)
 
-    writer = (
-        rows.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{settings.checkpoint}/{name}")
-        .foreachBatch(write_batch)
-    )
+    writer = rows.writeStream.outputMode("append")
+    writer = writer.option("checkpointLocation", f"{settings.checkpoint}/{name}")
     if settings.trigger_sec is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.trigger_sec} seconds")
     # A starting query takes its own copy of the session's settings.
     with _starting, _session_settings(spark, _query_settings(spark, settings)):
-        return writer.start()
+        return ReportingQuery(spark, writer, write_batch)
 
 
 def start_appending(
     rows: DataFrame, table: Table, target: Target, settings: StreamSettings
-) -> StreamingQuery:
+) -> ReportingQuery:
     """Start a query that appends each batch of `rows` to a table divided by batch."""
 
     def append(output: DataFrame, batch: Batch) -> None:
@@ -254,7 +248,7 @@ def start_appending(
 
 
 def keeping_future_events(
-    query: StreamingQuery, events: DataFrame, target: Target, settings: StreamSettings
+    query: ReportingQuery, events: DataFrame, target: Target, settings: StreamSettings
 ) -> StreamJob:
     """The job of a `query` on `timed_events`, which appends what that refuses to `future_events`.
 
@@ -267,15 +261,6 @@ def keeping_future_events(
     return StreamJob([query, start_appending(refused, FUTURE_EVENTS, target, settings)])
 
 
-def _batches_after(query: StreamingQuery, number: int) -> list[StreamingQueryProgress]:
-    """The batches that a query has finished since that one. Idle triggers report too."""
-    latest = query.lastProgress
-    if not latest:
-        return []
-    reports = query.recentProgress if latest.batchId > number + 1 else [latest]
-    return [batch for batch in reports if batch.batchId > number and "addBatch" in batch.durationMs]
-
-
 def _warn_of_late_input(batch: StreamingQueryProgress) -> None:
     if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
         log.warning("batch %d dropped %d runs of events as late", batch.batchId, late)
