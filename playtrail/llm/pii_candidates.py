@@ -83,15 +83,19 @@ def _apart(pattern: str) -> str:
     return f"(?<![0-9A-Za-z])(?:{pattern})(?![0-9A-Za-z])"
 
 
+_MAILBOX, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
+_SPELLED_AT = r"(?: ?\[at\] ?| ?\(at\) ?| at )"
+_SPELLED_DOT = r"(?: ?\[dot\] ?| ?\(dot\) ?| dot |\.)"
 _CLUES = {
     "digit": lambda text: text.rlike("[0-9]"),
     "at_sign": lambda text: text.contains("@"),
     "colon": lambda text: text.contains(":"),
-    "spelled": lambda text: F.greatest(*map(text.contains, ("[at]", "(at)", " dot "))),
+    "spelled": lambda text: (
+        text.contains("[at]")
+        | text.contains("(at)")
+        | text.rlike(f" at {_HOST}++{_SPELLED_DOT}{_HOST}")
+    ),
 }
-_MAILBOX, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
-_SPELLED_AT = r"(?: ?\[at\] ?| ?\(at\) ?| at )"
-_SPELLED_DOT = r"(?: ?\[dot\] ?| ?\(dot\) ?| dot |\.)"
 
 GENERATORS = (
     # An address may begin right where the one before it ends, which is what \G matches.
@@ -192,6 +196,7 @@ def features(span: Column) -> list[Column]:
         *(_count(value, part) for part in ("[0-9]", "[0-9]+", "[A-Za-z]", " ", "-", r"\.", ":")),
         F.ascii(value),
         value.rlike(r"[(\[]"),
+        value.rlike(r" at [0-9]++\.[0-9]"),
         value.rlike("::|[0-9a-fA-F]{3}:"),
         value.rlike("(?:^|[./-])(?:19|20)[0-9]{2}(?:$|[ ./-])"),
         luhn_remainder(value) == 0,

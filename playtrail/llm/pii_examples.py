@@ -29,10 +29,15 @@ _RECIPES = (
         "||mail |contact: |write to ",
         "?????@????.com|???.??##@?????.??.uk|????? [at] ???? [dot] org|???.????(at)??????.??",
     ),
-    ("email", "mail |contact: |email ", "????? at ?????? dot com|???? at ????? dot ??"),
+    (
+        "email",
+        "mail |contact: |email |write to ",
+        "????? at ?????? dot com|???? at ????? dot ??|?? at ??????? [dot] org|???? at ?????(dot)??"
+        "|????.??? at ?????.com|??????## at ???????.??",
+    ),
     (
         "ip",
-        "||from |client |IP: ",
+        "||from |client |IP: |server at |node at ",
         "1##.%#.#.%#|%#.1##.1##.#|2001:&&&:&&&&::&&&&|2&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&:&&&&",
     ),
     (
@@ -64,6 +69,8 @@ _RECIPES = (
     (None, "|||time |MAC ", "1#:%#:0#|0#:1#:%#|&&:&&:&&:&&:&&:&&|20## 20## 20## 20##"),
     (None, "||model |code ", "^^##^^##^^####|^^############|^^-%##-%##-####-^|1 0## ### ###"),
     (None, "||look |is ", "???? at the dot ???|????? at ??? dot ?????|?? at a dot ??"),
+    (None, "||look |is ", "????????? at ???????.com|???? at ???.?????.org|???? at ?????.??"),
+    (None, "||call |mail |pay ", "?? at 1#.##|????? at #.##|???? at #.##pm"),
 )
 _OPENINGS = "|??? ????? |^???? ?? ???????, |???? ???.\n|?? ????? ??? ("
 _ENDINGS = "| ??? ?????|. ^??? ??|, ?????|\n^????|) ???"

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from playtrail.llm import pii_candidates
 from playtrail.llm.pii import find_personal_data, fit_detector, redacted, run_personal_data
 from playtrail.llm.pii_examples import surrogate_examples
 from playtrail.llm.trees import read_tree, tree_sql
@@ -104,6 +105,37 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
     assert redactions(spark, detector, cases) == list(cases.values())
 
 
+def proposals(spark, texts):
+    docs = documents(spark, enumerate(texts))
+    found = dict(docs.select("doc_id", pii_candidates.propose(docs.text)).collect())
+    return [found[number] for number in range(len(texts))]
+
+
+def test_clues_hold_back_no_proposal(spark, monkeypatch):
+    def spellings(word):
+        marks = (f"[{word}]", f"({word})")
+        return [f" {word} ", *(s % mark for mark in marks for s in ("%s", " %s", "%s ", " %s "))]
+
+    texts = [f"jo{at}example{dot}org" for at in spellings("at") for dot in (*spellings("dot"), ".")]
+    texts += ["a@b.co", "ab:cd::ef", "415-555-0134"]
+    gated = proposals(spark, texts)
+    for clue in pii_candidates._CLUES:
+        monkeypatch.setitem(pii_candidates._CLUES, clue, F.isnotnull)
+    assert sum(map(bool, gated)) == len(texts)
+    assert gated == proposals(spark, texts)
+
+
+def test_addresses_with_a_plain_at_are_told_from_prose(spark, detector):
+    cases = {
+        "mail jo at example [dot] org": "mail [email]",
+        "contact: jo at example(dot)org": "contact: [email]",
+        "write to john.doe at gmail.com": "write to [email]",
+        "The host at 10.0.0.1 is down": "The host at [ip] is down",
+    }
+    prose = ["The film is available at example.com", "call me at 10.30 today", "It sells at 4.99"]
+    assert redactions(spark, detector, [*cases, *prose]) == [*cases.values(), *prose]
+
+
 def test_long_runs_take_linear_time(spark, detector):
     texts = ["a" * 400_000 + " @ dot ", "1" * 400_000, "+1" + " " * 400_000]
     assert redactions(spark, detector, texts) == texts
