@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.evaluation import computed_once
 from playtrail.llm.corpus import read_table
-from playtrail.llm.pii_candidates import BASE_KINDS, KINDS, features, propose
+from playtrail.llm.pii_candidates import BASE_KINDS, KINDS, excerpt, features, in_pieces, propose
 from playtrail.llm.pii_examples import surrogate_examples
 from playtrail.llm.rows import draw, once, pack, record, unpack
 from playtrail.llm.text import whole_text
@@ -23,7 +23,6 @@ from playtrail.llm.trees import Tree, read_tree, tree_sql
 from playtrail.sources.scratch import materialize
 
 _CALIBRATION_SHARE = 0.3
-_PIECE_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -151,13 +150,6 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     return unpack(rows, spans=computed_once(spans, _without_repeats))
 
 
-def _excerpt(pieces: Column, start: Column, end: Column) -> Column:
-    """The code points from `start` up to `end` of a text that is cut into `_PIECE_CHARS` each."""
-    first, last = (F.floor(place / _PIECE_CHARS).cast("int") for place in (start, end))
-    around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
-    return F.substr(around, start % _PIECE_CHARS + 1, end - start)
-
-
 def redacted(text: Column, spans: Column) -> Column:
     """The text with `[kind]` in place of each span. Overlapping spans go as one, and null stays.
 
@@ -169,16 +161,14 @@ def redacted(text: Column, spans: Column) -> Column:
 
         def with_text_before(span: Column, n: Column) -> Column:
             # All n earlier spans are over exactly if the n-th smallest end has been reached.
-            gap = _excerpt(pieces, ends[n], span["start"])
+            gap = excerpt(pieces, ends[n], span["start"])
             return F.when(ends[n] <= span["start"], F.format_string("%s[%s]", gap, span["kind"]))
 
         marked = F.array_join(F.transform(spans, with_text_before), "")
         return F.concat(marked, F.substr(text, F.array_max(ends) + 1))
 
-    # Spark finds a code point by walking from a string's start, so excerpts come from short pieces.
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}+"), 0)
     ends = F.array_prepend(F.sort_array(spans["end"]), 0)
-    return computed_once(record(pieces=pieces, ends=ends), rewrite)
+    return computed_once(record(pieces=in_pieces(text), ends=ends), rewrite)
 
 
 def _listed(spans: Column) -> Column:

@@ -26,6 +26,8 @@ _OTHER_CUES = (
     "release|section|serial|sku|ticket|time|timestamp|total|tracking|version"
 )
 _CONTEXT_CHARS = 32
+_PIECE_CHARS = 256
+_LIST_SEPARATORS = (" ", ",", "/")
 
 
 def _sum(numbers: Column) -> Column:
@@ -142,34 +144,51 @@ def _running_sums(numbers: Column) -> Column:
     return F.flatten(F.zip_with(blocks, befores, within))
 
 
+def in_pieces(text: Column) -> Column:
+    """A text cut up for `excerpt`, as Spark finds a code point by walking from a string's start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}+"), 0)
+
+
+def excerpt(pieces: Column, start: Column, end: Column) -> Column:
+    """The code points from `start` up to `end` of a text `in_pieces`."""
+    first, last = (F.floor(place / _PIECE_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+    return F.substr(around, start % _PIECE_CHARS + 1, end - start)
+
+
 def _is_base(generator: Column, value: Column) -> Column:
     checks = [(n, each.is_certain) for n, each in enumerate(GENERATORS) if each.is_certain]
     return F.coalesce(*(F.when(generator == n, check(value)) for n, check in checks), F.lit(False))
 
 
-def _locate(cut: Column) -> Column:
+def _locate(cut: Column, pieces: Column) -> Column:
     """Spans from a text that one `generator` has cut into its `values` and the `gaps` around."""
     generator, values, gaps = cut["generator"], cut["values"], cut["gaps"]
     steps = F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value))
-    return F.transform(
-        computed_once(steps, _running_sums),
-        lambda end, n: record(
-            start=end - F.length(values[n]),
+
+    def span(end: Column, n: Column) -> Column:
+        start = end - F.length(values[n])
+        return record(
+            start=start,
             kind=F.lit([KINDS.index(each.kind) for each in GENERATORS])[generator],
             end=end,
             base=_is_base(generator, values[n]),
             value=values[n],
-            before=F.right(gaps[n], F.lit(_CONTEXT_CHARS)),
-            after=F.left(gaps[n + 1], F.lit(_CONTEXT_CHARS)),
-        ),
-    )
+            before=excerpt(pieces, F.greatest(start - _CONTEXT_CHARS, F.lit(0)), start),
+            after=excerpt(pieces, end, end + _CONTEXT_CHARS),
+            follows_item=(n > 0) & gaps[n].isin(*_LIST_SEPARATORS),
+            precedes_item=(n + 1 < F.size(values)) & gaps[n + 1].isin(*_LIST_SEPARATORS),
+        )
+
+    return F.transform(computed_once(steps, _running_sums), span)
 
 
 def propose(text: Column) -> Column:
     """The spans of all generators, which may overlap and repeat, in order of `start` and `kind`.
 
     `kind` is a place in `KINDS`. Each span has its `end`, whether it is a `base` span, its `value`
-    and the text `before` and `after` it, as far as the same generator's next match.
+    and `_CONTEXT_CHARS` of the text `before` and `after` it. `follows_item` and `precedes_item`
+    tell whether only a list separator parts it from another match of the same generator.
     """
 
     def cut_by(number: int, pattern: str) -> Column:
@@ -183,8 +202,14 @@ def propose(text: Column) -> Column:
         tried = enumerate(GENERATORS)
         return F.array(*(F.when(clues[each.clue], cut_by(n, each.pattern)) for n, each in tried))
 
+    def spans(matched: Column) -> Column:
+        def locate_all(pieces: Column) -> Column:
+            return F.flatten(F.transform(matched, lambda cut: _locate(cut, pieces)))
+
+        return computed_once(F.when(F.size(matched) > 0, in_pieces(text)), locate_all)
+
     found = computed_once(record(**{name: test(text) for name, test in _CLUES.items()}), cuts)
-    return F.sort_array(F.flatten(F.transform(F.array_compact(found), _locate)))
+    return F.sort_array(computed_once(F.array_compact(found), spans))
 
 
 def features(span: Column) -> list[Column]:
@@ -202,12 +227,14 @@ def features(span: Column) -> list[Column]:
         luhn_remainder(value) == 0,
         iban_remainder(value) == 1,
     ]
+    # Digits right beside a span make it part of a longer number, unless they are a list's item.
+    may_join_left, may_join_right = ~span["follows_item"], ~span["precedes_item"]
     of_context = [
         before.rlike(rf"(?i)\b(?:{_PERSONAL_CUES})\b"),
         before.rlike(rf"(?i)\b(?:{_OTHER_CUES})\b"),
-        before.rlike("[0-9A-Z][.,:/-]$|[#$€£=/_+]$"),
-        before.rlike("[0-9)] $"),
-        after.rlike("^[.,:/-][0-9A-Z]|^[%_]"),
-        after.rlike("^ [0-9]{1,8}(?![0-9])"),
+        may_join_left & before.rlike("[0-9A-Z][.,:/-]$|[#$€£=/_+]$"),
+        may_join_left & before.rlike("[0-9)] $"),
+        may_join_right & after.rlike("^[.,:/-][0-9A-Z]|^[%_]"),
+        may_join_right & after.rlike("^ [0-9]{1,8}(?![0-9])"),
     ]
     return [feature.cast("double") for feature in (*of_format, *of_context)]

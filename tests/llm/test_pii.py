@@ -136,6 +136,28 @@ def test_addresses_with_a_plain_at_are_told_from_prose(spark, detector):
     assert redactions(spark, detector, [*cases, *prose]) == [*cases.values(), *prose]
 
 
+def test_context_keeps_its_width_among_other_matches(spark):
+    rng, pieces = random.Random(3), ["4155550134", "a@b.co", ", ", " ", " ", "é😀", "\r\n"]
+    texts = ["".join(rng.choices(pieces, k=5 * n)) for n in range(60)] + [" " * 250 + "a@b.co"]
+    spans = [(text, span) for text, found in zip(texts, proposals(spark, texts)) for span in found]
+    whole = [
+        (span.before, span.after) == (text[: span.start][-32:], text[span.end :][:32])
+        for text, span in spans
+    ]
+    assert sum(whole) == len(spans) > 1000
+
+
+def test_a_cue_reaches_the_later_numbers_of_a_list(spark, detector):
+    cases = {
+        "phone: 4155550134, 4155550135": "phone: [phone], [phone]",
+        "phone: 4155550134,4155550135": "phone: [phone],[phone]",
+        "call 415-555-0134 415-555-0135": "call [phone] [phone]",
+        "SSN 219099999, 219099998": "SSN [ssn], [ssn]",
+        "order 415-555-0134, 415-555-0135": "order 415-555-0134, 415-555-0135",
+    }
+    assert redactions(spark, detector, cases) == list(cases.values())
+
+
 def test_long_runs_take_linear_time(spark, detector):
     texts = ["a" * 400_000 + " @ dot ", "1" * 400_000, "+1" + " " * 400_000]
     assert redactions(spark, detector, texts) == texts
