@@ -6,6 +6,9 @@ smoothed towards what everyone watches, and then a movie of that genre by its po
 The best scores are found exactly without scoring every movie for every user. Within a genre, and
 across all genres new to a user, score follows popularity. So a user's `top` unseen movies lie
 among the first `top` of such a shelf plus as many as they have already seen on it.
+
+Joins with rows per user or per movie are hinted to shuffle. Spark sizes those rows by the packed
+files that they come from, even after an explode, and would collect gigabytes to broadcast them.
 """
 
 import datetime as dt
@@ -58,10 +61,10 @@ def _browse(history: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
     tasks = shuffle_width(history.sparkSession)
     lanes = F.least(F.ceil(tasks * top / F.col("slot")), F.lit(tasks))
     slots = F.explode(F.sequence(F.lit(1), F.col("seen") + top)).alias("slot")
-    looks = history.select("user_id", "shelf", slots)
+    looks = history.select("*", slots).drop("seen")
     looks = looks.withColumn("lane", F.pmod(F.xxhash64("user_id"), lanes))
     copies = shelves.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return lookup(looks, copies, ["shelf", "slot", "lane"], "inner")
+    return lookup(looks, copies.hint("shuffle_hash"), ["shelf", "slot", "lane"], "inner")
 
 
 def score_candidates(
@@ -75,20 +78,22 @@ def score_candidates(
 
     shelved = _on_shelves(movies).withColumn("rarity", -F.col("viewers"))
     shelves = scan(shelved, ["shelf"], ["rarity", "movie_id"], {"slot": RowNumber()})
-    history = _on_shelves(lookup(views, movies, ["movie_id"])).groupBy("user_id", "shelf")
-    history = materialize(history.agg(F.count("*").alias("seen")), "history")
+    history = _on_shelves(lookup(views, movies.hint("merge"), ["movie_id"]))
+    history = history.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
+    history = materialize(history, "history")
 
-    unseen = _browse(history, shelves, top).join(views, list(PAIR), "left_anti")
-    unseen = unseen.select(*PAIR, "genre", "viewers").distinct()
+    totals = history.where(F.isnull("shelf")).select("user_id", F.col("seen").alias("seen_in_all"))
+    offered = _browse(lookup(history, totals.hint("merge"), ["user_id"]), shelves, top)
+    unseen = offered.join(views.hint("merge"), list(PAIR), "left_anti")
+    unseen = unseen.select(*PAIR, "genre", "viewers", "seen_in_all").distinct()
 
     genre_views = movies.groupBy("genre").agg(F.sum("viewers").alias("genre_views"))
     seen_in_genre = history.dropna().toDF("user_id", "genre", "seen_in_genre")
     tastes = lookup(seen_in_genre, genre_views, ["genre"]).select(
         "user_id", "genre", (F.col("seen_in_genre") / F.col("genre_views")).alias("taste")
     )
-    seen_in_all = history.where(F.isnull("shelf")).select("user_id", "seen")
-    known = lookup(lookup(unseen, tastes, ["user_id", "genre"]), seen_in_all, ["user_id"])
-    chance = (F.zeroifnull("taste") + smoothing / all_views) / (F.col("seen") + smoothing)
+    known = lookup(unseen, tastes.hint("merge"), ["user_id", "genre"])
+    chance = (F.zeroifnull("taste") + smoothing / all_views) / (F.col("seen_in_all") + smoothing)
     return known.select(*PAIR, "viewers", (F.col("viewers") * chance).alias("score"))
 
 
@@ -102,7 +107,7 @@ def hit_report(lists: dict[str, DataFrame], later_events: DataFrame) -> DataFram
     watched = later_events.select(*PAIR, F.lit(True).alias("is_hit")).distinct()
     entries = stack(rows.select(*PAIR, F.lit(name).alias("list")) for name, rows in lists.items())
     per_movie = (
-        entries.join(watched, list(PAIR), "left")
+        entries.join(watched.hint("merge"), list(PAIR), "left")
         .groupBy("list", "movie_id")
         .agg(F.count("is_hit").alias("hits"))
     )

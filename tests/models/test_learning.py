@@ -1,6 +1,7 @@
 """The learned models on data that they have not seen."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from playtrail.functions.clock import midnight
 from playtrail.models import anomalies, clusters, completion, ratings, recommendations
 from playtrail.models.scoring import SAVED_MODELS
 from playtrail.sources.dataset import read_input
-from tests.support import DAY, day, input_frame, log_frame, rows, values
+from tests.support import DAY, day, input_frame, log_frame, physical_plan, rows, values
 
 CUTOFF = dt.date(2024, 3, 18)
 
@@ -76,6 +77,15 @@ def test_recommendations_equal_scoring_every_unseen_movie(spark, warehouse, medi
     assert reported.model_movies >= reported.baseline_movies * 2
 
 
+def test_recommending_broadcasts_nothing_that_grows_with_the_audience(spark):
+    views = [(user, 5 * user + n, f"genre {n}") for user in range(20) for n in range(5)]
+    scored = recommendations.score_candidates(log_frame(spark, "user_id movie_id genre", views))
+    assert {row.user_id for row in scored.collect()} == set(range(20))
+
+    joins = re.findall(r"Broadcast\w+Join .*", physical_plan(scored))
+    assert [join for join in joins if re.search("user_id|movie_id|slot", join)] == []
+
+
 def test_a_user_gets_all_unseen_movies_if_there_are_few(spark, warehouse):
     events = log_frame(spark, "user_id movie_id", [(1, 1), (1, 2), (1, 3), (2, 2)])
     recommended = recommendations.backtest_recommendations(events, day(1), warehouse)
