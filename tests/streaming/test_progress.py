@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming.listener import JStreamingQueryListener
 
 from playtrail.sources.topics import FolderTopic
+from playtrail.streaming import catchup
 from playtrail.streaming.catchup import drain_backlog
 from playtrail.streaming.runner import StreamJob, start_query
 from tests.streaming.feeds import TopicFeed, message
-from tests.support import rows
+from tests.support import input_rows, rows
 
 
 def filled_topic(spark, folder, files):
@@ -45,6 +46,40 @@ def test_every_batch_gets_a_row_however_far_recording_lags(
     assert len(found) == len(list(tmp_path.glob("checkpoint/*/commits/[0-9]*")))
 
 
+def write_recorded_messages(folder, count):
+    recorded = [(message(second, 60), second) for second in range(count)]
+    messages = input_rows("topic_messages", "payload sent_at", recorded)
+    pq.write_table(messages, folder / "topic_messages.parquet")
+    return str(folder)
+
+
+def test_batches_recorded_together_share_one_look_at_the_topic(spark, tmp_path, monkeypatch):
+    backlog, looks = FolderTopic.backlog, []
+
+    def slow_backlog(topic, *arguments):
+        looks.append(topic)
+        for query in spark.streams.active:
+            query.awaitTermination()
+        return backlog(topic, *arguments)
+
+    monkeypatch.setattr(FolderTopic, "backlog", slow_backlog)
+    progress = catchup.run_stream_overload_catchup(spark, write_recorded_messages(tmp_path, 8), 2)
+    found = rows(progress, "batch_id", "backlog_messages", "reached_sec", "lag_seconds")
+    assert found == [(0, 6, 1, 6), (1, 4, 3, 4), (2, 2, 5, 2), (3, 0, 7, 0)]
+    assert len(looks) <= 2
+
+
+def test_more_cores_do_not_cut_the_backlog_into_more_files(spark, tmp_path, set_conf, monkeypatch):
+    def layout(topic, warehouse, settings, intake):
+        return len(topic.read(spark).inputFiles()), intake, settings.state_partitions
+
+    set_conf("spark.sql.shuffle.partitions", "50")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 50)
+    monkeypatch.setattr(catchup, "drain_backlog", layout)
+    data_dir = write_recorded_messages(tmp_path, 2 * catchup.INTAKE_MESSAGES)
+    assert catchup.run_stream_overload_catchup(spark, data_dir) == (8, 4, 4)
+
+
 @pytest.mark.parametrize("dropped", [(0,), (1,), (1, 2)])
 def test_a_dropped_report_is_an_error(spark, tmp_path, settings, monkeypatch, dropped):
     deliver = JStreamingQueryListener.onQueryProgress
