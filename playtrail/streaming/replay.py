@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import DAY_SEC, FIRST_EPOCH_SEC
@@ -26,7 +26,8 @@ DELIVERY_ROWS = 1_000_000_000
 MIN_DELIVERIES = 3
 
 _END_DELIVERY = 2**63 - 1
-_BYTES_PER_STATE_PARTITION = 2**20
+_MEGABYTE = 2**20
+_MIN_STATE_PARTITIONS = 4
 # Ordered input puts a delivery into few files, and tasks can share a file only by row group.
 _ROW_GROUPS = {"parquet.block.row.count.limit": 100_000}
 
@@ -82,19 +83,30 @@ class Replay:
             (self._waiting / f"{DELIVERY}={number}").move_to(self._released / f"part-{number}")
 
 
+def state_partitions(spark: SparkSession, size: int) -> int:
+    """The number of tasks that hold the state of a replay of `size` bytes.
+
+    Every state partition costs files in every batch, so a small replay gets one per megabyte, up
+    to one per core. Every task also sends the driver a metric for each partition, which costs the
+    square of their number. Further waves of tasks therefore come with the square root of the size.
+    """
+    megabytes, cores = math.ceil(size / _MEGABYTE), spark.sparkContext.defaultParallelism
+    waves = max(math.isqrt(megabytes) // cores, 1)
+    needed = max(min(megabytes, waves * cores), _MIN_STATE_PARTITIONS)
+    return min(shuffle_width(spark), needed)
+
+
 def play(start: Callable[[StreamSettings], StreamJob], *replays: Replay, end: bool = True) -> str:
     """Run a job through all deliveries of its replayed inputs, and return its new checkpoint.
 
     `start` starts the job on the replays' streams with the settings that it is given. Without
     `end` the feed is left open, and so are the windows that the watermark has not passed.
     """
-    spark = replays[0].spark
-    # Every state partition costs files in every batch, so a small replay gets few.
-    needed = math.ceil(sum(replay.size for replay in replays) / _BYTES_PER_STATE_PARTITION)
+    spark, size = replays[0].spark, sum(replay.size for replay in replays)
     settings = StreamSettings(
         checkpoint=scratch_folder(spark, "checkpoint"),
         trigger_sec=None,
-        state_partitions=min(shuffle_width(spark), max(needed, 4)),
+        state_partitions=state_partitions(spark, size),
         # Stored rows are not measured against today's clock.
         max_ahead_sec=None,
         head_start_days=-FIRST_EPOCH_SEC // DAY_SEC,
