@@ -14,6 +14,7 @@ from playtrail.plans.trends import per_genre
 from playtrail.schemas import BY_BATCH, Table, by_date
 from playtrail.sources.database import Target
 from playtrail.sources.merged_table import MergedTable
+from playtrail.sources.scratch import ScratchTable
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming.replay import play
 from playtrail.streaming.runner import (
@@ -71,15 +72,19 @@ def start_genre_trend(
     settings: StreamSettings,
 ) -> StreamJob:
     """Add sessions to `live_genre_trend` as they close, under the date they began on."""
+    # Merging reads its rows twice, which would join all sessions of a batch twice.
+    totals = ScratchTable(warehouse.spark, "genre-totals")
 
     def add(sessions: DataFrame, batch: Batch) -> None:
-        counts = per_genre(enrich_sessions(sessions, read_catalog().movies)).select(
+        # A broadcast would take the whole catalog through the driver in every batch.
+        movies = read_catalog().movies.hint("merge")
+        counts = per_genre(enrich_sessions(sessions, movies)).select(
             utc_date("start_ts").alias("trend_date"),
             "genre",
             F.lit(1).alias("session_count"),
             F.col("completed").cast("int").alias("completed_sessions"),
         )
-        LIVE_GENRE_TREND.merge(warehouse, counts, batch.token)
+        LIVE_GENRE_TREND.merge(warehouse, totals.fill(_genre_totals(counts)), batch.token)
 
     closed = stream_sessionize(events, settings, folds=OUTCOME_FOLDS)
     query = start_query(LIVE_GENRE_TREND.table.name, closed, add, settings)
