stream_user_sessions: track many users per call into Python

Symptom: The stream took 8,316 CPU seconds per input GB, 7,358 of them in Python workers.
Evidence: The four stateful stages held 98 of 106 task seconds with little JVM work. PySpark builds several pandas frames for every state key in every batch, and each user was a key.
Fix: Hash users into groups that share a row of state; each user is still merged, reported and closed on their own. Groups grow in number with the state partitions and a replay's size, and the checkpoint keeps their number. Spark refuses checkpoints of the per-user layout, so a running stream needs a new one.
Effect: at 1 GB of input CPU 1068 -> 347 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5012 -> 804 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 68 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1036 -> 302 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -1,13 +1,14 @@
 """The two steps of per-user session tracking that run in Python on the executors.
 
-Times are epoch microseconds and flags are 0 or 1. Spark builds pandas frames for every user, at a
-cost per column and type, so a span travels as one array and reports hold integers only.
+Times are epoch microseconds and flags are 0 or 1. Spark builds several pandas frames for every key
+of the state, which costs far more than tracking one user, so a key stands for a group of users.
 
 The module imports nothing else from the package, so that it can be sent along with the query and
 the executors need no copy of the library.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +16,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
-SPAN_SCHEMA = "start bigint, end bigint, event_count bigint, completed bigint"
+SPAN_SCHEMA = "user_id bigint, start bigint, end bigint, event_count bigint, completed bigint"
 STATE_SCHEMA = f"sessions array<struct<{SPAN_SCHEMA}>>"
-REPORT_SCHEMA = f"user_id bigint, {SPAN_SCHEMA}, is_closed bigint"
+REPORT_SCHEMA = f"{SPAN_SCHEMA}, is_closed bigint"
 
 _ARROW_FOLDS = [("start", "min"), ("end", "max"), ("event_count", "sum"), ("completed", "max")]
 
@@ -31,7 +32,8 @@ class Span(NamedTuple):
     completed: int
 
 
-_REPORT_COLUMNS = pd.Index(["user_id", *Span._fields, "is_closed"])
+_SPAN_COLUMNS = ["user_id", *Span._fields]
+_REPORT_COLUMNS = pd.Index([*_SPAN_COLUMNS, "is_closed"])
 
 
 def fold_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +42,7 @@ def fold_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         slots = pa.Table.from_batches([batch]).group_by(["user_id", "slot"], use_threads=False)
         folded = slots.aggregate(_ARROW_FOLDS).select(["user_id", *folded_names])
-        yield from folded.rename_columns(["user_id", *Span._fields]).to_batches()
+        yield from folded.rename_columns(_SPAN_COLUMNS).to_batches()
 
 
 def _merged(spans: Iterable[Span], gap: int) -> list[Span]:
@@ -59,29 +61,50 @@ def _merged(spans: Iterable[Span], gap: int) -> list[Span]:
     return sessions
 
 
+def _by_user(rows: Iterable[Sequence[int]]) -> defaultdict[int, list[Span]]:
+    spans = defaultdict(list)
+    for user, *span in rows:
+        spans[user].append(Span(*span))
+    return spans
+
+
 def track_user(
-    key: tuple[int], frames: Iterable[pd.DataFrame], state: GroupState, gap: int
-) -> Iterator[pd.DataFrame]:
+    before: set[Span], arrived: Iterable[Span], watermark: int, gap: int
+) -> tuple[list[Span], list[tuple]]:
     """Merge new spans into a user's open sessions, and report those that changed or closed.
 
-    The state is a list, because a later event may still bridge two sessions that are both open.
+    Returns the sessions that stay open, and the reports. Several may stay open, because a later
+    event can still bridge them.
     """
-    before = {Span(*session) for session in state.get[0]} if state.exists else set()
-    sessions = sorted(before)
+    sessions = _merged([*before, *arrived], gap)
+    closed = [session for session in sessions if session.end + gap < watermark]
+    still_open = sessions[len(closed) :]
+    reports = [(*session, 1) for session in closed]
+    reports += [(*session, 0) for session in still_open if session not in before]
+    return still_open, reports
+
+
+def track_group(
+    frames: Iterable[pd.DataFrame], state: GroupState, gap: int
+) -> Iterator[pd.DataFrame]:
+    """Track each user of a group, whose state times out when its first session is due to close."""
+    before, arrived = _by_user(state.get[0] if state.exists else ()), defaultdict(list)
     for frame in () if state.hasTimedOut else frames:
-        arrived = (Span(*values.tolist()) for values in frame["span"])
-        sessions = _merged([*sessions, *arrived], gap)
+        rows = zip(*(frame[column].tolist() for column in _SPAN_COLUMNS))
+        for user, spans in _by_user(rows).items():
+            arrived[user] = _merged([*arrived[user], *spans], gap)
 
     watermark = state.getCurrentWatermarkMs() * 1000
-    closed = [session for session in sessions if session.end + gap < watermark]
-    still_open = sessions[len(closed) :]
-    if still_open:
-        state.update(([tuple(session) for session in still_open],))
-        state.setTimeoutTimestamp((still_open[0].end + gap) // 1000)
+    kept, reports = [], []
+    for user in before.keys() | arrived.keys():
+        still_open, changes = track_user(set(before[user]), arrived[user], watermark, gap)
+        kept += [(user, session) for session in still_open]
+        reports += [(user, *change) for change in changes]
+
+    if kept:
+        state.update(([(user, *session) for user, session in kept],))
+        state.setTimeoutTimestamp((min(session.end for _, session in kept) + gap) // 1000)
     else:
         state.remove()
-
-    reports = [(*key, *session, 1) for session in closed]
-    reports += [(*key, *session, 0) for session in still_open if session not in before]
     if reports:
         yield pd.DataFrame(np.array(reports, dtype=np.int64), columns=_REPORT_COLUMNS)

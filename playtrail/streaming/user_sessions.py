@@ -2,6 +2,7 @@
 
 Session windows speak only once a session is over. Reporting earlier takes state of our own: each
 user's open sessions, with a timeout that closes them by event time when the user falls silent.
+Users are hashed into groups that share a row of state, so that one call into Python serves many.
 """
 
 from dataclasses import replace
@@ -16,8 +17,10 @@ from playtrail.functions.clock import DAY_SEC, MICROS, time_slot
 from playtrail.ingest.messages import with_event_time
 from playtrail.plans.sessions import is_event
 from playtrail.schemas import BY_BATCH, Table
+from playtrail.session import shuffle_width
 from playtrail.sources.database import Target
 from playtrail.sources.dataset import read_input
+from playtrail.sources.filesystem import Location
 from playtrail.sources.warehouse import Warehouse
 from playtrail.streaming import open_sessions
 from playtrail.streaming.replay import Replay, cut_in_order, play
@@ -51,12 +54,30 @@ USER_SESSION_REPORTS = Table(
 _FIRST_CLOCK_MICROS = 1000
 _LAST_CLOCK_MICROS = pd.Timestamp.max.value // 1000 - DAY_SEC * MICROS
 
+# Enough groups to load the tasks evenly. A large replay gets more, so that they stay small.
+_GROUPS_PER_TASK = 64
+_REPLAY_BYTES_PER_GROUP = 2**16
 
-def user_session_reports(events: DataFrame, settings: StreamSettings) -> DataFrame:
+
+def _group_count(spark: SparkSession, settings: StreamSettings, min_groups: int) -> int:
+    """The number of groups. The checkpoint keeps it, since a user must never change groups."""
+    record = Location(spark, settings.checkpoint) / USER_SESSION_REPORTS.name / "user_groups"
+    if not record.names():
+        tasks = settings.state_partitions or shuffle_width(spark)
+        (record / str(max(tasks * _GROUPS_PER_TASK, min_groups))).touch()
+    (count,) = record.names()
+    return int(count)
+
+
+def user_session_reports(
+    events: DataFrame, settings: StreamSettings, min_groups: int = 1
+) -> DataFrame:
     """A stream with a row for each session that a batch changes or closes.
 
     Events are folded per user before the shuffle, so that a shared account or a bot sends few
     rows to the task that holds its state: by gap-wide slot if none can be late, else by instant.
+    The groups of users grow in number with the state partitions, and are at least `min_groups`.
+    Like the partitions, they are fixed at the first start.
     """
     wide_slot, instant = time_slot("event_time", settings.gap_sec), F.unix_micros("event_time")
     single_events = timed_events(events, settings, F.isnotnull("user_id")).select(
@@ -67,20 +88,19 @@ def user_session_reports(events: DataFrame, settings: StreamSettings) -> DataFra
         F.lit(1).cast("bigint").alias("event_count"),
         is_event("complete").cast("bigint").alias("completed"),
     )
-    spans = single_events.mapInArrow(
-        open_sessions.fold_batches, f"user_id bigint, {open_sessions.SPAN_SCHEMA}"
-    )
+    spans = single_events.mapInArrow(open_sessions.fold_batches, open_sessions.SPAN_SCHEMA)
     end = F.timestamp_micros("end")
     in_range = F.least(F.greatest("end", F.lit(_FIRST_CLOCK_MICROS)), F.lit(_LAST_CLOCK_MICROS))
     clock = F.when(end < end_of_time(), F.timestamp_micros(in_range)).otherwise(end)
 
-    gap, track_user = settings.gap_sec * MICROS, open_sessions.track_user
+    groups = _group_count(events.sparkSession, settings, min_groups)
+    gap, track_group = settings.gap_sec * MICROS, open_sessions.track_group
     reports = (
         with_watermark(spans.withColumn("clock", clock), "clock", settings.delay_sec)
-        .select("user_id", "clock", F.array(*open_sessions.Span._fields).alias("span"))
-        .groupBy("user_id")
+        .withColumn("user_group", F.pmod(F.xxhash64("user_id"), F.lit(groups)))
+        .groupBy("user_group")
         .applyInPandasWithState(
-            lambda key, frames, state: track_user(key, frames, state, gap),
+            lambda key, frames, state: track_group(frames, state, gap),
             open_sessions.REPORT_SCHEMA,
             open_sessions.STATE_SCHEMA,
             "append",
@@ -91,9 +111,11 @@ def user_session_reports(events: DataFrame, settings: StreamSettings) -> DataFra
     return USER_SESSION_REPORTS.conform(reports.withColumns(bounds))
 
 
-def start_user_sessions(events: DataFrame, target: Target, settings: StreamSettings) -> StreamJob:
+def start_user_sessions(
+    events: DataFrame, target: Target, settings: StreamSettings, min_groups: int = 1
+) -> StreamJob:
     """Append the reports on open and closed sessions to `user_session_reports`."""
-    reports = user_session_reports(events, settings)
+    reports = user_session_reports(events, settings, min_groups)
     query = start_appending(reports, USER_SESSION_REPORTS, target, settings)
     return keeping_future_events(query, events, target, settings)
 
@@ -105,10 +127,12 @@ def run_stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
 
     def start(settings: StreamSettings) -> StreamJob:
-        # Each user costs a call into Python, so even a small replay is worth all cores.
+        # The tracking runs in Python, so even a small replay is worth all cores.
         tasks = max(settings.state_partitions, spark.sparkContext.defaultParallelism)
+        settings = replace(settings, state_partitions=tasks)
+        min_groups = replay.size // _REPLAY_BYTES_PER_GROUP
         events = with_event_time(replay.stream())
-        return start_user_sessions(events, warehouse, replace(settings, state_partitions=tasks))
+        return start_user_sessions(events, warehouse, settings, min_groups)
 
     play(start, replay)
     return warehouse.read(USER_SESSION_REPORTS, F.col("is_closed"))

@@ -1,7 +1,32 @@
+from collections import Counter
+from dataclasses import replace
+
+import pytest
+
 from playtrail.ingest.messages import with_event_time
 from playtrail.streaming.user_sessions import USER_SESSION_REPORTS, start_user_sessions
 from tests.streaming.feeds import TableFeed
-from tests.support import rows
+from tests.support import in_order, rows
+
+# So many that most of them share their group with others, and with ids of every size.
+USERS = [-(2**63), *range(-300, 700), 2**63 - 1]
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, warehouse, settings):
+    """Resume the job with further events; gives its new reports and its rows of state."""
+    feed, seen = TableFeed(spark, tmp_path, "sent_events", "user_id event_ts event_type"), Counter()
+
+    def resume(events, settings=settings, **options):
+        feed.add(*events)
+        stream = with_event_time(feed.stream)
+        job = start_user_sessions(stream, warehouse, settings, **options).wait()
+        fresh = Counter(rows(warehouse.read(USER_SESSION_REPORTS))) - seen
+        seen.update(fresh)
+        state = job.queries[0].lastProgress.stateOperators[0]
+        return in_order(fresh.elements()), state.numRowsTotal
+
+    return resume
 
 
 def test_a_session_is_reported_as_it_opens_merges_and_closes(spark, tmp_path, warehouse, settings):
@@ -25,3 +50,47 @@ def test_a_session_is_reported_as_it_opens_merges_and_closes(spark, tmp_path, wa
         [(1, 1000, 3000, 3, True, True), (2, 9000, 9000, 1, False, False)],
         1,
     )
+
+
+def test_many_users_share_a_row_of_state(deliver):
+    reports, state_rows = deliver([(user, 1000, "play") for user in USERS])
+    assert reports == [(user, 1000, 1000, 1, False, False) for user in USERS]
+    assert state_rows < len(USERS) / 4
+
+
+def test_users_of_one_group_grow_and_close_on_their_own(deliver):
+    silent, active = USERS[::2], USERS[1::2]
+    deliver([(user, 1000, "play") for user in USERS])
+
+    reports, _ = deliver([(user, 2500, "complete") for user in active])
+    assert reports == [(user, 1000, 2500, 2, True, False) for user in active]
+
+    reports, _ = deliver([(5000, 3401, "play")])
+    closing = [(user, 1000, 1000, 1, False, True) for user in silent]
+    assert reports == in_order([*closing, (5000, 3401, 3401, 1, False, False)])
+
+    reports, state_rows = deliver([(5000, 4901, "play")])
+    closing = [(user, 1000, 2500, 2, True, True) for user in active]
+    assert reports == in_order([*closing, (5000, 3401, 4901, 2, False, False)])
+    assert state_rows == 1
+
+
+def test_sessions_resume_when_other_numbers_of_tasks_and_groups_are_asked_for(deliver, settings):
+    _, state_rows = deliver([(user, 1000, "play") for user in USERS], min_groups=1000)
+    assert state_rows > len(USERS) / 2
+
+    wider = replace(settings, state_partitions=3)
+    assert deliver([(user, 1100, "play") for user in USERS], wider) == (
+        [(user, 1000, 1100, 2, False, False) for user in USERS],
+        state_rows,
+    )
+
+
+def test_repeats_count_and_unusable_or_late_events_do_not(deliver):
+    assert deliver([]) == ([], 0)
+    unusable = [(None, 9000, "play"), (1, None, "play"), (1, -1, "play"), (1, 10**12, "play")]
+    assert deliver([*unusable, (1, 9000, None), (1, 9000, None), (1, 9001, "COMPLETE")]) == (
+        [(1, 9000, 9001, 3, False, False)],
+        1,
+    )
+    assert deliver([(1, 1000, "complete"), (2, 1000, "play")]) == ([], 1)
