watched_coverage: shuffle narrower events

Symptom: Reading 45 MB of events wrote and read 165 MB of shuffle.
Evidence: The first shuffle alone was 93 MB. Each event carried its type as text and its position twice, since the struct for the previous row was built ahead of the shuffle.
Fix: Send only what the window needs. Previous now lags plain columns and builds its struct afterwards, and the type travels as two flags, beside the other columns that repeat within a session.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 328 -> 275 s, shuffle 1.64 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 352 MB; at 6 GB of input CPU 990 -> 810 s, shuffle 10.03 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 326 -> 298 s, shuffle 1.74 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -86,7 +86,9 @@ class Previous:
     columns: Sequence[str]
 
     def within(self, window: WindowSpec) -> Column:
-        return F.lag(F.struct(*self.columns)).over(window)
+        # The lag of a struct would build it ahead of the shuffle, as a second copy of its columns.
+        before = F.struct(*(F.lag(name).over(window).alias(name) for name in self.columns))
+        return F.when(F.row_number().over(window) > 1, before)
 
     def summary(self, order: Column) -> Column:
         return F.max_by(F.struct(*self.columns), order)

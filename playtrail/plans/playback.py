@@ -38,11 +38,19 @@ def _played_stretches(events: DataFrame) -> DataFrame:
     or by a seek. Events without one run in a sequence of their own, so they interrupt nothing.
     """
     position, before = F.col("position_sec"), F.col("previous.position_sec")
-    measures = "event_type", "position_sec", "duration_sec", (position >= 0).alias("has_position")
-    needed = events.select(*LOGGED_SESSION, *EVENT_ORDER, *measures)
-    previous = Previous(["event_type", "position_sec"])
+    # What repeats within a session stands together, so that the shuffled rows compress well.
+    needed = events.select(
+        *LOGGED_SESSION,
+        "duration_sec",
+        (position >= 0).alias("has_position"),
+        (F.col("event_type") == "pause").alias("is_pause"),
+        (F.col("event_type") == "seek").alias("is_seek"),
+        position,
+        *EVENT_ORDER,
+    )
+    previous = Previous(["is_pause", "position_sec"])
     paired = scan(needed, [*LOGGED_SESSION, "has_position"], EVENT_ORDER, {"previous": previous})
-    is_unbroken = (F.col("previous.event_type") != "pause") & (F.col("event_type") != "seek")
+    is_unbroken = ~F.col("previous.is_pause") & ~F.col("is_seek")
     is_played = F.col("has_position") & (position > before) & is_unbroken
     return paired.select(
         *PAIR,

@@ -11,7 +11,7 @@ from playtrail.operators.ordered import (
     scan,
     scan_blocks,
 )
-from tests.support import frame, in_order, physical_plan, rows
+from tests.support import frame, in_order, physical_plan, rows, shuffles
 
 COLUMNS = {"key": "int", "time": "int", "id": "int", "value": "int"}
 STEPS = {"place": RowNumber(), "highest": RunningMax("value"), "before": Previous(["id", "value"])}
@@ -75,3 +75,20 @@ def test_without_crowded_keys_one_shuffle_is_all(spark, records):
     scanned = scan(frame(spark, COLUMNS, records), ["key"], ["time", "id"], STEPS)
     assert physical_plan(scanned).count("Exchange") == 1
     assert scanned_rows(scanned) == one_by_one(records)
+
+
+def test_the_previous_row_adds_no_column_to_the_shuffle(spark, records):
+    scanned = scan(frame(spark, COLUMNS, records), ["key"], ["time", "id"], STEPS)
+    assert [shuffle.columns for shuffle in shuffles(scanned)] == [list(COLUMNS)]
+
+
+def test_a_previous_row_of_nulls_differs_from_none(spark):
+    source = frame(spark, COLUMNS, [(1, 0, 0, None), (1, 1, 1, 5), (1, 4, 2, None), (1, 5, 3, 6)])
+    steps = {"before": Previous(["value"])}
+    scanned = scan_blocks(source, ["key"], ["time"], F.shiftright("time", 2), steps)
+    assert rows(scanned, "id", F.isnotnull("before"), "before.value") == [
+        (0, False, None),
+        (1, True, None),
+        (2, True, 5),
+        (3, True, None),
+    ]

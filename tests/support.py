@@ -6,6 +6,7 @@ import gzip
 import io
 import re
 from decimal import Decimal
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -170,3 +171,28 @@ def split_at_gaps(times, gap=1800):
 def physical_plan(result):
     """The frame's physical plan as text; after an action, as it was finally run."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Shuffle(NamedTuple):
+    """What one shuffle moved."""
+
+    columns: list[str]
+    row_count: int
+
+
+def _shuffles_up_to(node):
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from _shuffles_up_to(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from _shuffles_up_to(node.plan())
+    for place in range(node.children().size()):
+        yield from _shuffles_up_to(node.children().apply(place))
+    if node.nodeName() == "Exchange":
+        written = node.metrics().apply("shuffleRecordsWritten").value()
+        yield Shuffle(list(node.schema().fieldNames()), written)
+
+
+def shuffles(result):
+    """Run a frame, and return its shuffles from first to last."""
+    result.collect()
+    return list(_shuffles_up_to(result._jdf.queryExecution().executedPlan()))
