watched_coverage: shuffle a run of playback as one row

Symptom: Reading 45 MB of events still wrote and read 125 MB of shuffle.
Evidence: The second and third shuffles moved 1,278,685 and 1,183,630 rows, 72 MB together. Stretches were folded by their own beginnings, which differ even where one just continues the other.
Fix: In the same sorted pass, give each stretch the beginning of its unbroken run, so that the existing aggregate folds the run before it is shuffled. Crowded sessions are still cut into blocks, and no group gets larger.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 328 -> 275 s, shuffle 1.64 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 352 MB; at 6 GB of input CPU 990 -> 810 s, shuffle 10.03 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 326 -> 298 s, shuffle 1.74 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,6 +1,6 @@
 """What happens between neighbouring events of a logged session."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtrail.functions.clock import MICROS, micros_between
@@ -31,11 +31,39 @@ def event_transitions(events: DataFrame) -> DataFrame:
     return transitions.select("from_type", "to_type", "transition_count", share, "mean_wait_sec")
 
 
+def _is_played(before: Column, was_paused: Column) -> Column:
+    """Whether the position rose from `before`, and not across a pause or by a seek."""
+    return (F.col("position_sec") > before) & ~was_paused & ~F.col("is_seek")
+
+
+class _RunStart:
+    """A step for `scan`: the position since which the movie has been played without a jump.
+
+    A run that is cut in two covers the same seconds, so each block of a crowded session begins a
+    new one and nothing is handed on.
+    """
+
+    def within(self, window: WindowSpec) -> Column:
+        position, before = F.col("position_sec"), F.lag("position_sec").over(window)
+        goes_on = (position == before) | _is_played(before, F.lag("is_pause").over(window))
+        jumped_to = F.when(goes_on, None).otherwise(position)
+        return F.last(jumped_to, ignorenulls=True).over(earlier_rows(window))
+
+    def summary(self, order: Column) -> Column:
+        return F.lit(None)
+
+    def carry(self, summary: Column, blocks: WindowSpec) -> Column:
+        return summary
+
+    def resume(self, within: Column, carry: Column) -> Column:
+        return within
+
+
 def _played_stretches(events: DataFrame) -> DataFrame:
-    """Per event, the stretch `from_sec` to `to_sec` that was played up to it; else nulls.
+    """Per event, the seconds `played` since the one before, up to `to_sec`; else nulls.
 
-    The position must rise from one event that has a position to the next, and not across a pause
-    or by a seek. Events without one run in a sequence of their own, so they interrupt nothing.
+    `from_sec` is where the unbroken run of stretches began that this one extends. Events without
+    a position form a sequence of their own, so they interrupt nothing.
     """
     position, before = F.col("position_sec"), F.col("previous.position_sec")
     # What repeats within a session stands together, so that the shuffled rows compress well.
@@ -48,31 +76,32 @@ def _played_stretches(events: DataFrame) -> DataFrame:
         position,
         *EVENT_ORDER,
     )
-    previous = Previous(["is_pause", "position_sec"])
-    paired = scan(needed, [*LOGGED_SESSION, "has_position"], EVENT_ORDER, {"previous": previous})
-    is_unbroken = ~F.col("previous.is_pause") & ~F.col("is_seek")
-    is_played = F.col("has_position") & (position > before) & is_unbroken
+    steps = {"previous": Previous(["is_pause", "position_sec"]), "run_start": _RunStart()}
+    paired = scan(needed, [*LOGGED_SESSION, "has_position"], EVENT_ORDER, steps)
+    is_played = F.col("has_position") & _is_played(before, F.col("previous.is_pause"))
     return paired.select(
         *PAIR,
         "duration_sec",
-        F.when(is_played, before).alias("from_sec"),
+        F.when(is_played, F.coalesce("run_start", before)).alias("from_sec"),
         F.when(is_played, position).alias("to_sec"),
+        F.when(is_played, position - before).alias("played"),
     )
 
 
 def watched_coverage(events: DataFrame) -> DataFrame:
     """Per user and movie: seconds played, seconds covered at least once, and the covered share.
 
-    Stretches with the same beginning are folded first, so the length of the movie rather than
-    the number of events bounds the rows that are swept for one user.
+    Stretches whose runs have the same beginning are folded first. A run is thus shuffled as one
+    row, and the length of the movie rather than the number of events bounds the rows that are
+    swept for one user.
     """
     by_beginning = (
         _played_stretches(events)
         .groupBy(*PAIR, "from_sec")
         .agg(
-            F.sum(F.col("to_sec") - F.col("from_sec")).alias("played"),
-            F.max("to_sec").alias("to_sec"),
             F.max("duration_sec").alias("duration"),
+            F.sum("played").alias("played"),
+            F.max("to_sec").alias("to_sec"),
         )
     )
     covered_to = F.max("to_sec").over(earlier_rows(Window.partitionBy(*PAIR).orderBy("from_sec")))

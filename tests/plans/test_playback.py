@@ -1,5 +1,9 @@
+import random
+from itertools import pairwise
+
+from playtrail.operators.ordered import MIN_ROWS_TO_SPLIT
 from playtrail.plans.playback import watched_coverage
-from tests.support import log_frame, rows, shuffles
+from tests.support import log_frame, physical_plan, rows, shuffles
 
 
 def test_coverage_shuffles_no_event_types(spark):
@@ -7,6 +11,31 @@ def test_coverage_shuffles_no_event_types(spark):
     assert "event_type" not in shuffles(watched_coverage(events))[0].columns
 
 
+def test_a_run_of_playing_and_pausing_is_shuffled_on_as_one_row(spark):
+    steps = [(kind, position) for position in range(101) for kind in ("pause", "play")]
+    coverage = watched_coverage(log_frame(spark, "event_type position_sec", steps))
+    # The second row stands for the events that played nothing.
+    assert [shuffle.row_count for shuffle in shuffles(coverage)] == [len(steps), 2, 2]
+    assert rows(coverage) == [(1, 1, 100, 100, None)]
+
+
+def test_runs_of_a_crowded_session_cover_the_seconds_that_were_played(spark):
+    rng, steps = random.Random(1), [("play", 1000)]
+    for _ in range(MIN_ROWS_TO_SPLIT):
+        kind = rng.choice([*["play"] * 7, "pause", "seek", None])
+        steps.append((kind, steps[-1][1] + rng.choice([-9, 0, 1, 2, 3, 5, 8])))
+    played = [
+        second
+        for (left, start), (reached, end) in pairwise(steps)
+        if left not in ("pause", None) and reached not in ("seek", None)
+        for second in range(start, end)
+    ]
+
+    coverage = watched_coverage(log_frame(spark, "event_type position_sec", steps))
+    assert "_range" in physical_plan(coverage)
+    assert rows(coverage) == [(1, 1, len(played), len(set(played)), None)]
+
+
 def test_coverage_of_missing_values_and_repeated_rows(spark):
     events = log_frame(
         spark,
