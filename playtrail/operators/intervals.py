consumer_backlog: send a wait's beginning and end straight to the sweep

Symptom: Reading 21 MB of messages wrote and read 49 MB of shuffle.
Evidence: Beginnings and ends were shuffled twice, 14 MB by instant and 18 MB by minute. The first of these only folded 1,108,016 rows into 1,087,328.
Fix: Shuffle them once, by minute and without the minute as a column; the sweep's window already counts ties together. A first pass over three columns keeps the fold by instant where ties would crowd a task, as with a stuck clock. peak_concurrency shares the sweep and still always folds.
Effect: at 1 GB of input CPU 241 -> 248 s, shuffle 0.51 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 75 MB; at 6 GB of input CPU 664 -> 523 s, shuffle 3.08 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.08 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 973 -> 336 MB; with hot keys, at 1 GB of input CPU 222 -> 231 s, shuffle 0.51 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.18 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 151 -> 75 MB.

@@ -7,10 +7,33 @@ from pyspark.sql import functions as F
 
 from playtrail.functions.clock import HOUR_SEC, MICROS, MINUTE_SEC
 from playtrail.functions.numbers import floor_div
+from playtrail.operators.grouping import fold
+from playtrail.session import shuffle_width
 
+# Folding costs a shuffle of its own, so it should at least halve some task's rows.
+_MANY_EDGES_PER_INSTANT = 2
 
-def hourly_peaks(
+
+def has_many_ties(
     intervals: DataFrame, keys: Sequence[str], begin_micros: Column, end_micros: Column
+) -> bool:
+    """Whether some task of `hourly_peaks` would get far more beginnings and ends than instants.
+
+    This takes one pass that shuffles only counters. It is an estimate, fit for choosing a plan.
+    """
+    task = F.pmod(F.hash(*keys, _minute()), F.lit(shuffle_width(intervals.sparkSession)))
+    instants = F.approx_count_distinct(F.xxhash64(*keys, "instant"))
+    is_tied = F.count("*") > instants * _MANY_EDGES_PER_INSTANT
+    edges = _edges(intervals, keys, begin_micros, end_micros)
+    return not edges.groupBy(task).agg(is_tied.alias("is_tied")).where("is_tied").isEmpty()
+
+
+def hourly_peaks(
+    intervals: DataFrame,
+    keys: Sequence[str],
+    begin_micros: Column,
+    end_micros: Column,
+    fold_ties: bool = True,
 ) -> DataFrame:
     """Per key and UTC hour in which an interval begins, the most intervals open at a beginning.
 
@@ -19,17 +42,18 @@ def hourly_peaks(
 
     Each minute is swept on its own, relative to the level at which it starts. Only one row per
     minute is then needed to carry the level along.
+
+    `fold_ties` spends a shuffle on folding each instant into one row first, so that a crowded
+    instant does not land on one task. The result is the same without it.
     """
-    edges = F.array(
-        F.struct(begin_micros.alias("instant"), F.lit(1).alias("change")),
-        F.struct(end_micros.alias("instant"), F.lit(-1).alias("change")),
-    )
-    instants = (
-        intervals.select(*keys, F.inline(edges))
-        .groupBy(*keys, "instant")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun"))
-        .withColumn("minute", floor_div(F.col("instant"), MINUTE_SEC * MICROS))
-    )
+    edges = _edges(intervals, keys, begin_micros, end_micros)
+    if fold_ties:
+        edges = fold(edges, [*keys, "instant"], {"change": F.sum, "begun": F.sum})
+    # Edges compress so well that Spark would otherwise merge them into fewer, larger tasks.
+    spread = edges.repartition(shuffle_width(intervals.sparkSession), *keys, _minute())
+    # The minute follows from the instant, so it need not be shuffled.
+    instants = spread.withColumn("minute", _minute())
+    # The default frame includes ties, so all rows of an instant get the level after all of them.
     in_minute = Window.partitionBy(*keys, "minute").orderBy("instant")
     minutes = (
         instants.withColumn("level", F.sum("change").over(in_minute))
@@ -48,6 +72,21 @@ def hourly_peaks(
     return hours.select(*keys, "hour_start", "begun", F.col("level").alias("peak"), peak_at)
 
 
+def _edges(
+    intervals: DataFrame, keys: Sequence[str], begin_micros: Column, end_micros: Column
+) -> DataFrame:
+    """Each beginning and each end as a row: its `instant`, its `change` of level, and `begun`."""
+    edges = F.array(
+        F.struct(begin_micros.alias("instant"), F.lit(1).alias("change"), F.lit(1).alias("begun")),
+        F.struct(end_micros.alias("instant"), F.lit(-1).alias("change"), F.lit(0).alias("begun")),
+    )
+    return intervals.select(*keys, F.inline(edges))
+
+
+def _minute() -> Column:
+    return floor_div(F.col("instant"), MINUTE_SEC * MICROS)
+
+
 def _peak_among_beginnings() -> list[Column]:
     """Aggregates: the beginnings, their highest level, and the first instant with that level."""
     begins = F.col("begun") > 0

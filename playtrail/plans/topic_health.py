@@ -22,7 +22,7 @@ from playtrail.functions.clock import (
 from playtrail.functions.numbers import floor_div, total
 from playtrail.ingest.messages import with_event_time
 from playtrail.operators.grouping import first_per_key
-from playtrail.operators.intervals import hourly_peaks
+from playtrail.operators.intervals import has_many_ties, hourly_peaks
 from playtrail.operators.ordered import (
     Previous,
     RowNumber,
@@ -82,9 +82,9 @@ def lag_percentiles(reads: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def consumer_backlog(reads: DataFrame) -> DataFrame:
     """Per partition and UTC hour, the most messages that were sent but not yet read."""
     waits = message_waits(reads).where(F.col("received_at") > F.col("sent_at"))
-    peaks = hourly_peaks(
-        waits, ["topic_partition"], F.unix_micros("sent_at"), F.unix_micros("received_at")
-    )
+    keys, begin, end = ["topic_partition"], F.unix_micros("sent_at"), F.unix_micros("received_at")
+    # The reads hold all times of the waits, and can be looked through without shuffling them.
+    peaks = hourly_peaks(waits, keys, begin, end, fold_ties=has_many_ties(reads, keys, begin, end))
     return peaks.withColumnsRenamed({"begun": "waits_begun", "peak": "peak_backlog"})
 
 
